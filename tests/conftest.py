@@ -1,10 +1,13 @@
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.support import datasets
-from tillcast.session import build_session
+from tillcast.session import build_session, overridden
+from tillcast.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +42,35 @@ def folders(data_root, tmp_path_factory) -> dict[str, str]:
         "awkward": datasets.write_folder(tmp_path_factory.mktemp("awkward"), **datasets.awkward()),
         "empty": datasets.write_folder(tmp_path_factory.mktemp("empty")),
     }
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small data take the ways meant for large data: no broadcasts, and many partitions."""
+    monkeypatch.setattr("tillcast.scaling.lookup.BROADCAST_LIMIT_BYTES", -1)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, settings):
+        yield
+
+
+@pytest.fixture
+def stop_before_release(monkeypatch):
+    """A block in which the job dies when it has written its n-th release but not yet published it."""
+
+    @contextmanager
+    def stopping(n: int):
+        attempts, publish = itertools.count(1), files.create_text
+
+        def publish_or_stop(*arguments):
+            if next(attempts) == n:
+                raise RuntimeError("stopped by the test")
+            publish(*arguments)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "create_text", publish_or_stop)
+            yield
+
+    return stopping

@@ -13,3 +13,29 @@ SQL = sql_definitions()
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & SQL.keys()))
 def test_query_matches_its_sql(spark, folders, name, folder):
     assert_matches_sql(QUERIES[name](spark, folders[folder]), SQL[name], folders[folder])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "customer_forecast_allocation",
+        "customer_revenue_concentration",
+        "customer_trailing_revenue",
+        "distinct_values_first_seen",
+        "line_version_history",
+        "merge_line_changes",
+        "order_value_summary",
+        "refresh_reports_after_changes",
+        "rejected_lines",
+        "sales_cube",
+        "sales_distribution",
+    ],
+)
+def test_query_matches_its_sql_when_nothing_is_small(spark, folders, name):
+    assert_matches_sql(QUERIES[name](spark, folders["awkward"]), SQL[name], folders["awkward"])
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys() - {"approx_column_cardinality"}))
+def test_other_queries_give_nothing_for_empty_tables(spark, folders, name):
+    assert QUERIES[name](spark, folders["empty"]).collect() == []

@@ -99,7 +99,9 @@ def build_parser() -> argparse.ArgumentParser:
     _with_input_format(add(_ingest, "deliveries", "output"))
     _with_input_format(add(_load, "deliveries", "store")).add_argument("--runs", type=int, default=1)
     _with_settings(_with_input_format(add(_run, "deliveries", "store")))
-    add(_merge, "lines", "changes", "store").add_argument("--batches", type=int, default=1)
+    merge = add(_merge, "lines", "changes", "store")
+    merge.add_argument("--batches", type=int, default=1)
+    merge.add_argument("--export", help="also save the live lines here, as a plain Parquet table")
     _with_settings(add(_refresh, "lines", "changes", "store"))
     enrich = add(_enrich, "lines", "output")
     enrich.add_argument("--month", type=datetime.date.fromisoformat, help="any day of the one to publish")
@@ -187,6 +189,8 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     if not table.exists():
         table.load(read_table(spark, args.lines, schemas.ORDER_LINES))
     table.merge_in_batches(read_table(spark, args.changes, schemas.LINE_CHANGES), args.batches)
+    if args.export:
+        save_table(table.lines(), args.export)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:

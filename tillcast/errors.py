@@ -21,5 +21,9 @@ class DataQualityError(TillcastError):
     """The data failed a check that the job was asked to enforce."""
 
 
+class OccupiedOutputError(TillcastError):
+    """An output location holds something that no job of this library wrote."""
+
+
 class ConcurrentWriteError(TillcastError):
     """Another run published to the same location first."""

@@ -116,7 +116,7 @@ def select_methods(lines: DataFrame, settings: ForecastSettings = STANDARD) -> D
     cutoff = F.date_sub(latest, settings.horizon_days)
     training = Period.months_to(cutoff, settings.window_months)
     step, revenue = F.col("step"), F.col("revenue")
-    is_training = step <= 0
+    is_training, is_recent = step <= 0, step.between(1 - _RECENT_DAYS, 0)
 
     def weekday_mean(days_back: int) -> Column:
         on_weekday = is_training & (F.pmod(-step, WEEK_DAYS) == days_back)
@@ -130,7 +130,7 @@ def select_methods(lines: DataFrame, settings: ForecastSettings = STANDARD) -> D
         .groupBy("product_id")
         .agg(
             ratio(total(F.when(is_training, revenue)), F.count_if(is_training)).alias("base"),
-            ratio(total(F.when(step.between(1 - _RECENT_DAYS, 0), revenue)), F.lit(_RECENT_DAYS)).alias("recent"),
+            ratio(total(F.when(is_recent, revenue)), F.lit(_RECENT_DAYS)).alias("recent"),
             F.array(*map(weekday_mean, range(WEEK_DAYS))).alias("weekdays"),
             F.map_from_entries(F.collect_list(held_out)).alias("held_out"),
         )

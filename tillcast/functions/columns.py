@@ -24,6 +24,15 @@ def record(**fields: Column) -> Column:
     return F.struct(*named(**fields))
 
 
+def computed_once(**columns: Column) -> Column:
+    """Costly expressions for a ``select``, as a generator of exactly one row.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, once for
+    each use. It can't push one below the generator that produces its columns.
+    """
+    return F.inline_outer(F.array(record(**columns)))
+
+
 def normalize_names(names: Iterable[str]) -> list[str]:
     """Trim and lower-case header names, turn spaces and hyphens into ``_``, and refuse clashes."""
     normalized = [name.strip(" ").lower().replace(" ", "_").replace("-", "_") for name in names]

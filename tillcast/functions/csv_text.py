@@ -38,12 +38,12 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a well-quoted record, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+def split_values(record: Column) -> Column:
+    """The values of a well-quoted record. Most have no quotes, and need only a plain split."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value that a field stands for."""
+def _unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

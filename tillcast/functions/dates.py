@@ -72,7 +72,7 @@ def quarter_label(date: Column | str) -> Column:
 
 def day_name(date: Column | str) -> Column:
     """``Monday`` to ``Sunday``."""
-    return F.lit(list(DAY_NAMES))[F.weekday(date)]
+    return F.get(F.lit(list(DAY_NAMES)), F.weekday(date))
 
 
 def iso_weekday(date: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,21 +39,20 @@ class SigmaClipping:
             done=F.lit(False),
         )
 
-    def keeps(self, state: Column, value: Column) -> Column:
-        return value.between(state["low"], state["high"])
+    def ranges(self, state: Column) -> list[tuple[Column, Column]]:
+        return [(state["low"] - 1, state["high"])]
 
-    def terms(self, state: Column, value: Column) -> dict[str, Column]:
-        kept = self.keeps(state, value).cast("double")
+    def terms(self, state: Column, value: Column, frequency: Column) -> dict[str, Column]:
         offset = (value - state["pivot"]).cast("double")
-        return {"n": kept, "offsets": kept * offset, "squares": kept * offset * offset}
+        return {"n": frequency, "offsets": frequency * offset, "squares": frequency * offset * offset}
 
     def update(self, state: Column, sums: Column) -> Column:
-        n, pivot = sums["n"], state["pivot"]
-        shift = F.try_divide(sums["offsets"], n)
-        spread = F.greatest(sums["squares"] - sums["offsets"] * shift, F.lit(0.0))
+        n, offsets, squares, pivot = sums[0]["n"], sums[0]["offsets"], sums[0]["squares"], state["pivot"]
+        shift = F.try_divide(offsets, n)
+        spread = F.greatest(squares - offsets * shift, F.lit(0.0))
         reach = self.sigmas * (1 + _TOLERANCE) * F.sqrt(F.try_divide(spread, n - 1))
         done = (n == state["n"]) | (n < 2)
-        is_precise = spread * 1000 >= sums["squares"]
+        is_precise = spread * 1000 >= squares
         narrows = is_precise & ~done
         counts = is_precise | done
         return record(
@@ -82,21 +82,15 @@ class SizeBands:
         sizes = F.array().cast("array<double>")
         return record(small=small, medium=medium, sizes=sizes, moves=F.lit(0), done=F.lit(False))
 
-    def band(self, state: Column, value: Column) -> Column:
-        return F.when(value <= state["small"], 0).when(value <= state["medium"], 1).otherwise(2)
+    def ranges(self, state: Column) -> list[tuple[Column, Column]]:
+        return list(pairwise([F.lit(-math.inf), state["small"], state["medium"], F.lit(math.inf)]))
 
-    def terms(self, state: Column, value: Column) -> dict[str, Column]:
-        terms = {}
-        for index, label in enumerate(SIZE_LABELS):
-            inside = (self.band(state, value) == index).cast("double")
-            terms |= {f"n_{label}": inside, f"sum_{label}": inside * value}
-        return terms
+    def terms(self, state: Column, value: Column, frequency: Column) -> dict[str, Column]:
+        return {"n": frequency, "logs": frequency * value}
 
     def update(self, state: Column, sums: Column) -> Column:
-        sizes = F.array(*(sums[f"n_{label}"] for label in SIZE_LABELS))
-        small, medium, large = (
-            F.try_divide(sums[f"sum_{label}"], sums[f"n_{label}"]) for label in SIZE_LABELS
-        )
+        sizes = sums["n"]
+        small, medium, large = (F.try_divide(sums[band]["logs"], sums[band]["n"]) for band in range(3))
 
         def limit(centre: Column, *higher: Column) -> Column:
             return (centre + F.coalesce(*higher, F.lit(math.inf))) / 2 + _TOLERANCE
@@ -121,7 +115,7 @@ def clip_outliers(lines: DataFrame, key: str = "product_id", sigmas: float = 3.0
     method = SigmaClipping(sigmas)
     cents = (F.col("sales") * 100).cast("long")
     fitted = _fit(lines.dropna(subset=[key, "sales"]), key, cents, method)
-    kept = method.keeps(F.col("state"), F.col("value"))
+    kept = F.col("value").between(F.col("state.low"), F.col("state.high"))
     sales, n = F.col("sales"), F.col("frequency")
     return fitted.groupBy(key).agg(
         total_count(n).alias("n_lines"),
@@ -138,7 +132,8 @@ def fit_size_bands(lines: DataFrame, key: str = "category", max_moves: int = 20)
     """Small, medium and large bands that suit each category's own positive amounts."""
     method = SizeBands(max_moves)
     fitted = _fit(lines.where(F.col("sales") > 0), key, F.log("sales"), method)
-    label = F.lit(list(SIZE_LABELS))[method.band(F.col("state"), F.col("value"))]
+    bands = zip(SIZE_LABELS, method.ranges(F.col("state")))
+    label = F.coalesce(*(F.when(F.col("value") <= high, name) for name, (_, high) in bands))
     n = F.col("frequency")
     return fitted.groupBy(key, label.alias("sale_size")).agg(
         total_count(n).alias("n_lines"),

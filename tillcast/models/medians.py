@@ -7,7 +7,7 @@ null labels still get one.
 
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
@@ -43,17 +43,23 @@ class MedianModel(TableModel):
         names = list(cls.features())
         target = F.col("target")
         bins = (
-            lines.select(*named(**cls.features(), target=cls.target()))
+            lines.select(*named(**cls.features(), target=cls.target().cast("double")))
             .where(target.isNotNull())
-            .groupBy(*names, _binned(target.cast("double")).alias("bin"))
+            .groupBy(*names, _binned(target).alias("bin"))
             .agg(F.count("*").alias("n"), F.sum(target).alias("sum"))
         )
+        prefixes = [[*names[:depth], "bin"] for depth in range(len(names) + 1)]
+        group = Window.partitionBy("depth", *names).orderBy("bin")
+        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return cls(
-            bins.rollup(*names).agg(
-                (len(names) - F.bit_count(F.grouping_id())).alias("depth"),
+            bins.groupingSets(prefixes, *names, "bin")
+            .agg(*named(depth=len(names) - F.bit_count(F.grouping_id()), n=F.sum("n"), sum=F.sum("sum")))
+            .withColumn("in_upper_half", 2 * F.sum("n").over(group) >= F.sum("n").over(whole_group))
+            .groupBy("depth", *names)
+            .agg(
                 F.sum("n").alias("n_examples"),
                 ratio(F.sum("sum"), F.sum("n")).alias("mean"),
-                F.percentile("bin", 0.5, F.col("n")).alias("median"),
+                F.min(F.when(F.col("in_upper_half"), F.col("bin"))).alias("median"),
             )
         )
 

@@ -15,6 +15,12 @@ from tillcast.operators.series import date_span, day_totals
 
 FEATURES = ("recency_days", "n_days", "total_sales")
 
+# A standard deviation below this is rounding noise.
+_CONSTANT = 1e-9
+# The share of the variance that may stay unexplained without a further attempt.
+_GOOD_ENOUGH = 0.4
+_MAX_ATTEMPTS = 4
+
 
 def customer_features(lines: DataFrame) -> DataFrame:
     """Each customer's days since the last purchase, number of purchase days and total sales."""
@@ -44,12 +50,9 @@ class SegmentModel(TableModel):
             F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
         ).first()
         means = [mean or 0.0 for mean in means]
-        scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
-        centres = []
-        if n:
-            points = customers.select(array_to_vector(F.array(*_point(means, scales))).alias("features"))
-            fitted = KMeans(k=k, seed=seed, tol=0.01).fit(points)
-            centres = sorted((c.tolist() for c in fitted.clusterCenters()), key=lambda c: c[::-1])
+        scales = [1 / deviation if (deviation or 0) > _CONSTANT else 0.0 for deviation in deviations]
+        points = customers.select(array_to_vector(F.array(*_point(means, scales))).alias("features"))
+        centres = _cluster_centres(points, k, seed, variance=n * sum(map(bool, scales))) if n else []
         parameters = named(
             means=F.lit(means),
             scales=F.lit(scales),
@@ -81,6 +84,17 @@ class SegmentModel(TableModel):
         )
 
 
+def _cluster_centres(points: DataFrame, k: int, seed: int, variance: float) -> list[list[float]]:
+    """K-means can stop in a poor local optimum, so a fit that explains too little is tried anew."""
+    fits = []
+    for attempt in range(_MAX_ATTEMPTS):
+        fits.append(KMeans(k=k, seed=seed + attempt, tol=0.01).fit(points))
+        if fits[-1].summary.trainingCost <= _GOOD_ENOUGH * variance:
+            break
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda centre: centre[::-1])
+
+
 def _logarithms() -> list[Column]:
     return [F.log1p(F.greatest(name, F.lit(0))) for name in FEATURES]
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.scaling.lookup import lookup
+from tillcast.scaling.lookup import lookup, rows_with_ids
 from tillcast.scaling.ordered import scan_in_order
 from tillcast.schemas import LINE_FIELDS, TOTAL
 from tillcast.sources.workspace import materialize
@@ -58,9 +58,13 @@ def changed_versions(changes: DataFrame, fields: Sequence[str] = LINE_FIELDS) ->
     return valid_changes(changes).select("line_id", *VERSION_ORDER, deleted, *fields)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """The version that counts for each line. Each task drops the losers before the shuffle."""
-    newest_first = Window.partitionBy("line_id").orderBy(*map(F.desc, VERSION_ORDER))
+def latest_versions(versions: DataFrame, prefer: str | None = None) -> DataFrame:
+    """The version that counts for each line. Each task drops the losers before the shuffle.
+
+    Among copies of that version, one on which the column ``prefer`` is true is kept.
+    """
+    order = [*VERSION_ORDER, prefer] if prefer else VERSION_ORDER
+    newest_first = Window.partitionBy("line_id").orderBy(*map(F.desc, order))
     ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
@@ -68,9 +72,11 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 def supersede(known: DataFrame, batch: DataFrame) -> DataFrame:
     """For each line on which a batch of latest versions takes effect, the ``old`` and ``new`` one.
 
-    Both are structs, and ``old`` is null for a line that wasn't known.
+    Both are structs, and ``old`` is null for a line that wasn't known. The batch is read several
+    times, and should be materialized.
     """
-    old = latest_versions(known).select("line_id", F.struct(*known.columns).alias("old"))
+    rivals = latest_versions(rows_with_ids(known, batch, "line_id"))
+    old = rivals.select("line_id", F.struct(*known.columns).alias("old"))
     new = batch.select("line_id", F.struct(*batch.columns).alias("new"))
 
     def recency(side: str) -> Column:
@@ -94,9 +100,9 @@ def version_history(
     booked lines just look up when they were first changed.
     """
     events = materialize(changed_versions(changes, fields).distinct())
-    first_changes = events.groupBy("line_id").agg(F.min("changed_at").alias("valid_to"))
-    booked = lookup(lines, first_changes, ["line_id"], spread_by="booked_at", how="left")
-    superseded = booked.where(F.col("valid_to").isNotNull())
+    first_changes = materialize(events.groupBy("line_id").agg(F.min("changed_at").alias("valid_to")))
+    booked = lookup(lines, first_changes, ["line_id"], spread_by=None, how="left", stored=True)
+    superseded = rows_with_ids(lines, first_changes, "line_id")
     offsets = superseded.select("line_id", F.lit(1).alias("booked_versions"))
 
     sequenced = scan_in_order(
@@ -124,25 +130,25 @@ def version_history(
     return later.unionByName(first, allowMissingColumns=True)
 
 
-def early_corrections(lines: DataFrame, changes: DataFrame, days: int = 30) -> DataFrame:
-    """Changes that cancel a line or alter its amount within ``days`` of its booking.
+def booked_amounts(lines: DataFrame) -> DataFrame:
+    """What :func:`early_corrections` needs of the lines."""
+    return lines.select("line_id", "booked_at", "region", F.col("sales").alias("booked_sales"))
 
-    Both arguments may be streams. Only the columns of the result are kept as state.
-    """
-    booked = lines.select("line_id", "booked_at", "region", F.col("sales").alias("booked_sales"))
-    is_delete = F.col("change_type") == DELETE
-    changed = (
-        valid_changes(changes)
-        .withColumn("new_sales", F.when(~is_delete, F.col("sales")))
-        .select("change_id", "line_id", "change_type", "changed_at", "new_sales")
-        .dropDuplicates(["change_id"])
-    )
+
+def changed_amounts(changes: DataFrame) -> DataFrame:
+    """What :func:`early_corrections` needs of the valid changes."""
+    new_sales = F.when(F.col("change_type") == UPSERT, F.col("sales")).alias("new_sales")
+    return valid_changes(changes).select("line_id", "change_id", "change_type", "changed_at", new_sales)
+
+
+def early_corrections(pairs: DataFrame, days: int = 30) -> DataFrame:
+    """Of changed amounts joined to booked ones, those that cancel or alter it within ``days``."""
     deadline = F.col("booked_at") + F.make_dt_interval(F.lit(days))
+    differs = ~F.col("new_sales").eqNullSafe(F.col("booked_sales"))
     difference = (F.zeroifnull("new_sales") - F.zeroifnull("booked_sales")).cast(TOTAL)
     return (
-        changed.join(booked, "line_id")
-        .where(F.col("changed_at").between(F.col("booked_at"), deadline))
-        .where(is_delete | ~F.col("new_sales").eqNullSafe(F.col("booked_sales")))
+        pairs.where(F.col("changed_at").between(F.col("booked_at"), deadline))
+        .where((F.col("change_type") == DELETE) | differs)
         .select(
             *("change_id", "line_id", "change_type", "changed_at"),
             *("region", "booked_sales", "new_sales", difference.alias("difference")),

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import raw_text
-from tillcast.functions.columns import column, normalize_names
+from tillcast.functions.columns import column, computed_once, normalize_names
 from tillcast.functions.money import total_count
 from tillcast.operators.enrichment import enrich
 from tillcast.schemas import DATE_COLUMNS, require_columns
@@ -80,8 +80,7 @@ def read_fields(raw: DataFrame) -> DataFrame:
     dates = {f"_{name}": raw_text.day_first_date(F.col(name)) for name in DATE_COLUMNS}
     lost = [F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in DATE_COLUMNS]
     return (
-        nullify_missing(raw)
-        .withColumns(dates)
+        nullify_missing(raw.select("*", computed_once(**dates)))
         .withColumn("bad_date", reduce(or_, lost))
         .withColumns({name: F.col(f"_{name}") for name in DATE_COLUMNS})
         .drop(*dates)
@@ -170,10 +169,12 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     unreadable = _names_where({name: _is_unreadable(F.col(name)) for name in DATE_COLUMNS})
     missing = _names_where({name: values[name].isNull() for name in REQUIRED_VALUES})
 
-    equal_rows = Window.partitionBy(*values.values(), "_unreadable").orderBy(*originals)
+    equal_rows = Window.partitionBy("_hash", *values.values(), "_unreadable").orderBy(*originals)
     spellings = (
         export.groupBy(*originals)
         .agg(F.count("*").alias("_copies"))
+        .withColumn("_hash", F.xxhash64(*(values[name] for name in values if name not in DATE_COLUMNS)))
+        .repartition("_hash")
         .withColumn("_unreadable", unreadable)
         .withColumn("_survivors", (F.row_number().over(equal_rows) == 1).cast("long"))
     )

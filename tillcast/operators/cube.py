@@ -1,43 +1,74 @@
 """Sales and exact distinct counts for every combination of a reporting tool's filters."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
 from tillcast.functions.money import total, total_count
+from tillcast.scaling.lookup import lookup
+from tillcast.sources.workspace import materialize
 
 DIMENSIONS = ("month", "region", "category", "segment")
 
+_DISTINCT_COUNTS = {"n_orders": "order_id", "n_customers": "customer_id"}
+
 
 def sales_cube(lines: DataFrame) -> DataFrame:
-    """One row per subset of the dimensions and group; ``rolled_up`` has a bit for each one left out."""
+    """One row per subset of the dimensions and group; ``rolled_up`` has a bit for each one left out.
+
+    ``cube`` with two distinct counts would shuffle every line 48 times. Here the groups are numbered
+    first. An order or customer is then shuffled once, with the finest cells that it occurs in, and
+    is counted in the groups that those belong to. The cube's size bounds what one id collects.
+    """
     lines = lines.withColumn("month", month_start("order_date"))
-    cells = lines.groupBy(*DIMENSIONS).agg(
-        total("sales").alias("total_sales"), F.count("*").alias("n_lines")
+    memberships = materialize(_memberships(lines))
+    groups = memberships.groupBy("group", "rolled_up", "labels").agg(
+        total("sales").alias("total_sales"), total_count("n_lines").alias("n_lines")
     )
-    return (
-        _in_every_subset(cells)
-        .unionByName(_distinct_ids(lines, "order_id", "n_orders"), allowMissingColumns=True)
-        .unionByName(_distinct_ids(lines, "customer_id", "n_customers"), allowMissingColumns=True)
-        .groupBy("rolled_up", *DIMENSIONS)
-        .agg(
-            total("total_sales").alias("total_sales"),
-            *(total_count(name).alias(name) for name in ("n_lines", "n_orders", "n_customers")),
-        )
+    cells = materialize(
+        memberships.groupBy("cell", *DIMENSIONS).agg(F.collect_list("group").alias("groups"))
     )
+    located = lookup(lines, cells.drop("groups"), DIMENSIONS, spread_by="line_id", stored=True)
+    for name, id_col in _DISTINCT_COUNTS.items():
+        counts = _ids_per_group(located.dropna(subset=id_col), id_col, cells)
+        groups = groups.join(counts.withColumnRenamed("count", name), "group", "left").fillna(0, name)
+    return groups.select("rolled_up", "labels.*", "total_sales", "n_lines", *_DISTINCT_COUNTS)
 
 
-def _distinct_ids(lines: DataFrame, id_col: str, name: str) -> DataFrame:
-    cells = lines.where(F.col(id_col).isNotNull()).select(id_col, *DIMENSIONS).distinct()
-    groups = _in_every_subset(cells.repartition(id_col)).distinct()
-    return groups.groupBy("rolled_up", *DIMENSIONS).agg(F.count("*").alias(name))
-
+def _memberships(lines: DataFrame) -> DataFrame:
+    """One row per finest ``cell`` and subset, with the ``labels`` and the number of its ``group``."""
+    n_subsets = 2 ** len(DIMENSIONS)
+    labels = [
+        F.when(F.getbit("rolled_up", F.lit(len(DIMENSIONS) - 1 - index)) == 0, F.col(name)).alias(name)
+        for index, name in enumerate(DIMENSIONS)
+    ]
+    cells = materialize(
+        lines.groupBy(*DIMENSIONS)
+        .agg(total("sales").alias("sales"), F.count("*").alias("n_lines"))
+        .withColumn("cell", F.monotonically_increasing_id())
+    )
+    first_cell = F.min("cell").over(Window.partitionBy("rolled_up", "labels"))
+    return (
+        cells.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(n_subsets - 1))))
+        .withColumn("labels", F.struct(*labels))
+        .withColumn("group", first_cell * n_subsets + F.col("rolled_up"))
+    )
 
-def _in_every_subset(cells: DataFrame) -> DataFrame:
-    def kept(bit: int, name: str) -> Column:
-        return F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
 
-    subsets = F.sequence(F.lit(0), F.lit(2 ** len(DIMENSIONS) - 1))
-    return cells.withColumn("rolled_up", F.explode(subsets)).withColumns(
-        {name: kept(bit, name) for bit, name in enumerate(reversed(DIMENSIONS))}
+def _ids_per_group(lines: DataFrame, id_col: str, cells: DataFrame) -> DataFrame:
+    """Ids that occur in the same cells, as most orders do with many others, are counted together."""
+    patterns = (
+        lines.groupBy(id_col)
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+        .groupBy("cells")
+        .agg(F.min(id_col).alias("pattern"), F.count("*").alias("n_ids"))
+        .select("pattern", "n_ids", F.explode("cells").alias("cell"))
+    )
+    return (
+        lookup(patterns, cells.select("cell", "groups"), ["cell"], spread_by="pattern", stored=True)
+        .groupBy("pattern", "n_ids")
+        .agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
+        .select(F.explode("groups").alias("group"), "n_ids")
+        .groupBy("group")
+        .agg(F.sum("n_ids").alias("count"))
     )

@@ -50,17 +50,7 @@ _FIELD_SHAPES = {
     "yy": "[0-9]{2}",
     "yyyy": "[0-9]{4}",
 }
-_TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?\z"
-
-
-def read_date(text: Column, date_format: str) -> Column:
-    """The date in this format, ignoring outer spaces and a time of day; null if it doesn't fit."""
-    date_part = F.regexp_replace(F.trim(text), _TIME_OF_DAY, "")
-    tokens = re.findall(r"d+|M+|y+|.", date_format)
-    shape = "".join(_FIELD_SHAPES.get(token) or re.escape(token) for token in tokens)
-    # Spark's parser fails by exception, which is slow, so it only sees text of the right shape.
-    date = F.when(date_part.rlike(rf"\A{shape}\z"), F.try_to_date(date_part, date_format))
-    return F.when(F.year(date).between(raw_text.FIRST_YEAR, raw_text.LAST_YEAR), date)
+_TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 
 
 def date_format_votes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,7 +62,7 @@ def date_format_votes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .count()
     )
-    fits = F.array(*(read_date(value, name).isNotNull() for name in CANDIDATE_FORMATS))
+    fits = F.array(*(_believable(_parsed(value, name)).isNotNull() for name in CANDIDATE_FORMATS))
     by_votes = Window.partitionBy("column_name").orderBy(F.desc("n_readable"), "preference")
     return (
         spellings.select("column_name", "count", F.posexplode(fits).alias("preference", "fits"))
@@ -106,14 +96,27 @@ def parse_inferred_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     values that are neither missing nor in that format.
     """
     formats = infer_formats(df, columns)
-    changed = {}
     for name in columns:
-        text = column(name).cast("string")
-        date = read_date(text, formats[name]) if name in formats else F.lit(None).cast("date")
-        changed |= {
-            name: date,
-            f"{name}_text": text,
-            f"{name}_format": F.lit(formats.get(name)).cast("string"),
-            f"{name}_unreadable": raw_text.present(text).isNotNull() & date.isNull(),
-        }
-    return df.withColumns(changed)
+        text, date = column(f"{name}_text"), column(name)
+        parsed = _parsed(text, formats[name]) if name in formats else F.lit(None).cast("date")
+        df = (
+            df.withColumn(f"{name}_text", date.cast("string"))
+            .withColumn(f"{name}_format", F.lit(formats.get(name)).cast("string"))
+            .withColumn(name, parsed)
+            .withColumn(name, _believable(date))
+            .withColumn(f"{name}_unreadable", raw_text.present(text).isNotNull() & date.isNull())
+        )
+    return df
+
+
+def _parsed(text: Column, date_format: str) -> Column:
+    """The date in this format, ignoring outer spaces and a time of day; null if it doesn't fit."""
+    tokens = re.findall(r"d+|M+|y+|.", date_format)
+    shape = "".join(_FIELD_SHAPES.get(token) or re.escape(token) for token in tokens)
+    # Spark's parser fails by exception, which is slow, so it only sees text of the right shape.
+    matches = F.regexp_extract_all(text, F.lit(rf"\A *({shape})(?:{_TIME_OF_DAY})? *\z"), 1)
+    return F.try_to_date(F.get(matches, 0), date_format)
+
+
+def _believable(date: Column) -> Column:
+    return F.when(F.year(date).between(raw_text.FIRST_YEAR, raw_text.LAST_YEAR), date)

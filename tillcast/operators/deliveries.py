@@ -37,7 +37,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
             *("file_id", "file_name", "delivered_at", "status", "refused_text", "places", "width"),
             F.posexplode_outer("records").alias("index", "record"),
         )
-        .withColumn("fields", csv_text.split_fields(F.col("record")))
+        .withColumn("fields", csv_text.split_values(F.col("record")))
     )
     overlong = F.size("fields") > F.col("width")
     status = (
@@ -51,7 +51,6 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     }
     return (
         records.withColumns(values)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in KNOWN_COLUMNS})
         .select(
             *("file_id", "file_name", "delivered_at"),
             (F.col("index") + 1).alias("record_no"),
@@ -93,7 +92,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
     The texts are read once. Only their SHA-256 digests are shuffled to find the copies.
     """
     surplus = F.transform(
-        "records", lambda record: F.size(csv_text.split_fields(record)) - F.size("header")
+        "records", lambda record: F.size(csv_text.split_values(record)) - F.size("header")
     )
     unknown = F.array_except("header", F.lit(list(KNOWN_COLUMNS)))
     digest = F.when(F.col("status") != EMPTY, F.unhex(F.sha2("csv_text", 256)))
@@ -129,9 +128,7 @@ def _open_files(files: DataFrame) -> DataFrame:
     unreadable = F.when(csv_text.is_blank(text), EMPTY).when(
         ~csv_text.is_well_quoted(text), "bad_quoting"
     )
-    names = F.transform(
-        csv_text.split_fields(F.get("lines", 0)), lambda name: normalized_name(csv_text.unquote(name))
-    )
+    names = F.transform(csv_text.split_values(F.get("lines", 0)), normalized_name)
     header_status = (
         F.when(F.size(F.array_distinct(header)) < F.size(header), "colliding_headers")
         .when(F.size(F.array_except(F.lit(list(NEEDED_COLUMNS)), header)) > 0, "missing_columns")

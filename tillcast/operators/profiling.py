@@ -59,12 +59,14 @@ def profile_columns(df: DataFrame) -> DataFrame:
     isn't a number makes it ``text``.
     """
     value = F.col("value")
+    # Numbers and dates start with a character up to "9", so most text needs no pattern matching.
+    figures = F.when(value < ":", value)
     counts = {
         "n_rows": F.count("*"),
         "n_missing": F.count_if(value.isNull()),
-        "n_number": F.count_if(raw_text.is_number(value)),
-        "n_integer": F.count_if(raw_text.is_integer(value)),
-        "n_date": F.count(raw_text.day_first_date(value)),
+        "n_number": F.count_if(raw_text.is_number(figures)),
+        "n_integer": F.count_if(raw_text.is_integer(figures)),
+        "n_date": F.count(raw_text.day_first_date(figures)),
     }
     found = (
         cells(nullify_missing(df), df.columns)

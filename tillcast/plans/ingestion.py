@@ -11,7 +11,7 @@ from tillcast.operators import cleaning, deliveries
 from tillcast.operators.deliveries import DELIVERY_ORDER, KNOWN_COLUMNS
 from tillcast.operators.series import date_span
 from tillcast.scaling.batches import ordered_batches
-from tillcast.scaling.lookup import lookup
+from tillcast.scaling.lookup import rows_with_ids
 from tillcast.session import run_together
 from tillcast.sources.store import Snapshot, TableStore
 from tillcast.sources.tables import save_table
@@ -49,10 +49,10 @@ def load_new_deliveries(files: DataFrame, store: TableStore) -> int:
         return 0
 
     with store.release() as release:
-        new_ids = release.append(LOADED_FILES, listed).select("file_id")
+        new_ids = release.append(LOADED_FILES, listed)
         # The time filter reaches the scan, which then skips the texts of older deliveries.
         recent = files.where(F.col("delivered_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        new_files = lookup(recent, new_ids, ["file_id"], "delivered_at", "left_semi", stored=True)
+        new_files = rows_with_ids(recent, new_ids, "file_id")
         parsed = save_table(deliveries.parse_deliveries(new_files), new_folder(store.spark, "parsed"))
         records = deliveries.accepted_records(parsed, DELIVERY_ORDER)
         additions = {

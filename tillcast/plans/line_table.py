@@ -9,22 +9,26 @@ from pyspark.sql import functions as F
 from tillcast.errors import MissingInputError
 from tillcast.operators import changes as versions
 from tillcast.scaling.batches import ordered_batches
+from tillcast.scaling.lookup import is_small
 from tillcast.sources.store import TableStore, parts_of
 from tillcast.sources.workspace import materialize
 
 VERSIONS = "versions"
+RECENT = "recent_versions"
 QUARANTINE = "invalid_changes"
 
 _RANGE = "id_range"
 _MAX_RANGES = 4096
+_MAX_FILES_PER_TASK = 16
 
 
 class LineTable:
     """The latest version of each line, stored in ranges of ``line_id``.
 
-    A batch reads and rewrites only the ranges that it touches. Changes mostly concern recent lines,
-    whose ids are neighbours, and unlike a date an id never moves to another range. The ranges of a
-    batch are published together, so an interrupted batch changes nothing.
+    A batch reads only the ranges that it touches: changes mostly concern recent lines, whose ids
+    are neighbours, and unlike a date an id never moves to another range. The versions that win are
+    stored beside their range, which is rewritten only once a good part of it has changed. All that
+    a batch writes is published together, so an interrupted batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -34,30 +38,53 @@ class LineTable:
         """Whether lines have been loaded."""
         return VERSIONS in self.store
 
-    def load(self, lines: DataFrame, lines_per_range: int = 10_000_000) -> None:
+    def load(self, lines: DataFrame, lines_per_range: int = 4_000_000) -> None:
         """Make the booked lines the whole table, in ranges of about equal size."""
-        n_ranges = min(math.ceil(lines.count() / lines_per_range), _MAX_RANGES)
+        n_lines = lines.count()
+        n_ranges = min(math.ceil(n_lines / lines_per_range), _MAX_RANGES)
         cuts = []
         if n_ranges > 1:
             fractions = [index / n_ranges for index in range(1, n_ranges)]
             cuts = sorted(set(lines.approxQuantile("line_id", fractions, 0.25 / n_ranges)))
-        ranged = _with_range(versions.booked_versions(lines), cuts).hint("rebalance", _RANGE)
+        ranged = _with_range(versions.booked_versions(lines), cuts)
+        if n_ranges > _MAX_FILES_PER_TASK:
+            ranged = ranged.hint("rebalance", _RANGE)
         with self.store.release() as release:
-            release.forget(VERSIONS)
+            release.clear(VERSIONS, ranged.schema)
+            release.clear(RECENT, ranged.schema)
             release.replace_parts(VERSIONS, ranged, F.col(_RANGE), range(len(cuts) + 1))
-            release.notes["cuts"] = cuts
+            release.notes.update(cuts=cuts, range_size=n_lines // (len(cuts) + 1))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of changes, and quarantine the invalid ones. Repeating it does no harm."""
+    def merge(self, changes: DataFrame, rewrite_share: float = 0.1) -> None:
+        """Apply a batch of changes, and quarantine the invalid ones. Repeating it does no harm.
+
+        A touched range is rewritten if more than ``rewrite_share`` of its lines have changed since
+        it last was. With 0 that is always, which makes merging dearest and reading cheapest.
+        """
         if not self.exists():
             raise MissingInputError(f"no lines have been loaded into {self.store.root}")
+        store, id_range = self.store, F.col(_RANGE)
         newest = versions.latest_versions(versions.changed_versions(changes))
-        batch = materialize(_with_range(newest, self.store.notes["cuts"]))
-        touched = parts_of(batch, F.col(_RANGE))
-        # One shuffle both brings a line's two versions together and lays out the new files.
-        rivals = self.store.read(VERSIONS, touched).unionByName(batch).repartitionByRange("line_id")
-        with self.store.release() as release:
-            release.replace_parts(VERSIONS, versions.latest_versions(rivals), F.col(_RANGE), touched)
+        batch = materialize(_with_range(newest, store.notes["cuts"]))
+        touched = parts_of(batch, id_range)
+
+        # Any change beats a booked version, so of the stored ones only earlier changes compete.
+        rivals = store.read(VERSIONS, touched).where(F.col("change_id").isNotNull())
+        contest = (
+            batch.unionByName(store.read(RECENT, touched))
+            .withColumn("_stored", F.lit(False))
+            .unionByName(rivals.withColumn("_stored", F.lit(True)))
+        )
+        winners = versions.latest_versions(contest, prefer="_stored")
+        recent = materialize(winners.where(~F.col("_stored")).drop("_stored").hint("rebalance", _RANGE))
+        sizes = recent.groupBy(id_range).count()
+        worn = parts_of(sizes.where(F.col("count") > rewrite_share * store.notes["range_size"]), id_range)
+
+        with store.release() as release:
+            release.replace_parts(RECENT, recent.where(~id_range.isin(worn)), id_range, touched)
+            if worn:
+                rewritten = _overlaid(store.read(VERSIONS, worn), recent.where(id_range.isin(worn)))
+                release.replace_parts(VERSIONS, rewritten, id_range, worn)
             release.append_new(QUARANTINE, versions.invalid_changes(changes), "change_id")
 
     def merge_in_batches(self, changes: DataFrame, batches: int) -> None:
@@ -67,7 +94,17 @@ class LineTable:
 
     def lines(self) -> DataFrame:
         """The live lines, with their ``last_change_id``."""
-        return versions.live_lines(self.store.read(VERSIONS).drop(_RANGE))
+        current = _overlaid(self.store.read(VERSIONS), self.store.read(RECENT))
+        return versions.live_lines(current.drop(_RANGE))
+
+
+def _overlaid(stored: DataFrame, newer: DataFrame) -> DataFrame:
+    """Newer versions in place of stored ones. If they are few, the stored rows aren't shuffled."""
+    ids = newer.select("line_id")
+    if is_small(ids):
+        return stored.join(F.broadcast(ids), "line_id", "left_anti").unionByName(newer)
+    # One shuffle both brings a line's two versions together and keeps each task to few ranges.
+    return versions.latest_versions(stored.unionByName(newer).repartitionByRange("line_id"))
 
 
 def _with_range(rows: DataFrame, cuts: list[float]) -> DataFrame:

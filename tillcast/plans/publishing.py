@@ -9,23 +9,25 @@ from tillcast.functions.dates import Period
 from tillcast.operators.enrichment import enrich
 from tillcast.operators.sampling import stratified_sample
 from tillcast.sources.csv_files import read_csv, write_csv
+from tillcast.sources.files import child, own_table
+
+_FOLDERS = ("year", "month_num")
 
 
 def publish_enriched(lines: DataFrame, path: str, month: datetime.date | None = None) -> DataFrame:
     """Write enriched lines into a folder per year and month, and return the whole stored table.
 
     Each month that has lines is replaced, and all others stay. With ``month``, any day of one, only
-    that month is read and published.
+    that month is read and replaced, even if no line is left in it.
     """
-    if month is not None:
-        first_day = F.lit(month.replace(day=1))
-        lines = lines.where(Period(first_day, F.last_day(first_day)).holds("order_date"))
-    # Rebalancing gives well-sized files and splits a large month. The lines are still narrow then.
-    by_month = lines.withColumns({"year": F.year("order_date"), "month_num": F.month("order_date")})
-    enriched = enrich(by_month.hint("rebalance", "year", "month_num"))
-    writer = enriched.write.partitionBy("year", "month_num").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite")
-    return lines.sparkSession.read.schema(enriched.schema).parquet(path).select(*enriched.columns)
+    spark = lines.sparkSession
+    with own_table(spark, path):
+        if month is None:
+            _write_all_months(lines, path)
+        else:
+            _write_month(lines, path, month)
+    schema = enrich(lines).schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def publish_sample(lines: DataFrame, path: str, seed: int = 0) -> DataFrame:
@@ -33,3 +35,17 @@ def publish_sample(lines: DataFrame, path: str, seed: int = 0) -> DataFrame:
     sample = stratified_sample(lines, seed=seed)
     write_csv(sample, path)
     return read_csv(lines.sparkSession, path, sample.schema)
+
+
+def _write_all_months(lines: DataFrame, path: str) -> None:
+    # Rebalancing gives well-sized files and splits a large month, while the rows are still narrow.
+    months = lines.withColumns({"year": F.year("order_date"), "month_num": F.month("order_date")})
+    writer = enrich(months.hint("rebalance", *_FOLDERS)).write.partitionBy(*_FOLDERS)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+
+
+def _write_month(lines: DataFrame, path: str, month: datetime.date) -> None:
+    first_day = F.lit(month.replace(day=1))
+    own = enrich(lines.where(Period(first_day, F.last_day(first_day)).holds("order_date")))
+    folder = child(path, f"year={month.year}", f"month_num={month.month}")
+    own.drop(*_FOLDERS).write.parquet(folder, mode="overwrite")

@@ -10,7 +10,6 @@ from tillcast.functions.money import total, total_count
 from tillcast.operators import changes as versions
 from tillcast.operators.series import day_totals
 from tillcast.operators.timeline import timeline_of_totals
-from tillcast.scaling.lookup import lookup
 from tillcast.settings import STANDARD, ForecastSettings
 from tillcast.sources.store import Release, TableStore
 from tillcast.sources.workspace import materialize
@@ -21,7 +20,6 @@ APPLIED = "applied_changes"
 QUARANTINE = "invalid_changes"
 
 _COUNTS = ("n_lines", "order_count", "n_priced")
-_MAX_APPLIED_FOLDERS = 32
 
 
 class MaintainedReport:
@@ -62,12 +60,12 @@ class MaintainedReport:
         known = versions.booked_versions(self.lines, fields)
         if APPLIED in self.store:
             known = known.unionByName(self.store.read(APPLIED))
-        effects = materialize(versions.supersede(_versions_of(known, batch), batch))
+        effects = materialize(versions.supersede(known, batch))
 
         with self.store.release() as release:
             release.append_new(QUARANTINE, versions.invalid_changes(changes), "change_id")
             if not effects.isEmpty():
-                self._remember(release, effects.select("new.*"))
+                release.append(APPLIED, effects.select("new.*"))
                 self._publish(release, self._corrected_totals(effects))
 
     def _corrected_totals(self, effects: DataFrame) -> DataFrame:
@@ -98,12 +96,6 @@ class MaintainedReport:
         release.upsert(TOTALS, totals, keys, F.year("date"), delete_where=F.col("n_lines") == 0)
         release.replace(REPORT, self.make_report(release.read(TOTALS)))
 
-    @staticmethod
-    def _remember(release: Release, applied: DataFrame) -> None:
-        release.append(APPLIED, applied)
-        if len(release.folders(APPLIED)) > _MAX_APPLIED_FOLDERS:
-            release.replace(APPLIED, versions.latest_versions(release.read(APPLIED)))
-
 
 def refresh_timeline(
     lines: DataFrame, changes: DataFrame, root: str, settings: ForecastSettings = STANDARD
@@ -118,11 +110,3 @@ def refresh_timeline(
     )
     maintained.apply(changes)
     return maintained.report().join(previous, "date", "left")
-
-
-def _versions_of(known: DataFrame, batch: DataFrame) -> DataFrame:
-    """The known versions of the batch's lines. The range of its ids lets the scan skip files."""
-    ids = batch.select("line_id")
-    low, high = ids.agg(F.min("line_id"), F.max("line_id")).first()
-    nearby = known.where(F.col("line_id").between(low, high))
-    return lookup(nearby, ids, ["line_id"], spread_by="change_id", how="left_semi", stored=True)

@@ -5,26 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators import deliveries
 from tillcast.plans.end_to_end import FilesToReports
 from tillcast.plans.ingestion import CLEAN, backfill_deliveries, ingest
+from tillcast.sources.inputs import read_deliveries
 from tillcast.sources.store import TableStore
-from tillcast.sources.tables import load
+from tillcast.sources.tables import table_path
 from tillcast.sources.workspace import new_folder
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse all delivered files into one raw table, and quarantine what can't be read."""
-    parsed = ingest(load(spark, data_dir, "export_files"), new_folder(spark, "ingestion"))
+    parsed = ingest(_files(spark, data_dir), new_folder(spark, "ingestion"))
     return deliveries.accepted_records(parsed)
 
 
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file whether it loads, what is wrong and whether it came before."""
-    return deliveries.audit_deliveries(load(spark, data_dir, "export_files"))
+    return deliveries.audit_deliveries(_files(spark, data_dir))
 
 
 def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table from the deliveries in three runs, and show where each line came from."""
     store = TableStore(spark, new_folder(spark, "clean-table"))
-    backfill_deliveries(load(spark, data_dir, "export_files"), store, runs=3)
+    backfill_deliveries(_files(spark, data_dir), store, runs=3)
     return store.read(CLEAN).select(
         *("file_id", "record_no", "row_id", "order_id", "order_date", "ship_date"),
         *("region", "category", "sales", "shipping_days", "sale_size", "month_year"),
@@ -33,6 +34,10 @@ def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from the delivered files on, and return the published timeline."""
-    job = FilesToReports(load(spark, data_dir, "export_files"), new_folder(spark, "run"))
+    job = FilesToReports(_files(spark, data_dir), new_folder(spark, "run"))
     job.run()
     return job.reports().read("timeline")
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_deliveries(spark, table_path(data_dir, "export_files"))

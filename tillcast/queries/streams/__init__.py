@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from stored tables that are replayed in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillcast.sources.tables import DECLARED_SCHEMAS, load, table_path
 from tillcast.sources.workspace import new_folder
@@ -31,13 +32,13 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the timeline whenever new lines arrive."""
     job = ForecastStream(spark, new_folder(spark, "stream"))
-    return job.run(_replay(spark, data_dir, "order_lines"))
+    return job.run(_replay(spark, data_dir, "order_lines", "order_id", "order_date", "sales"))
 
 
 def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each category's bookings in seven-day windows that advance daily."""
     job = SlidingRevenueStream(spark, new_folder(spark, "stream"))
-    return job.run(_replay(spark, data_dir, "order_lines"))
+    return job.run(_replay(spark, data_dir, "order_lines", "category", "sales", "booked_at"))
 
 
 def stream_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,12 @@ def stream_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_early_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match lines with changes as both arrive, and report those corrected within 30 days."""
     job = EarlyCorrectionStream(spark, new_folder(spark, "stream"))
-    return job.run(*(_replay(spark, data_dir, name) for name in ("order_lines", "line_changes")))
+    lines = _replay(spark, data_dir, "order_lines", "line_id", "region", "sales", "booked_at")
+    return job.run(lines, _replay(spark, data_dir, "line_changes"))
 
 
-def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, name), DECLARED_SCHEMAS[name])
+def _replay(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """A table as a stream of the given columns, or of all."""
+    declared = DECLARED_SCHEMAS[name]
+    schema = StructType([declared[column] for column in columns or declared.names])
+    return replay(spark, table_path(data_dir, name), schema)

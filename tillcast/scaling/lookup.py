@@ -13,7 +13,8 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 _FIELD_BYTES = 16
 _MAX_HOT_KEYS = 1000
-_MAX_SALTS = 1024
+_SALTS_PER_TASK = 8
+_MAX_SALTS = 4096
 _SALT = "_salt"
 
 
@@ -21,24 +22,29 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: str | None,
     how: str = "inner",
     stored: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, null being a key like any other.
 
     The table is computed once and measured. If it is small it is broadcast, and ``rows`` isn't
-    shuffled at all. Otherwise the rows of each frequent key are spread over many tasks by the
-    hash of ``spread_by``, a column that varies among them, and only the table's rows for those
-    keys are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-    ``stored`` says that the table is already cheap to read again, and needs no checkpoint.
+    shuffled at all. Otherwise the rows of each frequent key are salted over many tasks, and only
+    the table's rows for those keys are repeated.
+
+    Args:
+        spread_by: A column that varies among the rows of one key; None if no key has many rows.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        stored: Whether the table is already cheap to read again, and so needs no checkpoint.
     """
     if not stored:
         table = materialize(table)
-    if _size_in_bytes(table) <= BROADCAST_LIMIT_BYTES:
+    if is_small(table):
         return _join(rows, F.broadcast(table), keys, how)
+    if spread_by is None:
+        return _join(rows, table, keys, how)
 
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    salts = min(_SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     ways = F.when(key_hash.isin(_frequent_values(rows, key_hash)), salts).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), ways))
@@ -46,6 +52,22 @@ def lookup(
     return _join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored or materialized table measures little enough to be broadcast."""
+    return _size_in_bytes(table) <= BROADCAST_LIMIT_BYTES
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric, nearly unique ``key`` occurs in a stored or materialized table.
+
+    The range of the ids reaches the scan, which then skips the files that lie outside it.
+    """
+    ids = ids.select(key)
+    low, high, n_ids = ids.agg(F.min(key), F.max(key), F.count("*")).first()
+    wanted = F.broadcast(ids) if n_ids * _FIELD_BYTES <= BROADCAST_LIMIT_BYTES else ids.distinct()
+    return rows.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

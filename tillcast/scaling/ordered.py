@@ -10,9 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import named
 from tillcast.sources.workspace import materialize
 
-_GROUP = "_group"
+_ORDER = "_order"
 _SLICE = "_slice"
 
 
@@ -35,35 +36,27 @@ def scan_in_order(
     # The cuts come from a sample. The checkpoint fixes them for both readers and for any retry.
     sliced = materialize(
         df.repartitionByRange(*partition_by, *order_by).withColumn(_SLICE, F.spark_partition_id())
-    ).withColumn(_GROUP, F.struct(*partition_by) if partition_by else F.lit(0))
+    ).withColumns({_ORDER: F.struct(*order_by)} | {f"_amount_{name}": sums[name] for name in sums})
 
-    slices = Window.partitionBy(_GROUP).orderBy(_SLICE)
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = Window.partitionBy(_GROUP, _SLICE).orderBy(*order_by)
-    rows_so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    per_slice, carried, added = {}, {}, {}
-    for name, amount in sums.items():
-        own, before, overall = f"_sum_{name}", f"_before_{name}", f"_overall_{name}"
-        per_slice[own] = F.sum(amount)
-        carried[before] = F.zeroifnull(F.sum(own).over(earlier_slices))
-        carried[overall] = F.sum(own).over(all_slices)
-        added[f"running_{name}"] = F.col(before) + F.sum(amount).over(rows_so_far)
-        added[f"overall_{name}"] = F.col(overall)
+    carriers = _carriers(sliced, partition_by, list(sums), following)
+    n_slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A carrier has no place in the order, and so comes first in its slice.
+    in_slice = Window.partitionBy(_SLICE, *partition_by).orderBy(_ORDER)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {}
+    for name in sums:
+        added[f"running_{name}"] = F.sum(f"_amount_{name}").over(so_far)
+        added[f"overall_{name}"] = F.first(f"_overall_{name}").over(so_far)
     for name in following:
-        first, after = f"_first_{name}", f"_after_{name}"
-        boxed = F.struct(name)
-        per_slice[first] = F.min_by(boxed, F.struct(*order_by))
-        carried[after] = F.lead(first).over(slices)
-        added[f"next_{name}"] = F.coalesce(F.lead(boxed).over(rows), F.col(after))[name]
-
-    summaries = (
-        sliced.groupBy(_GROUP, _SLICE)
-        .agg(*(value.alias(name) for name, value in per_slice.items()))
-        .withColumns(carried)
+        next_row = F.lead(F.struct(name)).over(in_slice)
+        added[f"next_{name}"] = F.coalesce(next_row, F.first(f"_after_{name}").over(so_far))[name]
+    return (
+        sliced.unionByName(carriers, allowMissingColumns=True)
+        .repartitionById(n_slices, _SLICE)
+        .withColumns(added)
+        .where(F.col(_ORDER).isNotNull())
+        .select(*df.columns, *added)
     )
-    return sliced.join(summaries, [_GROUP, _SLICE]).withColumns(added).select(*df.columns, *added)
 
 
 def number_rows(
@@ -72,3 +65,20 @@ def number_rows(
     """Add ``position``, which numbers each group's rows from 1 by unique ascending sort keys."""
     counted = scan_in_order(df, partition_by, order_by, {"rows": F.lit(1)})
     return counted.select(*df.columns, F.col("running_rows").alias("position"))
+
+
+def _carriers(
+    sliced: DataFrame, partition_by: Sequence[str], sums: Sequence[str], following: Sequence[str]
+) -> DataFrame:
+    """One row per group and slice: the sums before it and overall, and the values just after it."""
+    slices = Window.partitionBy(*partition_by).orderBy(_SLICE)
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {}
+    for name in sums:
+        own = F.sum(f"_amount_{name}")
+        carried[f"_amount_{name}"] = F.sum(own).over(earlier)
+        carried[f"_overall_{name}"] = F.sum(own).over(every)
+    for name in following:
+        carried[f"_after_{name}"] = F.lead(F.min_by(F.struct(name), _ORDER)).over(slices)
+    return sliced.groupBy(*partition_by, _SLICE).agg(*named(**carried))

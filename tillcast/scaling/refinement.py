@@ -6,11 +6,14 @@ shuffle together. Larger groups stay spread out and take one distributed aggrega
 Both ways evaluate the same expressions.
 """
 
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import let
+from tillcast.functions.columns import record
 from tillcast.scaling.lookup import lookup
 from tillcast.sources.workspace import materialize
 
@@ -23,11 +26,14 @@ class Method(Protocol):
     def initial(self) -> Column:
         """The state before the first pass."""
 
-    def terms(self, state: Column, value: Column) -> dict[str, Column]:
-        """What one occurrence of ``value`` adds to each named sum, as non-null doubles."""
+    def ranges(self, state: Column) -> list[tuple[Column, Column]]:
+        """The ranges of values to sum over, each without its lower and with its upper bound."""
+
+    def terms(self, state: Column, value: Column, frequency: Column) -> dict[str, Column]:
+        """What a value adds to each named sum of its range, as doubles."""
 
     def update(self, state: Column, sums: Column) -> Column:
-        """The state after a pass that gave this struct of sums."""
+        """The state after a pass, from an array with a struct of sums for each range."""
 
     def max_passes(self, n_values: Column) -> Column:
         """A number of passes after which a group of so many distinct values is surely done."""
@@ -45,29 +51,38 @@ def refine(counts: DataFrame, key: str, method: Method) -> DataFrame:
 
 
 def _refine_in_rows(counts: DataFrame, key: str, method: Method) -> DataFrame:
-    names = method.terms(method.initial(), F.col("value"))
-    zeros = F.struct(*(F.lit(0.0).alias(name) for name in names))
+    names = method.terms(method.initial(), F.col("value"), F.col("frequency"))
+    zeros = record(**dict.fromkeys(names, F.lit(0.0)))
 
     def one_pass(state: Column, _: Column) -> Column:
         def add(sums: Column, entry: Column) -> Column:
-            terms = method.terms(state, entry["value"]).items()
-            return F.struct(*((sums[k] + term * entry["frequency"]).alias(k) for k, term in terms))
+            terms = method.terms(state, entry["value"], entry["frequency"])
+            return record(**{name: sums[name] + term for name, term in terms.items()})
+
+        def sum_range(low: Column, high: Column) -> Column:
+            inside = F.filter("entries", lambda entry: (entry["value"] > low) & (entry["value"] <= high))
+            return F.aggregate(inside, zeros, add)
 
-        updated = F.aggregate("entries", zeros, add, lambda sums: method.update(state, sums))
-        return F.when(state["done"], state).otherwise(updated)
+        all_sums = F.array(*(sum_range(*bounds) for bounds in method.ranges(state)))
+        return F.when(state["done"], state).otherwise(let(all_sums, partial(method.update, state)))
 
-    entries = F.sort_array(F.collect_list(F.struct("value", "frequency")))
+    entry = record(value=F.col("value"), frequency=F.col("frequency").cast("double"))
     passes = F.sequence(F.lit(1), method.max_passes(F.size("entries")))
-    packed = counts.groupBy(key).agg(entries.alias("entries"))
+    packed = counts.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return packed.select(key, F.aggregate(passes, method.initial(), one_pass).alias("state"))
 
 
 def _refine_across_tasks(
     counts: DataFrame, groups: DataFrame, key: str, method: Method
 ) -> DataFrame:
-    state = F.col("state")
-    terms = method.terms(state, F.col("value")).items()
-    sums = F.struct(*(F.sum(term * F.col("frequency")).alias(name) for name, term in terms))
+    state, value = F.col("state"), F.col("value")
+    terms = method.terms(state, value, F.col("frequency").cast("double"))
+
+    def sum_range(low: Column, high: Column) -> Column:
+        inside = (value > low) & (value <= high)
+        return record(**{name: F.sum(F.when(inside, term).otherwise(0.0)) for name, term in terms.items()})
+
+    sums = F.array(*(sum_range(*bounds) for bounds in method.ranges(state)))
     updated = method.update(state, F.col("sums")).alias("state")
 
     states = groups.select(key, method.initial().alias("state"))

@@ -1,64 +1,81 @@
 """Folders of CSV files with headers, written and read without damage to any text."""
 
+import csv
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.errors import SchemaError
 from tillcast.functions.columns import column, normalize_names
 from tillcast.functions.raw_text import present
 from tillcast.schemas import require_columns
-from tillcast.sources.files import require_input
+from tillcast.sources.files import own_table, require_input
+
+LF, CRLF = "\n", "\r\n"
+
+# Unicode noncharacters, which no text holds, switch off options that can't be left unset.
+_NO_NULL_MARKER, _NO_SECOND_ESCAPE = chr(0xFDD0), chr(0xFDD1)
 
 # RFC 4180. By default Spark escapes quotes with backslashes and trims the values that it writes.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": _NO_SECOND_ESCAPE,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {**_DIALECT, "lineSep": "\n"}
-_READING = {
-    **_DIALECT,
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "enforceSchema": False,
-    # An empty field is null either way. This noncharacter keeps "" from becoming null as well.
-    "nullValue": "\ufdd0",
-}
+# An empty field is null in any case; without a null marker, "" stays the empty string.
+_READING = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "nullValue": _NO_NULL_MARKER}
+
+
+class Header(NamedTuple):
+    """A file's column names as they are written, and how its lines end."""
+
+    names: list[str]
+    line_end: str
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table of any size as a folder of CSV files, in place of an earlier one."""
-    df.write.options(**_WRITING).csv(path, mode="overwrite")
+    with own_table(df.sparkSession, path):
+        df.write.options(**_DIALECT).csv(path, mode="overwrite", lineSep=LF)
 
 
 def write_ordered_csv(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Write a report as one sorted file. Only for aggregates by date or label, never for lines."""
-    write_csv(report.repartition(1).sortWithinPartitions(*order_by), path)
+    write_csv(report.coalesce(1).sortWithinPartitions(*order_by), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with exactly the declared columns; a wrong header or value fails the read."""
-    return spark.read.schema(schema).options(**_READING).csv(require_input(spark, path, "the CSV"))
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, line_end: str = LF, multiline: bool = True
+) -> DataFrame:
+    """Read CSV files with exactly the declared columns; a wrong header or value fails the read.
+
+    The line end is declared too. Left to detect it, Spark would also rewrite those inside quotes.
+    """
+    reader = spark.read.schema(schema).options(**_READING)
+    return reader.csv(require_input(spark, path, "the CSV"), lineSep=line_end, multiLine=multiline)
 
 
 def read_csv_with_extras(spark: SparkSession, path: str, typed: StructType) -> DataFrame:
     """Read CSV files that have the ``typed`` columns anywhere among further columns of text."""
     header = read_header(spark, path)
-    require_columns(header, typed.names, path)
-    fields = [typed[name] if name in typed.names else _text_field(name) for name in header]
-    return read_csv(spark, path, StructType(fields))
+    require_columns(header.names, typed.names, path)
+    fields = [typed[name] if name in typed.names else _text_field(name) for name in header.names]
+    return read_csv(spark, path, StructType(fields), header.line_end)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of one of the files, as they are written."""
-    reader = spark.read.options(**{**_DIALECT, "header": False, "multiLine": True})
-    first = reader.csv(require_input(spark, path, "the CSV")).head()
+def read_header(spark: SparkSession, path: str) -> Header:
+    """The header of one of the files."""
+    lines = spark.read.text(require_input(spark, path, "the CSV"), lineSep=LF)
+    starts_a_file = F.col("_metadata.file_block_start") == 0
+    first = lines.where(starts_a_file & ~F.col("value").isin("", "\r")).head()
     if first is None:
         raise SchemaError(f"{path} has no header")
-    return [name or "" for name in first]
+    return Header(next(csv.reader([first.value])), CRLF if first.value.endswith("\r") else LF)
 
 
 def read_raw_csv(
@@ -66,25 +83,20 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read a raw export, with normalised column names and missing markers as null.
 
-    All files must have the same header. With a ``schema`` it must name exactly those columns, in
-    any order, and they get the declared types; otherwise every column is text.
+    All files must have the same header and line end. With a ``schema`` the header must name exactly
+    those columns, in any order, and they get the declared types; otherwise every column is text.
 
     Each file is read by one task, since a line break may lie inside quotes. For an export that has
     no such values, ``multiline=False`` lets Spark split large files as well.
     """
     header = read_header(spark, path)
-    names = normalize_names(header)
+    names = normalize_names(header.names)
     schema = schema or StructType([_text_field(name) for name in names])
     if sorted(names) != sorted(schema.names):
-        raise SchemaError(
-            f"the header of {path} names {', '.join(names)}; expected {', '.join(schema.names)}"
-        )
-    text = (
-        spark.read.schema(StructType([_text_field(name) for name in header]))
-        .options(**{**_READING, "multiLine": multiline, "nullValue": ""})
-        .csv(path)
-        .toDF(*names)
-    )
+        found, expected = ", ".join(names), ", ".join(schema.names)
+        raise SchemaError(f"the header of {path} names {found}; expected {expected}")
+    as_written = StructType([_text_field(name) for name in header.names])
+    text = read_csv(spark, path, as_written, header.line_end, multiline).toDF(*names)
     return text.select(
         *(present(column(field.name)).cast(field.dataType).alias(field.name) for field in schema)
     )

@@ -1,11 +1,17 @@
 """The few file operations that the jobs need, through the session's Hadoop file systems."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from tillcast.errors import ConcurrentWriteError, MissingInputError
+from tillcast.errors import ConcurrentWriteError, MissingInputError, OccupiedOutputError
+
+_OWN_TABLE_MARKER = "_TILLCAST"
+# What Spark leaves in a folder when a write is cut off.
+_UNFINISHED_WRITE = "{_temporary,.spark-staging-*}"
 
 
 def child(folder: str, *names: str) -> str:
@@ -27,6 +33,22 @@ def require_input(spark: SparkSession, location: str, what: str) -> str:
     return location
 
 
+@contextmanager
+def own_table(spark: SparkSession, location: str) -> Iterator[None]:
+    """Guard a write that replaces a table, so that a mistyped location destroys nothing.
+
+    The location must be unused or carry the marker that an earlier guarded write left there.
+    """
+    filesystem, path = _resolve(spark, location)
+    _, marker = _resolve(spark, child(location, _OWN_TABLE_MARKER))
+    if filesystem.exists(path) and not filesystem.exists(marker):
+        _, unfinished = _resolve(spark, child(location, _UNFINISHED_WRITE))
+        if len(filesystem.listStatus(path)) > len(filesystem.globStatus(unfinished) or ()):
+            raise OccupiedOutputError(f"{location} holds files that no job wrote; choose another output")
+    yield
+    filesystem.createNewFile(marker)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, location)

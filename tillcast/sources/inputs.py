@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.errors import SettingsError
 from tillcast.schemas import EXPORT_FILES, SALES_LINES
 from tillcast.sources.csv_files import read_csv_with_extras, read_raw_csv
+from tillcast.sources.files import require_input
 from tillcast.sources.tables import read_table
 
 CSV, PARQUET = FORMATS = ("csv", "parquet")
@@ -37,7 +38,7 @@ def read_deliveries(spark: SparkSession, path: str, file_format: str | None = No
     A file in a folder is identified by its path and time, so a changed one is a new delivery.
     """
     if is_parquet(path, file_format):
-        return read_table(spark, path, EXPORT_FILES)
+        return _on_all_cores(read_table(spark, path, EXPORT_FILES))
     files = spark.read.format("binaryFile").load(require_input(spark, path, "the deliveries' folder"))
     return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
@@ -45,3 +46,9 @@ def read_deliveries(spark: SparkSession, path: str, file_format: str | None = No
         F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
     )
+
+
+def _on_all_cores(table: DataFrame) -> DataFrame:
+    """Texts compress so well that a table of very few splits can hold a lot of parsing."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, "file_id") if 2 * table.rdd.getNumPartitions() < cores else table

@@ -27,6 +27,8 @@ from tillcast.sources import files
 from tillcast.sources.tables import empty_table
 from tillcast.sources.workspace import materialize
 
+APPENDS_PER_MERGE = 32
+
 _PART = "part"
 
 
@@ -44,7 +46,7 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def folders(self, name: str, parts: Iterable[int] | None = None) -> list[str]:
+    def folders(self, name: str, parts: Iterable[int | str] | None = None) -> list[str]:
         """The folders of a table, or of some of its parts."""
         if name not in self:
             raise MissingInputError(f"{name} is absent: nothing has published it in {self.root}")
@@ -57,7 +59,7 @@ class Snapshot:
         (only,) = self.folders(name)
         return only
 
-    def read(self, name: str, parts: Iterable[int] | None = None) -> DataFrame:
+    def read(self, name: str, parts: Iterable[int | str] | None = None) -> DataFrame:
         """A Parquet table, or some of its parts, with the schema that it was written with."""
         folders = self.folders(name, parts)
         schema = StructType.fromJson(self._tables[name]["schema"])
@@ -75,22 +77,18 @@ class Release(Snapshot):
         self._tables[name] = {"folders": {folder: folder}}
         return files.child(self.root, folder)
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of this release. Its files stay, for readers of earlier ones."""
-        self._tables.pop(name, None)
+    def clear(self, name: str, schema: StructType) -> None:
+        """Start a table afresh. Its files stay, for the readers of earlier releases."""
+        self._tables[name] = {"schema": schema.jsonValue(), "folders": {}}
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.forget(name)
+        self.clear(name, rows.schema)
         return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        folder = _unused_folder(name)
-        path = files.child(self.root, folder)
-        rows.write.parquet(path)
-        self._listing(name, rows.schema)[folder] = folder
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self._add_folder(name, rows, generation=0)
 
     def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add those ``rows`` whose key the table lacks, and return them as stored."""
@@ -130,9 +128,24 @@ class Release(Snapshot):
             content = content.unionByName(unchanged)
         self.replace_parts(name, content.hint("rebalance"), part, touched)
 
+    def _add_folder(self, name: str, rows: DataFrame, generation: int) -> DataFrame:
+        """Many appends are merged into one of the next generation, so a table keeps few folders."""
+        folder = _unused_folder(name)
+        path = files.child(self.root, folder)
+        rows.write.parquet(path)
+        listing = self._listing(name, rows.schema)
+        listing[f"{generation}:{folder}"] = folder
+        peers = [part for part in listing if part.startswith(f"{generation}:")]
+        if len(peers) >= APPENDS_PER_MERGE:
+            self._add_folder(name, self.read(name, peers), generation + 1)
+            for part in peers:
+                del listing[part]
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def _listing(self, name: str, schema: StructType) -> dict[str, str]:
-        empty = {"schema": schema.jsonValue(), "folders": {}}
-        return self._tables.setdefault(name, empty)["folders"]
+        if name not in self:
+            self.clear(name, schema)
+        return self._tables[name]["folders"]
 
 
 class TableStore(Snapshot):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast import schemas
-from tillcast.sources.files import child, require_input
+from tillcast.sources.files import child, own_table, require_input
 
 DECLARED_SCHEMAS = {
     "order_lines": schemas.ORDER_LINES,
@@ -37,9 +37,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in place of an earlier one, and return it as stored."""
-    df.write.partitionBy(*partition_by).options(partitionOverwriteMode="static").parquet(
-        path, mode="overwrite"
-    )
+    writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    with own_table(df.sparkSession, path):
+        writer.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,14 +1,18 @@
 """Streams of corrections and cancellations."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillcast.functions.dates import month_start
 from tillcast.functions.money import total, total_count
-from tillcast.operators.changes import early_corrections
+from tillcast.operators.changes import booked_amounts, changed_amounts, early_corrections
 from tillcast.plans.restatement import REPORT, MaintainedReport
+from tillcast.scaling.lookup import lookup, rows_with_ids
 from tillcast.schemas import REGION_AND_CATEGORY
-from tillcast.streaming.job import ROW_STATE, StreamJob
+from tillcast.sources.store import Release
+from tillcast.sources.workspace import materialize
+from tillcast.streaming.job import StreamJob
 
 
 class ChangeMergeStream(StreamJob):
@@ -21,20 +25,36 @@ class ChangeMergeStream(StreamJob):
         return [self._launch("changes", writer)]
 
     def result(self) -> DataFrame:
-        return self.store().read(REPORT)
+        return self.table(REPORT)
 
 
 class EarlyCorrectionStream(StreamJob):
-    """Join the streams of lines and changes, and append early corrections to ``corrections``.
+    """Match the streams of lines and changes, and append early corrections to ``corrections``.
 
-    Either side may come first by any length of time, so both stay in the state.
+    Either side may come first by any length of time, so a stream-stream join would have to keep
+    every line in the executors' state for good. The lines go into the narrow table ``booked``
+    instead, and a change stays in ``waiting`` only until it has met its line.
     """
 
     def start(self, lines: DataFrame, changes: DataFrame, days: int = 30) -> list[StreamingQuery]:
-        return [self._append("corrections", early_corrections(lines, changes, days), ROW_STATE)]
+        booked, changed = booked_amounts(lines), changed_amounts(changes)
+        is_change = F.col("change_id").isNotNull()
+
+        def write(release: Release, batch: DataFrame) -> None:
+            release.append("booked", batch.where(~is_change).select(*booked.columns))
+            waiting = batch.where(is_change).select(*changed.columns)
+            if "waiting" in release:
+                waiting = waiting.unionByName(release.read("waiting"))
+            waiting = materialize(waiting.distinct())
+            their_lines = rows_with_ids(release.read("booked"), waiting, "line_id")
+            pairs = lookup(waiting, their_lines, ["line_id"], spread_by="change_id", how="left")
+            release.append_new("corrections", early_corrections(pairs, days), "change_id")
+            release.replace("waiting", pairs.where(F.col("booked_at").isNull()).select(*changed.columns))
+
+        return [self._publish("corrections", booked.unionByName(changed, allowMissingColumns=True), write)]
 
     def result(self) -> DataFrame:
-        return self.appended("corrections")
+        return self.table("corrections")
 
 
 def _monthly_sales(totals: DataFrame) -> DataFrame:

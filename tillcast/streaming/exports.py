@@ -1,5 +1,9 @@
 """Streams of raw rows and of delivered files."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +25,7 @@ class CleaningStream(StreamJob):
         first_copies = (
             cleaning.usable_rows(export)
             .withColumn("_fingerprint", fingerprint(export.columns))
+            .transform(_drop_nearby_copies, "_fingerprint")
             .dropDuplicates(["_fingerprint"])
             .drop("_fingerprint")
         )
@@ -30,7 +35,7 @@ class CleaningStream(StreamJob):
         ]
 
     def result(self) -> DataFrame:
-        return self.appended("clean")
+        return self.table("clean")
 
 
 class ExportMonitor(StreamJob):
@@ -54,7 +59,21 @@ class ExportMonitor(StreamJob):
         def write(release: Release, days: DataFrame) -> None:
             release.upsert("daily_counts", days, ["delivery_date"], F.year("delivery_date"))
 
-        return [self._publish("daily_counts", counts, "update", write)]
+        return [self._publish_totals("daily_counts", counts, "update", write)]
 
     def result(self) -> DataFrame:
-        return self.store().read("daily_counts")
+        return self.table("daily_counts")
+
+
+def _drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Thin out copies within each task.
+
+    Unlike its batch form, streaming deduplication doesn't do so before its shuffle, and would send
+    all copies of a much repeated row to one task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return rows.mapInArrow(first_of_each, rows.schema)

@@ -1,12 +1,16 @@
 """Streams of Parquet files."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillcast.sources.files import require_input
-from tillcast.sources.tables import read_table, save_table
+from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import new_folder
 
+_MAX_ROWS_PER_FILE = 250_000
+
 
 def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -21,8 +25,10 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
 
     A file can't be split across batches, so only a table with too few files is copied first.
     """
-    table = read_table(spark, path, schema)
+    table = read_table(spark, path, schema).select(*schema.names)
     if len(table.inputFiles()) < batches:
         path = new_folder(spark, "replay")
-        table = save_table(table.repartition(batches), path)
-    return watch(spark, path, schema, max(len(table.inputFiles()) // batches, 1))
+        rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    return watch(spark, path, schema, max(round(len(table.inputFiles()) / batches), 1))

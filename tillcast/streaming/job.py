@@ -11,12 +11,15 @@ from tillcast.sources.files import child
 from tillcast.sources.store import Release, TableStore
 from tillcast.sources.tables import read_table
 
+Write = Callable[[Release, DataFrame], None]
+
 # State with an entry per row is kept on the executors' disks, and only its changes are uploaded.
 ROW_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # State with an entry per date and label stays small at any volume, and gets only partial sums.
 CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
@@ -58,9 +61,10 @@ class StreamJob:
         """The tables that the job updates or replaces."""
         return TableStore(self.spark, self.output_dir)
 
-    def appended(self, name: str) -> DataFrame:
-        """A table that the job appends to. Spark's sink log hides the files of failed batches."""
-        return read_table(self.spark, child(self.output_dir, name))
+    def table(self, name: str) -> DataFrame:
+        """One of the job's tables. Neither the store nor a file sink shows an unfinished batch."""
+        store = self.store()
+        return store.read(name) if name in store else read_table(self.spark, child(self.output_dir, name))
 
     def _append(
         self, name: str, rows: DataFrame, state: Mapping[str, str] | None = None
@@ -68,17 +72,26 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").option("path", child(self.output_dir, name))
         return self._launch(name, writer, state)
 
-    def _publish(
-        self, name: str, totals: DataFrame, mode: str, write: Callable[[Release, DataFrame], object]
-    ) -> StreamingQuery:
-        """Make a release per batch. Batches hold totals, not increments, so a replay is harmless."""
+    def _publish(self, name: str, rows: DataFrame, write: Write) -> StreamingQuery:
+        """Make one release per batch of new rows. It notes the batch, so that a replay is skipped."""
+
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            store = TableStore(batch.sparkSession, self.output_dir)
+            if batch_id > store.notes.get("batch_id", -1):
+                with store.release() as release:
+                    write(release, batch)
+                    release.notes["batch_id"] = batch_id
+
+        return self._launch(name, rows.writeStream.foreachBatch(publish))
+
+    def _publish_totals(self, name: str, totals: DataFrame, mode: str, write: Write) -> StreamingQuery:
+        """Make a release per batch of an aggregation. Totals aren't increments, so a replay is harmless."""
 
         def publish(batch: DataFrame, _: int) -> None:
             with TableStore(batch.sparkSession, self.output_dir).release() as release:
                 write(release, batch)
 
-        writer = totals.writeStream.outputMode(mode).foreachBatch(publish)
-        return self._launch(name, writer, CALENDAR_STATE)
+        return self._launch(name, totals.writeStream.outputMode(mode).foreachBatch(publish), CALENDAR_STATE)
 
     def _launch(
         self, name: str, writer: DataStreamWriter, state: Mapping[str, str] | None = None

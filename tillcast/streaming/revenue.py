@@ -33,12 +33,12 @@ class DailyRevenueStream(StreamJob):
             release.upsert("daily_revenue", changed, ["date", "region"], F.year("date"))
 
         return [
-            self._publish("daily_revenue", days, "update", write),
+            self._publish_totals("daily_revenue", days, "update", write),
             self._append("late_lines", lines.where(late)),
         ]
 
     def result(self) -> DataFrame:
-        return self.store().read("daily_revenue")
+        return self.table("daily_revenue")
 
 
 class ForecastStream(StreamJob):
@@ -48,10 +48,10 @@ class ForecastStream(StreamJob):
         def write(release: Release, totals: DataFrame) -> None:
             release.replace("timeline", timeline_of_totals(materialize(totals), settings))
 
-        return [self._publish("timeline", day_totals(lines), "complete", write)]
+        return [self._publish_totals("timeline", day_totals(lines), "complete", write)]
 
     def result(self) -> DataFrame:
-        return self.store().read("timeline")
+        return self.table("timeline")
 
 
 class SlidingRevenueStream(StreamJob):
@@ -81,7 +81,7 @@ class SlidingRevenueStream(StreamJob):
             )
             release.replace("windows", windows)
 
-        return [self._publish("windows", days, "complete", write)]
+        return [self._publish_totals("windows", days, "complete", write)]
 
     def result(self) -> DataFrame:
-        return self.store().read("windows")
+        return self.table("windows")
