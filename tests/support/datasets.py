@@ -181,7 +181,7 @@ def _awkward_lines(rng: random.Random, n: int) -> list[dict]:
             product_id=_sometimes(rng, rng.randrange(60), [7, 7, 7, None], 0.45),
             category=_sometimes(rng, rng.choice(["Tools", "Toys, Games"]), ["tools", "NULL"], 0.03),
             sub_category=rng.choice(["A", "B", None]),
-            booked_at=_sometimes(rng, booked, [booked + timedelta(70), booked - timedelta(3)]),
+            booked_at=_sometimes(rng, booked, [booked + timedelta(70, 0, 999), booked - timedelta(3)]),
         )
         if lines and rng.random() < 0.03:
             row = rng.choice(lines) | {"line_id": row["line_id"]}

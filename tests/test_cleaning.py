@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.datasets import frame, raw_row
+from tests.support.datasets import csv_text, frame, raw_row
 from tillcast.errors import DataQualityError, SchemaError
 from tillcast.operators import cleaning, profiling
 from tillcast.operators.enrichment import enrich
@@ -73,6 +73,21 @@ def test_a_strict_run_stops_and_leaves_the_earlier_table(spark, export, tmp_path
     assert run_cleaning(spark, export, output).lines.count() == 6
 
 
+def test_an_export_with_iso_dates_can_be_cleaned(spark, tmp_path):
+    rows = [raw_row(n, order_date=day) for n, day in enumerate(["2021-04-03", "2021-12-31", "soon"])]
+    (tmp_path / "iso.csv").write_text(csv_text(rows))
+    lines, audit = run_cleaning(spark, str(tmp_path / "iso.csv"), str(tmp_path / "out"), infer_dates=True)
+    assert sorted(row.order_date for row in lines.collect()) == [date(2021, 4, 3), date(2021, 12, 31)]
+    assert audit["bad_date_rows"] == 1
+
+
+def test_types_are_inferred_from_all_values(spark):
+    table = spark.createDataFrame([("1", "1", "1"), ("+2", "N/A", "12d")], ["whole", "gappy", "junk"])
+    typed = profiling.with_inferred_types(table)
+    assert [dtype for _, dtype in typed.dtypes] == ["bigint", "double", "string"]
+    assert rows_of(typed) == [(1, 1.0, "1"), (2, None, "12d")]
+
+
 def test_strict_date_parsing_names_the_value(spark):
     raw = frame(spark, "raw_lines", [raw_row(1, ship_date="N/A"), raw_row(2, order_date="31/02/2021")])
     readable = cleaning.parse_dayfirst_dates(raw.where("row_id = 1")).first()
@@ -107,9 +122,12 @@ def test_rejected_rows_keep_their_own_spelling(spark):
     ]
 
 
-def test_inspection_reports_in_file_order_with_two_places(spark, tmp_path):
-    rows = [raw_row(0, region=r, sales=s) for r, s in zip("ZAZMAB", ["1", "2", "3", "10.004", "x", "NA"])]
-    inspect(frame(spark, "raw_lines", rows).drop("row_id"), str(tmp_path))
+@pytest.mark.parametrize("has_row_ids", [False, True])
+def test_inspection_reports_in_export_order_with_two_places(spark, tmp_path, has_row_ids):
+    values = zip(range(7, 13), "ZAZMAB", ["1", "2", "3", "10.004", "x", "NA"])
+    raw = frame(spark, "raw_lines", [raw_row(n, region=region, sales=sales) for n, region, sales in values])
+    as_text = raw.withColumn("row_id", raw.row_id.cast("string"))
+    inspect(as_text if has_row_ids else raw.drop("row_id"), str(tmp_path))
 
     def report(name):
         files = sorted((tmp_path / name).glob("*.csv"))

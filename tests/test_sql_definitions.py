@@ -1,5 +1,7 @@
 """Every query that plain SQL can state gives that SQL's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_sql
@@ -8,11 +10,32 @@ from tillcast.queries.catalog import all_queries, sql_definitions
 QUERIES = all_queries()
 SQL = sql_definitions()
 
+# Without SQL, all that can be said here is that empty tables give nothing.
+CASES = [(name, folder) for name in QUERIES if name in SQL for folder in ("medium", "awkward", "empty")]
+CASES += [(name, "empty") for name in QUERIES if name not in SQL and name != "approx_column_cardinality"]
+
+
+@pytest.fixture(scope="class")
+def outcomes(request, spark, folders):
+    """The selected cases, running a few at a time: each is too small to keep the cores busy."""
+
+    def check(name, folder):
+        result = QUERIES[name](spark.newSession(), folders[folder])
+        if name in SQL:
+            assert_matches_sql(result, SQL[name], folders[folder])
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("folder", ["medium", "awkward", "empty"])
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & SQL.keys()))
-def test_query_matches_its_sql(spark, folders, name, folder):
-    assert_matches_sql(QUERIES[name](spark, folders[folder]), SQL[name], folders[folder])
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {item.nodeid: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize(("name", "folder"), CASES)
+    def test_gives_the_expected_rows(self, request, outcomes, name, folder):
+        outcomes[request.node.nodeid].result()
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -30,12 +53,8 @@ def test_query_matches_its_sql(spark, folders, name, folder):
         "rejected_lines",
         "sales_cube",
         "sales_distribution",
+        "stream_early_corrections",
     ],
 )
 def test_query_matches_its_sql_when_nothing_is_small(spark, folders, name):
     assert_matches_sql(QUERIES[name](spark, folders["awkward"]), SQL[name], folders["awkward"])
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys() - {"approx_column_cardinality"}))
-def test_other_queries_give_nothing_for_empty_tables(spark, folders, name):
-    assert QUERIES[name](spark, folders["empty"]).collect() == []

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast import schemas
 from tillcast.errors import SettingsError, TillcastError
 from tillcast.operators.dashboard import kpis_by_range, single_range
+from tillcast.operators.profiling import profile_columns
 from tillcast.operators.reports import sales_summary
 from tillcast.plans import ingestion, publishing, training, verification
 from tillcast.plans.cleaning import quarantine_rejected_rows, run_cleaning
@@ -86,6 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
     _with_input_format(add(_rejects, "export", "output"))
     clean = _with_formats(add(_clean, "export", "output"))
     clean.add_argument("--strict", action="store_true", help="stop if a date is unreadable")
+    clean.add_argument("--infer-dates", action="store_true", help="guess the format of the dates")
 
     _with_settings(_with_formats(add(_forecast, "lines", "reports")))
     _with_settings(_with_formats(add(_verify, "lines", "reports", "output")))
@@ -119,14 +121,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _inspect(spark: SparkSession, args: Arguments) -> None:
     """Profile a raw export."""
-    inspection = run_inspection(spark, args.export, args.output, args.input_format)
-    for table in (to_cents(inspection.profile).orderBy("position"), inspection.preview, inspection.labels):
+    profile, preview, labels = run_inspection(spark, args.export, args.output, args.input_format)
+    types = profile_columns(read_export(spark, args.export, args.input_format))
+    for table in (types.orderBy("position"), to_cents(profile).orderBy("position"), preview, labels):
         _show(table)
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Clean a raw export."""
-    cleaned = run_cleaning(spark, args.export, args.output, args.strict, args.input_format, args.format)
+    cleaned = run_cleaning(
+        spark, args.export, args.output, args.strict, args.input_format, args.format, args.infer_dates
+    )
     print(json.dumps(cleaned.audit))
     _show(sales_summary(cleaned.lines))
 

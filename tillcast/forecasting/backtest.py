@@ -36,7 +36,9 @@ def rolling_backtest(
         .withColumn("errors", errors)
         .select(
             F.col("date").alias("origin"),
-            *(*keys, "n_days", "base"),
+            *keys,
+            "n_days",
+            "base",
             array_sum(F.col("forecasts")).alias("forecast_total"),
             "actual_total",
             array_mean(F.col("errors"), F.abs).alias("mae"),
@@ -168,7 +170,10 @@ def _replay(daily: DataFrame, keys: Sequence[str], settings: ForecastSettings) -
         trailing_sums(days, keys, settings.window_months, sums)
         .withColumn("so_far", F.sum("revenue").over(by_date))
         .select(
-            *(*keys, "date", "n_lines", F.col("n_days").cast("int")),
+            *keys,
+            "date",
+            "n_lines",
+            F.col("n_days").cast("int"),
             ratio(F.col("window_sales"), F.col("n_days")).alias("base"),
             F.collect_list(F.col("revenue").cast("double")).over(horizon).alias("actuals"),
             to_come.cast(TOTAL).alias("actual_total"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import array_mean
+from tillcast.functions.columns import record
 from tillcast.functions.dates import WEEK_DAYS
 from tillcast.operators.series import day_totals, fill_calendar, latest_months
 from tillcast.operators.timeline import future_dates
@@ -29,7 +30,8 @@ class HoltWinters:
         """The state after a gap-free array of daily values, started from its first week."""
         first_week = F.slice(series, 1, WEEK_DAYS)
         level = array_mean(first_week)
-        start = _state(level, F.lit(0.0), F.transform(first_week, lambda value: value - level))
+        season = F.transform(first_week, lambda value: value - level)
+        start = record(level=level, trend=F.lit(0.0), season=season)
         return F.aggregate(F.slice(series, WEEK_DAYS + 1, F.size(series)), start, self._advance)
 
     def predict(self, state: Column, step: Column) -> Column:
@@ -42,7 +44,7 @@ class HoltWinters:
         trend = _blend(level - state["level"], state["trend"], self.trend_rate)
         waiting = F.slice(state["season"], 2, WEEK_DAYS - 1)
         season = F.array_append(waiting, _blend(value - level, effect, self.season_rate))
-        return _state(level, trend, season)
+        return record(level=level, trend=trend, season=season)
 
 
 def holt_winters_forecast(
@@ -107,9 +109,5 @@ def croston_forecast(
     )
 
 
-def _state(level: Column, trend: Column, season: Column) -> Column:
-    return F.struct(level.alias("level"), trend.alias("trend"), season.alias("season"))
-
-
 def _blend(new: Column, old: Column, rate: float) -> Column:
     return rate * new + (1 - rate) * old

@@ -48,7 +48,9 @@ def least_squares_forecast(
         items.withColumn("slope", F.zeroifnull(ratio(covariation, F.lit(float(n * sum_xx - sum_x**2)))))
         .withColumn("intercept", mean - slope * ratio(F.lit(sum_x), F.lit(n)))
         .select(
-            *(key, intercept, slope),
+            key,
+            intercept,
+            slope,
             share(slope, mean).alias("daily_growth"),
             projected.alias("forecast_total"),
         )

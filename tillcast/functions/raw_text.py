@@ -1,5 +1,7 @@
 """Reading the untyped text of an export: missing markers, day-first dates and numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,9 +40,9 @@ _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def present(text: Column) -> Column:
+def present(text: Column, markers: Sequence[Column | str] = MISSING_MARKERS) -> Column:
     """The text unchanged, or null if it is a missing marker."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~text.isin(*markers), text)
 
 
 def day_first_date(text: Column) -> Column:

@@ -72,7 +72,10 @@ def revenue_change_points(
             *keys,
             date.alias("change_date"),
             F.when(new > old, "up").otherwise("down").alias("direction"),
-            *(old, new, share(new - old, old).alias("relative_change"), "score"),
+            old,
+            new,
+            share(new - old, old).alias("relative_change"),
+            "score",
             (date > F.add_months(history.end, -months)).alias("in_forecast_window"),
         )
     )

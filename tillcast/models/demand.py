@@ -83,7 +83,8 @@ class DemandModel(TableModel):
         if labelled.where(F.col("label") > 0).count() >= _MIN_EXAMPLES:
             regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4)
             fitted = regression.fit(labelled.withColumn("features", array_to_vector("features")))
-            weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+            # Rounding drops the digits that depend on how the examples were partitioned.
+            weights, intercept = fitted.coefficients.toArray().round(6).tolist(), round(fitted.intercept, 6)
         parameters = named(names=F.lit(names), weights=F.lit(weights), intercept=F.lit(intercept))
         return cls(examples.sparkSession.range(1, numPartitions=1).select(*parameters))
 

@@ -5,6 +5,7 @@ levels of detail, and a prediction comes from the finest group with enough examp
 null labels still get one.
 """
 
+from abc import ABC, abstractmethod
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,20 +19,20 @@ from tillcast.scaling.lookup import lookup
 _SIGNIFICANT_DIGITS = 3
 
 
-class MedianModel(TableModel):
+class MedianModel(TableModel, ABC):
     """Medians and means of a target for every prefix of the ``features``, coarsest first."""
 
     min_examples: ClassVar[int]
 
     @staticmethod
+    @abstractmethod
     def features() -> dict[str, Column]:
         """The grouping features, the most telling first."""
-        raise NotImplementedError
 
     @staticmethod
+    @abstractmethod
     def target() -> Column:
         """The value to predict; null on lines that can't teach it."""
-        raise NotImplementedError
 
     @classmethod
     def fit(cls, lines: DataFrame) -> Self:

@@ -46,7 +46,9 @@ class RevenueModel(TableModel):
             observed.groupBy(*REGION_AND_CATEGORY, "origin", "weights")
             .agg(*(F.sum(name).alias(name) for name in ("n_lines", "revenue", "volume")))
             .select(
-                *(*REGION_AND_CATEGORY, "origin", "weights"),
+                *REGION_AND_CATEGORY,
+                "origin",
+                "weights",
                 *named(level=n_lines / F.col("volume"), amount=F.greatest(amount, F.lit(0.0))),
             )
         )
@@ -61,7 +63,7 @@ class RevenueModel(TableModel):
         """Add ``predicted_revenue`` to rows of region, category and ``date``; 0 for a new series."""
         revenue = _typical(relative_volume(F.col("date")), F.col("skew"))
         return days.join(self.parameters, list(REGION_AND_CATEGORY), "left").select(
-            *days.columns, revenue.alias("predicted_revenue")
+            *days.columns, F.round(revenue, 2).alias("predicted_revenue")
         )
 
 

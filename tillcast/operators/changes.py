@@ -150,7 +150,13 @@ def early_corrections(pairs: DataFrame, days: int = 30) -> DataFrame:
         pairs.where(F.col("changed_at").between(F.col("booked_at"), deadline))
         .where((F.col("change_type") == DELETE) | differs)
         .select(
-            *("change_id", "line_id", "change_type", "changed_at"),
-            *("region", "booked_sales", "new_sales", difference.alias("difference")),
+            "change_id",
+            "line_id",
+            "change_type",
+            "changed_at",
+            "region",
+            "booked_sales",
+            "new_sales",
+            difference.alias("difference"),
         )
     )

@@ -197,10 +197,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 
 def _present_values(df: DataFrame) -> dict[str, Column]:
+    markers = [F.lit(marker) for marker in raw_text.MISSING_MARKERS]
     values = {}
     for name, dtype in df.dtypes:
         if dtype == "string":
-            values[name] = raw_text.present(column(name))
+            values[name] = raw_text.present(column(name), markers)
         elif dtype in ("float", "double"):
             values[name] = F.when(~F.isnan(column(name)), column(name))
     return values

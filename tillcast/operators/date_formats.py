@@ -109,6 +109,15 @@ def parse_inferred_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df
 
 
+def respell_day_first(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rewrite dates from their inferred format to day-first text; other values stay as they are."""
+    day_first = {
+        name: F.coalesce(F.date_format(column(name), "dd/MM/yyyy"), column(f"{name}_text"))
+        for name in columns
+    }
+    return parse_inferred_dates(df, columns).withColumns(day_first).select(*map(column, df.columns))
+
+
 def _parsed(text: Column, date_format: str) -> Column:
     """The date in this format, ignoring outer spaces and a time of day; null if it doesn't fit."""
     tokens = re.findall(r"d+|M+|y+|.", date_format)

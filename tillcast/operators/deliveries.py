@@ -34,7 +34,13 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
         _open_files(files)
         .withColumns({"places": places, "width": F.size("header"), "refused_text": whole_file})
         .select(
-            *("file_id", "file_name", "delivered_at", "status", "refused_text", "places", "width"),
+            "file_id",
+            "file_name",
+            "delivered_at",
+            "status",
+            "refused_text",
+            "places",
+            "width",
             F.posexplode_outer("records").alias("index", "record"),
         )
         .withColumn("fields", csv_text.split_values(F.col("record")))
@@ -52,7 +58,9 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     return (
         records.withColumns(values)
         .select(
-            *("file_id", "file_name", "delivered_at"),
+            "file_id",
+            "file_name",
+            "delivered_at",
             (F.col("index") + 1).alias("record_no"),
             status.alias("status"),
             F.coalesce(F.when(overlong, F.col("record")), "refused_text").alias("refused_text"),
@@ -100,7 +108,9 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
         _open_files(files)
         .withColumn("surplus", surplus)
         .select(
-            *("file_id", "delivered_at", "status"),
+            "file_id",
+            "delivered_at",
+            "status",
             F.array_size("surplus").cast("long").alias("n_records"),
             F.array_size(F.filter("surplus", lambda n: n < 0)).cast("long").alias("n_short"),
             F.array_size(F.filter("surplus", lambda n: n > 0)).cast("long").alias("n_long"),

@@ -99,7 +99,9 @@ def revenue_spike_days(
         day_totals(lines, REGION_AND_CATEGORY)
         .withColumn("value", revenue.cast("double"))
         .select(
-            *(*REGION_AND_CATEGORY, "date", "revenue"),
+            *REGION_AND_CATEGORY,
+            "date",
+            "revenue",
             F.count("*").over(before).alias("n_before"),
             F.avg("value").over(before).alias("baseline_mean"),
             F.stddev_samp("value").over(before).alias("baseline_std"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import raw_text
-from tillcast.functions.columns import column
+from tillcast.functions.columns import column, record
 from tillcast.operators.cleaning import normalize_columns, nullify_missing
 from tillcast.scaling.ordered import number_rows
 from tillcast.scaling.quantiles import describe
@@ -15,6 +15,8 @@ from tillcast.schemas import LABEL_COLUMNS, require_columns
 PROFILED_COLUMNS = (*LABEL_COLUMNS, "sales", "order_date")
 AMOUNT_STATISTICS = ("mean", "std", "min", "p25", "p50", "p75", "max")
 
+_NUMERIC_TYPES = {"integer": "bigint", "float": "double"}
+
 
 def cells(df: DataFrame, columns: Sequence[str], *kept: Column | str) -> DataFrame:
     """One row per input row and listed column: the ``kept`` columns, ``column_name``, ``value``."""
@@ -90,11 +92,23 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def with_inferred_types(df: DataFrame) -> DataFrame:
+    """Cast the text columns that :func:`profile_columns` finds to be numeric, missing being null."""
+    pairs = F.collect_list(F.struct("column_name", "data_type"))
+    inferred = profile_columns(df).agg(F.map_from_entries(pairs)).first()[0]
+    numeric = {
+        name: raw_text.present(column(name)).cast(_NUMERIC_TYPES[inferred[name]])
+        for name, dtype in df.dtypes
+        if dtype == "string" and inferred[name] in _NUMERIC_TYPES
+    }
+    return df.withColumns(numeric)
+
+
 def profile_numeric(df: DataFrame, name: str) -> DataFrame:
     """Count, mean, standard deviation, extremes and exact quartiles of a column's numbers."""
     if dict(df.dtypes)[name] == "string":
         return describe(df, [], raw_text.number(column(name)))
-    return describe(nullify_missing(df.select(column(name))), [], column(name))
+    return describe(nullify_missing(df, [name]), [], column(name))
 
 
 def profile_date_range(df: DataFrame, name: str) -> DataFrame:
@@ -128,15 +142,20 @@ def distinct_values_first_seen(
     return ranked.select("column_name", F.col("position").cast("int"), "value", first, "n_rows")
 
 
-def preview_rows(df: DataFrame, order_by: Sequence[str] = (), n: int = 5) -> DataFrame:
-    """The first ``n`` rows by ``order_by`` and then by all columns, so that every run agrees."""
+def preview_rows(df: DataFrame, order_by: str | None = None, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` and then by all columns, so that every run agrees.
+
+    The key column alone is searched first, which lets the scan of whole rows skip nearly all files.
+    """
+    key = column(order_by or df.columns[0])
+    first_keys = df.select(key.alias("key")).orderBy("key").limit(n)
     columns = [column(name) for name in df.columns]
-    entry = F.struct(*order_by, F.struct(*columns).alias("_row"))
     return (
-        df.orderBy(*order_by, *columns)
+        df.where(key.isNull() | (key <= first_keys.agg(F.max("key")).scalar()))
+        .orderBy(key, *columns)
         .limit(n)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(F.posexplode("entries._row").alias("index", "row"))
+        .agg(F.sort_array(F.collect_list(record(key=key, row=F.struct(*columns)))).alias("entries"))
+        .select(F.posexplode("entries.row").alias("index", "row"))
         .select((F.col("index") + 1).alias("position"), "row.*")
     )
 

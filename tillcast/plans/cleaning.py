@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillcast.errors import DataQualityError
 from tillcast.operators import cleaning
+from tillcast.operators.date_formats import respell_day_first
+from tillcast.schemas import DATE_COLUMNS
 from tillcast.session import run_together
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.files import child
@@ -33,9 +35,12 @@ def run_cleaning(
     strict: bool = False,
     input_format: str | None = None,
     output_format: str = CSV,
+    infer_dates: bool = False,
 ) -> Cleaned:
-    """Clean the export at a location."""
+    """Clean the export at a location. ``infer_dates`` is for one whose dates may not be day first."""
     raw = read_export(spark, input_path, input_format)
+    if infer_dates:
+        raw = respell_day_first(cleaning.checked_export(raw), DATE_COLUMNS)
     return clean_export(raw, output_dir, strict, output_format)
 
 

@@ -15,7 +15,7 @@ from tillcast.scaling.lookup import rows_with_ids
 from tillcast.session import run_together
 from tillcast.sources.store import Snapshot, TableStore
 from tillcast.sources.tables import save_table
-from tillcast.sources.workspace import new_folder
+from tillcast.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -79,6 +79,9 @@ def _unseen_lines(records: DataFrame, stored: Snapshot) -> DataFrame:
         .select("origin.*", *KNOWN_COLUMNS, fingerprint(KNOWN_COLUMNS).alias("fingerprint"))
     )
     if CLEAN in stored:
-        same_dates = stored.read(CLEAN).where(date_span(usable).holds("order_date"))
+        # A repeat has the same date. The calendar bounds the dates, so they can be broadcast.
+        dates = materialize(usable.select("order_date").distinct())
+        nearby = stored.read(CLEAN).where(date_span(dates).holds("order_date"))
+        same_dates = nearby.join(F.broadcast(dates), "order_date", "left_semi")
         firsts = firsts.join(same_dates, "fingerprint", "left_anti").select(*firsts.columns)
     return cleaning.finish(firsts)

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.money import round_cents
@@ -15,6 +15,8 @@ from tillcast.sources.files import child
 from tillcast.sources.inputs import read_export
 from tillcast.sources.workspace import materialize
 
+_LAST = 2**63 - 1
+
 
 class Inspection(NamedTuple):
     """The unrounded profile of each column, the first rows, and the labels as first seen."""
@@ -38,9 +40,7 @@ def inspect(raw: DataFrame, output_dir: str) -> Inspection:
     """
     export = normalize_columns(raw)
     require_columns(export.columns, profiling.PROFILED_COLUMNS, "the export")
-    ordered = export
-    if "row_id" not in export.columns:
-        ordered = export.withColumn("row_id", F.monotonically_increasing_id())
+    ordered = export.withColumn("row_no", _export_order(export))
 
     def report_profile() -> DataFrame:
         profile = materialize(profiling.inspect_export(export))
@@ -48,12 +48,13 @@ def inspect(raw: DataFrame, output_dir: str) -> Inspection:
         return profile
 
     def report_preview() -> DataFrame:
-        preview = profiling.preview_rows(ordered, ["row_id"])
+        preview = profiling.preview_rows(ordered, "row_no").drop("row_no")
         write_csv(preview, child(output_dir, "preview"))
         return preview
 
     def report_labels() -> DataFrame:
-        labels = profiling.distinct_values_first_seen(ordered).orderBy("column_name", "position")
+        labels = profiling.distinct_values_first_seen(ordered, order_by="row_no")
+        labels = labels.orderBy("column_name", "position")
         write_csv(labels, child(output_dir, "labels"))
         return labels
 
@@ -63,3 +64,12 @@ def inspect(raw: DataFrame, output_dir: str) -> Inspection:
 def to_cents(profile: DataFrame) -> DataFrame:
     """The profile as people read it, with its amounts rounded to two places."""
     return profile.withColumns({name: round_cents(F.col(name)) for name in profiling.AMOUNT_STATISTICS})
+
+
+def _export_order(export: DataFrame) -> Column:
+    row_id_type = dict(export.dtypes).get("row_id")
+    if row_id_type is None:
+        return F.monotonically_increasing_id()
+    if row_id_type == "string":
+        return F.coalesce(F.col("row_id").try_cast("bigint"), F.lit(_LAST))
+    return F.col("row_id")

@@ -10,6 +10,7 @@ from tillcast.functions.money import total, total_count
 from tillcast.operators import changes as versions
 from tillcast.operators.series import day_totals
 from tillcast.operators.timeline import timeline_of_totals
+from tillcast.session import run_together
 from tillcast.settings import STANDARD, ForecastSettings
 from tillcast.sources.store import Release, TableStore
 from tillcast.sources.workspace import materialize
@@ -63,10 +64,11 @@ class MaintainedReport:
         effects = materialize(versions.supersede(known, batch))
 
         with self.store.release() as release:
-            release.append_new(QUARANTINE, versions.invalid_changes(changes), "change_id")
+            writes = [lambda: release.append_new(QUARANTINE, versions.invalid_changes(changes), "change_id")]
             if not effects.isEmpty():
-                release.append(APPLIED, effects.select("new.*"))
-                self._publish(release, self._corrected_totals(effects))
+                writes.append(lambda: release.append(APPLIED, effects.select("new.*")))
+                writes.append(lambda: self._publish(release, self._corrected_totals(effects)))
+            run_together(release.spark, writes)
 
     def _corrected_totals(self, effects: DataFrame) -> DataFrame:
         """The new totals of the days that lose or gain a line."""

@@ -27,8 +27,18 @@ def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, new_folder(spark, "clean-table"))
     backfill_deliveries(_files(spark, data_dir), store, runs=3)
     return store.read(CLEAN).select(
-        *("file_id", "record_no", "row_id", "order_id", "order_date", "ship_date"),
-        *("region", "category", "sales", "shipping_days", "sale_size", "month_year"),
+        "file_id",
+        "record_no",
+        "row_id",
+        "order_id",
+        "order_date",
+        "ship_date",
+        "region",
+        "category",
+        "sales",
+        "shipping_days",
+        "sale_size",
+        "month_year",
     )
 
 

@@ -38,7 +38,7 @@ def profile_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first five rows of the raw export."""
-    return profiling.preview_rows(load(spark, data_dir, "raw_lines"), ["row_id"])
+    return profiling.preview_rows(load(spark, data_dir, "raw_lines"), "row_id")
 
 
 def distinct_values_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,12 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark's default formats would cut times to milliseconds.
+_WRITING = {
+    **_DIALECT,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 # An empty field is null in any case; without a null marker, "" stays the empty string.
 _READING = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "nullValue": _NO_NULL_MARKER}
 
@@ -41,7 +47,7 @@ class Header(NamedTuple):
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table of any size as a folder of CSV files, in place of an earlier one."""
     with own_table(df.sparkSession, path):
-        df.write.options(**_DIALECT).csv(path, mode="overwrite", lineSep=LF)
+        df.write.options(**_WRITING).csv(path, mode="overwrite", lineSep=LF)
 
 
 def write_ordered_csv(report: DataFrame, path: str, order_by: Sequence[str]) -> None:

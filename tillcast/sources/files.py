@@ -25,6 +25,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def require_input(spark: SparkSession, location: str, what: str) -> str:
     """Return the location, which may be a glob, or stop with a message that ``what`` is absent."""
     filesystem, path = _resolve(spark, location)

@@ -69,7 +69,10 @@ class Snapshot:
 
 
 class Release(Snapshot):
-    """The next snapshot while it is being written. Tables that it doesn't write carry over."""
+    """The next snapshot while it is being written.
+
+    Tables that it doesn't write carry over. Different tables may be written from different threads.
+    """
 
     def new_folder(self, name: str) -> str:
         """A location for the caller to fill, which takes the place of ``name``."""

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.sources.files import require_input
+from tillcast.sources.files import require_input, size_in_bytes
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import new_folder
 
-_MAX_ROWS_PER_FILE = 250_000
+_MIN_FILE_BYTES = 512 * 1024
 
 
 def watch(
@@ -27,8 +27,9 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 3)
     """
     table = read_table(spark, path, schema).select(*schema.names)
     if len(table.inputFiles()) < batches:
+        worth_splitting = size_in_bytes(spark, path) // (batches * _MIN_FILE_BYTES)
+        n_files = batches * max(min(worth_splitting, spark.sparkContext.defaultParallelism), 1)
         path = new_folder(spark, "replay")
-        rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_FILE)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return watch(spark, path, schema, max(round(len(table.inputFiles()) / batches), 1))

@@ -1,5 +1,6 @@
 """What the streaming jobs share: triggers, checkpoints, state settings and sinks."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -25,7 +26,7 @@ ROW_STATE = {
 CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job whose tables and checkpoints lie in one output folder on shared storage.
 
     Starting it again on the same folder resumes where it stopped. With an ``interval`` such as
@@ -37,13 +38,13 @@ class StreamJob:
         self.output_dir = output_dir
         self.interval = interval
 
+    @abstractmethod
     def start(self, *inputs: DataFrame) -> list[StreamingQuery]:
         """Start the job's queries."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table, as of the latest finished batch."""
-        raise NotImplementedError
 
     def run(self, *inputs: DataFrame, **options: Any) -> DataFrame:
         """Run until all queries end, and return the result. If one fails, the others are stopped."""
