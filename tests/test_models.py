@@ -109,7 +109,7 @@ def test_a_planted_shift_is_found_but_season_growth_and_sale_days_are_not(spark)
         rate = 6 * (1 + n / 4000) * season * (0.5 if day.weekday() > 4 else 1)
         rate *= rng.choices([1, 0, 5], [0.95, 0.03, 0.02])[0]
         for region in ("North", "South", "East", "West"):
-            own = rate * (0.5 if region == "South" and day >= shift else 1)
+            own = rate * {"South": 0.5 if day >= shift else 1, "West": math.exp(1 - n / 500)}.get(region, 1)
             amounts = [round(rng.lognormvariate(4, 1), 2) for _ in range(100) if rng.random() < own / 100]
             rows += [line(0, day, sales, region=region) for sales in amounts]
     rows.append(line(0, "2022-05-05", 10**6))

@@ -1,9 +1,15 @@
-"""Lasting shifts in revenue, after which a baseline of the latest months is stale."""
+"""Lasting shifts in revenue, after which a baseline of the latest months is stale.
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+Sale days, closed days and days whose amounts were lost are left out. Every other day has an expected
+``volume``, from its category's calendar profile and its own series' steady growth. Each day then splits
+the span before it from the span that starts with it, and the two levels of revenue per volume are
+compared. The test uses the square roots of the amounts, so that one huge order can't make a shift.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import named
+from tillcast.functions.columns import named, record
 from tillcast.functions.money import share, total
 from tillcast.models.calendar_profile import fit_profiles, ordinary_days, relative_volume
 from tillcast.operators.series import date_span, fill_calendar
@@ -11,6 +17,9 @@ from tillcast.schemas import REGION_AND_CATEGORY
 from tillcast.settings import STANDARD
 from tillcast.sources.workspace import materialize
 
+# A shift disturbs the comparisons of two spans, which a median over this many spans ignores.
+_SPANS_FOR_GROWTH = 5
+
 
 def revenue_change_points(
     lines: DataFrame,
@@ -22,54 +31,41 @@ def revenue_change_points(
 ) -> DataFrame:
     """The dates on which a region and category moved to a new level of revenue.
 
-    Sale days, closed days and days whose amounts were lost are left out, and the rest are divided
-    by the category's calendar profile. Each day then splits the ``span_days`` before it from those
-    that start with it, at least ``min_days`` on each side. ``score`` is the t statistic of their
-    difference, taken on the square roots of the amounts so that one huge order can't make a shift.
-    A day is reported if no day within the span scores higher, and if the levels differ by
-    ``min_change`` of the greater one.
+    ``revenue_before`` and ``revenue_after`` are the daily revenue around that date at the old and at
+    the new level. ``in_forecast_window`` tells whether the trailing window still has the old one.
 
-    ``revenue_before`` and ``revenue_after`` are daily revenue on the category's mean day.
-    ``in_forecast_window`` tells whether the trailing window still holds days of the old level.
+    Args:
+        span_days: The trading days compared on each side; shifts closer than this are one shift.
+        min_days: The fewest trading days on a side, which matters at the ends of the history. A
+            series that sold on fewer days in all has no level to speak of.
+        min_score: The least t statistic of a shift.
+        min_change: The least difference of the levels, as a share of the greater one.
     """
-    keys, sales, date = REGION_AND_CATEGORY, F.col("sales"), F.col("date")
-    totals = materialize(
-        lines.groupBy(*keys, F.col("order_date").alias("date"))
-        .agg(
-            F.count(sales).alias("n_lines"),
-            total(sales).cast("double").alias("revenue"),
-            F.sum(F.signum(sales) * F.sqrt(F.abs(sales))).alias("damped"),
-        )
-        .where(F.col("n_lines") > 0)
-    )
+    totals = materialize(_priced_day_totals(lines))
     history = date_span(totals, "date")
-    days = materialize(ordinary_days(totals))
-    adjusted = (
-        fill_calendar(totals, keys, ["revenue", "damped"], history)
-        .join(days, "date", "left_semi")
-        .join(fit_profiles(totals, days), "category")
-        .withColumn("volume", relative_volume(date))
+    ordinary = materialize(ordinary_days(totals))
+    n_days = F.count("*").over(Window.partitionBy(*REGION_AND_CATEGORY))
+    regular = totals.withColumn("n_days", n_days).where(F.col("n_days") >= min_days)
+    days = (
+        fill_calendar(regular, REGION_AND_CATEGORY, ["revenue", "damped"], history)
+        .join(ordinary, "date", "left_semi")
+        .join(fit_profiles(totals, ordinary), "category")
+        .withColumn("volume", relative_volume(F.col("date")))
+        .transform(_with_own_growth, span_days)
     )
 
-    by_date = Window.partitionBy(*keys).orderBy(date)
-    sides = _sums_on_both_sides(adjusted, by_date, span_days)
-    before, after = F.col("before"), F.col("after")
-    old, new = before["revenue"] / before["volume"], after["revenue"] / after["volume"]
-    candidates = (
-        sides.where((before["days"] >= min_days) & (after["days"] >= min_days))
-        .select(*keys, date, *named(revenue_before=old, revenue_after=new, t=_t_statistic(before, after)))
+    date, old, new = F.col("date"), F.col("revenue_before"), F.col("revenue_after")
+    series = Window.partitionBy(*REGION_AND_CATEGORY)
+    nearby = series.orderBy(F.unix_date(date)).rangeBetween(-span_days, span_days)
+    return (
+        _compared_levels(days, span_days, min_days)
         .withColumn("score", F.abs("t"))
         .where(F.col("score") >= min_score)
-    )
-
-    nearby = Window.partitionBy(*keys).orderBy(F.unix_date(date)).rangeBetween(-span_days, span_days)
-    old, new = F.col("revenue_before"), F.col("revenue_after")
-    return (
-        candidates.withColumn("peak", F.max(F.struct("score", date)).over(nearby)["date"])
+        .withColumn("peak", F.max(F.struct("score", date)).over(nearby)["date"])
         .where(date == F.col("peak"))
         .where((new - old) * F.signum("t") >= min_change * F.greatest(F.abs(old), F.abs(new)))
         .select(
-            *keys,
+            *REGION_AND_CATEGORY,
             date.alias("change_date"),
             F.when(new > old, "up").otherwise("down").alias("direction"),
             old,
@@ -81,7 +77,47 @@ def revenue_change_points(
     )
 
 
-def _sums_on_both_sides(days: DataFrame, by_date: WindowSpec, span: int) -> DataFrame:
+def _priced_day_totals(lines: DataFrame) -> DataFrame:
+    sales = F.col("sales")
+    return (
+        lines.where(sales.isNotNull())
+        .groupBy(*REGION_AND_CATEGORY, F.col("order_date").alias("date"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            total(sales).cast("double").alias("revenue"),
+            F.sum(F.signum(sales) * F.sqrt(F.abs(sales))).alias("damped"),
+        )
+    )
+
+
+def _with_own_growth(days: DataFrame, span: int) -> DataFrame:
+    """Let ``volume`` follow a series that steadily grows faster or slower than its category."""
+    before, after = F.col("before"), F.col("after")
+    rise = F.log(F.try_divide(_level(after, "damped"), _level(before, "damped")))
+    daily_rise = F.when((before["days"] == span) & (after["days"] == span), rise / span)
+    series = Window.partitionBy(*REGION_AND_CATEGORY)
+    is_long = F.count(daily_rise).over(series) >= _SPANS_FOR_GROWTH * span
+    growth = F.when(is_long, F.percentile(daily_rise, 0.5).over(series)).otherwise(0.0)
+    volume = F.col("volume") * F.exp(growth * F.row_number().over(series.orderBy("date")))
+    return _sums_on_both_sides(days, span).withColumn("volume", volume).select(*days.columns)
+
+
+def _compared_levels(days: DataFrame, span: int, min_days: int) -> DataFrame:
+    before, after = F.col("before"), F.col("after")
+    usual_volume = (before["volume"] + after["volume"]) / (before["days"] + after["days"])
+    levels = named(
+        revenue_before=_level(before, "revenue") * usual_volume,
+        revenue_after=_level(after, "revenue") * usual_volume,
+        t=_t_statistic(before, after),
+    )
+    return (
+        _sums_on_both_sides(days, span)
+        .where((before["days"] >= min_days) & (after["days"] >= min_days))
+        .select(*REGION_AND_CATEGORY, "date", *levels)
+    )
+
+
+def _sums_on_both_sides(days: DataFrame, span: int) -> DataFrame:
     """Add the structs ``before`` and ``after``, as differences of running sums."""
     terms = {
         "days": F.lit(1.0),
@@ -90,7 +126,7 @@ def _sums_on_both_sides(days: DataFrame, by_date: WindowSpec, span: int) -> Data
         "damped": F.col("damped"),
         "squares": F.col("damped") ** 2 / F.col("volume"),
     }
-    running = F.struct(*(F.sum(term).over(by_date).alias(name) for name, term in terms.items()))
+    by_date = Window.partitionBy(*REGION_AND_CATEGORY).orderBy("date")
     all_days = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marks = {
         "start": F.lag("running", span + 1).over(by_date),
@@ -99,18 +135,22 @@ def _sums_on_both_sides(days: DataFrame, by_date: WindowSpec, span: int) -> Data
     }
 
     def between(first: str, last: str) -> Column:
-        return F.struct(*((F.col(last)[n] - F.zeroifnull(F.col(first)[n])).alias(n) for n in terms))
+        return record(**{name: F.col(last)[name] - F.zeroifnull(F.col(first)[name]) for name in terms})
 
     return (
-        days.withColumn("running", running)
+        days.withColumn("running", record(**{name: F.sum(terms[name]).over(by_date) for name in terms}))
         .withColumns(marks)
         .withColumns({"before": between("start", "split"), "after": between("split", "end")})
     )
 
 
+def _level(side: Column, measure: str) -> Column:
+    return F.try_divide(side[measure], side["volume"])
+
+
 def _t_statistic(before: Column, after: Column) -> Column:
     """For a weighted fit of one level per side, in which a day's variance grows with its volume."""
-    old, new = (F.try_divide(side["damped"], side["volume"]) for side in (before, after))
+    old, new = _level(before, "damped"), _level(after, "damped")
     squares = before["squares"] + after["squares"]
     unexplained = squares - old * before["damped"] - new * after["damped"]
     # The floor keeps the rounding errors of a noiseless series from passing for its variance.
