@@ -38,9 +38,10 @@ def ordinary_days(totals: DataFrame) -> DataFrame:
 def fit_profiles(totals: DataFrame, days: DataFrame) -> DataFrame:
     """Each category's Poisson regression on the given days: its ``origin`` date and ``weights``.
 
-    ``totals`` are materialized day totals by category or finer. A regression sees one row per date.
+    ``totals`` are day totals by category or finer, and ``days`` should be materialized. A regression
+    sees one row per date.
     """
-    span = date_span(totals, "date")
+    span = date_span(days, "date")
     counts = totals.groupBy("category", "date").agg(F.sum("n_lines").alias("n_lines"))
     # Less than a year can't tell season from growth, and would extrapolate wildly.
     covers_a_year = (span.length() > _YEAR_DAYS).cast("double")

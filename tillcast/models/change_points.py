@@ -6,6 +6,8 @@ the span before it from the span that starts with it, and the two levels of reve
 compared. The test uses the square roots of the amounts, so that one huge order can't make a shift.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,62 +21,56 @@ from tillcast.sources.workspace import materialize
 
 # A shift disturbs the comparisons of two spans, which a median over this many spans ignores.
 _SPANS_FOR_GROWTH = 5
+_MIN_STEADY_SHARE = 0.3
+
+
+@dataclass(frozen=True)
+class ShiftRule:
+    """What counts as a lasting shift.
+
+    Attributes:
+        span_days: The trading days compared on each side; shifts closer than this are one shift.
+        min_days: The fewest trading days on a side, which matters at the ends of the history. A
+            series that sold on fewer days in all has no level to speak of.
+        min_score: The least t statistic.
+        min_change: The least difference of the levels, as a share of the greater one.
+    """
+
+    span_days: int = 120
+    min_days: int = 28
+    min_score: float = 4.5
+    min_change: float = 0.15
 
 
 def revenue_change_points(
-    lines: DataFrame,
-    span_days: int = 120,
-    min_days: int = 28,
-    min_score: float = 4.5,
-    min_change: float = 0.15,
-    months: int = STANDARD.window_months,
+    lines: DataFrame, rule: ShiftRule = ShiftRule(), months: int = STANDARD.window_months
 ) -> DataFrame:
     """The dates on which a region and category moved to a new level of revenue.
 
     ``revenue_before`` and ``revenue_after`` are the daily revenue around that date at the old and at
     the new level. ``in_forecast_window`` tells whether the trailing window still has the old one.
-
-    Args:
-        span_days: The trading days compared on each side; shifts closer than this are one shift.
-        min_days: The fewest trading days on a side, which matters at the ends of the history. A
-            series that sold on fewer days in all has no level to speak of.
-        min_score: The least t statistic of a shift.
-        min_change: The least difference of the levels, as a share of the greater one.
     """
     totals = materialize(_priced_day_totals(lines))
     history = date_span(totals, "date")
     ordinary = materialize(ordinary_days(totals))
     n_days = F.count("*").over(Window.partitionBy(*REGION_AND_CATEGORY))
-    regular = totals.withColumn("n_days", n_days).where(F.col("n_days") >= min_days)
-    days = (
-        fill_calendar(regular, REGION_AND_CATEGORY, ["revenue", "damped"], history)
-        .join(ordinary, "date", "left_semi")
-        .join(fit_profiles(totals, ordinary), "category")
-        .withColumn("volume", relative_volume(F.col("date")))
-        .transform(_with_own_growth, span_days)
-    )
-
-    date, old, new = F.col("date"), F.col("revenue_before"), F.col("revenue_after")
-    series = Window.partitionBy(*REGION_AND_CATEGORY)
-    nearby = series.orderBy(F.unix_date(date)).rangeBetween(-span_days, span_days)
-    return (
-        _compared_levels(days, span_days, min_days)
-        .withColumn("score", F.abs("t"))
-        .where(F.col("score") >= min_score)
-        .withColumn("peak", F.max(F.struct("score", date)).over(nearby)["date"])
-        .where(date == F.col("peak"))
-        .where((new - old) * F.signum("t") >= min_change * F.greatest(F.abs(old), F.abs(new)))
-        .select(
-            *REGION_AND_CATEGORY,
-            date.alias("change_date"),
-            F.when(new > old, "up").otherwise("down").alias("direction"),
-            old,
-            new,
-            share(new - old, old).alias("relative_change"),
-            "score",
-            (date > F.add_months(history.end, -months)).alias("in_forecast_window"),
+    regular = totals.withColumn("n_days", n_days).where(F.col("n_days") >= rule.min_days)
+    days = fill_calendar(regular, REGION_AND_CATEGORY, ["revenue", "damped"], history)
+
+    def shifts_against(examples: DataFrame) -> DataFrame:
+        return (
+            days.join(ordinary, "date", "left_semi")
+            .join(fit_profiles(examples, ordinary), "category")
+            .withColumn("volume", relative_volume(F.col("date")))
+            .transform(_with_own_growth, rule.span_days)
+            .transform(_compared_levels, rule.span_days, rule.min_days)
+            .transform(_peaks, rule)
         )
-    )
+
+    # A profile takes part of any shift for season, so it is learned again without the shifted series.
+    suspects = materialize(shifts_against(regular))
+    shifts = shifts_against(_steady_series(regular, suspects))
+    return shifts.withColumn("in_forecast_window", F.col("change_date") > F.add_months(history.end, -months))
 
 
 def _priced_day_totals(lines: DataFrame) -> DataFrame:
@@ -117,6 +113,40 @@ def _compared_levels(days: DataFrame, span: int, min_days: int) -> DataFrame:
     )
 
 
+def _peaks(compared: DataFrame, rule: ShiftRule) -> DataFrame:
+    date, old, new = F.col("date"), F.col("revenue_before"), F.col("revenue_after")
+    by_day = Window.partitionBy(*REGION_AND_CATEGORY).orderBy(F.unix_date(date))
+    nearby = by_day.rangeBetween(-rule.span_days, rule.span_days)
+    return (
+        compared.withColumn("score", F.abs("t"))
+        .where(F.col("score") >= rule.min_score)
+        .withColumn("peak", F.max(F.struct("score", date)).over(nearby)["date"])
+        .where(date == F.col("peak"))
+        .where((new - old) * F.signum("t") >= rule.min_change * F.greatest(F.abs(old), F.abs(new)))
+        .select(
+            *REGION_AND_CATEGORY,
+            date.alias("change_date"),
+            F.when(new > old, "up").otherwise("down").alias("direction"),
+            old,
+            new,
+            share(new - old, old).alias("relative_change"),
+            "score",
+        )
+    )
+
+
+def _steady_series(totals: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The totals of the series without a shift, or of all where those are too little of a category."""
+    shifted = shifts.select(*REGION_AND_CATEGORY).distinct().withColumn("shifted", F.lit(True))
+    is_steady, category = F.col("shifted").isNull(), Window.partitionBy("category")
+    steady_lines = F.sum(F.when(is_steady, F.col("n_lines")).otherwise(0)).over(category)
+    return (
+        totals.join(shifted, list(REGION_AND_CATEGORY), "left")
+        .withColumn("steady_share", steady_lines / F.sum("n_lines").over(category))
+        .where(is_steady | (F.col("steady_share") < _MIN_STEADY_SHARE))
+    )
+
+
 def _sums_on_both_sides(days: DataFrame, span: int) -> DataFrame:
     """Add the structs ``before`` and ``after``, as differences of running sums."""
     terms = {
