@@ -1,5 +1,6 @@
 """CSV round trips, atomic releases and the shared folder."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,11 +16,11 @@ from tillcast.errors import (
     SchemaError,
     SettingsError,
 )
-from tillcast.schemas import RAW_LINES
+from tillcast.schemas import EXPORT_FILES, RAW_LINES
 from tillcast.sources import workspace
 from tillcast.sources.csv_files import read_csv, read_raw_csv, write_csv
 from tillcast.sources.store import TableStore
-from tillcast.sources.tables import save_table
+from tillcast.sources.tables import read_table, save_table
 
 
 def test_csv_keeps_every_text_and_tells_empty_from_null(spark, tmp_path):
@@ -69,6 +70,15 @@ def test_a_write_replaces_its_own_table_but_nothing_else(spark, tmp_path, write)
     assert foreign.read_text() == "keep"
 
 
+def test_narrower_stored_types_are_read_as_declared(spark, tmp_path):
+    instant = datetime(2024, 1, 1, 1, 30, tzinfo=UTC)
+    stored = spark.createDataFrame(
+        [(1, "a.csv", instant, "")], "file_id int, file_name string, delivered_at timestamp, csv_text string"
+    )
+    save_table(stored, str(tmp_path))
+    assert read_table(spark, str(tmp_path), EXPORT_FILES).first()[::2] == (1, datetime(2024, 1, 1, 1, 30))
+
+
 def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tillcast.sources.store.APPENDS_PER_MERGE", 3)
     store = TableStore(spark, str(tmp_path))

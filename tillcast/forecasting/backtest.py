@@ -161,7 +161,8 @@ def select_methods(lines: DataFrame, settings: ForecastSettings = STANDARD) -> D
 
 def _replay(daily: DataFrame, keys: Sequence[str], settings: ForecastSettings) -> DataFrame:
     """For each series and calendar date: the ``base`` of a forecast made then, and what followed."""
-    days = fill_calendar(daily, keys, ["revenue", "n_lines"], date_span(daily, "date"))
+    reach = 31 * (settings.window_months + 1) + settings.horizon_days
+    days = fill_calendar(daily, keys, ["revenue", "n_lines"], date_span(daily, "date"), reach)
     sums = {"n_days": (F.col("n_lines") > 0).cast("int"), "window_sales": F.col("revenue")}
     by_date = Window.partitionBy(*keys).orderBy("date")
     horizon = by_date.rowsBetween(1, settings.horizon_days)

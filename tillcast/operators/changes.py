@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import month_start
+from tillcast.functions.money import total
 from tillcast.scaling.lookup import lookup, rows_with_ids
 from tillcast.scaling.ordered import scan_in_order
 from tillcast.schemas import LINE_FIELDS, TOTAL
@@ -130,6 +132,30 @@ def version_history(
     return later.unionByName(first, allowMissingColumns=True)
 
 
+def was_current(moment: Column) -> Column:
+    """Whether a row of the version history is what a report run at that moment would have seen."""
+    valid_to = F.col("valid_to")
+    return (F.col("valid_from") < moment) & (valid_to.isNull() | (valid_to >= moment))
+
+
+def monthly_restatements(history: DataFrame) -> DataFrame:
+    """Each month's lines and sales as they were reported when it ended, and as they stand now."""
+    month = month_start("order_date")
+    reported = was_current(F.add_months(month, 1).cast("timestamp_ntz"))
+    current = F.col("valid_to").isNull()
+    return (
+        history.where(reported | current)
+        .groupBy(month.alias("month"))
+        .agg(
+            F.count_if(reported).alias("reported_lines"),
+            total(F.when(reported, F.col("sales"))).alias("reported_sales"),
+            F.count_if(current).alias("current_lines"),
+            total(F.when(current, F.col("sales"))).alias("current_sales"),
+        )
+        .withColumn("restatement", (F.col("current_sales") - F.col("reported_sales")).cast(TOTAL))
+    )
+
+
 def booked_amounts(lines: DataFrame) -> DataFrame:
     """What :func:`early_corrections` needs of the lines."""
     return lines.select("line_id", "booked_at", "region", F.col("sales").alias("booked_sales"))

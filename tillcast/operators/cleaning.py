@@ -127,19 +127,19 @@ def is_complete() -> Column:
 
 
 def count_copies(raw: DataFrame) -> DataFrame:
-    """One row per set of equal rows, with its ``bad_date`` flag and its number of ``copies``."""
+    """One row per set of equal rows, with its ``bad_date`` flag and its number of ``_copies``."""
     fields = read_fields(raw)
-    return fields.groupBy(*map(column, fields.columns)).agg(F.count("*").alias("copies"))
+    return fields.groupBy(*map(column, fields.columns)).agg(F.count("*").alias("_copies"))
 
 
 def clean_counted(counted: DataFrame) -> DataFrame:
     """The clean table from the result of :func:`count_copies`."""
-    return finish(counted.where(~F.col("bad_date") & is_complete()).drop("bad_date", "copies"))
+    return finish(counted.where(~F.col("bad_date") & is_complete()).drop("bad_date", "_copies"))
 
 
 def audit_counts() -> list[Column]:
     """Aggregates over :func:`count_copies`: the rows that came in, left at each step and stayed."""
-    bad, copies = F.col("bad_date"), F.col("copies")
+    bad, copies = F.col("bad_date"), F.col("_copies")
     kept = ~bad & is_complete()
     return [
         total_count(copies).alias("rows_in"),

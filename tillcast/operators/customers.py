@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import Period
 from tillcast.functions.money import share, total
-from tillcast.operators.series import day_totals, trailing_sums
+from tillcast.operators.series import day_totals, latest_months, trailing_sums
 from tillcast.scaling.lookup import lookup
 from tillcast.scaling.ordered import scan_in_order
 from tillcast.schemas import TOTAL
@@ -47,3 +48,33 @@ def revenue_concentration(lines: DataFrame) -> DataFrame:
         F.col("running_sales").cast(TOTAL),
         share(F.col("running_sales"), F.col("overall_sales")).alias("running_share"),
     )
+
+
+def revenue_bridge(lines: DataFrame, months: int = STANDARD.window_months) -> DataFrame:
+    """Each region's change in sales from the previous window to the trailing one, by ``movement``.
+
+    A customer is ``new`` or ``lost`` with lines in only one of the two, and otherwise ``grown``,
+    ``shrunk`` or ``steady``; ``guests`` can't be followed. The changes add up to the region's.
+    """
+    current = latest_months(lines, months)
+    is_current, sales = current.holds("order_date"), F.zeroifnull("sales")
+    customers = (
+        lines.where(Period.months_to(current.end, 2 * months).holds("order_date"))
+        .groupBy("region", "customer_id")
+        .agg(F.sum(F.when(~is_current, sales)).alias("then"), F.sum(F.when(is_current, sales)).alias("now"))
+    )
+    then, now = F.col("then"), F.col("now")
+    movement = (
+        F.when(F.col("customer_id").isNull(), "guests")
+        .when(then.isNull(), "new")
+        .when(now.isNull(), "lost")
+        .when(now > then, "grown")
+        .when(now < then, "shrunk")
+        .otherwise("steady")
+    )
+    return customers.groupBy("region", movement.alias("movement")).agg(
+        F.count("customer_id").alias("n_customers"),
+        total(then).alias("previous_sales"),
+        total(now).alias("current_sales"),
+        (total(now) - total(then)).cast(TOTAL).alias("change"),
+    )

@@ -103,7 +103,7 @@ def revenue_spike_days(
             "date",
             "revenue",
             F.count("*").over(before).alias("n_before"),
-            F.avg("value").over(before).alias("baseline_mean"),
+            ratio(F.sum(revenue).over(before), F.lit(baseline_days)).alias("baseline_mean"),
             F.stddev_samp("value").over(before).alias("baseline_std"),
         )
         .withColumn("z_score", z_score)

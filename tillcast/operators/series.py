@@ -75,16 +75,19 @@ def day_totals(
 
 
 def fill_calendar(
-    daily: DataFrame, keys: Sequence[str], measures: Sequence[str], period: Period
+    daily: DataFrame, keys: Sequence[str], measures: Sequence[str], period: Period, reach: int | None = None
 ) -> DataFrame:
     """Give each series a row for every date of the period, with zero measures on the new ones.
 
-    Each row generates the gap that follows it, so no calendar table has to be joined.
+    Each row generates the gap that follows it, so no calendar table has to be joined. With ``reach``
+    a row generates at most so many days, and one stray date doesn't cost centuries of zeros.
     """
     date = F.col("date")
     by_date = Window.partitionBy(*keys).orderBy(date)
     first = F.when(F.lag(date).over(by_date).isNull(), period.start).otherwise(date)
     last = F.coalesce(F.date_sub(F.lead(date).over(by_date), 1), period.end)
+    if reach is not None:
+        first, last = Period(first, last).within(Period(F.date_sub(date, reach), F.date_add(date, reach)))
     is_own = F.col("_day") == date
     return (
         daily.where(period.holds(date))

@@ -74,9 +74,9 @@ def backfill_deliveries(files: DataFrame, store: TableStore, runs: int) -> None:
 def _unseen_lines(records: DataFrame, stored: Snapshot) -> DataFrame:
     usable = cleaning.usable_rows(records)
     firsts = (
-        usable.groupBy(*KNOWN_COLUMNS)
-        .agg(F.min(F.struct(*DELIVERY_ORDER)).alias("origin"))
-        .select("origin.*", *KNOWN_COLUMNS, fingerprint(KNOWN_COLUMNS).alias("fingerprint"))
+        usable.groupBy(fingerprint(KNOWN_COLUMNS).alias("fingerprint"))
+        .agg(F.min(F.struct(*DELIVERY_ORDER, *KNOWN_COLUMNS)).alias("first"))
+        .select("first.*", "fingerprint")
     )
     if CLEAN in stored:
         # A repeat has the same date. The calendar bounds the dates, so they can be broadcast.

@@ -41,7 +41,7 @@ def _write_all_months(lines: DataFrame, path: str) -> None:
     # Rebalancing gives well-sized files and splits a large month, while the rows are still narrow.
     months = lines.withColumns({"year": F.year("order_date"), "month_num": F.month("order_date")})
     writer = enrich(months.hint("rebalance", *_FOLDERS)).write.partitionBy(*_FOLDERS)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    writer.option("partitionOverwriteMode", "DYNAMIC").parquet(path, mode="overwrite")
 
 
 def _write_month(lines: DataFrame, path: str, month: datetime.date) -> None:

@@ -32,6 +32,11 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
     return customers.revenue_concentration(load(spark, data_dir, "order_lines"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each region's change between two half-years by new, lost, grown and shrunk customers."""
+    return customers.revenue_bridge(load(spark, data_dir, "order_lines"))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save sales, orders and customers for every combination of four report filters."""
     return save_table(cube.sales_cube(load(spark, data_dir, "order_lines")), new_folder(spark, "cube"))

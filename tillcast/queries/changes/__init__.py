@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators.changes import version_history
+from tillcast.operators import changes as versions
 from tillcast.plans.line_table import LineTable
 from tillcast.plans.restatement import refresh_timeline
 from tillcast.sources.tables import load, save_table
@@ -27,9 +27,15 @@ def refresh_reports_after_changes(spark: SparkSession, data_dir: str) -> DataFra
 
 def line_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every version of each line with its period of validity."""
-    history = version_history(*_lines_and_changes(spark, data_dir), _REPORTED_FIELDS)
+    history = versions.version_history(*_lines_and_changes(spark, data_dir), _REPORTED_FIELDS)
     return save_table(history, new_folder(spark, "line-versions"))
 
 
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reproduce each month's sales as reported at its end, and show how they have changed since."""
+    history = versions.version_history(*_lines_and_changes(spark, data_dir), ["order_date", "sales"])
+    return versions.monthly_restatements(history)
+
+
 def _lines_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "order_lines"), load(spark, data_dir, "line_changes")

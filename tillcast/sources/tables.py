@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillcast import schemas
 from tillcast.sources.files import child, own_table, require_input
@@ -18,11 +18,25 @@ DECLARED_SCHEMAS = {
     "dashboard_ranges": schemas.DASHBOARD_RANGES,
 }
 
+# Stored types that are read as the declared one without loss. An instant becomes its time in UTC.
+_READABLE_AS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table, and check it against the schema if one is declared."""
     table = spark.read.parquet(require_input(spark, path, "the table"))
-    return schemas.require_schema(table, schema, path) if schema else table
+    if schema is None:
+        return table
+
+    def as_declared(found: StructField) -> StructField:
+        declared = schema[found.name] if found.name in schema.names else found
+        types = (found.dataType.simpleString(), declared.dataType.simpleString())
+        return declared if types in _READABLE_AS else found
+
+    widened = StructType([as_declared(field) for field in table.schema])
+    if widened != table.schema:
+        table = spark.read.schema(widened).parquet(path)
+    return schemas.require_schema(table, schema, path)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -37,7 +51,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in place of an earlier one, and return it as stored."""
-    writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "STATIC")
     with own_table(df.sparkSession, path):
         writer.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
