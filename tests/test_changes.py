@@ -48,6 +48,16 @@ def test_an_older_upsert_revives_nothing_and_other_ranges_stay(spark, tmp_path,
     assert (len(loaded), len(loaded - set(table.store.folders("versions")))) == (4, rewritten)
 
 
+def test_the_most_changed_range_is_rewritten_when_the_side_table_is_full(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.plans.line_table.MAX_RECENT_VERSIONS", 2)
+    table = LineTable(spark, str(tmp_path))
+    table.load(frame(spark, "order_lines", [line(n, "2024-01-01") for n in range(40)]), lines_per_range=10)
+    changed = [0, 1, 2, 39]
+    table.merge(frame(spark, "line_changes", [change(n, n, "2024-02-02") for n in changed]), rewrite_share=1)
+    assert rows_of(table.store.read("recent_versions").select("line_id")) == [(39,)]
+    assert sorted(row.line_id for row in table.lines().dropna(subset="last_change_id").collect()) == changed
+
+
 def test_a_refresh_can_move_the_anchor_back_and_repeating_it_alters_nothing(spark, tmp_path):
     days = ["2022-06-01", "2023-08-01", "2024-01-10", "2024-03-01"]
     lines = frame(spark, "order_lines", [line(n, day) for n, day in enumerate(days)])

@@ -28,9 +28,7 @@ def least_squares_forecast(
     """
     window = latest_months(lines, settings.window_months)
     x = F.col("x")
-    recent = lines.where(window.holds("order_date")).withColumn(
-        "x", F.datediff("order_date", window.end)
-    )
+    recent = lines.where(window.holds("order_date")).withColumn("x", F.datediff("order_date", window.end))
     trading_days = recent.select(x.cast("long")).distinct()
     n, sum_x, sum_xx = (v or 0 for v in trading_days.agg(F.count(x), F.sum(x), F.sum(x * x)).first())
 
@@ -69,9 +67,7 @@ def robust_trend(
     convex in the slope. Bisection on the sign of its derivative therefore finds the optimum.
     """
     window = latest_months(lines, months)
-    point = F.struct(
-        F.datediff("date", window.end).alias("x"), F.col("revenue").cast("double").alias("y")
-    )
+    point = F.struct(F.datediff("date", window.end).alias("x"), F.col("revenue").cast("double").alias("y"))
     points, residuals, intercept = F.col("points"), F.col("residuals"), F.col("intercept")
     return (
         day_totals(lines, keys, window)

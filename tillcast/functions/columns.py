@@ -1,4 +1,4 @@
-"""Naming columns and identifying rows."""
+"""Naming and bundling columns, and identifying rows."""
 
 from collections import Counter
 from collections.abc import Iterable, Sequence

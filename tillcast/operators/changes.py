@@ -93,9 +93,7 @@ def live_lines(latest: DataFrame) -> DataFrame:
     return live.drop("deleted", *VERSION_ORDER)
 
 
-def version_history(
-    lines: DataFrame, changes: DataFrame, fields: Sequence[str] = LINE_FIELDS
-) -> DataFrame:
+def version_history(lines: DataFrame, changes: DataFrame, fields: Sequence[str] = LINE_FIELDS) -> DataFrame:
     """Every version of every line, numbered, with the times from and until which it was valid.
 
     Only the changes are sorted, and in slices, so a line may change any number of times. The

@@ -9,9 +9,7 @@ from tillcast.operators import reports
 from tillcast.operators.dashboard import FORECAST_SERIES, REVENUE_SERIES, as_series
 
 
-def chart_points(
-    history: DataFrame, forecast: DataFrame, regions: DataFrame, lines: DataFrame
-) -> DataFrame:
+def chart_points(history: DataFrame, forecast: DataFrame, regions: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per ``series`` and ``position``, with the point's ``label`` and ``amount``.
 
     The trend and the regions come from the reports and so cover the trailing window. Categories

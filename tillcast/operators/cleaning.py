@@ -180,9 +180,7 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
 
     def removal(reason: str, faulty: Column, n_rows: Column) -> Column:
-        return F.struct(
-            F.lit(reason).alias("reason"), faulty.alias("faulty_columns"), n_rows.alias("n_rows")
-        )
+        return F.struct(F.lit(reason).alias("reason"), faulty.alias("faulty_columns"), n_rows.alias("n_rows"))
 
     copies, survivors = F.col("_copies"), F.col("_survivors")
     removals = F.when(

@@ -25,9 +25,7 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     groups = memberships.groupBy("group", "rolled_up", "labels").agg(
         total("sales").alias("total_sales"), total_count("n_lines").alias("n_lines")
     )
-    cells = materialize(
-        memberships.groupBy("cell", *DIMENSIONS).agg(F.collect_list("group").alias("groups"))
-    )
+    cells = materialize(memberships.groupBy("cell", *DIMENSIONS).agg(F.collect_list("group").alias("groups")))
     located = lookup(lines, cells.drop("groups"), DIMENSIONS, spread_by="line_id", stored=True)
     for name, id_col in _DISTINCT_COUNTS.items():
         counts = _ids_per_group(located.dropna(subset=id_col), id_col, cells)

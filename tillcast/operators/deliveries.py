@@ -80,9 +80,7 @@ def is_refusal() -> Column:
     return ~F.col("status").isin(ACCEPTED, NO_RECORDS)
 
 
-def accepted_records(
-    parsed: DataFrame, origin: Sequence[str] = ("file_id", "record_no")
-) -> DataFrame:
+def accepted_records(parsed: DataFrame, origin: Sequence[str] = ("file_id", "record_no")) -> DataFrame:
     """The raw table: the ``origin`` and the known columns, as text, of each record that loads."""
     return parsed.where(is_accepted_record()).select(*origin, *KNOWN_COLUMNS)
 
@@ -99,9 +97,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
 
     The texts are read once. Only their SHA-256 digests are shuffled to find the copies.
     """
-    surplus = F.transform(
-        "records", lambda record: F.size(csv_text.split_values(record)) - F.size("header")
-    )
+    surplus = F.transform("records", lambda record: F.size(csv_text.split_values(record)) - F.size("header"))
     unknown = F.array_except("header", F.lit(list(KNOWN_COLUMNS)))
     digest = F.when(F.col("status") != EMPTY, F.unhex(F.sha2("csv_text", 256)))
     audited = materialize(
@@ -135,9 +131,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
 def _open_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status``, its normalised ``header`` and, if accepted, its ``records``."""
     text, header = F.col("text"), F.col("header")
-    unreadable = F.when(csv_text.is_blank(text), EMPTY).when(
-        ~csv_text.is_well_quoted(text), "bad_quoting"
-    )
+    unreadable = F.when(csv_text.is_blank(text), EMPTY).when(~csv_text.is_well_quoted(text), "bad_quoting")
     names = F.transform(csv_text.split_values(F.get("lines", 0)), normalized_name)
     header_status = (
         F.when(F.size(F.array_distinct(header)) < F.size(header), "colliding_headers")

@@ -52,9 +52,7 @@ def weekend_flag(df: DataFrame, date_col: str = "order_date") -> DataFrame:
     return df.withColumn("is_weekend", dates.is_weekend(date_col))
 
 
-def shipping_days(
-    df: DataFrame, start_col: str = "order_date", end_col: str = "ship_date"
-) -> DataFrame:
+def shipping_days(df: DataFrame, start_col: str = "order_date", end_col: str = "ship_date") -> DataFrame:
     """Add ``shipping_days``. Negative values are kept, as they show faulty dates."""
     return df.withColumn("shipping_days", F.datediff(end_col, start_col))
 

@@ -85,9 +85,7 @@ def sale_size_mix(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_spike_days(
-    lines: DataFrame, baseline_days: int = 28, threshold: float = 3.0
-) -> DataFrame:
+def revenue_spike_days(lines: DataFrame, baseline_days: int = 28, threshold: float = 3.0) -> DataFrame:
     """Days on which a region and category strayed far from its preceding trading days.
 
     ``threshold`` is in standard deviations. A baseline that is short or constant flags nothing.

@@ -75,9 +75,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(*(n.alias(name) for name, n in counts.items()), F.max(F.length(value)).alias("max_length"))
     )
-    names = df.sparkSession.range(1).select(
-        F.posexplode(F.lit(df.columns)).alias("index", "column_name")
-    )
+    names = df.sparkSession.range(1).select(F.posexplode(F.lit(df.columns)).alias("index", "column_name"))
     data_type = (
         F.when(F.col("n_integer") == F.col("n_rows"), "integer")
         .when(F.col("n_number") + F.col("n_missing") == F.col("n_rows"), "float")

@@ -43,9 +43,7 @@ def stratified_sample(
         .agg(F.min("_bucket").alias("_last_bucket"))
     )
     candidates = materialize(
-        lookup(tickets, quotas, strata, spread_by="line_id").where(
-            F.col("_bucket") <= F.col("_last_bucket")
-        )
+        lookup(tickets, quotas, strata, spread_by="line_id").where(F.col("_bucket") <= F.col("_last_bucket"))
     )
     return (
         number_rows(candidates, strata, ["_ticket", "line_id"])

@@ -56,9 +56,7 @@ def window_summary(lines: DataFrame, months: int = STANDARD.window_months) -> Da
     )
 
 
-def day_totals(
-    lines: DataFrame, keys: Sequence[str] = (), period: Period | None = None
-) -> DataFrame:
+def day_totals(lines: DataFrame, keys: Sequence[str] = (), period: Period | None = None) -> DataFrame:
     """One row per series and ``date`` with lines, over all history or within a period.
 
     ``revenue`` sums the sales. ``n_lines`` counts all lines, ``order_count`` those with an order id

@@ -49,9 +49,7 @@ def approx_column_cardinality(df: DataFrame) -> DataFrame:
     ).drop("position")
 
 
-def approx_frequent_values(
-    df: DataFrame, columns: Sequence[str], min_share: float = 0.002
-) -> DataFrame:
+def approx_frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.002) -> DataFrame:
     """All values with ``min_share`` of a column or more, and none with under half of that.
 
     The sketch tracks enough values to keep each count within an eighth of ``min_share``.

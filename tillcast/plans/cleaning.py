@@ -44,9 +44,7 @@ def run_cleaning(
     return clean_export(raw, output_dir, strict, output_format)
 
 
-def clean_export(
-    raw: DataFrame, output_dir: str, strict: bool = False, output_format: str = CSV
-) -> Cleaned:
+def clean_export(raw: DataFrame, output_dir: str, strict: bool = False, output_format: str = CSV) -> Cleaned:
     """Overwrite ``clean`` with the clean table and ``quarantine`` with rows of unreadable dates.
 
     A strict run stops if there are such rows, and leaves an earlier clean table as it is. The audit

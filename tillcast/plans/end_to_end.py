@@ -34,9 +34,7 @@ class FilesToReports:
     earlier reports until the new ones are whole.
     """
 
-    def __init__(
-        self, files: DataFrame, output_dir: str, settings: ForecastSettings = STANDARD
-    ) -> None:
+    def __init__(self, files: DataFrame, output_dir: str, settings: ForecastSettings = STANDARD) -> None:
         self.spark = files.sparkSession
         self.files = files
         self.settings = settings

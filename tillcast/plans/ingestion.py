@@ -52,7 +52,8 @@ def load_new_deliveries(files: DataFrame, store: TableStore) -> int:
         new_ids = release.append(LOADED_FILES, listed)
         # The time filter reaches the scan, which then skips the texts of older deliveries.
         recent = files.where(F.col("delivered_at") >= F.lit(earliest).cast("timestamp_ntz"))
-        new_files = rows_with_ids(recent, new_ids, "file_id")
+        # The new files lie in the last few splits, and parsing costs far more than moving them.
+        new_files = rows_with_ids(recent, new_ids, "file_id").repartition("file_id")
         parsed = save_table(deliveries.parse_deliveries(new_files), new_folder(store.spark, "parsed"))
         records = deliveries.accepted_records(parsed, DELIVERY_ORDER)
         additions = {

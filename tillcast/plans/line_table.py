@@ -3,13 +3,13 @@
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import MissingInputError
 from tillcast.operators import changes as versions
 from tillcast.scaling.batches import ordered_batches
-from tillcast.scaling.lookup import is_small
+from tillcast.scaling.lookup import is_small, rows_with_ids
 from tillcast.sources.store import TableStore, parts_of
 from tillcast.sources.workspace import materialize
 
@@ -17,6 +17,9 @@ VERSIONS = "versions"
 RECENT = "recent_versions"
 QUARANTINE = "invalid_changes"
 
+# Few enough for their ids to be broadcast, so that reading the table never shuffles it.
+MAX_RECENT_VERSIONS = 4_000_000
+
 _RANGE = "id_range"
 _MAX_RANGES = 4096
 _MAX_FILES_PER_TASK = 16
@@ -26,9 +29,9 @@ class LineTable:
     """The latest version of each line, stored in ranges of ``line_id``.
 
     A batch reads only the ranges that it touches: changes mostly concern recent lines, whose ids
-    are neighbours, and unlike a date an id never moves to another range. The versions that win are
-    stored beside their range, which is rewritten only once a good part of it has changed. All that
-    a batch writes is published together, so an interrupted batch changes nothing.
+    are neighbours, and unlike a date an id never moves to another range. The versions that win go
+    into a side table of bounded size, so that a handful of changes doesn't rewrite a whole range.
+    All that a batch writes is published together, so an interrupted batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -58,32 +61,18 @@ class LineTable:
     def merge(self, changes: DataFrame, rewrite_share: float = 0.1) -> None:
         """Apply a batch of changes, and quarantine the invalid ones. Repeating it does no harm.
 
-        A touched range is rewritten if more than ``rewrite_share`` of its lines have changed since
-        it last was. With 0 that is always, which makes merging dearest and reading cheapest.
+        A range is rewritten if more than ``rewrite_share`` of its lines have changed since it last
+        was. With 0 every change goes straight into its range.
         """
         if not self.exists():
             raise MissingInputError(f"no lines have been loaded into {self.store.root}")
-        store, id_range = self.store, F.col(_RANGE)
-        newest = versions.latest_versions(versions.changed_versions(changes))
-        batch = materialize(_with_range(newest, store.notes["cuts"]))
-        touched = parts_of(batch, id_range)
-
-        # Any change beats a booked version, so of the stored ones only earlier changes compete.
-        rivals = store.read(VERSIONS, touched).where(F.col("change_id").isNotNull())
-        contest = (
-            batch.unionByName(store.read(RECENT, touched))
-            .withColumn("_stored", F.lit(False))
-            .unionByName(rivals.withColumn("_stored", F.lit(True)))
-        )
-        winners = versions.latest_versions(contest, prefer="_stored")
-        recent = materialize(winners.where(~F.col("_stored")).drop("_stored").hint("rebalance", _RANGE))
-        sizes = recent.groupBy(id_range).count()
-        worn = parts_of(sizes.where(F.col("count") > rewrite_share * store.notes["range_size"]), id_range)
-
-        with store.release() as release:
-            release.replace_parts(RECENT, recent.where(~id_range.isin(worn)), id_range, touched)
+        id_range = F.col(_RANGE)
+        recent = materialize(self._recent_after(changes))
+        worn = _ranges_to_rewrite(recent, rewrite_share * self.store.notes["range_size"])
+        with self.store.release() as release:
+            release.replace(RECENT, recent.where(~id_range.isin(worn)))
             if worn:
-                rewritten = _overlaid(store.read(VERSIONS, worn), recent.where(id_range.isin(worn)))
+                rewritten = _overlaid(release.read(VERSIONS, worn), recent.where(id_range.isin(worn)))
                 release.replace_parts(VERSIONS, rewritten, id_range, worn)
             release.append_new(QUARANTINE, versions.invalid_changes(changes), "change_id")
 
@@ -97,6 +86,28 @@ class LineTable:
         current = _overlaid(self.store.read(VERSIONS), self.store.read(RECENT))
         return versions.live_lines(current.drop(_RANGE))
 
+    def _recent_after(self, changes: DataFrame) -> DataFrame:
+        """The versions that count after a batch and aren't in their ranges yet."""
+        newest = versions.latest_versions(versions.changed_versions(changes))
+        batch = materialize(_with_range(newest, self.store.notes["cuts"]))
+        touched = self.store.read(VERSIONS, parts_of(batch, F.col(_RANGE)))
+        # Any change beats a booked version, so of the stored ones only earlier changes compete.
+        rivals = rows_with_ids(touched.where(F.col("change_id").isNotNull()), batch, "line_id")
+        contest = (
+            batch.unionByName(self.store.read(RECENT))
+            .withColumn("_stored", F.lit(False))
+            .unionByName(rivals.withColumn("_stored", F.lit(True)))
+        )
+        return versions.latest_versions(contest, prefer="_stored").where(~F.col("_stored")).drop("_stored")
+
+
+def _ranges_to_rewrite(recent: DataFrame, limit_per_range: float) -> list[int]:
+    """The ranges above their limit, and the most changed others until the rest fits the overall one."""
+    sizes = recent.groupBy(_RANGE).count()
+    so_far = sizes.withColumn("so_far", F.sum("count").over(Window.orderBy("count", _RANGE)))
+    too_many = (F.col("count") > limit_per_range) | (F.col("so_far") > MAX_RECENT_VERSIONS)
+    return parts_of(so_far.where(too_many), F.col(_RANGE))
+
 
 def _overlaid(stored: DataFrame, newer: DataFrame) -> DataFrame:
     """Newer versions in place of stored ones. If they are few, the stored rows aren't shuffled."""

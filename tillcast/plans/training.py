@@ -39,9 +39,7 @@ class Trained(NamedTuple):
     quality: dict[str, float | None]
 
 
-def train_revenue_model(
-    lines: DataFrame, output_dir: str, settings: ForecastSettings = STANDARD
-) -> Trained:
+def train_revenue_model(lines: DataFrame, output_dir: str, settings: ForecastSettings = STANDARD) -> Trained:
     """Predict daily revenue per region and category, against the fixed-growth forecast."""
     keys = list(REGION_AND_CATEGORY)
     totals = materialize(day_totals(lines, keys).select(*keys, "date", "n_lines", "revenue"))

@@ -22,9 +22,7 @@ def write_chart_data(saved: ReportFolder, lines: DataFrame, path: str) -> DataFr
     return save_table(chart_points(history, forecast, regions, lines), path)
 
 
-def reconcile(
-    saved: ReportFolder, lines: DataFrame, settings: ForecastSettings = STANDARD
-) -> DataFrame:
+def reconcile(saved: ReportFolder, lines: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
     """The size and totals of the window's lines and of each saved report, and whether they agree."""
     reports = {name: saved.read(name) for name in REPORTS}
     reports["window_lines"] = trailing_window(lines, settings.window_months)
@@ -49,9 +47,7 @@ def reconcile(
     return table.withColumn("agrees", F.col("total_sales") == expected)
 
 
-def check_reports(
-    saved: ReportFolder, lines: DataFrame, settings: ForecastSettings = STANDARD
-) -> DataFrame:
+def check_reports(saved: ReportFolder, lines: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
     """Return the reconciliation, or fail if a report is absent, disagrees or has a broken forecast."""
     table = reconcile(saved, lines, settings)
     disagreeing = table.agg(F.sort_array(F.collect_list(F.when(~F.col("agrees"), F.col("report")))))

@@ -59,9 +59,7 @@ def scan_in_order(
     )
 
 
-def number_rows(
-    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
+def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1 by unique ascending sort keys."""
     counted = scan_in_order(df, partition_by, order_by, {"rows": F.lit(1)})
     return counted.select(*df.columns, F.col("running_rows").alias("position"))

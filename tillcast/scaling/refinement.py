@@ -72,9 +72,7 @@ def _refine_in_rows(counts: DataFrame, key: str, method: Method) -> DataFrame:
     return packed.select(key, F.aggregate(passes, method.initial(), one_pass).alias("state"))
 
 
-def _refine_across_tasks(
-    counts: DataFrame, groups: DataFrame, key: str, method: Method
-) -> DataFrame:
+def _refine_across_tasks(counts: DataFrame, groups: DataFrame, key: str, method: Method) -> DataFrame:
     state, value = F.col("state"), F.col("value")
     terms = method.terms(state, value, F.col("frequency").cast("double"))
 

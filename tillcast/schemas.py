@@ -52,9 +52,7 @@ _LINE_FIELDS = {
 LINE_FIELDS = tuple(_LINE_FIELDS)
 
 ORDER_LINES = _schema(line_id=_LONG, **_LINE_FIELDS, booked_at=_TIME)
-LINE_CHANGES = _schema(
-    change_id=_LONG, line_id=_LONG, changed_at=_TIME, change_type=_TEXT, **_LINE_FIELDS
-)
+LINE_CHANGES = _schema(change_id=_LONG, line_id=_LONG, changed_at=_TIME, change_type=_TEXT, **_LINE_FIELDS)
 RAW_LINES = _schema(
     row_id=_LONG,
     order_id=_TEXT,

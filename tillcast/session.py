@@ -25,9 +25,7 @@ _SESSION_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library works with any other session as well."""
     builder = SparkSession.builder.appName("tillcast")
     if master:

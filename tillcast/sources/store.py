@@ -35,9 +35,7 @@ _PART = "part"
 class Snapshot:
     """A consistent set of tables, and ``notes``: small facts that their writer recorded."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, tables: dict[str, Any], notes: dict[str, Any]
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Any], notes: dict[str, Any]) -> None:
         self.spark = spark
         self.root = root
         self.notes = notes

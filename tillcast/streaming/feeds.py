@@ -12,9 +12,7 @@ from tillcast.sources.workspace import new_folder
 _MIN_FILE_BYTES = 512 * 1024
 
 
-def watch(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
-) -> DataFrame:
+def watch(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the files that are in a folder or arrive there, oldest first."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(require_input(spark, folder, "the stream's folder"))

@@ -67,9 +67,7 @@ class StreamJob(ABC):
         store = self.store()
         return store.read(name) if name in store else read_table(self.spark, child(self.output_dir, name))
 
-    def _append(
-        self, name: str, rows: DataFrame, state: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
+    def _append(self, name: str, rows: DataFrame, state: Mapping[str, str] | None = None) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", child(self.output_dir, name))
         return self._launch(name, writer, state)
 
