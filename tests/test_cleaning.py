@@ -96,6 +96,18 @@ def test_strict_date_parsing_names_the_value(spark):
         cleaning.parse_dayfirst_dates(raw).collect()
 
 
+def test_further_date_formats_can_be_declared(spark):
+    raw = frame(spark, "raw_lines", [raw_row(1, ship_date="2021-04-09")])
+    row = cleaning.parse_dayfirst_dates(raw, other_formats=["yyyy-MM-dd"]).first()
+    assert (row.order_date, row.ship_date) == (date(2021, 4, 3), date(2021, 4, 9))
+
+
+def test_sketched_quartiles_are_near_the_exact_ones(spark):
+    exact, sketched = (profiling.profile_numeric(spark.range(50_000), "id", mode) for mode in (True, False))
+    assert sketched.columns == exact.columns
+    assert_same_rows(sketched, exact, tolerance=1e-3)
+
+
 def test_a_line_without_a_date_is_enriched_with_nulls(spark, folders):
     typed = cleaning.type_fields(load(spark, folders["awkward"], "raw_lines"))
     undated = [row for row in enrich(typed).collect() if row.order_date is None]

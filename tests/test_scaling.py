@@ -60,3 +60,12 @@ def test_batches_are_consecutive_and_hold_every_row(skewed):
     batches = [sorted(row.id for row in batch.collect()) for batch in ordered_batches(skewed, "id", 3)]
     assert sum(batches, []) == list(range(6000))
     assert all(1900 < len(batch) < 2100 for batch in batches)
+
+
+def test_a_sliced_scan_survives_the_loss_of_its_shuffle_output(spark, skewed):
+    scanned = scan_in_order(skewed, ["key"], ["value", "id"], {"ids": F.col("id")})
+    before = scanned.collect()
+    # This is what Spark does when an executor dies, here to the only one.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(scanned, before)

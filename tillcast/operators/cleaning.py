@@ -47,15 +47,23 @@ def nullify_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def parse_dayfirst_dates(
-    df: DataFrame, columns: Sequence[str] = DATE_COLUMNS, strict: bool = True
+    df: DataFrame,
+    columns: Sequence[str] = DATE_COLUMNS,
+    other_formats: Sequence[str] = (),
+    strict: bool = True,
 ) -> DataFrame:
-    """Turn day-first text into dates. Unreadable text fails the job, or is null if not strict."""
+    """Turn day-first text, or else text in one of Spark's ``other_formats``, into dates.
+
+    Missing values become null. Unreadable text fails the job, or becomes null if not ``strict``.
+    """
 
     def parsed(name: str) -> Column:
         text = column(name)
-        date = raw_text.day_first_date(text)
-        failure = F.raise_error(F.concat(F.lit(f"{name} is not a day-first date: "), text))
-        return F.when(_is_unreadable(text), failure).otherwise(date) if strict else date
+        attempts = [raw_text.day_first_date(text), *(F.try_to_date(text, other) for other in other_formats)]
+        if strict:
+            failure = F.raise_error(F.concat(F.lit(f"{name} is not a readable date: "), text))
+            attempts.append(F.when(raw_text.present(text).isNotNull(), failure))
+        return F.coalesce(*attempts)
 
     return df.withColumns({name: parsed(name) for name in columns})
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import raw_text
-from tillcast.functions.columns import column, record
+from tillcast.functions.columns import column, named, record
 from tillcast.operators.cleaning import normalize_columns, nullify_missing
 from tillcast.scaling.ordered import number_rows
-from tillcast.scaling.quantiles import describe
+from tillcast.scaling.quantiles import QUARTILES, describe
 from tillcast.schemas import LABEL_COLUMNS, require_columns
 
 PROFILED_COLUMNS = (*LABEL_COLUMNS, "sales", "order_date")
@@ -102,11 +102,22 @@ def with_inferred_types(df: DataFrame) -> DataFrame:
     return df.withColumns(numeric)
 
 
-def profile_numeric(df: DataFrame, name: str) -> DataFrame:
-    """Count, mean, standard deviation, extremes and exact quartiles of a column's numbers."""
-    if dict(df.dtypes)[name] == "string":
-        return describe(df, [], raw_text.number(column(name)))
-    return describe(nullify_missing(df, [name]), [], column(name))
+def profile_numeric(df: DataFrame, name: str, exact: bool = True) -> DataFrame:
+    """Count, mean, standard deviation, extremes and quartiles of a column's numbers.
+
+    Unless they must be ``exact``, the quartiles come from a sketch and no value is shuffled.
+    """
+    is_text = dict(df.dtypes)[name] == "string"
+    number = raw_text.number(column(name)) if is_text else column(name)
+    numbers = nullify_missing(df.select(number.alias("value")))
+    if exact:
+        return describe(numbers, [], F.col("value"))
+    estimates = F.percentile_approx(F.col("value").cast("double"), list(QUARTILES.values()))
+    return numbers.agg(
+        *named(n=F.count("value"), mean=F.avg("value"), std=F.stddev_samp("value"), min=F.min("value")),
+        *(estimates[index].alias(quartile) for index, quartile in enumerate(QUARTILES)),
+        F.max("value").alias("max"),
+    )
 
 
 def profile_date_range(df: DataFrame, name: str) -> DataFrame:

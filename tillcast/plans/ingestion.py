@@ -38,8 +38,8 @@ def load_new_deliveries(files: DataFrame, store: TableStore) -> int:
     """Add the clean lines of the files that weren't loaded before; return the number of files.
 
     The lines, the quarantine and the record of loaded files are published together, so a run that
-    stops adds nothing and can simply be repeated. Stored lines are never rewritten. Each carries
-    the digest of its raw values, which is all that a later run reads of it.
+    stops adds nothing and can simply be repeated. Each stored line carries the digest of its raw
+    values, which with its date is all that a later run reads of it.
     """
     listed = files.select("file_id", "file_name", "delivered_at")
     if LOADED_FILES in store:

@@ -29,6 +29,7 @@ from tillcast.sources.workspace import materialize
 
 APPENDS_PER_MERGE = 32
 
+_SMALL_FOLDER_BYTES = 1024**3
 _PART = "part"
 
 
@@ -130,12 +131,13 @@ class Release(Snapshot):
         self.replace_parts(name, content.hint("rebalance"), part, touched)
 
     def _add_folder(self, name: str, rows: DataFrame, generation: int) -> DataFrame:
-        """Many appends are merged into one of the next generation, so a table keeps few folders."""
+        """Many small appends are merged into one of the next generation, so a table keeps few folders."""
         folder = _unused_folder(name)
         path = files.child(self.root, folder)
         rows.write.parquet(path)
         listing = self._listing(name, rows.schema)
-        listing[f"{generation}:{folder}"] = folder
+        is_small = files.size_in_bytes(self.spark, path) < _SMALL_FOLDER_BYTES
+        listing[f"{generation}:{folder}" if is_small else folder] = folder
         peers = [part for part in listing if part.startswith(f"{generation}:")]
         if len(peers) >= APPENDS_PER_MERGE:
             self._add_folder(name, self.read(name, peers), generation + 1)
