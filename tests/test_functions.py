@@ -83,8 +83,8 @@ def test_a_date_exits_on_the_first_day_whose_window_lacks_it(evaluate, months):
 
 
 def test_header_names_are_normalised_alike_as_names_and_as_data(evaluate):
-    names = [" Order Date ", "Sub-Category", "a  -b", "ROW_ID"]
-    expected = ["order_date", "sub_category", "a___b", "row_id"]
+    names = [" Order Date ", "Sub-Category", "a  -b", "ROW_ID", "CAF\N{LATIN CAPITAL LETTER E WITH ACUTE}"]
+    expected = ["order_date", "sub_category", "a___b", "row_id", "caf\N{LATIN SMALL LETTER E WITH ACUTE}"]
     assert normalize_names(names) == evaluate(normalized_name, names) == expected
     with pytest.raises(SchemaError, match="order_id"):
         normalize_names(["Order ID", "order-id"])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,7 +45,9 @@ def normalize_names(names: Iterable[str]) -> list[str]:
 
 def normalized_name(name: Column) -> Column:
     """The rule of :func:`normalize_names`, for header names that are held as data."""
-    return F.translate(F.lower(F.trim(name)), " -", "__")
+    # The first use of `lower` costs each executor seconds to build Unicode tables, so ASCII skips it.
+    lowered = F.when(F.length(name) == F.octet_length(name), name).otherwise(F.lower(name))
+    return F.translate(F.trim(lowered), f"{ascii_uppercase} -", f"{ascii_lowercase}__")
 
 
 def fingerprint(names: Sequence[str]) -> Column:
