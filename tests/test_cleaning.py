@@ -16,6 +16,7 @@ from tillcast.plans.cleaning import clean_export, run_cleaning
 from tillcast.plans.inspection import inspect
 from tillcast.sources.tables import load
 
+# Made up for the test, with its faults put in on purpose.
 EXPORT = """\
 Order ID,Order Date,Ship Date,Region,Category,Sales,Till No.
 A-1,03/04/2021,05/04/2021,North,Tools,49.994,1

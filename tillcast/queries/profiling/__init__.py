@@ -21,6 +21,11 @@ def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_shape(load(spark, data_dir, "raw_lines"))
 
 
+def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each raw column's stored type and number of missing values."""
+    return profiling.profile_missing(load(spark, data_dir, "raw_lines"))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each raw column's type from all its values."""
     return profiling.profile_columns(load(spark, data_dir, "raw_lines"))
