@@ -41,6 +41,12 @@ def test_rows_baseline_and_accuracy(spark, folders, tmp_path, job, folder):
         assert quality["n_tested"] >= 1000 and quality["error_ratio"] <= allowed
 
 
+def test_the_demand_model_copes_with_a_product_that_has_a_third_of_the_lines(spark, folders, tmp_path):
+    product = F.when(F.hash("line_id") % 3 == 0, 1).otherwise(F.col("product_id"))
+    lines = load(spark, folders["large"], "order_lines").withColumn("product_id", product)
+    assert training.train_demand_model(lines, str(tmp_path)).quality["error_ratio"] <= 0.92
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_held_out_outcomes_change_no_prediction(spark, folders, tmp_path, job):
     lines = load(spark, folders["medium"], "order_lines")

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import array_sum, dot
 from tillcast.functions.columns import named
+from tillcast.functions.dates import Period
 from tillcast.functions.money import total_count
 from tillcast.models.base import TableModel
+from tillcast.models.calendar_profile import fit_profiles, ordinary_days, relative_volume
+from tillcast.operators.series import date_span, day_totals
 from tillcast.scaling.lookup import lookup
 from tillcast.sources.workspace import materialize
 
 PERIOD_DAYS = 60
 
 _PERIODS_A_YEAR = 6
-_TRAINING_ORIGINS = 6
-_PERIODS = _TRAINING_ORIGINS + _PERIODS_A_YEAR + 1
+_ORIGINS = range(_PERIODS_A_YEAR + 1)
+_PERIODS = range(len(_ORIGINS) + _PERIODS_A_YEAR)
 _PRIOR_LINES = 0.3
 _MIN_EXAMPLES = 100
 
@@ -33,33 +36,11 @@ def demand_examples(lines: DataFrame, cutoff: Column) -> DataFrame:
 
     Only lines up to the cutoff are used. Origin 0 is the cutoff itself, and has no label.
     """
-    age, period = F.col("age"), F.col("period")
-    periods = (
-        lines.where(F.col("product_id").isNotNull() & (F.col("order_date") <= cutoff))
-        .withColumn("age", F.datediff(cutoff, "order_date"))
-        .withColumn("period", F.least(F.floor(age / PERIOD_DAYS), F.lit(_PERIODS)))
-        .groupBy("product_id", "category", period)
-        .agg(*named(n=F.count("*"), newest=F.min(age), oldest=F.max(age)))
-    )
-    origins = range(_TRAINING_ORIGINS + 1)
-    products = materialize(
-        periods.groupBy("product_id").agg(
-            *named(
-                category=F.mode("category", deterministic=True),
-                sold=F.array(*(total_count(F.when(period == p, F.col("n"))) for p in range(_PERIODS))),
-                newest=F.array(*(F.min(F.when(period >= p, F.col("newest"))) for p in origins)),
-                oldest=F.max("oldest"),
-            )
-        )
-    )
-    markets = products.groupBy("category").agg(
-        F.array(*(F.sum(F.col("sold")[p]) + 1 for p in range(_PERIODS))).alias("market"),
-        F.max("oldest").alias("market_age"),
-    )
+    known = lines.where(F.col("product_id").isNotNull() & (F.col("order_date") <= cutoff))
     origin = F.col("origin")
     return (
-        lookup(products, markets, ["category"], spread_by="product_id")
-        .withColumn("origin", F.explode(F.lit(list(origins))))
+        _with_markets(materialize(_sales_by_period(known, cutoff)), _category_outlooks(known, cutoff))
+        .withColumn("origin", F.explode(F.lit(list(_ORIGINS))))
         .where(F.col("oldest") >= origin * PERIOD_DAYS)
         .select(
             "product_id",
@@ -92,7 +73,62 @@ class DemandModel(TableModel):
         """Add ``predicted_lines``, the expected number of lines in the period after the origin."""
         model = self.parameters.first()
         log_lines = model.intercept + dot(F.col("features"), F.lit(model.weights))
-        return examples.withColumn("predicted_lines", F.exp(log_lines))
+        return examples.withColumn("predicted_lines", F.round(F.exp(log_lines), 4))
+
+
+def _sales_by_period(lines: DataFrame, cutoff: Column) -> DataFrame:
+    """Per product and category: the lines ``sold`` in each period, and the ages of its sales in days."""
+    age, period, n = F.col("age"), F.col("period"), F.col("n")
+    sold = F.array(*(total_count(F.when(period == p, n)) for p in _PERIODS))
+    newest = F.array(*(F.min(F.when(period >= p, F.col("newest"))) for p in _ORIGINS))
+    return (
+        lines.withColumn("age", F.datediff(cutoff, "order_date"))
+        .withColumn("period", F.least(F.floor(age / PERIOD_DAYS), F.lit(len(_PERIODS))))
+        .groupBy("product_id", "category", period)
+        .agg(*named(n=F.count("*"), newest=F.min(age), oldest=F.max(age)))
+        .groupBy("product_id", "category")
+        .agg(*named(n=F.sum(n), sold=sold, newest=newest, oldest=F.max("oldest")))
+    )
+
+
+def _category_outlooks(lines: DataFrame, cutoff: Column) -> DataFrame:
+    """Each category's expected lines after every origin, as a share of those of its latest year.
+
+    The same period a year ago would be a poor guide, since it has that year's sale days in it.
+    """
+    totals = materialize(day_totals(lines, ["category"]).select("category", "date", "n_lines"))
+    days = materialize(ordinary_days(totals))
+    needed = Period(F.date_sub(cutoff, len(_ORIGINS) * PERIOD_DAYS), F.date_add(cutoff, PERIOD_DAYS))
+    dates = needed.within(Period(date_span(days, "date").start, needed.end)).dates()
+    period, volume = F.floor(F.datediff(cutoff, "date") / PERIOD_DAYS), F.col("volume")
+    latest_year = F.sum(F.when(period.between(0, _PERIODS_A_YEAR - 1), volume))
+    shares = [F.try_divide(F.sum(F.when(period == origin - 1, volume)), latest_year) for origin in _ORIGINS]
+    return (
+        fit_profiles(totals, days)
+        .withColumn("date", F.explode(dates))
+        .withColumn("volume", relative_volume(F.col("date")))
+        .groupBy("category")
+        .agg(F.array(*shares).alias("outlook"))
+    )
+
+
+def _with_markets(sales: DataFrame, outlooks: DataFrame) -> DataFrame:
+    """One row per product, with the past ``market`` and the ``outlook`` of its own mix of categories."""
+    n, shape = F.col("n"), F.col("shape")
+    categories = (
+        sales.groupBy("category")
+        .agg(F.array(*((F.sum(F.col("sold")[p]) + 1) / F.sum(n) for p in _PERIODS)).alias("shape"))
+        .withColumn("latest_year", array_sum(F.slice(shape, 1, _PERIODS_A_YEAR)))
+        .join(outlooks, "category", "left")
+    )
+    merged = named(
+        sold=F.array(*(F.sum(F.col("sold")[p]) for p in _PERIODS)),
+        market=F.array(*(F.sum(n * shape[p]) for p in _PERIODS)),
+        outlook=F.array(*(F.sum(n * F.col("latest_year") * F.col("outlook")[p]) for p in _ORIGINS)),
+        newest=F.array(*(F.min(F.col("newest")[p]) for p in _ORIGINS)),
+        oldest=F.max("oldest"),
+    )
+    return lookup(sales, categories, ["category"], spread_by="product_id").groupBy("product_id").agg(*merged)
 
 
 def _features() -> dict[str, Column]:
@@ -102,20 +138,18 @@ def _features() -> dict[str, Column]:
         return _clamped((F.col("oldest") + 1) / PERIOD_DAYS - period, 0, 1)
 
     def rate(n_periods: int) -> Column:
-        """The product's share of its category while on sale, at the category's latest volume."""
+        """The product's share of its market while on sale, at the market's latest volume."""
         periods = F.sequence(origin, origin + n_periods - 1)
         own = array_sum(periods, lambda period: sold[period])
         exposure = array_sum(periods, lambda period: market[period] * time_on_sale(period))
         return (own + _PRIOR_LINES) / (exposure / market[origin] + _PRIOR_LINES)
 
-    year_ago = origin + _PERIODS_A_YEAR
-    has_last_year = F.col("market_age") >= (year_ago + 1) * PERIOD_DAYS - 1
     silence = F.col("newest")[origin] / PERIOD_DAYS - origin
     return {
         "latest_rate": F.log(rate(1)),
         "half_year_rate": F.log(rate(_PERIODS_A_YEAR // 2)),
         "year_rate": F.log(rate(_PERIODS_A_YEAR)),
-        "season": F.when(has_last_year, F.log(market[year_ago - 1] / market[year_ago])).otherwise(0.0),
+        "season": F.zeroifnull(F.log(F.col("outlook")[origin] / market[origin])),
         "silence": F.log1p(_clamped(silence, 0, _PERIODS_A_YEAR)),
         # Missing up to three expected sales is chance. Missing nine means the product is retired.
         "missed_sales": _clamped(rate(_PERIODS_A_YEAR) * silence, 3, 9),

@@ -112,8 +112,8 @@ def recover_categories(raw: DataFrame, output_dir: str, holdout_days: int = 365)
     labels = materialize(name_labels(raw, holdout_days))
     category = F.col("category")
     teaches = category.isNotNull() & (F.col("n_early") > 0)
-    training = labels.where(teaches).withColumn("n_rows", F.col("n_early"))
-    model = CategoryModel.fit(training).save(child(output_dir, MODEL))
+    examples = labels.where(teaches).withColumn("n_rows", F.col("n_early"))
+    model = CategoryModel.fit(examples).save(child(output_dir, MODEL))
 
     names = labels.groupBy("product_name").agg(
         total_count(F.when(category.isNull(), F.col("n_rows"))).alias("n_missing"),
