@@ -1,5 +1,7 @@
 """Joining a large table, which may have hot keys, to a table with one row per key."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillcast.functions.money import total_count
+from tillcast.session import shuffle_partitions
 from tillcast.sources.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 _FIELD_BYTES = 16
-_MAX_HOT_KEYS = 1000
+_SKETCH_ITEMS_PER_KEY = 10
+_MAX_SKETCH_ITEMS = 1_000_000
 _SALTS_PER_TASK = 8
-_MAX_SALTS = 4096
+_KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
 
@@ -43,12 +47,30 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how)
     if spread_by is None:
         return _join(rows, table, keys, how)
+    return salted_join(rows, table, keys, spread_by, how)
 
-    salts = min(_SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """The shuffled form of :func:`lookup`. It reads ``rows`` twice: first to find the frequent keys.
+
+    A key is frequent if it would fill half of a normal shuffle partition, so the threshold follows
+    the size of the cluster. The more rows a key has, the more salts it gets.
+
+    Args:
+        like: A table with the same key values as ``rows`` that is cheaper to read, to count them in.
+    """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    ways = F.when(key_hash.isin(_frequent_values(rows, key_hash)), salts).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), ways))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+    ways = _salts_by_key((rows if like is None else like).withColumn(_KEY_HASH, key_hash))
+    rows, table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), ways)).drop(_KEY_HASH)
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))).drop(_KEY_HASH)
     return _join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -86,8 +108,18 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(total_count(sum(map(size, table.schema)))).first()[0]
 
 
-def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
-    """The values that hold about a thousandth of the rows or more, from a fixed-size sketch."""
-    top = F.call_function("approx_top_k", value, F.lit(_MAX_HOT_KEYS))
+def _salts_by_key(rows: DataFrame) -> Column:
+    """How many ways to split the rows of each key hash, from a sketch sized by the partition count."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    tracked = min(max(2 * n_tasks * _SKETCH_ITEMS_PER_KEY, 1000), _MAX_SKETCH_ITEMS)
+    top = F.expr(f"approx_top_k({_KEY_HASH}, {min(2 * n_tasks, tracked)}, {tracked})")
     candidates, n_rows = rows.agg(top, F.count("*")).first()
-    return [item for item, count in candidates if count * _MAX_HOT_KEYS >= n_rows]
+    hashes_by_salts = defaultdict(list)
+    for key_hash, count in candidates:
+        tasks_filled = count * n_tasks / n_rows
+        if count > _SALTS_PER_TASK and tasks_filled >= 0.5:
+            hashes_by_salts[2 ** math.ceil(math.log2(_SALTS_PER_TASK * tasks_filled))].append(f"{key_hash}L")
+    ways = F.lit(1)
+    for salts, hashes in hashes_by_salts.items():
+        ways = F.when(F.expr(f"{_KEY_HASH} IN ({', '.join(hashes)})"), salts).otherwise(ways)
+    return ways

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
+from tillcast.session import shuffle_partitions
 from tillcast.sources.workspace import materialize
 
 _ORDER = "_order"
@@ -39,7 +40,7 @@ def scan_in_order(
     ).withColumns({_ORDER: F.struct(*order_by)} | {f"_amount_{name}": sums[name] for name in sums})
 
     carriers = _carriers(sliced, partition_by, list(sums), following)
-    n_slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = shuffle_partitions(df.sparkSession)
     # A carrier has no place in the order, and so comes first in its slice.
     in_slice = Window.partitionBy(_SLICE, *partition_by).orderBy(_ORDER)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)

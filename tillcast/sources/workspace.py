@@ -34,3 +34,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def spool(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once, now, into Parquet in the shared folder.
+
+    Unlike a checkpoint it is compressed, and its readers skip the columns that they don't need.
+    """
+    folder = new_folder(df.sparkSession, purpose)
+    stored = df.toDF(*(f"c{index}" for index in range(len(df.columns))))
+    stored.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
+    return df.sparkSession.read.schema(stored.schema).parquet(folder).toDF(*df.columns)
