@@ -18,7 +18,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
 
 # Digit groups as people write numbers, or letters and digits with single joining marks between them.
-_CANDIDATE = re.compile(r"[+(]{0,2}\d++(?:\)?[ .-]\(?\d++|\)\d++)++(?![\w@])|\w++(?:[-.@/+]\w++)*+")
+_CANDIDATE = re.compile(r"[+(]{0,2}\d++(?:(?:\)?[ .-]\(?|\))\d++(?![\w@]))++|\w++(?:[-.@/+]\w++)*+")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]+")
 _ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}")
 _MIN_CANDIDATE_LENGTH = 6
