@@ -1,11 +1,12 @@
 """The Spark session of the command line, and helpers for working with any session."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -33,6 +34,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**_SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let the code of a module or package travel with the tasks that use it, so executors needn't have it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
