@@ -9,7 +9,7 @@ documents of each source land on the rounding that comes closest to both totals.
 """
 
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -140,8 +140,11 @@ def _balanced_sample(units: DataFrame) -> DataFrame:
 def _sample_bucket(units: pa.Table) -> pa.Table:
     units = units.sort_by("draw")
     words, n_buckets = units["words"].to_pylist(), units["n_buckets"][0].as_py()
-    chances = fly(units["chance"].to_pylist(), words, random.Random(f"{n_buckets}:{units['draw'][0]}"))
-    if n_buckets == 1:
+    chances, generator = units["chance"].to_pylist(), random.Random(f"{n_buckets}:{units['draw'][0]}")
+    if n_buckets > 1:
+        chances = fly(chances, words, generator)
+    else:
+        chances = fly(settle_giants(chances, words, generator), words, generator)
         chances = land(np.array(chances), np.array(words))
     return units.set_column(units.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
 
@@ -150,30 +153,45 @@ def fly(chances: list[float], words: list[int], generator: random.Random) -> lis
     """Settle all but a few chances at 0 or 1, keeping both totals and every unit's expectation.
 
     Three undecided units always have a direction that changes neither total: the cross product of
-    their sizes with (1, 1, 1). A step along it, forth or back, goes as far as one of them is settled.
+    their sizes with (1, 1, 1). Each step along it settles one of them.
     """
-    chances, active, n_undecided = list(chances), [], len(chances)
-    for unit in range(len(chances)):
-        if n_undecided <= _LANDING_DOCUMENTS:
-            break
-        active.append(unit)
-        if len(active) < 3:
-            continue
-        a, b, c = (words[member] for member in active)
-        direction = (1, -1, 0) if a == b == c else (b - c, c - a, a - b)
-        moving = [(member, rate) for member, rate in zip(active, direction) if rate]
-        forth = min(((rate > 0) - chances[member]) / rate for member, rate in moving)
-        back = min((chances[member] - (rate < 0)) / rate for member, rate in moving)
-        step = forth if generator.random() * (forth + back) < back else -back
-        for member, rate in moving:
-            chances[member] += step * rate
-            if not _DECIDED < chances[member] < 1 - _DECIDED:
-                chances[member] = float(round(chances[member]))
-                active.remove(member)
-                n_undecided -= 1
+    chances, active, waiting = list(chances), [], _undecided(chances, range(len(chances)))
+    while len(active) + len(waiting) > _LANDING_DOCUMENTS:
+        active.append(waiting.pop())
+        if len(active) == 3:
+            a, b, c = (words[unit] for unit in active)
+            _step(chances, zip(active, (1, -1, 0) if a == b == c else (b - c, c - a, a - b)), generator)
+            active = _undecided(chances, active)
+    return chances
+
+
+def settle_giants(chances: list[float], words: list[int], generator: random.Random) -> list[float]:
+    """Trade each unit that no landing could make up for against all others, keeping the word total only."""
+    chances, giant_words = list(chances), sum(words) / _LANDING_DOCUMENTS
+    for giant in (unit for unit in range(len(words)) if words[unit] > giant_words):
+        room = {unit: chance * (1 - chance) for unit, chance in enumerate(chances) if unit != giant}
+        movable_words = sum(share * words[unit] for unit, share in room.items())
+        if movable_words and 0 < chances[giant] < 1:
+            _step(chances, [(giant, -movable_words / words[giant]), *room.items()], generator)
     return chances
 
 
+def _step(chances: list[float], direction: Iterable[tuple[int, float]], generator: random.Random) -> None:
+    """Move forth or back until a chance is settled, with odds that leave all expectations as they are."""
+    moving = [(unit, rate) for unit, rate in direction if rate]
+    forth = min(((rate > 0) - chances[unit]) / rate for unit, rate in moving)
+    back = min((chances[unit] - (rate < 0)) / rate for unit, rate in moving)
+    length = forth if generator.random() * (forth + back) < back else -back
+    for unit, rate in moving:
+        chances[unit] += length * rate
+        if not _DECIDED < chances[unit] < 1 - _DECIDED:
+            chances[unit] = float(round(chances[unit]))
+
+
+def _undecided(chances: list[float], units: Iterable[int]) -> list[int]:
+    return [unit for unit in units if 0 < chances[unit] < 1]
+
+
 def land(chances: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Round the few undecided chances in the way that best keeps the word total, then the document total."""
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
