@@ -3,9 +3,6 @@
 The rest of the library doesn't depend on this package. ``README.md`` beside this file is its guide.
 """
 
-import sys
+from tillcast.session import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Task code travels with the job, so executors need the third-party libraries but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

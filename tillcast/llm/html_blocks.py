@@ -56,7 +56,7 @@ _PATH_TOKENS = 24
 class Element:
     """An open element with what it inherits. ``prose`` is the unlinked text that it holds directly."""
 
-    __slots__ = "tag parent depth path aside header content article form container prose total".split()
+    __slots__ = "tag parent repeatable path aside header content article form container prose total".split()
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         named = tag not in ("html", "body") and attributes
@@ -64,7 +64,7 @@ class Element:
         words = {tag, *map(str.lower, names)}
         is_aside = tag not in ("article", "main") and not ASIDE_WORDS.isdisjoint(words) or "comment" in words
         self.tag, self.parent, self.prose, self.total = tag, parent, 0, 0
-        self.depth = parent.depth + 1 if parent else 0
+        self.repeatable = tag == "section" or tag == "div" and len(words) > 1
         self.path = (*(parent.path if parent else ()), *sorted(crc32(word.encode()) for word in words))[-_PATH_TOKENS:]
         self.aside = self if is_aside or named and _HIDDEN.search(attributes) else parent and parent.aside
         self.form = self if tag == "form" else parent and parent.form
@@ -203,15 +203,15 @@ def block_vectors(blocks: list[Block], measures: list[Measures]) -> np.ndarray:
 
 
 def _body_elements(body: Element, elements: list[Element]) -> set[Element]:
-    """The body, the elements on the same path nearby that continue it, and all that they hold."""
+    """The body, the sections of the same name nearby that continue it, and all that they hold."""
 
     def near(element: Element) -> "Element | None":
         return element.parent and element.parent.parent
 
     inside = set()
     for element in elements:
-        continues = element.path == body.path and near(element) is near(body) and body.depth > 3
-        if element is body or element.parent in inside or continues and body.tag != "article":
+        continues = body.repeatable and element.path == body.path and near(element) is near(body)
+        if element is body or element.parent in inside or continues:
             inside.add(element)
     return inside
 
