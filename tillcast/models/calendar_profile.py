@@ -1,7 +1,8 @@
 """How a category's number of lines depends on the date: growth, season and weekday.
 
 Counts are far less noisy than heavy-tailed revenue, so the calendar's effects are learned from
-them. Sale days are left out, as no calendar predicts them.
+them. Sale days are left out, as no calendar predicts them. One model serves histories of any length:
+a ridge holds each term near 0 until the days seen can tell it from the others.
 """
 
 import math
@@ -19,6 +20,10 @@ _YEAR_DAYS = 365.25
 _HARMONICS = 5
 _SALE_DAY_RATIO = 1.6
 _NEIGHBOUR_DAYS = 14
+# The sizes that the terms usually have: a weekday, the yearly growth, and the waves by their frequency.
+_USUAL_WEIGHTS = [0.5] * WEEK_DAYS + [0.15] + [0.15 / k**1.5 for k in range(1, _HARMONICS + 1) for _ in (0, 1)]
+# However many lines a day has, it strays from the calendar by about this share.
+_DAILY_NOISE = 0.15
 
 
 def ordinary_days(totals: DataFrame) -> DataFrame:
@@ -39,23 +44,22 @@ def fit_profiles(totals: DataFrame, days: DataFrame) -> DataFrame:
     """Each category's Poisson regression on the given days: its ``origin`` date and ``weights``.
 
     ``totals`` are day totals by category or finer, and ``days`` should be materialized. A regression
-    sees one row per date.
+    sees one row per date; a date whose count is null is left out.
     """
     span = date_span(days, "date")
     counts = totals.groupBy("category", "date").agg(F.sum("n_lines").alias("n_lines"))
-    # Less than a year can't tell season from growth, and would extrapolate wildly.
-    covers_a_year = (span.length() > _YEAR_DAYS).cast("double")
     examples = (
         fill_calendar(counts, ["category"], ["n_lines"], span)
         .join(days, "date", "left_semi")
-        .withColumn("terms", _terms(F.col("date"), span.end, covers_a_year))
+        .dropna(subset="n_lines")
+        .withColumn("terms", _terms(F.col("date"), span.end))
     )
 
     def regress(category: pd.DataFrame) -> pd.DataFrame:
-        """Newton's method with bounded steps and a light ridge towards a constant rate."""
+        """Newton's method with bounded steps and a ridge towards a constant rate."""
         category = category.sort_values("date")
         x, y = np.stack(category["terms"]), category["n_lines"].to_numpy(float)
-        ridge = np.eye(x.shape[1]) * 4
+        ridge = np.diag((1 + _DAILY_NOISE**2 * y.mean()) / np.square(_USUAL_WEIGHTS))
         weights = np.zeros(x.shape[1])
         for _ in range(100):
             rate = y.mean() * np.exp(x @ weights)
@@ -71,11 +75,11 @@ def fit_profiles(totals: DataFrame, days: DataFrame) -> DataFrame:
 
 def relative_volume(date: Column) -> Column:
     """The expected volume on a date, on a row with a profile; 1 is the category's mean day."""
-    return F.exp(dot(_terms(date, F.col("origin"), F.lit(1.0)), F.col("weights")))
+    return F.exp(dot(_terms(date, F.col("origin")), F.col("weights")))
 
 
-def _terms(date: Column, origin: Column, yearly_scale: Column) -> Column:
+def _terms(date: Column, origin: Column) -> Column:
     years = F.datediff(date, origin) / _YEAR_DAYS
     weekdays = [(F.weekday(date) == day).cast("double") for day in range(WEEK_DAYS)]
     waves = [wave(years * (math.tau * k)) for k in range(1, _HARMONICS + 1) for wave in (F.sin, F.cos)]
-    return F.array(*weekdays, *(term * yearly_scale for term in (years, *waves)))
+    return F.array(*weekdays, years, *waves)

@@ -1,158 +1,205 @@
 """One model for all products that predicts their number of lines in the coming period.
 
-History is cut into periods of the forecast's length, numbered backwards from the cutoff. The end
-of each recent period is an origin: what was known then gives the features, and the period after it
-the label. A Poisson regression learns from all products and origins together.
+All history is cut into steps, numbered backwards from the cutoff. The end of every period is an
+origin, and so is each step of the latest one: what was known then gives the features, and the time
+after it, a period at most, the label. A Poisson regression learns from all products and origins
+together. Its exposure is what the product's categories sold in the label's time, so the regression
+learns a product's share of its market, and the calendar profile says how large that market will be.
 """
 
+from itertools import combinations_with_replacement
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import array_sum, dot
+from tillcast.functions.arrays import array_sum, dot, let
 from tillcast.functions.columns import named
 from tillcast.functions.dates import Period
-from tillcast.functions.money import total_count
 from tillcast.models.base import TableModel
 from tillcast.models.calendar_profile import fit_profiles, ordinary_days, relative_volume
-from tillcast.operators.series import date_span, day_totals
+from tillcast.operators.series import day_totals
 from tillcast.scaling.lookup import lookup
 from tillcast.sources.workspace import materialize
 
 PERIOD_DAYS = 60
 
-_PERIODS_A_YEAR = 6
-_ORIGINS = range(_PERIODS_A_YEAR + 1)
-_PERIODS = range(len(_ORIGINS) + _PERIODS_A_YEAR)
+_STEP_DAYS = 15
+_PERIOD_STEPS = PERIOD_DAYS // _STEP_DAYS
+_YEAR_STEPS = 6 * _PERIOD_STEPS
 _PRIOR_LINES = 0.3
-_MIN_EXAMPLES = 100
+_MAX_NEWTON_STEPS = 50
+# The median of a slightly overdispersed count with mean m is about floor(0.97 * m + 0.2).
+_MEDIAN_SLOPE, _MEDIAN_SHIFT = 0.97, 0.2
 
 
 def demand_examples(lines: DataFrame, cutoff: Column) -> DataFrame:
-    """One row per product and ``origin`` with ``features``, ``recent_lines`` and ``label``.
+    """Per product and ``origin``: ``features``, ``exposure``, ``weight``, ``recent_lines`` and ``label``.
 
-    Only lines up to the cutoff are used. Origin 0 is the cutoff itself, and has no label.
+    Only lines up to the cutoff are used. Origin 0 is the cutoff itself, and has no label. An origin
+    weighs less the more its history falls short of the cutoff's.
     """
     known = lines.where(F.col("product_id").isNotNull() & (F.col("order_date") <= cutoff))
+    totals = materialize(day_totals(known, ["category"]).select("category", "date", "n_lines"))
+    n_days = totals.agg(F.datediff(cutoff, F.min("date")) + 1).first()[0] or 1
+    products = _products(known, _markets(totals, cutoff, n_days), cutoff, n_days)
+
     origin = F.col("origin")
+    steps_on_sale = F.sequence(F.lit(0), _step(F.col("oldest")))
+    origins = F.filter(steps_on_sale, lambda step: (step < _PERIOD_STEPS) | (step % _PERIOD_STEPS == 0))
+    history = n_days - origin * _STEP_DAYS
+    latest_market = array_sum(F.slice("market", origin + 1, _PERIOD_STEPS))
+
+    def after_origin(name: str) -> Column:
+        n_steps = F.least(origin, F.lit(_PERIOD_STEPS))
+        return F.when(origin > 0, array_sum(F.slice(name, origin - n_steps + 1, n_steps)))
+
     return (
-        _with_markets(materialize(_sales_by_period(known, cutoff)), _category_outlooks(known, cutoff))
-        .withColumn("origin", F.explode(F.lit(list(_ORIGINS))))
-        .where(F.col("oldest") >= origin * PERIOD_DAYS)
+        products.withColumn("origin", F.explode(origins))
+        .withColumn("latest_market", latest_market * F.greatest(PERIOD_DAYS / history, F.lit(1.0)))
         .select(
             "product_id",
             origin,
-            F.array(*_features().values()).alias("features"),
-            F.get("sold", origin).alias("recent_lines"),
-            F.get("sold", origin - 1).alias("label"),
+            *named(
+                features=F.array(*_features().values()),
+                exposure=F.coalesce(after_origin("market"), "outlook") / F.col("latest_market"),
+                weight=F.least(history / min(n_days, _YEAR_STEPS * _STEP_DAYS), F.lit(1.0)) ** 2,
+                recent_lines=array_sum(F.slice("sold", origin + 1, _PERIOD_STEPS)).cast("long"),
+                label=after_origin("sold"),
+            ),
         )
     )
 
 
 class DemandModel(TableModel):
-    """A Poisson regression. Its parameters are one row: ``names``, ``weights`` and ``intercept``."""
+    """A Poisson regression. Its parameters are one row: ``names``, ``weights`` and ``n_examples``."""
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
-        """Learn from materialized examples. With too few, the model repeats the latest rate."""
+        """Learn from materialized examples, with one aggregation per Newton step.
+
+        A ridge pulls the weights towards repeating the latest rate, so any number of examples will do.
+        """
         names = list(_features())
         labelled = examples.dropna(subset="label")
-        weights, intercept = [float(name == "latest_rate") for name in names], 0.0
-        if labelled.where(F.col("label") > 0).count() >= _MIN_EXAMPLES:
-            regression = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4)
-            fitted = regression.fit(labelled.withColumn("features", array_to_vector("features")))
-            # Rounding drops the digits that depend on how the examples were partitioned.
-            weights, intercept = fitted.coefficients.toArray().round(6).tolist(), round(fitted.intercept, 6)
-        parameters = named(names=F.lit(names), weights=F.lit(weights), intercept=F.lit(intercept))
+        prior = np.array([float(name == "latest_rate") for name in names])
+        weights, n = prior.copy(), len(names)
+        pairs = combinations_with_replacement(range(n), 2)
+        sums = [f"sum(weight * (label - mean) * features[{i}])" for i in range(n)]
+        sums += [f"sum(weight * mean * features[{i}] * features[{j}])" for i, j in pairs]
+        for _ in range(_MAX_NEWTON_STEPS):
+            scored = labelled.withColumn("mean", _mean(weights.tolist()))
+            n_examples, *summed = (value or 0 for value in scored.selectExpr("count(*)", *sums).first())
+            curvature = np.zeros((n, n))
+            curvature[np.triu_indices(n)] = curvature.T[np.triu_indices(n)] = summed[n:]
+            step = np.linalg.solve(curvature + np.eye(n), summed[:n] + (prior - weights))
+            weights += step / max(1.0, np.abs(step).max())
+            if np.abs(step).max() < 1e-4:
+                break
+        # Rounding drops the digits that depend on how the examples were partitioned.
+        values = {"names": names, "weights": weights.round(6).tolist(), "n_examples": n_examples}
+        parameters = [F.lit(value).alias(name) for name, value in values.items()]
         return cls(examples.sparkSession.range(1, numPartitions=1).select(*parameters))
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Add ``predicted_lines``, the expected number of lines in the period after the origin."""
-        model = self.parameters.first()
-        log_lines = model.intercept + dot(F.col("features"), F.lit(model.weights))
-        return examples.withColumn("predicted_lines", F.round(F.exp(log_lines), 4))
+        """Add ``predicted_lines``: the median number in the next period, which errs least on average."""
+        mean = _mean(self.parameters.first().weights)
+        median = F.floor(_MEDIAN_SLOPE * mean + _MEDIAN_SHIFT)
+        return examples.withColumn("predicted_lines", median.cast("double"))
 
 
-def _sales_by_period(lines: DataFrame, cutoff: Column) -> DataFrame:
-    """Per product and category: the lines ``sold`` in each period, and the ages of its sales in days."""
-    age, period, n = F.col("age"), F.col("period"), F.col("n")
-    sold = F.array(*(total_count(F.when(period == p, n)) for p in _PERIODS))
-    newest = F.array(*(F.min(F.when(period >= p, F.col("newest"))) for p in _ORIGINS))
-    return (
-        lines.withColumn("age", F.datediff(cutoff, "order_date"))
-        .withColumn("period", F.least(F.floor(age / PERIOD_DAYS), F.lit(len(_PERIODS))))
-        .groupBy("product_id", "category", period)
-        .agg(*named(n=F.count("*"), newest=F.min(age), oldest=F.max(age)))
-        .groupBy("product_id", "category")
-        .agg(*named(n=F.sum(n), sold=sold, newest=newest, oldest=F.max("oldest")))
-    )
+def _mean(weights: list[float]) -> Column:
+    return F.col("exposure") * F.exp(dot(F.col("features"), F.lit(weights)))
+
+
+def _step(age: Column) -> Column:
+    return F.floor(age / _STEP_DAYS).cast("int")
+
 
+def _by_step(n_days: int, prior: float = 0.0) -> Column:
+    """Aggregate rows of ``step`` and ``n`` into an array with an element for each step of the history."""
+    steps = F.sequence(F.lit(0), _step(F.lit(n_days - 1)))
+    counts = F.map_from_entries(F.collect_list(F.struct("step", "n")))
+    return let(counts, lambda n: F.transform(steps, lambda step: F.zeroifnull(F.try_element_at(n, step)) + prior))
 
-def _category_outlooks(lines: DataFrame, cutoff: Column) -> DataFrame:
-    """Each category's expected lines after every origin, as a share of those of its latest year.
+
+def _markets(totals: DataFrame, cutoff: Column, n_days: int) -> DataFrame:
+    """Per category, as shares of all its lines: the ``market`` of each step, and the next period's ``outlook``.
 
     The same period a year ago would be a poor guide, since it has that year's sale days in it.
     """
-    totals = materialize(day_totals(lines, ["category"]).select("category", "date", "n_lines"))
-    days = materialize(ordinary_days(totals))
-    needed = Period(F.date_sub(cutoff, len(_ORIGINS) * PERIOD_DAYS), F.date_add(cutoff, PERIOD_DAYS))
-    dates = needed.within(Period(date_span(days, "date").start, needed.end)).dates()
-    period, volume = F.floor(F.datediff(cutoff, "date") / PERIOD_DAYS), F.col("volume")
-    latest_year = F.sum(F.when(period.between(0, _PERIODS_A_YEAR - 1), volume))
-    shares = [F.try_divide(F.sum(F.when(period == origin - 1, volume)), latest_year) for origin in _ORIGINS]
-    return (
-        fit_profiles(totals, days)
+    year_days = min(n_days, _YEAR_STEPS * _STEP_DAYS)
+    dates = Period(F.date_sub(cutoff, year_days - 1), F.date_add(cutoff, PERIOD_DAYS)).dates()
+    is_ahead, volume = F.col("date") > cutoff, F.col("volume")
+    seasons = (
+        fit_profiles(totals, materialize(ordinary_days(totals)))
         .withColumn("date", F.explode(dates))
         .withColumn("volume", relative_volume(F.col("date")))
         .groupBy("category")
-        .agg(F.array(*shares).alias("outlook"))
+        .agg(F.try_divide(F.sum(F.when(is_ahead, volume)), F.sum(F.when(~is_ahead, volume))).alias("season"))
+    )
+    season = F.coalesce("season", F.lit(PERIOD_DAYS / year_days))
+    return (
+        totals.groupBy("category", _step(F.datediff(cutoff, "date")).alias("step"))
+        .agg(F.sum("n_lines").alias("n"))
+        .groupBy("category")
+        .agg(*named(lines=_by_step(n_days, _PRIOR_LINES), n=F.sum("n")))
+        .join(seasons, "category", "left")
+        .withColumn("market", F.transform("lines", lambda lines: lines / F.col("n")))
+        .select("category", "market", (season * array_sum(F.slice("market", 1, _YEAR_STEPS))).alias("outlook"))
     )
 
 
-def _with_markets(sales: DataFrame, outlooks: DataFrame) -> DataFrame:
-    """One row per product, with the past ``market`` and the ``outlook`` of its own mix of categories."""
-    n, shape = F.col("n"), F.col("shape")
-    categories = (
-        sales.groupBy("category")
-        .agg(F.array(*((F.sum(F.col("sold")[p]) + 1) / F.sum(n) for p in _PERIODS)).alias("shape"))
-        .withColumn("latest_year", array_sum(F.slice(shape, 1, _PERIODS_A_YEAR)))
-        .join(outlooks, "category", "left")
+def _products(lines: DataFrame, markets: DataFrame, cutoff: Column, n_days: int) -> DataFrame:
+    """Per product: the lines ``sold`` in each step, the ``ages`` of its sales, and its own mix of markets."""
+    age, n = F.datediff(cutoff, "order_date"), F.col("n")
+
+    def added(values: Column) -> Column:
+        def add(sums: Column, more: Column) -> Column:
+            return F.zip_with(sums, more, lambda so_far, value: F.zeroifnull(so_far) + value)
+
+        return F.aggregate(F.collect_list(values), F.array().cast("array<double>"), add)
+
+    sales = (
+        lines.groupBy("product_id", "category", _step(age).alias("step"))
+        .agg(*named(n=F.count("*"), newest=F.min(age), oldest=F.max(age)))
+        .groupBy("product_id", "category")
+        .agg(*named(sold=_by_step(n_days), n=F.sum(n), ages=F.collect_list("newest"), oldest=F.max("oldest")))
     )
     merged = named(
-        sold=F.array(*(F.sum(F.col("sold")[p]) for p in _PERIODS)),
-        market=F.array(*(F.sum(n * shape[p]) for p in _PERIODS)),
-        outlook=F.array(*(F.sum(n * F.col("latest_year") * F.col("outlook")[p]) for p in _ORIGINS)),
-        newest=F.array(*(F.min(F.col("newest")[p]) for p in _ORIGINS)),
+        sold=added(F.col("sold")),
+        market=added(F.transform("market", lambda share: n * share)),
+        outlook=F.sum(n * F.col("outlook")),
+        ages=F.flatten(F.collect_list("ages")),
         oldest=F.max("oldest"),
     )
-    return lookup(sales, categories, ["category"], spread_by="product_id").groupBy("product_id").agg(*merged)
+    return lookup(sales, markets, ["category"], spread_by="product_id").groupBy("product_id").agg(*merged)
 
 
 def _features() -> dict[str, Column]:
     origin, sold, market = F.col("origin"), F.col("sold"), F.col("market")
 
-    def time_on_sale(period: Column) -> Column:
-        return _clamped((F.col("oldest") + 1) / PERIOD_DAYS - period, 0, 1)
+    def time_on_sale(step: Column) -> Column:
+        return _clamped((F.col("oldest") + 1) / _STEP_DAYS - step, 0, 1)
 
-    def rate(n_periods: int) -> Column:
+    def rate(n_steps: int) -> Column:
         """The product's share of its market while on sale, at the market's latest volume."""
-        periods = F.sequence(origin, origin + n_periods - 1)
-        own = array_sum(periods, lambda period: sold[period])
-        exposure = array_sum(periods, lambda period: market[period] * time_on_sale(period))
-        return (own + _PRIOR_LINES) / (exposure / market[origin] + _PRIOR_LINES)
+        steps = F.sequence(origin, F.least(origin + n_steps, F.size(sold)) - 1)
+        own = array_sum(steps, lambda step: sold[step])
+        exposure = array_sum(steps, lambda step: market[step] * time_on_sale(step))
+        return (own + _PRIOR_LINES) / (exposure / F.col("latest_market") + _PRIOR_LINES)
 
-    silence = F.col("newest")[origin] / PERIOD_DAYS - origin
+    newest = F.array_min(F.filter("ages", lambda age: age >= origin * _STEP_DAYS))
+    silence = (newest - origin * _STEP_DAYS) / PERIOD_DAYS
     return {
-        "latest_rate": F.log(rate(1)),
-        "half_year_rate": F.log(rate(_PERIODS_A_YEAR // 2)),
-        "year_rate": F.log(rate(_PERIODS_A_YEAR)),
-        "season": F.zeroifnull(F.log(F.col("outlook")[origin] / market[origin])),
-        "silence": F.log1p(_clamped(silence, 0, _PERIODS_A_YEAR)),
+        "constant": F.lit(1.0),
+        "latest_rate": F.log(rate(_PERIOD_STEPS)),
+        "half_year_rate": F.log(rate(_YEAR_STEPS // 2)),
+        "year_rate": F.log(rate(_YEAR_STEPS)),
+        "silence": F.log1p(_clamped(silence, 0, _YEAR_STEPS / _PERIOD_STEPS)),
         # Missing up to three expected sales is chance. Missing nine means the product is retired.
-        "missed_sales": _clamped(rate(_PERIODS_A_YEAR) * silence, 3, 9),
+        "missed_sales": _clamped(rate(_YEAR_STEPS) * silence - 3, 0, 6),
     }
 
 

@@ -61,7 +61,10 @@ def train_revenue_model(lines: DataFrame, output_dir: str, settings: ForecastSet
 
 
 def train_demand_model(lines: DataFrame, output_dir: str) -> Trained:
-    """Predict each product's lines in the next period, against repeating its latest period."""
+    """Predict each product's lines in the next period, against repeating its latest period.
+
+    The quality has the ``n_examples`` learned from. A history of 15 days or fewer gives none.
+    """
     cutoff = cutoff_date(lines, PERIOD_DAYS)
     examples = materialize(demand_examples(lines, cutoff))
     model = DemandModel.fit(examples).save(child(output_dir, MODEL))
@@ -78,7 +81,8 @@ def train_demand_model(lines: DataFrame, output_dir: str) -> Trained:
     )
     scored = _save_predictions(predictions, output_dir)
     errors = error_report(scored, "actual_lines", "baseline_lines", "predicted_lines")
-    return _report(scored, errors, output_dir)
+    n_examples = F.lit(model.parameters.first().n_examples)
+    return _report(scored, errors.withColumn("n_examples", n_examples), output_dir)
 
 
 def train_shipping_model(lines: DataFrame, output_dir: str) -> Trained:
