@@ -41,6 +41,34 @@ def test_rows_baseline_and_accuracy(spark, folders, tmp_path, job, folder):
         assert quality["n_tested"] >= 1000 and quality["error_ratio"] <= allowed
 
 
+@pytest.mark.parametrize("start", ["2024-03-01", "2024-01-01", "2023-09-01"])
+@pytest.mark.parametrize("job", ["revenue", "demand"])
+def test_six_eight_and_twelve_months_of_history_are_enough(spark, folders, tmp_path, job, start):
+    lines = load(spark, folders["large"], "order_lines").where(F.col("order_date") >= start)
+    quality = JOBS[job][0](lines, str(tmp_path)).quality
+    assert quality["n_tested"] >= 1000 and quality.get("n_examples", 1) > 0 and quality["error_ratio"] <= 0.92
+
+
+def test_with_100_000_lines_to_predict_the_revenue_model_gains_more(spark, tmp_path):
+    day, category = F.floor(F.col("id") / 4), F.col("id") % 4
+    season = 1 + 0.3 * F.sin(math.tau * day / 365.25 + category)
+    n_lines = 520 * season * F.when(day % 7 > 4, 0.6).otherwise(1.1) * (1 + 0.1 * F.randn(1))
+    lines = (
+        spark.range(4 * 500, numPartitions=2)
+        .withColumn("n", n_lines.cast("int"))
+        .select("id", F.explode(F.sequence(F.lit(1), "n")).alias("nth"))
+        .select(
+            F.date_add(F.lit(date(2023, 1, 2)), day.cast("int")).alias("order_date"),
+            category.cast("string").alias("category"),
+            (F.col("nth") % 3).cast("string").alias("region"),
+            F.lit("order").alias("order_id"),
+            F.exp(4 + F.randn(2)).cast("decimal(18,2)").alias("sales"),
+        )
+    )
+    assert lines.where(F.col("order_date") >= date(2023, 1, 2) + timedelta(440)).count() >= 100_000
+    assert training.train_revenue_model(lines, str(tmp_path)).quality["error_ratio"] <= 0.8
+
+
 def test_the_demand_model_copes_with_a_product_that_has_a_third_of_the_lines(spark, folders, tmp_path):
     product = F.when(F.hash("line_id") % 3 == 0, 1).otherwise(F.col("product_id"))
     lines = load(spark, folders["large"], "order_lines").withColumn("product_id", product)
@@ -124,3 +152,29 @@ def test_a_planted_shift_is_found_but_season_growth_and_sale_days_are_not(spark)
     assert (found.region, found.direction, found.in_forecast_window) == ("South", "down", True)
     assert abs((found.change_date - shift).days) <= 10
     assert found.relative_change == pytest.approx(-0.5, abs=0.15)
+
+
+@pytest.mark.parametrize("folder", ["medium", "large"])
+def test_every_series_of_a_region_that_opens_or_closes_is_dated_within_a_week(spark, folders, folder):
+    lines = load(spark, folders[folder], "order_lines")
+    table = lines.select("region", "category", "order_date").toPandas()
+    regions = table.groupby("region")["order_date"].agg(["min", "max", "size"]).nlargest(6, "size")
+    year = timedelta(365)
+    opened = regions["min"][regions["min"] > table["order_date"].min() + year]
+    closed = regions["max"][regions["max"] < table["order_date"].max() - year]
+    assert len(opened) == len(closed) == 1
+
+    shifts = revenue_change_points(lines).collect()
+    for direction, ((region, day),) in (("up", opened.items()), ("down", closed.items())):
+        near = [row for row in shifts if row.region == region and abs((row.change_date - day).days) <= 7]
+        found = {row.category for row in near if row.direction == direction}
+        assert found >= set(table["category"].value_counts().index[:5])
+
+
+def test_two_years_of_steady_growth_are_no_shift(spark):
+    rng, rows = np.random.default_rng(0), []
+    for n in range(730):
+        for region, rate in {"North": 8, "South": 3 * math.exp(n / 500), "West": 4 + n / 100}.items():
+            amounts = rng.lognormal(4, 1, rng.poisson(rate)).round(2)
+            rows += [line(0, date(2022, 1, 1) + timedelta(n), sales, region=region) for sales in amounts]
+    assert revenue_change_points(frame(spark, "order_lines", rows)).collect() == []

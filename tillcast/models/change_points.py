@@ -1,27 +1,40 @@
 """Lasting shifts in revenue, after which a baseline of the latest months is stale.
 
 Sale days, closed days and days whose amounts were lost are left out. Every other day has an expected
-``volume``, from its category's calendar profile and its own series' steady growth. Each day then splits
-the span before it from the span that starts with it, and the two levels of revenue per volume are
-compared. The test uses the square roots of the amounts, so that one huge order can't make a shift.
+``volume`` from its category's calendar profile. A series is that volume times its own steady growth
+and a level that may step. Steps are added one by one, on the day that raises the Poisson likelihood
+most: first of the line counts, and then of the square roots of the amounts, which show a change of
+prices while one huge order can't make a shift. A region's categories pool their evidence for a day,
+so a region that opens or closes is dated by all its lines, however sparse each series is.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import named, record
 from tillcast.functions.money import share, total
 from tillcast.models.calendar_profile import fit_profiles, ordinary_days, relative_volume
 from tillcast.operators.series import date_span, fill_calendar
 from tillcast.schemas import REGION_AND_CATEGORY
+from tillcast.session import ship_with_tasks
 from tillcast.settings import STANDARD
 from tillcast.sources.workspace import materialize
 
-# A shift disturbs the comparisons of two spans, which a median over this many spans ignores.
-_SPANS_FOR_GROWTH = 5
-_MIN_STEADY_SHARE = 0.3
+ship_with_tasks(__name__)
+
+# How far a series' yearly growth usually lies from its category's, and the changes to it that are tried.
+_GROWTH_SPREAD = 0.25
+_GROWTH_TRIALS = np.linspace(-1, 1, 41) ** 3
+_BLOCK_DAYS = 14
+# Chance alone seldom gives a series more evidence for a step than this.
+_CHANCE_GAIN = 2.0
+_FITTED = (
+    "region string, category string, date date, n_lines long, level double, "
+    "revenue_before double, revenue_after double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -29,14 +42,11 @@ class ShiftRule:
     """What counts as a lasting shift.
 
     Attributes:
-        span_days: The trading days compared on each side; shifts closer than this are one shift.
-        min_days: The fewest trading days on a side, which matters at the ends of the history. A
-            series that sold on fewer days in all has no level to speak of.
-        min_score: The least t statistic.
+        min_days: The fewest trading days that a level lasts.
+        min_score: The least evidence, in standard deviations.
         min_change: The least difference of the levels, as a share of the greater one.
     """
 
-    span_days: int = 120
     min_days: int = 28
     min_score: float = 4.5
     min_change: float = 0.15
@@ -49,141 +59,148 @@ def revenue_change_points(
 
     ``revenue_before`` and ``revenue_after`` are the daily revenue around that date at the old and at
     the new level. ``in_forecast_window`` tells whether the trailing window still has the old one.
+    A task sees the day totals of one region, which the calendar and the categories bound.
     """
     totals = materialize(_priced_day_totals(lines))
     history = date_span(totals, "date")
     ordinary = materialize(ordinary_days(totals))
-    n_days = F.count("*").over(Window.partitionBy(*REGION_AND_CATEGORY))
-    regular = totals.withColumn("n_days", n_days).where(F.col("n_days") >= rule.min_days)
-    days = fill_calendar(regular, REGION_AND_CATEGORY, ["revenue", "damped"], history)
+    days = fill_calendar(totals, REGION_AND_CATEGORY, ["n_lines", "revenue", "damped"], history)
 
-    def shifts_against(examples: DataFrame) -> DataFrame:
+    def fitted_against(examples: DataFrame) -> DataFrame:
         return (
             days.join(ordinary, "date", "left_semi")
             .join(fit_profiles(examples, ordinary), "category")
-            .withColumn("volume", relative_volume(F.col("date")))
-            .transform(_with_own_growth, rule.span_days)
-            .transform(_compared_levels, rule.span_days, rule.min_days)
-            .transform(_peaks, rule)
+            .select(*days.columns, relative_volume(F.col("date")).alias("volume"))
+            .groupBy("region")
+            .applyInPandas(lambda region: _fit_region(region, rule), _FITTED)
         )
 
-    # A profile takes part of any shift for season, so it is learned again without the shifted series.
-    suspects = materialize(shifts_against(regular))
-    shifts = shifts_against(_steady_series(regular, suspects))
-    return shifts.withColumn("in_forecast_window", F.col("change_date") > F.add_months(history.end, -months))
-
-
-def _priced_day_totals(lines: DataFrame) -> DataFrame:
-    sales = F.col("sales")
-    return (
-        lines.where(sales.isNotNull())
-        .groupBy(*REGION_AND_CATEGORY, F.col("order_date").alias("date"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            total(sales).cast("double").alias("revenue"),
-            F.sum(F.signum(sales) * F.sqrt(F.abs(sales))).alias("damped"),
-        )
-    )
-
-
-def _with_own_growth(days: DataFrame, span: int) -> DataFrame:
-    """Let ``volume`` follow a series that steadily grows faster or slower than its category."""
-    before, after = F.col("before"), F.col("after")
-    rise = F.log(F.try_divide(_level(after, "damped"), _level(before, "damped")))
-    daily_rise = F.when((before["days"] == span) & (after["days"] == span), rise / span)
-    series = Window.partitionBy(*REGION_AND_CATEGORY)
-    is_long = F.count(daily_rise).over(series) >= _SPANS_FOR_GROWTH * span
-    growth = F.when(is_long, F.percentile(daily_rise, 0.5).over(series)).otherwise(0.0)
-    volume = F.col("volume") * F.exp(growth * F.row_number().over(series.orderBy("date")))
-    return _sums_on_both_sides(days, span).withColumn("volume", volume).select(*days.columns)
-
-
-def _compared_levels(days: DataFrame, span: int, min_days: int) -> DataFrame:
-    before, after = F.col("before"), F.col("after")
-    usual_volume = (before["volume"] + after["volume"]) / (before["days"] + after["days"])
-    levels = named(
-        revenue_before=_level(before, "revenue") * usual_volume,
-        revenue_after=_level(after, "revenue") * usual_volume,
-        t=_t_statistic(before, after),
-    )
-    return (
-        _sums_on_both_sides(days, span)
-        .where((before["days"] >= min_days) & (after["days"] >= min_days))
-        .select(*REGION_AND_CATEGORY, "date", *levels)
-    )
-
+    # A profile takes part of any shift for season, so it is learned again with the levels divided out.
+    level = F.sum("level")
+    adjusted = F.try_divide(F.sum("n_lines"), level) * F.avg(level).over(Window.partitionBy("category"))
+    steady = fitted_against(totals).groupBy("category", "date").agg(adjusted.alias("n_lines"))
 
-def _peaks(compared: DataFrame, rule: ShiftRule) -> DataFrame:
-    date, old, new = F.col("date"), F.col("revenue_before"), F.col("revenue_after")
-    by_day = Window.partitionBy(*REGION_AND_CATEGORY).orderBy(F.unix_date(date))
-    nearby = by_day.rangeBetween(-rule.span_days, rule.span_days)
+    old, new = F.col("revenue_before"), F.col("revenue_after")
     return (
-        compared.withColumn("score", F.abs("t"))
-        .where(F.col("score") >= rule.min_score)
-        .withColumn("peak", F.max(F.struct("score", date)).over(nearby)["date"])
-        .where(date == F.col("peak"))
-        .where((new - old) * F.signum("t") >= rule.min_change * F.greatest(F.abs(old), F.abs(new)))
+        fitted_against(steady)
+        .where(F.abs(new - old) > rule.min_change * F.greatest(F.abs(old), F.abs(new)))
         .select(
             *REGION_AND_CATEGORY,
-            date.alias("change_date"),
+            F.col("date").alias("change_date"),
             F.when(new > old, "up").otherwise("down").alias("direction"),
             old,
             new,
             share(new - old, old).alias("relative_change"),
             "score",
+            (F.col("date") > F.add_months(history.end, -months)).alias("in_forecast_window"),
         )
     )
 
 
-def _steady_series(totals: DataFrame, shifts: DataFrame) -> DataFrame:
-    """The totals of the series without a shift, or of all where those are too little of a category."""
-    shifted = shifts.select(*REGION_AND_CATEGORY).distinct().withColumn("shifted", F.lit(True))
-    is_steady, category = F.col("shifted").isNull(), Window.partitionBy("category")
-    steady_lines = F.sum(F.when(is_steady, F.col("n_lines")).otherwise(0)).over(category)
-    return (
-        totals.join(shifted, list(REGION_AND_CATEGORY), "left")
-        .withColumn("steady_share", steady_lines / F.sum("n_lines").over(category))
-        .where(is_steady | (F.col("steady_share") < _MIN_STEADY_SHARE))
-    )
-
-
-def _sums_on_both_sides(days: DataFrame, span: int) -> DataFrame:
-    """Add the structs ``before`` and ``after``, as differences of running sums."""
-    terms = {
-        "days": F.lit(1.0),
-        "volume": F.col("volume"),
-        "revenue": F.col("revenue"),
-        "damped": F.col("damped"),
-        "squares": F.col("damped") ** 2 / F.col("volume"),
-    }
-    by_date = Window.partitionBy(*REGION_AND_CATEGORY).orderBy("date")
-    all_days = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marks = {
-        "start": F.lag("running", span + 1).over(by_date),
-        "split": F.lag("running").over(by_date),
-        "end": F.coalesce(F.lead("running", span - 1).over(by_date), F.last("running").over(all_days)),
-    }
-
-    def between(first: str, last: str) -> Column:
-        return record(**{name: F.col(last)[name] - F.zeroifnull(F.col(first)[name]) for name in terms})
-
+def _priced_day_totals(lines: DataFrame) -> DataFrame:
+    sales = F.col("sales")
     return (
-        days.withColumn("running", record(**{name: F.sum(terms[name]).over(by_date) for name in terms}))
-        .withColumns(marks)
-        .withColumns({"before": between("start", "split"), "after": between("split", "end")})
+        lines.where(sales.isNotNull())
+        .groupBy(*REGION_AND_CATEGORY, F.col("order_date").alias("date"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            total(sales).cast("double").alias("revenue"),
+            F.sum(F.sqrt(F.greatest(sales, F.lit(0)))).alias("damped"),
+        )
     )
 
 
-def _level(side: Column, measure: str) -> Column:
-    return F.try_divide(side[measure], side["volume"])
-
+class _Series:
+    """One region and category: its days in order, its growth, and the scores of its steps by day number."""
+
+    def __init__(self, days: pd.DataFrame) -> None:
+        self.days = days.sort_values("date")
+        self.steps: dict[int, float] = {}
+        self._growth = 0.0
+        self._years = (np.arange(len(days)) - len(days) / 2) / 365.25
+
+    def gains(self, measure: str, rule: ShiftRule) -> np.ndarray:
+        """Refit the growth, and give twice the log-likelihood that a step on each day would add."""
+        observed, bounds = self.days[measure].to_numpy(float), self._bounds()
+        # Scaled so that a line adds about 1, and then so that the variance is about the mean.
+        observed = observed * self.days["n_lines"].sum() / max(observed.sum(), 1e-9)
+        observed /= self._dispersion(observed)
+        for _ in range(3):
+            growths = self._growth + _GROWTH_TRIALS
+            part = self._likelihood(observed, growths)
+            whole = part(bounds[:-1], bounds[1:])[0].sum(axis=1) + growths * (observed @ self._years)
+            whole -= (growths / _GROWTH_SPREAD) ** 2 / 2
+            self._growth = growths[whole.argmax()]
+
+        day = np.arange(len(observed))
+        start, end = (edges.repeat(np.diff(bounds)) for edges in (bounds[:-1], bounds[1:]))
+        (before, old), (after, new) = part(start, day), part(day, end)
+        stepped = whole[:, None] + before + after - part(start, end)[0]
+        old, new = (levels[stepped.argmax(axis=0), day] for levels in (old, new))
+        lasts = np.minimum(day - start, end - day) >= rule.min_days
+        matters = np.abs(new - old) > rule.min_change / 2 * np.maximum(old, new)
+        return np.where(lasts & matters, 2 * (stepped.max(axis=0) - whole.max()), 0.0)
+
+    def fitted(self, rule: ShiftRule) -> pd.DataFrame:
+        """The days with their ``level`` of lines; a step's day also has its score and both revenues."""
+        expected, bounds = self._expected(), self._bounds()
+        revenue = self._levels(self.days["revenue"].to_numpy())
+        shifts = np.full((3, len(expected)), np.nan)
+        for index, day in enumerate(bounds[1:-1]):
+            usual = expected[day - rule.min_days : day + rule.min_days].mean()
+            shifts[:, day] = revenue[index] * usual, revenue[index + 1] * usual, self.steps[day]
+        level = self._levels(self.days["n_lines"].to_numpy()).repeat(np.diff(bounds))
+        return self.days[["region", "category", "date", "n_lines"]].assign(
+            level=level * np.exp(self._growth * self._years),
+            **dict(zip(("revenue_before", "revenue_after", "score"), shifts)),
+        )
 
-def _t_statistic(before: Column, after: Column) -> Column:
-    """For a weighted fit of one level per side, in which a day's variance grows with its volume."""
-    old, new = _level(before, "damped"), _level(after, "damped")
-    squares = before["squares"] + after["squares"]
-    unexplained = squares - old * before["damped"] - new * after["damped"]
-    # The floor keeps the rounding errors of a noiseless series from passing for its variance.
-    variance = F.try_divide(F.greatest(unexplained, squares * 1e-9), before["days"] + after["days"] - 2)
-    precision = F.try_divide(before["volume"] * after["volume"], before["volume"] + after["volume"])
-    return (new - old) * F.sqrt(F.try_divide(precision, variance))
+    def _bounds(self) -> np.ndarray:
+        return np.array([0, *sorted(self.steps), len(self.days)])
+
+    def _expected(self, growth: np.ndarray | None = None) -> np.ndarray:
+        rise = np.exp((self._growth if growth is None else growth[:, None]) * self._years)
+        return np.maximum(self.days["volume"].to_numpy() * rise, 1e-9)
+
+    def _levels(self, observed: np.ndarray) -> np.ndarray:
+        starts = self._bounds()[:-1]
+        return np.add.reduceat(observed, starts) / np.add.reduceat(self._expected(), starts)
+
+    def _likelihood(self, observed: np.ndarray, growths: np.ndarray):
+        """A function from ranges of days to their log-likelihood and best level under each growth."""
+        seen = np.pad(observed.cumsum(), (1, 0))
+        due = np.pad(self._expected(growths).cumsum(axis=1), [(0, 0), (1, 0)])
+
+        def part(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            level = (seen[end] - seen[start]) / np.maximum(due[:, end] - due[:, start], 1e-9)
+            return (seen[end] - seen[start]) * np.log(np.maximum(level, 1e-300)), level
+
+        return part
+
+    def _dispersion(self, observed: np.ndarray) -> float:
+        """Variance over mean, at least 1. It compares neighbouring blocks of days, which a step barely affects."""
+        blocks = np.arange(0, len(observed), _BLOCK_DAYS)
+        seen, due = np.add.reduceat(observed, blocks), np.add.reduceat(self._expected(), blocks)
+        both, later = seen[:-1] + seen[1:], due[1:] / (due[:-1] + due[1:])
+        variances = both * later * (1 - later)
+        squares = (seen[1:] - both * later)[variances > 0] ** 2 / variances[variances > 0]
+        # 0.455 is the median of a squared standard normal variable.
+        return max(np.median(np.append(squares, 0.455)) / 0.455, 1.0)
+
+
+def _fit_region(days: pd.DataFrame, rule: ShiftRule) -> pd.DataFrame:
+    series = [_Series(category) for _, category in days.groupby("category")]
+    by_chance = 0.3 * len(series) + np.sqrt(len(series))
+    for measure in ("n_lines", "damped"):
+        gains = np.array([one.gains(measure, rule) for one in series])
+        while True:
+            pooled = np.maximum(gains - _CHANCE_GAIN, 0).sum(axis=0) - by_chance
+            evidence = np.maximum(pooled, gains.max(axis=0))
+            day = int(evidence.argmax())
+            if evidence[day] <= rule.min_score**2:
+                break
+            needed = _CHANCE_GAIN if pooled[day] == evidence[day] else evidence[day]
+            for index in np.flatnonzero(gains[:, day] >= needed):
+                series[index].steps[day] = np.sqrt(evidence[day])
+                gains[index] = series[index].gains(measure, rule)
+    return pd.concat([one.fitted(rule) for one in series])
