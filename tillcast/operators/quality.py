@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.money import total, total_count
 from tillcast.operators.profiling import cells
+from tillcast.scaling.lookup import lookup
 from tillcast.schemas import LABEL_COLUMNS, LINE_FIELDS, TOTAL
 
 
 def double_booked_lines(lines: DataFrame) -> DataFrame:
-    """Sets of lines that differ only in id and booking time, and the sales that the copies add."""
+    """Sets of lines that differ only in id and booking time, and the sales that the copies add.
+
+    Only a hash of each line is shuffled. The few lines whose hash repeats are then compared exactly.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64(*LINE_FIELDS))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).drop("count")
     first = F.min(F.struct("booked_at", "line_id"))["line_id"]
     excess = (F.col("sales") * (F.col("n_lines") - 1)).cast(TOTAL)
     return (
-        lines.groupBy(*LINE_FIELDS)
+        lookup(hashed, repeated, ["_hash"], spread_by="line_id", how="left_semi")
+        .groupBy(*LINE_FIELDS)
         .agg(first.alias("first_line_id"), F.count("*").alias("n_lines"))
         .where(F.col("n_lines") > 1)
         .withColumn("excess_sales", excess)

@@ -45,8 +45,9 @@ def refine(counts: DataFrame, key: str, method: Method) -> DataFrame:
     large = materialize(sizes.where(F.col("count") > MAX_VALUES_IN_ROW).select(key))
     if large.isEmpty():
         return _refine_in_rows(counts, key, method)
-    small = lookup(counts, large, [key], spread_by="value", how="left_anti")
-    spread = _refine_across_tasks(counts, large, key, method)
+    small = lookup(counts, large, [key], spread_by="value", how="left_anti", stored=True)
+    of_large = materialize(lookup(counts, large, [key], spread_by="value", how="left_semi", stored=True))
+    spread = _refine_across_tasks(of_large, large, key, method)
     return _refine_in_rows(small, key, method).unionByName(spread)
 
 
