@@ -9,11 +9,14 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.datasets import csv_text, frame, raw_row
+from tests.support.scans import counting_rows
 from tillcast.errors import DataQualityError, SchemaError
 from tillcast.operators import cleaning, profiling
 from tillcast.operators.enrichment import enrich
 from tillcast.plans.cleaning import clean_export, run_cleaning
-from tillcast.plans.inspection import inspect
+from tillcast.plans.exports import ExportFormat, open_export
+from tillcast.plans.inspection import inspect, run_inspection
+from tillcast.sources.csv_files import read_raw_csv
 from tillcast.sources.tables import load
 
 # Made up for the test, with its faults put in on purpose.
@@ -48,7 +51,7 @@ def test_cleaning_job(spark, export, tmp_path, output_format):
 
     assert audit == {
         **{"rows_in": 13, "bad_date_rows": 1, "duplicates_removed": 2},
-        **{"null_rows_removed": 4, "rows_out": 6, "junk_sales_kept": 1},
+        **{"null_rows_removed": 4, "rows_out": 6, "junk_sales_kept": 1, "overlong_records": 0},
     }
     assert_same_rows(
         lines.select("order_id", "`till_no.`", "sales", "sale_size", "week_num", "day_name", "shipping_days"),
@@ -77,7 +80,8 @@ def test_a_strict_run_stops_and_leaves_the_earlier_table(spark, export, tmp_path
 def test_an_export_with_iso_dates_can_be_cleaned(spark, tmp_path):
     rows = [raw_row(n, order_date=day) for n, day in enumerate(["2021-04-03", "2021-12-31", "soon"])]
     (tmp_path / "iso.csv").write_text(csv_text(rows))
-    lines, audit = run_cleaning(spark, str(tmp_path / "iso.csv"), str(tmp_path / "out"), infer_dates=True)
+    written = ExportFormat(infer_dates=True)
+    lines, audit = run_cleaning(spark, str(tmp_path / "iso.csv"), str(tmp_path / "out"), written=written)
     assert sorted(row.order_date for row in lines.collect()) == [date(2021, 4, 3), date(2021, 12, 31)]
     assert audit["bad_date_rows"] == 1
 
@@ -153,6 +157,44 @@ def test_inspection_reports_in_export_order_with_two_places(spark, tmp_path, has
     assert [row["value"] for row in report("labels") if row["column_name"] == "region"] == list("ZAMB")
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_short_records_are_padded_and_overlong_ones_quarantined(spark, tmp_path, multiline):
+    header, start = "Order ID,Order Date,Region,Category,Sales,Ship Date,Note", '"A,1",3/4/2021,North,Tools,5'
+    overlong, path = f'{start},,"x",y', tmp_path / "ragged.csv"
+    path.write_text(f'{header}\n{start}\n\n{overlong}\n{start},,"x,y"\n')
+    lines, audit = run_cleaning(spark, str(path), str(tmp_path / "out"), written=ExportFormat(multiline=multiline))
+    assert_same_rows(lines.select("order_id", "note"), [("A,1", None), ("A,1", "x,y")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "overlong_records"))) == [(overlong,)]
+    assert audit["overlong_records"] == 1
+    with pytest.raises(Exception, match="more fields"):
+        read_raw_csv(spark, str(path), multiline=multiline).count()
+
+
+def test_a_csv_export_is_parsed_only_once(spark, export, tmp_path):
+    rows, _ = open_export(spark, export)
+    (tmp_path / "export.csv").write_text("")
+    assert rows.count() == 13
+
+
+def test_inspection_follows_the_files_order_and_saves_the_types(spark, tmp_path):
+    (tmp_path / "export").mkdir()
+    header = "Order Date,Ship Mode,Segment,Region,Category,Sales,Till\n"
+    (tmp_path / "export" / "part-0.csv").write_text(header + "1/2/2021,a,b,Z,c,1.5,1\n" * 2)
+    (tmp_path / "export" / "part-1.csv").write_text(header + "1/2/2021,a,b,A,c,2,1\n" * 500)
+    _, preview, labels = run_inspection(spark, str(tmp_path / "export"), str(tmp_path / "out"))
+    assert [row.region for row in sorted(preview.collect())] == list("ZZAAA")
+    assert [row.value for row in labels.where("column_name = 'region'").collect()] == list("ZA")
+    saved = spark.read.csv(str(tmp_path / "out" / "profile"), header=True)
+    assert [row.data_type for row in saved.collect()] == ["text"] * 5 + ["float", "integer"]
+
+
+def test_inspection_scans_the_export_three_times_at_most(spark, tmp_path):
+    raw, n_read = counting_rows(frame(spark, "raw_lines", [raw_row(n) for n in range(10)]).coalesce(1))
+    for table in inspect(raw, str(tmp_path)):
+        table.collect()
+    assert 10 <= n_read.value <= 30
+
+
 def test_profiles_work_on_any_table(spark):
     table = spark.createDataFrame([(1, 0.5, "a"), (2, float("nan"), "")], "id int, `x.y` double, word string")
     assert rows_of(profiling.profile_missing(table)) == [

@@ -30,10 +30,21 @@ def test_from_a_raw_csv_to_the_dashboard(run, tmp_path):
     assert "incomplete" in run("rejects", export, tmp_path / "rejects")
     assert "$1,234.50" in run("clean", export, tmp_path / "cleaned", "--strict")
     assert "$6,172" in run("forecast", lines, reports, "--horizon-days", 10, "--daily-growth", 0)
+    assert "617.25,617.25,6172.50" in next(reports.glob("forecast_summary/*.csv")).read_text()
     assert "false" not in run("verify", lines, reports, tmp_path / "charts", "--horizon-days", 10)
     assert "$34|" in run("dashboard", reports, tmp_path / "views", "--start=2021-04-04", "--end=2021-04-30")
 
 
+def test_every_job_on_exports_can_infer_dates(run, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.csv").write_text(csv_text([raw_row(1, order_date="2021/04/13")]) + "," * 14)
+    assert "2021-04-13" in run("inspect", inbox, tmp_path / "profile", "--infer-dates", "--no-multiline")
+    rejected = run("rejects", inbox, tmp_path / "rejects", "--infer-dates")
+    assert "too_many_fields" in rejected and "bad_date" not in rejected
+    assert json.loads(run("run", inbox, tmp_path / "store", "--infer-dates"))["stages"]["cleaning"]["rows_out"] == 1
+
+
 def test_from_a_folder_of_deliveries_to_reports(run, spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

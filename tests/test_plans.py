@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tillcast.operators import changes, cleaning, deliveries, reports, timeline
+from tillcast.operators.cube import sales_cube
 from tillcast.operators.enrichment import enrich
+from tillcast.operators.quality import double_booked_lines
 from tillcast.plans.line_table import LineTable
 from tillcast.queries.catalog import all_queries
 from tillcast.sources.tables import load
@@ -59,6 +61,21 @@ def test_reading_a_merged_table_does_not_shuffle_its_lines(spark, table, plan, t
     assert shuffles(plan(merged.lines())) == 0
 
 
+def test_the_cube_scans_once_and_gathers_no_lists(table, plan):
+    text = plan(sales_cube(table("order_lines")))
+    assert (len(re.findall(r"^\(\d+\) Scan", text, re.MULTILINE)), shuffles(text)) == (1, 4)
+    assert "collect_" not in text and "SinglePartition" not in text
+
+
+def test_only_lines_with_a_repeated_hash_are_compared_whole(table, plan):
+    assert re.search(r"(?s)Aggregate.*Join LeftSemi.*Scan parquet", plan(double_booked_lines(table("order_lines"))))
+
+
+def test_listing_labels_reads_only_the_columns_that_decide_on_a_row(spark, folders, plan, monkeypatch):
+    monkeypatch.setattr("tillcast.scaling.ordered.materialize", lambda df: df)
+    assert "note" not in plan(all_queries()["distinct_values_sorted"](spark, folders["small"]))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -13,20 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast import schemas
 from tillcast.errors import SettingsError, TillcastError
 from tillcast.operators.dashboard import kpis_by_range, single_range
-from tillcast.operators.profiling import profile_columns
 from tillcast.operators.reports import sales_summary
 from tillcast.plans import ingestion, publishing, training, verification
 from tillcast.plans.cleaning import quarantine_rejected_rows, run_cleaning
 from tillcast.plans.dashboard import write_dashboard
 from tillcast.plans.end_to_end import FilesToReports
-from tillcast.plans.forecast import ReportFolder, run_forecast, run_scenarios
+from tillcast.plans.exports import ExportFormat, open_export
+from tillcast.plans.forecast import SUMMARY, ReportFolder, run_forecast, run_scenarios
 from tillcast.plans.inspection import run_inspection, to_cents
 from tillcast.plans.line_table import LineTable
 from tillcast.plans.restatement import refresh_timeline
 from tillcast.queries.catalog import all_queries
 from tillcast.session import build_session
 from tillcast.settings import ForecastSettings
-from tillcast.sources.inputs import CSV, FORMATS, read_deliveries, read_export, read_sales_lines
+from tillcast.sources.inputs import CSV, FORMATS, read_deliveries, read_sales_lines
 from tillcast.sources.store import TableStore
 from tillcast.sources.tables import read_table, save_table
 from tillcast.streaming import corrections, exports, revenue
@@ -83,11 +83,10 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(location)
         return sub
 
-    _with_input_format(add(_inspect, "export", "output"))
-    _with_input_format(add(_rejects, "export", "output"))
-    clean = _with_formats(add(_clean, "export", "output"))
-    clean.add_argument("--strict", action="store_true", help="stop if a date is unreadable")
-    clean.add_argument("--infer-dates", action="store_true", help="guess the format of the dates")
+    _with_export_options(_with_input_format(add(_inspect, "export", "output")))
+    _with_export_options(_with_input_format(add(_rejects, "export", "output")))
+    clean = _with_export_options(_with_formats(add(_clean, "export", "output")))
+    clean.add_argument("--strict", action="store_true", help="stop if a date or record is unreadable")
 
     _with_settings(_with_formats(add(_forecast, "lines", "reports")))
     _with_settings(_with_formats(add(_verify, "lines", "reports", "output")))
@@ -100,7 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     _with_input_format(add(_ingest, "deliveries", "output"))
     _with_input_format(add(_load, "deliveries", "store")).add_argument("--runs", type=int, default=1)
-    _with_settings(_with_input_format(add(_run, "deliveries", "store")))
+    _with_date_inference(_with_settings(_with_input_format(add(_run, "deliveries", "store"))))
     merge = add(_merge, "lines", "changes", "store")
     merge.add_argument("--batches", type=int, default=1)
     merge.add_argument("--export", help="also save the live lines here, as a plain Parquet table")
@@ -114,37 +113,38 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="keep running, with a batch every so often, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
-    add(_locate, "store", "table")
+    locate = add(_locate, "store", "table")
+    locate.add_argument("--superseded", action="store_true", help="those that it no longer uses, instead")
     add(_query, "data_dir", name=sorted(all_queries())).add_argument("--output", help="save as Parquet")
     return parser
 
 
 def _inspect(spark: SparkSession, args: Arguments) -> None:
     """Profile a raw export."""
-    profile, preview, labels = run_inspection(spark, args.export, args.output, args.input_format)
-    types = profile_columns(read_export(spark, args.export, args.input_format))
-    for table in (types.orderBy("position"), to_cents(profile).orderBy("position"), preview, labels):
+    profile, preview, labels = run_inspection(spark, args.export, args.output, _export_format(args))
+    for table in (to_cents(profile).orderBy("position"), preview, labels):
         _show(table)
 
 
 def _clean(spark: SparkSession, args: Arguments) -> None:
     """Clean a raw export."""
-    cleaned = run_cleaning(
-        spark, args.export, args.output, args.strict, args.input_format, args.format, args.infer_dates
-    )
+    cleaned = run_cleaning(spark, args.export, args.output, args.strict, _export_format(args), args.format)
     print(json.dumps(cleaned.audit))
     _show(sales_summary(cleaned.lines))
 
 
 def _rejects(spark: SparkSession, args: Arguments) -> None:
     """Save the rows that cleaning removes, with the reasons."""
-    rejected = quarantine_rejected_rows(read_export(spark, args.export, args.input_format), args.output)
+    rows, overlong = open_export(spark, args.export, _export_format(args))
+    rejected = quarantine_rejected_rows(rows, args.output, overlong)
     _show(rejected.groupBy("reason", "faulty_columns").sum("n_rows").orderBy("reason", "faulty_columns"))
 
 
 def _forecast(spark: SparkSession, args: Arguments) -> None:
-    """Write the five reports from sales lines."""
-    saved = run_forecast(spark, args.lines, args.reports, _settings(args), args.input_format, args.format)
+    """Write the five reports from sales lines, and the forecast's headline figures."""
+    formats = args.input_format, args.format
+    saved = run_forecast(spark, args.lines, args.reports, _settings(args), *formats, with_summary=True)
+    _show(saved.read(SUMMARY))
     _show(kpis_by_range(saved.read("timeline"), single_range(spark)).drop("range_id"))
 
 
@@ -184,7 +184,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 def _run(spark: SparkSession, args: Arguments) -> None:
     """Run or resume every stage from delivered files to reports."""
-    job = FilesToReports(_deliveries(spark, args), args.store, _settings(args))
+    job = FilesToReports(_deliveries(spark, args), args.store, _settings(args), args.infer_dates)
     print(json.dumps({"stages": job.run(), "reports": job.reports().path}))
 
 
@@ -231,7 +231,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _locate(spark: SparkSession, args: Arguments) -> None:
     """Print the current folders of a table in a store, for other tools to read."""
-    print("\n".join(TableStore(spark, args.store).folders(args.table)))
+    store = TableStore(spark, args.store)
+    print("\n".join((store.superseded_folders if args.superseded else store.folders)(args.table)))
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -245,6 +246,17 @@ def _with_input_format(parser: argparse.ArgumentParser) -> argparse.ArgumentPars
     return parser
 
 
+def _with_date_inference(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("--infer-dates", action="store_true", help="guess the format of the dates")
+    return parser
+
+
+def _with_export_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    meaning = "whether CSV values hold line breaks, which keep files from being split; default: find out"
+    parser.add_argument("--multiline", action=argparse.BooleanOptionalAction, help=meaning)
+    return _with_date_inference(parser)
+
+
 def _with_formats(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     parser.add_argument("--format", choices=FORMATS, default=CSV, help="of the saved tables")
     return _with_input_format(parser)
@@ -261,6 +273,10 @@ def _deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_deliveries(spark, args.deliveries, args.input_format)
 
 
+def _export_format(args: Arguments) -> ExportFormat:
+    return ExportFormat(args.input_format, args.infer_dates, args.multiline)
+
+
 def _settings(args: Arguments) -> ForecastSettings:
     return ForecastSettings(*(getattr(args, field.name) for field in fields(ForecastSettings)))
 

@@ -1,4 +1,4 @@
-"""Profiles of a table before it is cleaned. All but :func:`inspect_export` take any flat table."""
+"""Profiles of a table before it is cleaned. All but those of a sales export take any flat table."""
 
 from collections.abc import Sequence
 
@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import raw_text
 from tillcast.functions.columns import column, named, record
-from tillcast.operators.cleaning import normalize_columns, nullify_missing
+from tillcast.functions.money import total_count
+from tillcast.operators.cleaning import nullify_missing
 from tillcast.scaling.ordered import number_rows
-from tillcast.scaling.quantiles import QUARTILES, describe
+from tillcast.scaling.quantiles import QUARTILES, describe, describe_counts
 from tillcast.schemas import LABEL_COLUMNS, require_columns
 
 PROFILED_COLUMNS = (*LABEL_COLUMNS, "sales", "order_date")
@@ -75,19 +76,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
         .groupBy("column_name")
         .agg(*(n.alias(name) for name, n in counts.items()), F.max(F.length(value)).alias("max_length"))
     )
-    names = df.sparkSession.range(1).select(F.posexplode(F.lit(df.columns)).alias("index", "column_name"))
-    data_type = (
-        F.when(F.col("n_integer") == F.col("n_rows"), "integer")
-        .when(F.col("n_number") + F.col("n_missing") == F.col("n_rows"), "float")
-        .otherwise("text")
-    )
-    return (
-        names.join(found, "column_name", "left")
-        .fillna(0, list(counts))
-        .withColumns({"position": F.col("index") + 1, "data_type": data_type})
-        .select("column_name", "position", "data_type", *counts, "max_length")
-        .drop("n_rows")
-    )
+    typed = _with_types(found, df.columns, list(counts))
+    return typed.select("column_name", "position", "data_type", *counts, "max_length").drop("n_rows")
 
 
 def with_inferred_types(df: DataFrame) -> DataFrame:
@@ -169,26 +159,77 @@ def preview_rows(df: DataFrame, order_by: str | None = None, n: int = 5) -> Data
     )
 
 
-def inspect_export(raw: DataFrame) -> DataFrame:
-    """One row per column of a sales export: missing values, labels, amounts and date range."""
-    export = normalize_columns(raw)
+def count_values(export: DataFrame, order_by: str) -> DataFrame:
+    """The one pass over a sales export: per ``column_name`` and ``value``, ``n_rows`` and the ``first`` row.
+
+    Only labels, amounts and order dates keep their values. In other columns one integer, one other
+    number and one word stand for all of their kind, which is enough to tell the column's type.
+    """
     require_columns(export.columns, PROFILED_COLUMNS, "the export")
-    labels = (
-        cells(export, LABEL_COLUMNS)
-        .select("column_name", raw_text.present(F.col("value")).alias("value"))
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count("*").alias("n_distinct"))
+    value = F.col("value")
+    kept = (
+        F.when(value.isNull() | F.col("column_name").isin(*PROFILED_COLUMNS), value)
+        .when((value >= ":") | ~raw_text.is_number(value), "word")
+        .when(raw_text.is_integer(value), "1")
+        .otherwise("1.5")
     )
-    amounts = profile_numeric(export, "sales").withColumnRenamed("n", "n_numeric")
-    dates = profile_date_range(export, "order_date")
-    details = labels.unionByName(
-        amounts.withColumn("column_name", F.lit("sales")), allowMissingColumns=True
-    ).unionByName(dates.withColumn("column_name", F.lit("order_date")), allowMissingColumns=True)
-    n_distinct = F.when(F.col("column_name").isin(*LABEL_COLUMNS), F.zeroifnull("n_distinct"))
     return (
-        profile_missing(export)
-        .drop("stored_type")
-        .join(details, "column_name", "left")
-        .withColumn("n_distinct", n_distinct)
+        cells(nullify_missing(export), export.drop(order_by).columns, order_by)
+        .groupBy("column_name", kept.alias("value"))
+        .agg(*named(n_rows=F.count("*"), first=F.min(order_by)))
+    )
+
+
+def labels_first_seen(counts: DataFrame) -> DataFrame:
+    """From :func:`count_values`: each label column's values, numbered in order of first appearance."""
+    labels = counts.where(F.col("column_name").isin(*LABEL_COLUMNS))
+    ranked = number_rows(labels, ["column_name"], ["first", "value"])
+    return ranked.select("column_name", "position", "value", "n_rows")
+
+
+def profile_export(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From :func:`count_values`: one row per column with its type, gaps, labels, amounts and date range."""
+    name, value, n_rows = F.col("column_name"), F.col("value"), F.col("n_rows")
+    date = F.when(name == "order_date", raw_text.day_first_date(value))
+    totals = {
+        "n_missing": total_count(F.when(value.isNull(), n_rows)),
+        "n_number": total_count(F.when(raw_text.is_number(value), n_rows)),
+        "n_integer": total_count(F.when(raw_text.is_integer(value), n_rows)),
+        "n_values": F.count("*"),
+        "n_rows": F.sum(n_rows),
+    }
+    found = counts.groupBy(name).agg(*named(**totals, first_date=F.min(date), last_date=F.max(date)))
+    numbers = (
+        counts.where(name == "sales")
+        .withColumn("value", raw_text.number(value))
+        .dropna(subset="value")
+        .groupBy("value")
+        .agg(*named(frequency=F.sum(n_rows), mass=F.sum(n_rows) * value))
+    )
+    amounts = describe_counts(numbers, []).withColumn("column_name", F.lit("sales"))
+    details = found.unionByName(amounts, allowMissingColumns=True)
+    merged = details.groupBy(name).agg(*(F.max(detail).alias(detail) for detail in details.columns[1:]))
+    return _with_types(merged, columns, list(totals)).select(
+        name,
+        "position",
+        "data_type",
+        "n_rows",
+        "n_missing",
+        *named(n_distinct=F.when(name.isin(*LABEL_COLUMNS), F.col("n_values")), n_numeric=F.col("n")),
+        *AMOUNT_STATISTICS,
+        "first_date",
+        "last_date",
+        F.datediff("last_date", "first_date").alias("span_days"),
+    )
+
+
+def _with_types(found: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
+    """Every column, even of an empty table, with its ``position``, its counts and its ``data_type``."""
+    names = found.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("index", "column_name"))
+    data_type = (
+        F.when(F.col("n_integer") == F.col("n_rows"), "integer")
+        .when(F.col("n_number") + F.col("n_missing") == F.col("n_rows"), "float")
+        .otherwise("text")
     )
+    listed = names.join(found, "column_name", "left").fillna(0, counts)
+    return listed.withColumns({"position": F.col("index") + 1, "data_type": data_type})

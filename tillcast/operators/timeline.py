@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast import schemas
+from tillcast.functions.dates import Period
 from tillcast.functions.money import exact_mean, grown, round_cents, total, total_count
 from tillcast.operators.series import day_totals, latest_months, trailing_window
 from tillcast.settings import STANDARD, ForecastSettings
@@ -136,7 +137,13 @@ def revenue_timeline(
 def forecast_summary(lines: DataFrame, settings: ForecastSettings = STANDARD) -> DataFrame:
     """The headline figures of a forecast run; no row if there are no lines."""
     window = latest_months(lines, settings.window_months)
-    baseline = day_totals(lines, period=window).agg(
+    return summary_of_totals(day_totals(lines, period=window), window, settings)
+
+
+def summary_of_totals(totals: DataFrame, window: Period, settings: ForecastSettings = STANDARD) -> DataFrame:
+    """The headline figures from the window's day totals, by any keys."""
+    days = totals.groupBy("date").agg(*(F.sum(name).alias(name) for name in ("n_lines", "revenue", "order_count")))
+    baseline = days.agg(
         window.start.alias("window_start"),
         window.end.alias("window_end"),
         total_count("n_lines").alias("n_rows"),

@@ -4,21 +4,22 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.errors import DataQualityError
 from tillcast.operators import cleaning
-from tillcast.operators.date_formats import respell_day_first
-from tillcast.schemas import DATE_COLUMNS
+from tillcast.plans.exports import ExportFormat, open_export
 from tillcast.session import run_together
 from tillcast.sources.csv_files import read_csv, write_csv
 from tillcast.sources.files import child
-from tillcast.sources.inputs import CSV, is_parquet, read_export
+from tillcast.sources.inputs import CSV, is_parquet
 from tillcast.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
 CLEAN = "clean"
 QUARANTINE = "quarantine"
+OVERLONG = "overlong_records"
 
 
 class Cleaned(NamedTuple):
@@ -33,15 +34,18 @@ def run_cleaning(
     input_path: str,
     output_dir: str,
     strict: bool = False,
-    input_format: str | None = None,
+    written: ExportFormat = ExportFormat(),
     output_format: str = CSV,
-    infer_dates: bool = False,
 ) -> Cleaned:
-    """Clean the export at a location. ``infer_dates`` is for one whose dates may not be day first."""
-    raw = read_export(spark, input_path, input_format)
-    if infer_dates:
-        raw = respell_day_first(cleaning.checked_export(raw), DATE_COLUMNS)
-    return clean_export(raw, output_dir, strict, output_format)
+    """Clean the export at a location. CSV records with too many fields go to ``overlong_records``."""
+    rows, overlong = open_export(spark, input_path, written)
+    if overlong is None:
+        return clean_export(rows, output_dir, strict, output_format)
+    n_overlong = save_table(overlong, child(output_dir, OVERLONG)).count()
+    if strict and n_overlong:
+        raise DataQualityError(f"{n_overlong} records have too many fields; see {child(output_dir, OVERLONG)}")
+    lines, audit = clean_export(rows, output_dir, strict, output_format)
+    return Cleaned(lines, audit | {OVERLONG: n_overlong})
 
 
 def clean_export(raw: DataFrame, output_dir: str, strict: bool = False, output_format: str = CSV) -> Cleaned:
@@ -79,6 +83,10 @@ def save_clean_table(lines: DataFrame, path: str, file_format: str = CSV) -> Dat
     return read_csv(lines.sparkSession, path, lines.schema)
 
 
-def quarantine_rejected_rows(raw: DataFrame, path: str) -> DataFrame:
+def quarantine_rejected_rows(raw: DataFrame, path: str, overlong: DataFrame | None = None) -> DataFrame:
     """Save every row that cleaning removes, with its text and reason, for the exporter to repair."""
-    return save_table(cleaning.rejected_rows(raw), path)
+    rejected = cleaning.rejected_rows(raw)
+    if overlong is not None:
+        records = overlong.groupBy(F.col("record").alias("whole_record")).agg(F.count("*").alias("n_rows"))
+        rejected = rejected.unionByName(records.withColumn("reason", F.lit("too_many_fields")), True)
+    return save_table(rejected, path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import deliveries
 from tillcast.plans import cleaning
+from tillcast.plans.exports import with_day_first_dates
 from tillcast.plans.forecast import ReportFolder, build_reports
 from tillcast.plans.ingestion import ingest
 from tillcast.plans.inspection import inspect
@@ -34,10 +35,13 @@ class FilesToReports:
     earlier reports until the new ones are whole.
     """
 
-    def __init__(self, files: DataFrame, output_dir: str, settings: ForecastSettings = STANDARD) -> None:
+    def __init__(
+        self, files: DataFrame, output_dir: str, settings: ForecastSettings = STANDARD, infer_dates: bool = False
+    ) -> None:
         self.spark = files.sparkSession
         self.files = files
         self.settings = settings
+        self.infer_dates = infer_dates
         self.store = TableStore(self.spark, output_dir)
 
     def stages(self) -> dict[str, Callable[[str], RowCounts]]:
@@ -52,7 +56,7 @@ class FilesToReports:
 
     def run(self) -> dict[str, RowCounts]:
         """Run the stages that aren't finished, and return the row counts of all."""
-        inputs = {"deliveries": self._signature(), **asdict(self.settings)}
+        inputs = {"deliveries": self._signature(), "infer_dates": self.infer_dates, **asdict(self.settings)}
         finished = self.store.notes["stages"] if self.store.notes.get("inputs") == inputs else {}
         for name, stage in self.stages().items():
             if name in finished:
@@ -75,7 +79,8 @@ class FilesToReports:
 
     def _raw(self) -> DataFrame:
         parsed = self.spark.read.schema(PARSED_DELIVERIES).parquet(self.store.folder("load"))
-        return deliveries.accepted_records(parsed, origin=())
+        records = deliveries.accepted_records(parsed, origin=())
+        return with_day_first_dates(records) if self.infer_dates else records
 
     def _lines(self) -> DataFrame:
         path = child(self.store.folder("cleaning"), cleaning.CLEAN)

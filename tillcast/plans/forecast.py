@@ -39,6 +39,9 @@ REPORTS = {
     "monthly_category_sales": Layout(schemas.MONTHLY_CATEGORY_SALES, ("month_year", "category")),
     "region_summary": Layout(schemas.REGION_SUMMARY, ("region",)),
 }
+SUMMARY = "forecast_summary"
+
+_LAYOUTS = REPORTS | {SUMMARY: Layout(schemas.FORECAST_SUMMARY, ("window_end",))}
 
 
 class ReportFolder(NamedTuple):
@@ -56,10 +59,10 @@ class ReportFolder(NamedTuple):
         """Read a report with its declared schema; stop if it is absent."""
         path = require_input(self.spark, child(self.path, name), f"the report {name}")
         read = read_table if is_parquet(path, self.file_format) else read_csv
-        return read(self.spark, path, REPORTS[name].schema)
+        return read(self.spark, path, _LAYOUTS[name].schema)
 
     def _write(self, name: str, table: DataFrame) -> None:
-        path, layout = child(self.path, name), REPORTS[name]
+        path, layout = child(self.path, name), _LAYOUTS[name]
         report = schemas.require_schema(table, layout.schema, name).select(*layout.schema.names)
         if is_parquet(path, self.file_format):
             save_table(report, path)
@@ -74,22 +77,26 @@ def run_forecast(
     settings: ForecastSettings = STANDARD,
     input_format: str | None = None,
     output_format: str = CSV,
+    with_summary: bool = False,
 ) -> ReportFolder:
-    """Forecast from the sales lines at a location, and overwrite the five reports."""
+    """Forecast from the sales lines at a location, and overwrite the five reports and perhaps the ``SUMMARY``."""
     lines = read_sales_lines(spark, input_path, input_format)
     folder = ReportFolder(spark, output_dir, output_format)
-    folder.write(build_reports(lines, settings))
+    folder.write(build_reports(lines, settings, with_summary))
     return folder
 
 
-def build_reports(lines: DataFrame, settings: ForecastSettings = STANDARD) -> dict[str, DataFrame]:
+def build_reports(
+    lines: DataFrame, settings: ForecastSettings = STANDARD, with_summary: bool = False
+) -> dict[str, DataFrame]:
     """The five reports. They share one scan of the window, summed by date, region and category."""
     schemas.require_schema(lines, schemas.SALES_LINES, "the sales table")
     window = latest_months(lines, settings.window_months)
     totals = materialize(day_totals(lines, schemas.REGION_AND_CATEGORY, window))
     combined = materialize(timeline.timeline_of_days(timeline.as_daily_revenue(totals), settings))
     history, forecast = timeline.split_timeline(combined)
-    return {
+    summary = {SUMMARY: timeline.summary_of_totals(totals, window, settings)} if with_summary else {}
+    return summary | {
         "history": history.select(*schemas.HISTORY.names),
         "forecast": forecast.select(*schemas.FORECAST.names),
         "timeline": combined,

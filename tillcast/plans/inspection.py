@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.money import round_cents
 from tillcast.operators import profiling
 from tillcast.operators.cleaning import normalize_columns
-from tillcast.schemas import require_columns
+from tillcast.plans.exports import ExportFormat, open_export
 from tillcast.session import run_together
-from tillcast.sources.csv_files import write_csv, write_ordered_csv
+from tillcast.sources.csv_files import PLACE, write_csv, write_ordered_csv
 from tillcast.sources.files import child
-from tillcast.sources.inputs import read_export
 from tillcast.sources.workspace import materialize
 
 _LAST = 2**63 - 1
@@ -27,34 +26,34 @@ class Inspection(NamedTuple):
 
 
 def run_inspection(
-    spark: SparkSession, input_path: str, output_dir: str, input_format: str | None = None
+    spark: SparkSession, input_path: str, output_dir: str, written: ExportFormat = ExportFormat()
 ) -> Inspection:
     """Inspect the export at a location."""
-    return inspect(read_export(spark, input_path, input_format), output_dir)
+    return inspect(open_export(spark, input_path, written, with_places=True).rows, output_dir)
 
 
 def inspect(raw: DataFrame, output_dir: str) -> Inspection:
     """Report ``profile``, ``preview`` and ``labels`` as CSV, with amounts to two places.
 
-    Rows count as first by ``row_id``, or by their place in the files if the export has none.
+    Rows count as first by ``row_id``, or else by their ``PLACE`` in the files, or else as they come.
+    One scan counts the values for the profile and the labels, and two narrow ones find the first rows.
     """
     export = normalize_columns(raw)
-    require_columns(export.columns, profiling.PROFILED_COLUMNS, "the export")
-    ordered = export.withColumn("row_no", _export_order(export))
+    ordered = export.withColumn(PLACE, _export_order(export))
+    counts = materialize(profiling.count_values(ordered, PLACE))
 
     def report_profile() -> DataFrame:
-        profile = materialize(profiling.inspect_export(export))
+        profile = materialize(profiling.profile_export(counts, export.drop(PLACE).columns))
         write_ordered_csv(to_cents(profile), child(output_dir, "profile"), ["position"])
         return profile
 
     def report_preview() -> DataFrame:
-        preview = profiling.preview_rows(ordered, "row_no").drop("row_no")
+        preview = materialize(profiling.preview_rows(ordered, PLACE).drop(PLACE))
         write_csv(preview, child(output_dir, "preview"))
         return preview
 
     def report_labels() -> DataFrame:
-        labels = profiling.distinct_values_first_seen(ordered, order_by="row_no")
-        labels = labels.orderBy("column_name", "position")
+        labels = profiling.labels_first_seen(counts).orderBy("column_name", "position")
         write_csv(labels, child(output_dir, "labels"))
         return labels
 
@@ -69,7 +68,7 @@ def to_cents(profile: DataFrame) -> DataFrame:
 def _export_order(export: DataFrame) -> Column:
     row_id_type = dict(export.dtypes).get("row_id")
     if row_id_type is None:
-        return F.monotonically_increasing_id()
+        return F.col(PLACE) if PLACE in export.columns else F.monotonically_increasing_id()
     if row_id_type == "string":
         return F.coalesce(F.col("row_id").try_cast("bigint"), F.lit(_LAST))
     return F.col("row_id")

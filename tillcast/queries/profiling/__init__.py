@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import date_formats, profiling
-from tillcast.operators.cleaning import clean
+from tillcast.operators.cleaning import usable_rows
 from tillcast.plans.inspection import run_inspection, to_cents
 from tillcast.schemas import DATE_COLUMNS, REGION_AND_CATEGORY
 from tillcast.sources.tables import load, table_path
@@ -13,7 +13,7 @@ from tillcast.sources.workspace import new_folder
 def inspect_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the raw export: missing values, label counts, amount statistics and date range."""
     export = table_path(data_dir, "raw_lines")
-    return run_inspection(spark, export, new_folder(spark, "inspection")).profile
+    return run_inspection(spark, export, new_folder(spark, "inspection")).profile.drop("data_type")
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def distinct_values_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_values_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the regions and categories of the cleaned export in sorted order."""
-    lines = clean(load(spark, data_dir, "raw_lines"))
+    lines = usable_rows(load(spark, data_dir, "raw_lines"))
     return profiling.distinct_values_sorted(lines, REGION_AND_CATEGORY)
 
 

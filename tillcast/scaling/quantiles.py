@@ -41,6 +41,11 @@ def describe(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     counts = values.groupBy(*keys, "value").agg(
         F.count("value").alias("frequency"), F.sum("value").alias("mass")
     )
+    return describe_counts(counts, keys)
+
+
+def describe_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`describe` for each distinct ``value`` with its ``frequency`` and their product ``mass``."""
     ranked = rank_values(counts, keys, mass=F.zeroifnull("mass"))
     mean = ratio(F.col("overall_mass"), F.col("overall_frequency"))
     deviation = F.col("value").cast("double") - mean

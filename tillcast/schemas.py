@@ -111,6 +111,17 @@ TIMELINE = _schema(
 )
 MONTHLY_CATEGORY_SALES = _schema(month_year=_TEXT, category=_TEXT, monthly_sales=TOTAL)
 REGION_SUMMARY = _schema(region=_TEXT, total_sales=TOTAL, order_count=_LONG, avg_order_value=AMOUNT)
+FORECAST_SUMMARY = _schema(
+    window_start=_DATE,
+    window_end=_DATE,
+    n_rows=_LONG,
+    n_days=_INT,
+    avg_daily_revenue=DoubleType(),
+    avg_daily_orders=DoubleType(),
+    first_day=TOTAL,
+    last_day=TOTAL,
+    total_projected=TOTAL,
+)
 
 
 def require_columns(present: Iterable[str], needed: Iterable[str], what: str) -> None:

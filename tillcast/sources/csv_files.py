@@ -3,6 +3,7 @@
 import csv
 from collections.abc import Sequence
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillcast.errors import SchemaError
 from tillcast.functions.columns import column, normalize_names
+from tillcast.functions.csv_text import is_well_quoted, split_values
 from tillcast.functions.raw_text import present
 from tillcast.schemas import require_columns
 from tillcast.sources.files import own_table, require_input
 
 LF, CRLF = "\n", "\r\n"
 
-# Unicode noncharacters, which no text holds, switch off options that can't be left unset.
-_NO_NULL_MARKER, _NO_SECOND_ESCAPE = chr(0xFDD0), chr(0xFDD1)
+OVERLONG, PLACE = "_overlong_record", "_place_in_files"
 
 # RFC 4180. By default Spark escapes quotes with backslashes and trims the values that it writes.
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "charToEscapeQuoteEscaping": _NO_SECOND_ESCAPE,
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,8 +34,10 @@ _WRITING = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# An empty field is null in any case; without a null marker, "" stays the empty string.
-_READING = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "nullValue": _NO_NULL_MARKER}
+# An empty field is null in any case. With a null marker that no text can guess, "" stays the empty string.
+_READING = {**_DIALECT, "mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid4().hex}
+# Spark counts a record's fields only if it splits all of them.
+_READING_RAW = {**_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": OVERLONG, "columnPruning": False}
 
 
 class Header(NamedTuple):
@@ -46,8 +49,8 @@ class Header(NamedTuple):
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table of any size as a folder of CSV files, in place of an earlier one."""
-    with own_table(df.sparkSession, path):
-        df.write.options(**_WRITING).csv(path, mode="overwrite", lineSep=LF)
+    with own_table(df.sparkSession, path) as mode:
+        df.write.options(**_WRITING).csv(path, mode=mode, lineSep=LF)
 
 
 def write_ordered_csv(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
@@ -56,14 +59,17 @@ def write_ordered_csv(report: DataFrame, path: str, order_by: Sequence[str]) ->
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_end: str = LF, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, line_end: str = LF, multiline: bool | None = None
 ) -> DataFrame:
     """Read CSV files with exactly the declared columns; a wrong header or value fails the read.
 
     The line end is declared too. Left to detect it, Spark would also rewrite those inside quotes.
+
+    Args:
+        multiline: Whether a line break may lie inside quotes. If so, each file is read by one task;
+            if not, large files are split. By default a parallel look at the lines decides.
     """
-    reader = spark.read.schema(schema).options(**_READING)
-    return reader.csv(require_input(spark, path, "the CSV"), lineSep=line_end, multiLine=multiline)
+    return _read(spark, path, schema, _READING, line_end, multiline)
 
 
 def read_csv_with_extras(spark: SparkSession, path: str, typed: StructType) -> DataFrame:
@@ -84,29 +90,59 @@ def read_header(spark: SparkSession, path: str) -> Header:
     return Header(next(csv.reader([first.value])), CRLF if first.value.endswith("\r") else LF)
 
 
+def read_raw_records(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """Read a raw export as text, with normalised column names and missing markers as null.
+
+    All files must have the same header and line end. A record with too few fields is padded with
+    nulls. One with too many has its whole text in the column ``OVERLONG``.
+    """
+    header = read_header(spark, path)
+    names, fields = normalize_names(header.names), list(map(column, header.names))
+    as_written = StructType([_text_field(name) for name in (*header.names, OVERLONG)])
+    misfit = F.btrim(OVERLONG, F.lit(CRLF))
+    return _read(spark, path, as_written, _READING_RAW, header.line_end, multiline).select(
+        *(present(field).alias(name) for field, name in zip(fields, names)),
+        F.when(F.size(split_values(misfit)) > F.size(F.array(*fields)), misfit).alias(OVERLONG),
+    )
+
+
 def read_raw_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool | None = None
 ) -> DataFrame:
-    """Read a raw export, with normalised column names and missing markers as null.
+    """As :func:`read_raw_records`, but a record with too many fields fails the read.
 
-    All files must have the same header and line end. With a ``schema`` the header must name exactly
-    those columns, in any order, and they get the declared types; otherwise every column is text.
-
-    Each file is read by one task, since a line break may lie inside quotes. For an export that has
-    no such values, ``multiline=False`` lets Spark split large files as well.
+    With a ``schema`` the header must name exactly those columns, in any order, and they get the
+    declared types.
     """
-    header = read_header(spark, path)
-    names = normalize_names(header.names)
-    schema = schema or StructType([_text_field(name) for name in names])
-    if sorted(names) != sorted(schema.names):
-        found, expected = ", ".join(names), ", ".join(schema.names)
+    records = read_raw_records(spark, path, multiline)
+    as_text = records.drop(OVERLONG).schema
+    schema = schema or as_text
+    if sorted(as_text.names) != sorted(schema.names):
+        found, expected = ", ".join(as_text.names), ", ".join(schema.names)
         raise SchemaError(f"the header of {path} names {found}; expected {expected}")
-    as_written = StructType([_text_field(name) for name in header.names])
-    text = read_csv(spark, path, as_written, header.line_end, multiline).toDF(*names)
-    return text.select(
-        *(present(column(field.name)).cast(field.dataType).alias(field.name) for field in schema)
+    # Spark refuses a scan that needs no real field, as a count's would be without the first one here.
+    message = "the record %s has more fields than the header: %s"
+    failure = F.raise_error(F.format_string(message, column(as_text.names[0]), OVERLONG))
+    return records.where(F.when(F.col(OVERLONG).isNull(), True).otherwise(failure)).select(
+        *(column(field.name).cast(field.dataType) for field in schema)
     )
 
 
+def _read(
+    spark: SparkSession, path: str, schema: StructType, options: dict, line_end: str, multiline: bool | None
+) -> DataFrame:
+    require_input(spark, path, "the CSV")
+    if multiline is None:
+        multiline = not _is_worth_splitting(spark.read.text(path, lineSep=line_end))
+    return spark.read.schema(schema).options(**options).csv(path, lineSep=line_end, multiLine=multiline)
+
+
+def _is_worth_splitting(lines: DataFrame) -> bool:
+    """Whether splitting the files gives more tasks, and every line is a whole record."""
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    return lines.where(F.col("value").contains('"') & ~is_well_quoted(F.col("value"))).isEmpty()
+
+
 def _text_field(name: str) -> StructField:
     return StructField(name, StringType())

@@ -39,20 +39,40 @@ def require_input(spark: SparkSession, location: str, what: str) -> str:
     return location
 
 
+def subfolders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob."""
+    filesystem, path = _resolve(spark, child(folder, pattern))
+    return [status.getPath().getName() for status in filesystem.globStatus(path) or ()]
+
+
 @contextmanager
-def own_table(spark: SparkSession, location: str) -> Iterator[None]:
+def own_table(spark: SparkSession, location: str) -> Iterator[str]:
     """Guard a write that replaces a table, so that a mistyped location destroys nothing.
 
-    The location must be unused or carry the marker that an earlier guarded write left there.
+    The location must be unused or marked by an earlier guarded write. It is marked before anything
+    is written, so a write that fails can be run again. An overwrite clears the marker inside the
+    folder, and so a claim beside the folder stands in until the marker is back.
+
+    Yields:
+        The save mode that replaces the table.
     """
     filesystem, path = _resolve(spark, location)
     _, marker = _resolve(spark, child(location, _OWN_TABLE_MARKER))
-    if filesystem.exists(path) and not filesystem.exists(marker):
-        _, unfinished = _resolve(spark, child(location, _UNFINISHED_WRITE))
-        if len(filesystem.listStatus(path)) > len(filesystem.globStatus(unfinished) or ()):
+    if not filesystem.exists(path):
+        filesystem.createNewFile(marker)
+        yield "append"
+        return
+
+    parent, name = posixpath.split(location.rstrip("/"))
+    _, claim = _resolve(spark, child(parent, f".{name}{_OWN_TABLE_MARKER}"))
+    is_claimed = filesystem.exists(claim) and filesystem.getFileStatus(claim).getLen() > 0
+    if not is_claimed and not filesystem.exists(marker):
+        if len(filesystem.listStatus(path)) > len(subfolders(spark, location, _UNFINISHED_WRITE)):
             raise OccupiedOutputError(f"{location} holds files that no job wrote; choose another output")
-    yield
+    _write(filesystem, claim, "being replaced")
+    yield "overwrite"
     filesystem.createNewFile(marker)
+    _write(filesystem, claim, "")
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -69,13 +89,17 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Make a small new file appear with its whole content at once. It must not exist yet."""
     filesystem, path = _resolve(spark, location)
     _, draft = _resolve(spark, child(posixpath.dirname(location), f".{uuid4().hex}.draft"))
-    stream = filesystem.create(draft, False)
+    _write(filesystem, draft, text)
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise ConcurrentWriteError(f"another run has already written {location}")
+
+
+def _write(filesystem, path, text: str) -> None:
+    stream = filesystem.create(path, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if filesystem.exists(path) or not filesystem.rename(draft, path):
-        raise ConcurrentWriteError(f"another run has already written {location}")
 
 
 def _resolve(spark: SparkSession, location: str):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
 from tillcast.schemas import EXPORT_FILES, SALES_LINES
-from tillcast.sources.csv_files import read_csv_with_extras, read_raw_csv
+from tillcast.sources.csv_files import read_csv_with_extras
 from tillcast.sources.files import require_input
 from tillcast.sources.tables import read_table
 
@@ -21,11 +21,6 @@ def is_parquet(path: str, file_format: str | None) -> bool:
     return file_format == PARQUET
 
 
-def read_export(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
-    """A raw export, its fields still text."""
-    return read_table(spark, path) if is_parquet(path, file_format) else read_raw_csv(spark, path)
-
-
 def read_sales_lines(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """Typed sales lines, such as the clean table, checked against their declared columns."""
     read = read_table if is_parquet(path, file_format) else read_csv_with_extras

@@ -52,8 +52,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table in place of an earlier one, and return it as stored."""
     writer = df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "STATIC")
-    with own_table(df.sparkSession, path):
-        writer.parquet(path, mode="overwrite")
+    with own_table(df.sparkSession, path) as mode:
+        writer.parquet(path, mode=mode)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
