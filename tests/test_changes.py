@@ -36,26 +36,26 @@ def test_batches_may_come_in_any_order_twice_or_be_cut_off(spark, folders, tmp_p
     assert len(quarantined) == len(set(quarantined)) > 0
 
 
-@pytest.mark.parametrize(("rewrite_share", "rewritten"), [(0, 1), (0.5, 0)])
-def test_an_older_upsert_revives_nothing_and_other_ranges_stay(spark, tmp_path, rewrite_share, rewritten):
+def test_an_older_upsert_revives_nothing_and_other_ranges_stay(spark, tmp_path):
     table = LineTable(spark, str(tmp_path))
     table.load(frame(spark, "order_lines", [line(n, "2024-01-01") for n in range(40)]), lines_per_range=10)
     loaded = set(table.store.folders("versions"))
 
-    table.merge(frame(spark, "line_changes", [change(1, 39, "2024-02-02", "delete")]), rewrite_share)
-    table.merge(frame(spark, "line_changes", [change(2, 39, "2024-02-01")]), rewrite_share)
+    table.merge(frame(spark, "line_changes", [change(1, 39, "2024-02-02", "delete")]))
+    table.merge(frame(spark, "line_changes", [change(2, 39, "2024-02-01")]))
     assert sorted(row.line_id for row in table.lines().collect()) == list(range(39))
-    assert (len(loaded), len(loaded - set(table.store.folders("versions")))) == (4, rewritten)
+    assert (len(loaded), len(loaded - set(table.store.folders("versions")))) == (4, 1)
 
 
-def test_the_most_changed_range_is_rewritten_when_the_side_table_is_full(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillcast.plans.line_table.MAX_RECENT_VERSIONS", 2)
+def test_a_batch_across_many_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillcast.plans.line_table._MAX_FILES_PER_TASK", 1)
     table = LineTable(spark, str(tmp_path))
     table.load(frame(spark, "order_lines", [line(n, "2024-01-01") for n in range(40)]), lines_per_range=10)
-    changed = [0, 1, 2, 39]
-    table.merge(frame(spark, "line_changes", [change(n, n, "2024-02-02") for n in changed]), rewrite_share=1)
-    assert rows_of(table.store.read("recent_versions").select("line_id")) == [(39,)]
+    changed, between = [0, 1, 2, 39], table.store.folders("versions", [1, 2])
+    table.merge(frame(spark, "line_changes", [change(n, n, "2024-02-02") for n in changed]))
     assert sorted(row.line_id for row in table.lines().dropna(subset="last_change_id").collect()) == changed
+    assert table.store.folders("versions", [1, 2]) == between
+    assert sorted(folder[-6:] for folder in table.store.superseded_folders("versions")) == ["part=0", "part=3"]
 
 
 def test_a_refresh_can_move_the_anchor_back_and_repeating_it_alters_nothing(spark, tmp_path):
@@ -74,7 +74,8 @@ def test_a_refresh_can_move_the_anchor_back_and_repeating_it_alters_nothing(spar
     assert first.read("day_totals").count() == 3
     assert first.folders("day_totals", [2022, 2023]) == initial.folders("day_totals", [2022, 2023])
 
-    _, second = refresh(changes)
+    repeated, second = refresh(changes)
+    assert_same_rows(repeated, restated)
     assert all(second.folders(name) == first.folders(name) for name in ("day_totals", "report"))
     quarantined = second.read("invalid_changes").select("change_id", "reason")
     assert rows_of(quarantined) == [(2, "unknown_change_type")]

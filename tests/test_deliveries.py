@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.support import plain
 from tests.support.compare import assert_matches_sql, assert_same_rows, duck, rows_of
 from tests.support.datasets import HEADER, csv_text, delivery, frame, raw_row, read_rows
+from tests.support.scans import make_unreadable
 from tillcast.operators import deliveries
 from tillcast.plans import ingestion
 from tillcast.plans.end_to_end import FilesToReports
@@ -113,6 +114,17 @@ def test_a_stopped_or_repeated_load_adds_nothing_twice(spark, files, tmp_path, s
     assert [store.read(name).count() for name in ("loaded_files", "refused", "bad_dates")] == [3, 2, 1]
 
 
+def test_a_load_reads_only_the_months_that_it_touches(spark, tmp_path):
+    def files_of(file_id, days):
+        return frame(spark, "export_files", [delivery(file_id, csv_text([raw_row(1, order_date=day) for day in days]))])
+
+    store = TableStore(spark, str(tmp_path))
+    ingestion.load_new_deliveries(files_of(1, ["1/1/2021", "1/6/2022", "1/8/2024"]), store)
+    make_unreadable(*store.folders("clean", [202206]))
+    ingestion.load_new_deliveries(files_of(2, ["1/1/2021", "2/8/2024"]), store)
+    assert store.read("clean", [202101, 202408]).count() == 3
+
+
 @ON_FOLDERS
 def test_files_to_reports(spark, folders, folder, tmp_path):
     raw_folder = as_raw_folder(plain.ingested(read_rows(folders[folder], "export_files")), tmp_path)

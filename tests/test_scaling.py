@@ -69,3 +69,10 @@ def test_a_sliced_scan_survives_the_loss_of_its_shuffle_output(spark, skewed):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     assert_same_rows(scanned, before)
+
+
+@pytest.mark.parametrize("key", ["0", "IF(id BETWEEN 20 AND 270, 20, id)"])
+def test_a_frequent_key_is_cut_into_batches_too(spark, key):
+    table = spark.range(300).withColumn("key", F.expr(key))
+    ids = [sorted(row.id for row in batch.collect()) for batch in ordered_batches(table, "key", 3, then_by="id")]
+    assert sum(ids, []) == list(range(300)) and list(map(len, ids)) == pytest.approx([100] * 3, abs=2)

@@ -1,6 +1,7 @@
 """CSV round trips, atomic releases and the shared folder."""
 
 from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,14 +18,17 @@ from tillcast.errors import (
     SettingsError,
 )
 from tillcast.schemas import EXPORT_FILES, RAW_LINES
+from tillcast.session import overridden
 from tillcast.sources import workspace
 from tillcast.sources.csv_files import read_csv, read_raw_csv, write_csv
+from tillcast.sources.files import own_table
 from tillcast.sources.store import TableStore
 from tillcast.sources.tables import read_table, save_table
 
 
 def test_csv_keeps_every_text_and_tells_empty_from_null(spark, tmp_path):
-    texts = [*AWKWARD_TEXTS, "", None, "N/A", "nul\0", 'nul\0"\0']
+    texts = [*AWKWARD_TEXTS, "", None, "N/A", "nul\0", 'nul\0"\0', "﷐", 'a,﷑"b']
+    texts += ["".join(parts) for parts in product(["", '"', ",", "\0", "\\", "\n", "a"], repeat=4)]
     rows = [(text, n, text) for n, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "a string, n int, z string")
     write_csv(table, str(tmp_path))
@@ -33,7 +37,7 @@ def test_csv_keeps_every_text_and_tells_empty_from_null(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_raw_csv_is_read_unharmed_from_several_files(spark, tmp_path, line_end):
-    rows = [raw_row(n, note=text, region=text) for n, text in enumerate(AWKWARD_TEXTS)]
+    rows = [raw_row(n, note=text, region=text) for n, text in enumerate([*AWKWARD_TEXTS, "\ufdd0", 'a,\ufdd1"b'])]
     (tmp_path / "a.csv").write_bytes(csv_text(rows, line_end=line_end).encode("utf-8-sig"))
     (tmp_path / "b.csv").write_bytes(csv_text([raw_row(99, sales="N/A")], line_end=line_end).encode())
     expected = frame(spark, "raw_lines", [*rows, raw_row(99, sales=None)])
@@ -70,6 +74,29 @@ def test_a_write_replaces_its_own_table_but_nothing_else(spark, tmp_path, write)
     assert foreign.read_text() == "keep"
 
 
+@pytest.mark.parametrize("is_first", [True, False])
+def test_a_write_that_failed_can_be_run_again(spark, tmp_path, is_first):
+    path = str(tmp_path / "table")
+    if not is_first:
+        save_table(spark.range(1), path)
+    with pytest.raises(InterruptedError), own_table(spark, path) as mode:
+        spark.range(2).write.parquet(path, mode=mode)
+        raise InterruptedError
+    assert save_table(spark.range(3), path).count() == 3
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(("last_note", "splits"), [("plain", True), ("two\r\nlines", False)])
+def test_one_large_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, line_end, last_note, splits):
+    notes = [text for text in AWKWARD_TEXTS if "\n" not in text] * 4 + [last_note]
+    rows = [raw_row(n, note=note) for n, note in enumerate(notes)]
+    (tmp_path / "a.csv").write_bytes(csv_text(rows, line_end=line_end).encode("utf-8-sig"))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
+        table = read_raw_csv(spark, str(tmp_path), RAW_LINES)
+        assert (table.rdd.getNumPartitions() >= 4) == splits
+        assert_same_rows(table, frame(spark, "raw_lines", rows))
+
+
 def test_narrower_stored_types_are_read_as_declared(spark, tmp_path):
     instant = datetime(2024, 1, 1, 1, 30, tzinfo=UTC)
     stored = spark.createDataFrame(
@@ -79,14 +106,13 @@ def test_narrower_stored_types_are_read_as_declared(spark, tmp_path):
     assert read_table(spark, str(tmp_path), EXPORT_FILES).first()[::2] == (1, datetime(2024, 1, 1, 1, 30))
 
 
-def test_many_appends_leave_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillcast.sources.store.APPENDS_PER_MERGE", 3)
+def test_appended_parts_are_read_by_part(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    for n in range(10):
+    for start in (0, 4):
         with store.release() as release:
-            release.append("numbers", spark.range(n, n + 1, numPartitions=1))
-    assert rows_of(store.read("numbers")) == [(n,) for n in range(10)]
-    assert len(store.folders("numbers")) == 2
+            release.append_parts("numbers", spark.range(start, start + 4, numPartitions=1), F.col("id") % 3)
+    assert rows_of(store.read("numbers", [1, 5])) == [(1,), (4,), (7,)]
+    assert store.read("numbers").count() == 8 and store.superseded_folders("numbers") == []
 
 
 def test_an_interrupted_release_publishes_nothing(spark, tmp_path):

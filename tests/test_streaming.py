@@ -3,12 +3,14 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.datasets import read_rows, write_file
+from tests.support.datasets import change, line, raw_row, read_rows, write_file
+from tests.support.scans import make_unreadable
 from tillcast.operators.changes import invalid_changes
 from tillcast.operators.cleaning import has_bad_date
 from tillcast.operators.timeline import revenue_timeline
 from tillcast.queries.catalog import sql_definitions
 from tillcast.queries.streams import stream_export_monitor
+from tillcast.scaling.lookup import rows_with_ids
 from tillcast.schemas import ORDER_LINES
 from tillcast.sources.tables import DECLARED_SCHEMAS, load, table_path
 from tillcast.streaming.corrections import ChangeMergeStream, EarlyCorrectionStream
@@ -81,6 +83,40 @@ def test_early_corrections(data, run_with_a_stop):
     assert_matches_sql(job.result(), SQL["stream_early_corrections"], data)
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Add a file of rows to a table's folder, and return the folder as a stream."""
+
+    def add(table, rows):
+        folder = tmp_path / table
+        folder.mkdir(exist_ok=True)
+        write_file(folder / f"{len(list(folder.iterdir()))}.parquet", table, rows)
+        return watch(spark, str(folder), DECLARED_SCHEMAS[table])
+
+    return add
+
+
+def test_cleaning_reads_only_the_months_that_a_batch_touches(spark, tmp_path, deliver):
+    job = CleaningStream(spark, str(tmp_path / "output"))
+    job.run(deliver("raw_lines", [raw_row(1, order_date=day) for day in ("1/1/2021", "1/6/2022", "1/8/2024")]))
+    make_unreadable(*job.store().folders("clean", [202206]))
+    job.run(deliver("raw_lines", [raw_row(1, order_date=day) for day in ("1/1/2021", "2/8/2024")]))
+    assert job.store().read("clean", [202101, 202408]).count() == 3
+
+
+def test_an_old_and_a_recent_change_read_no_lines_between_them(spark, tmp_path, deliver):
+    early = EarlyCorrectionStream(spark, str(tmp_path / "early"))
+    for line_id in (1, 5000, 9000):
+        early.run(deliver("order_lines", [line(line_id, "2024-01-10")]), deliver("line_changes", []))
+    make_unreadable(early.store().folders("booked")[1])
+    make_unreadable(tmp_path / "order_lines", "1.parquet")
+
+    changes = deliver("line_changes", [change(n, n, "2024-01-20", sales=7) for n in (1, 9000)])
+    assert early.run(deliver("order_lines", []), changes).count() == 2
+    ids = spark.createDataFrame([(1,), (9000,)], "line_id long")
+    assert len(rows_with_ids(spark.read.parquet(str(tmp_path / "order_lines")), ids, "line_id").collect()) == 2
+
+
 def test_readers_keep_the_last_whole_timeline_when_a_batch_fails(spark, data, tmp_path, stop_before_release):
     lines = sorted(read_rows(data, "order_lines"), key=lambda line: line["order_date"])
     inbox = tmp_path / "inbox"

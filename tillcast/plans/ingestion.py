@@ -1,21 +1,20 @@
 """The load jobs: from delivered CSV files to one raw table, or run by run to the clean table."""
 
 import logging
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import fingerprint
 from tillcast.operators import cleaning, deliveries
-from tillcast.operators.deliveries import DELIVERY_ORDER, KNOWN_COLUMNS
-from tillcast.operators.series import date_span
+from tillcast.operators.deliveries import DELIVERY_ORDER
 from tillcast.scaling.batches import ordered_batches
 from tillcast.scaling.lookup import rows_with_ids
 from tillcast.session import run_together
-from tillcast.sources.store import Snapshot, TableStore
+from tillcast.sources.store import Release, TableStore, parts_of
 from tillcast.sources.tables import save_table
-from tillcast.sources.workspace import materialize, new_folder
+from tillcast.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +22,7 @@ CLEAN = "clean"
 LOADED_FILES = "loaded_files"
 REFUSED = "refused"
 BAD_DATES = "bad_dates"
+FINGERPRINT = "fingerprint"
 
 
 def ingest(files: DataFrame, path: str) -> DataFrame:
@@ -38,8 +38,7 @@ def load_new_deliveries(files: DataFrame, store: TableStore) -> int:
     """Add the clean lines of the files that weren't loaded before; return the number of files.
 
     The lines, the quarantine and the record of loaded files are published together, so a run that
-    stops adds nothing and can simply be repeated. Each stored line carries the digest of its raw
-    values, which with its date is all that a later run reads of it.
+    stops adds nothing and can simply be repeated.
     """
     listed = files.select("file_id", "file_name", "delivered_at")
     if LOADED_FILES in store:
@@ -56,33 +55,40 @@ def load_new_deliveries(files: DataFrame, store: TableStore) -> int:
         new_files = rows_with_ids(recent, new_ids, "file_id").repartition("file_id")
         parsed = save_table(deliveries.parse_deliveries(new_files), new_folder(store.spark, "parsed"))
         records = deliveries.accepted_records(parsed, DELIVERY_ORDER)
-        additions = {
-            CLEAN: _unseen_lines(records, store),
-            REFUSED: deliveries.refusals(parsed),
-            BAD_DATES: records.where(cleaning.has_bad_date()),
-        }
-        run_together(store.spark, [partial(release.append, *table) for table in additions.items()])
+        writes = [
+            lambda: append_unseen_lines(release, records, DELIVERY_ORDER),
+            lambda: release.append(REFUSED, deliveries.refusals(parsed)),
+            lambda: release.append(BAD_DATES, records.where(cleaning.has_bad_date())),
+        ]
+        run_together(store.spark, writes)
     log.info("loaded %d files into %s", n_files, store.root)
     return n_files
 
 
 def backfill_deliveries(files: DataFrame, store: TableStore, runs: int) -> None:
     """Load a backlog oldest first in runs of about equal size, so that a stop loses one at most."""
-    for batch in ordered_batches(files, "delivered_at", runs):
+    for batch in ordered_batches(files, "delivered_at", runs, then_by="file_id"):
         load_new_deliveries(batch, store)
 
 
-def _unseen_lines(records: DataFrame, stored: Snapshot) -> DataFrame:
-    usable = cleaning.usable_rows(records)
-    firsts = (
-        usable.groupBy(fingerprint(KNOWN_COLUMNS).alias("fingerprint"))
-        .agg(F.min(F.struct(*DELIVERY_ORDER, *KNOWN_COLUMNS)).alias("first"))
-        .select("first.*", "fingerprint")
-    )
-    if CLEAN in stored:
-        # A repeat has the same date. The calendar bounds the dates, so they can be broadcast.
-        dates = materialize(usable.select("order_date").distinct())
-        nearby = stored.read(CLEAN).where(date_span(dates).holds("order_date"))
-        same_dates = nearby.join(F.broadcast(dates), "order_date", "left_semi")
-        firsts = firsts.join(same_dates, "fingerprint", "left_anti").select(*firsts.columns)
-    return cleaning.finish(firsts)
+def append_unseen_lines(release: Release, raw: DataFrame, origin: Sequence[str] = ()) -> None:
+    """Clean raw rows, and add those that the clean table lacks, each with the digest of its values.
+
+    The table is stored by month of order. A repeat has the same date, so only the digests of the
+    months that the rows touch are read.
+
+    Args:
+        origin: Columns that tell where a row came from and aren't compared. The least origin stays.
+    """
+    usable = cleaning.usable_rows(raw)
+    values = [name for name in usable.columns if name not in origin]
+    if origin:
+        firsts = usable.groupBy(*values).agg(F.min(F.struct(*origin)).alias("origin")).select("origin.*", *values)
+    else:
+        firsts = usable.distinct()
+    firsts = firsts.withColumn(FINGERPRINT, fingerprint(values))
+    month = F.year("order_date") * 100 + F.month("order_date")
+    if CLEAN in release:
+        same_months = release.read(CLEAN, parts_of(usable, month))
+        firsts = firsts.join(same_months, FINGERPRINT, "left_anti").select(*firsts.columns)
+    release.append_parts(CLEAN, cleaning.finish(firsts).hint("rebalance", "year", "month_num"), month)

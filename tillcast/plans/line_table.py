@@ -3,23 +3,18 @@
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import MissingInputError
 from tillcast.operators import changes as versions
 from tillcast.scaling.batches import ordered_batches
-from tillcast.scaling.lookup import is_small, rows_with_ids
+from tillcast.session import run_together
 from tillcast.sources.store import TableStore, parts_of
-from tillcast.sources.workspace import materialize
 
 VERSIONS = "versions"
-RECENT = "recent_versions"
 QUARANTINE = "invalid_changes"
 
-# Few enough for their ids to be broadcast, so that reading the table never shuffles it.
-MAX_RECENT_VERSIONS = 4_000_000
-
 _RANGE = "id_range"
 _MAX_RANGES = 4096
 _MAX_FILES_PER_TASK = 16
@@ -28,10 +23,9 @@ _MAX_FILES_PER_TASK = 16
 class LineTable:
     """The latest version of each line, stored in ranges of ``line_id``.
 
-    A batch reads only the ranges that it touches: changes mostly concern recent lines, whose ids
-    are neighbours, and unlike a date an id never moves to another range. The versions that win go
-    into a side table of bounded size, so that a handful of changes doesn't rewrite a whole range.
-    All that a batch writes is published together, so an interrupted batch changes nothing.
+    A batch rewrites only the ranges that it touches: changes mostly concern recent lines, whose ids
+    are neighbours, and unlike a date an id never moves to another range. All that a batch writes is
+    published together, so an interrupted batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -54,27 +48,25 @@ class LineTable:
             ranged = ranged.hint("rebalance", _RANGE)
         with self.store.release() as release:
             release.clear(VERSIONS, ranged.schema)
-            release.clear(RECENT, ranged.schema)
-            release.replace_parts(VERSIONS, ranged, F.col(_RANGE), range(len(cuts) + 1))
-            release.notes.update(cuts=cuts, range_size=n_lines // (len(cuts) + 1))
-
-    def merge(self, changes: DataFrame, rewrite_share: float = 0.1) -> None:
-        """Apply a batch of changes, and quarantine the invalid ones. Repeating it does no harm.
+            release.append_parts(VERSIONS, ranged, F.col(_RANGE))
+            release.notes["cuts"] = cuts
 
-        A range is rewritten if more than ``rewrite_share`` of its lines have changed since it last
-        was. With 0 every change goes straight into its range.
-        """
+    def merge(self, changes: DataFrame) -> None:
+        """Apply a batch of changes, and quarantine the invalid ones. Repeating it does no harm."""
         if not self.exists():
             raise MissingInputError(f"no lines have been loaded into {self.store.root}")
-        id_range = F.col(_RANGE)
-        recent = materialize(self._recent_after(changes))
-        worn = _ranges_to_rewrite(recent, rewrite_share * self.store.notes["range_size"])
+        batch = _with_range(versions.changed_versions(changes), self.store.notes["cuts"])
+        touched = parts_of(batch, F.col(_RANGE))
+        contest = self.store.read(VERSIONS, touched).unionByName(versions.latest_versions(batch))
+        if len(touched) > _MAX_FILES_PER_TASK:
+            # One shuffle both brings a line's two versions together and keeps each task to few ranges.
+            contest = contest.repartitionByRange("line_id")
         with self.store.release() as release:
-            release.replace(RECENT, recent.where(~id_range.isin(worn)))
-            if worn:
-                rewritten = _overlaid(release.read(VERSIONS, worn), recent.where(id_range.isin(worn)))
-                release.replace_parts(VERSIONS, rewritten, id_range, worn)
-            release.append_new(QUARANTINE, versions.invalid_changes(changes), "change_id")
+            writes = [
+                lambda: release.replace_parts(VERSIONS, versions.latest_versions(contest), F.col(_RANGE), touched),
+                lambda: release.append_new(QUARANTINE, versions.invalid_changes(changes), "change_id"),
+            ]
+            run_together(release.spark, writes)
 
     def merge_in_batches(self, changes: DataFrame, batches: int) -> None:
         """Apply a backlog in order of ``change_id``, so that a stop loses one batch at most."""
@@ -83,39 +75,7 @@ class LineTable:
 
     def lines(self) -> DataFrame:
         """The live lines, with their ``last_change_id``."""
-        current = _overlaid(self.store.read(VERSIONS), self.store.read(RECENT))
-        return versions.live_lines(current.drop(_RANGE))
-
-    def _recent_after(self, changes: DataFrame) -> DataFrame:
-        """The versions that count after a batch and aren't in their ranges yet."""
-        newest = versions.latest_versions(versions.changed_versions(changes))
-        batch = materialize(_with_range(newest, self.store.notes["cuts"]))
-        touched = self.store.read(VERSIONS, parts_of(batch, F.col(_RANGE)))
-        # Any change beats a booked version, so of the stored ones only earlier changes compete.
-        rivals = rows_with_ids(touched.where(F.col("change_id").isNotNull()), batch, "line_id")
-        contest = (
-            batch.unionByName(self.store.read(RECENT))
-            .withColumn("_stored", F.lit(False))
-            .unionByName(rivals.withColumn("_stored", F.lit(True)))
-        )
-        return versions.latest_versions(contest, prefer="_stored").where(~F.col("_stored")).drop("_stored")
-
-
-def _ranges_to_rewrite(recent: DataFrame, limit_per_range: float) -> list[int]:
-    """The ranges above their limit, and the most changed others until the rest fits the overall one."""
-    sizes = recent.groupBy(_RANGE).count()
-    so_far = sizes.withColumn("so_far", F.sum("count").over(Window.orderBy("count", _RANGE)))
-    too_many = (F.col("count") > limit_per_range) | (F.col("so_far") > MAX_RECENT_VERSIONS)
-    return parts_of(so_far.where(too_many), F.col(_RANGE))
-
-
-def _overlaid(stored: DataFrame, newer: DataFrame) -> DataFrame:
-    """Newer versions in place of stored ones. If they are few, the stored rows aren't shuffled."""
-    ids = newer.select("line_id")
-    if is_small(ids):
-        return stored.join(F.broadcast(ids), "line_id", "left_anti").unionByName(newer)
-    # One shuffle both brings a line's two versions together and keeps each task to few ranges.
-    return versions.latest_versions(stored.unionByName(newer).repartitionByRange("line_id"))
+        return versions.live_lines(self.store.read(VERSIONS).drop(_RANGE))
 
 
 def _with_range(rows: DataFrame, cuts: list[float]) -> DataFrame:

@@ -17,6 +17,7 @@ from tillcast.sources.workspace import materialize
 
 TOTALS = "day_totals"
 REPORT = "report"
+ORIGINAL = "original_report"
 APPLIED = "applied_changes"
 QUARANTINE = "invalid_changes"
 
@@ -52,6 +53,7 @@ class MaintainedReport:
         if TOTALS not in self.store:
             with self.store.release() as release:
                 self._publish(release, day_totals(self.lines, self.keys))
+                release.replace(ORIGINAL, release.read(REPORT))
 
     def apply(self, changes: DataFrame) -> None:
         """Correct the affected days, replace the report, and quarantine invalid changes."""
@@ -102,10 +104,10 @@ class MaintainedReport:
 def refresh_timeline(
     lines: DataFrame, changes: DataFrame, root: str, settings: ForecastSettings = STANDARD
 ) -> DataFrame:
-    """Apply changes to the saved timeline, and return it with what each date showed before."""
+    """Apply changes to the saved timeline, and return it with what each date showed before any change."""
     maintained = MaintainedReport(lines, root, (), partial(timeline_of_totals, settings=settings))
     maintained.initialize()
-    previous = maintained.report().select(
+    previous = maintained.store.read(ORIGINAL).select(
         "date",
         F.col("data_type").alias("previous_type"),
         F.coalesce("actual_revenue", "forecast_revenue").alias("previous_revenue"),

@@ -1,21 +1,34 @@
 """Cutting a backlog into consecutive batches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def ordered_batches(df: DataFrame, key: str, n: int) -> list[DataFrame]:
+def ordered_batches(df: DataFrame, key: str, n: int, then_by: str | None = None) -> list[DataFrame]:
     """``n`` batches of about equal size that together hold every row, by a non-null number or time.
 
     Each is a range filter with literal bounds, so its scan skips the files of the others.
+
+    Args:
+        then_by: A unique number that orders equal keys, so that one frequent key is cut as well.
     """
     if n <= 1:
         return [df]
-    quantiles = F.percentile_approx(key, [index / n for index in range(1, n)])
-    texts = df.agg(quantiles.cast("array<string>")).first()[0]
+    shares = [index / n for index in range(1, n)]
+    texts = df.agg(F.percentile_approx(key, shares).cast("array<string>")).first()[0]
     if texts is None:
         return [df]
     cuts = [F.lit(text).cast(df.schema[key].dataType) for text in texts]
-    after = [F.lit(True), *(F.col(key) > cut for cut in cuts)]
-    up_to = [*(F.col(key) <= cut for cut in cuts), F.lit(True)]
-    return [df.where(lower & upper) for lower, upper in zip(after, up_to)]
+    up_to = [F.col(key) <= cut for cut in cuts]
+    if then_by:
+        lasts = _last_of_ties(df, F.col(key), F.col(then_by), cuts, shares)
+        up_to = [within & ((F.col(key) < cut) | (F.col(then_by) <= last)) for within, cut, last in zip(up_to, cuts, lasts)]
+    return [df.where(~earlier & within) for earlier, within in zip([F.lit(False), *up_to], [*up_to, F.lit(True)])]
+
+
+def _last_of_ties(df: DataFrame, key: Column, then_by: Column, cuts: list[Column], shares: list[float]) -> list:
+    """For each cut, how far into the rows with exactly that key its share of all rows reaches."""
+    missing = [F.count("*") * share - F.count_if(key < cut) for cut, share in zip(cuts, shares)]
+    reaches = df.agg(*(n_rows / F.count_if(key == cut) for n_rows, cut in zip(missing, cuts))).first()
+    tied = [F.when(key == cut, then_by) for cut in cuts]
+    return df.agg(*(F.percentile_approx(ids, min(max(reach, 0.0), 1.0)) for ids, reach in zip(tied, reaches))).first()

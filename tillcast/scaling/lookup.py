@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ _FIELD_BYTES = 16
 _SKETCH_ITEMS_PER_KEY = 10
 _MAX_SKETCH_ITEMS = 1_000_000
 _SALTS_PER_TASK = 8
+_ID_CELLS = 4096
+_MAX_ID_RANGES = 32
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 
@@ -79,15 +82,37 @@ def is_small(table: DataFrame) -> bool:
     return _size_in_bytes(table) <= BROADCAST_LIMIT_BYTES
 
 
-def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows whose numeric, nearly unique ``key`` occurs in a stored or materialized table.
+class IdSet:
+    """The values of a numeric key in a stored or materialized table.
 
-    The range of the ids reaches the scan, which then skips the files that lie outside it.
+    Attributes:
+        ranges: A filter of a few ranges that hold all the ids. It reaches the scan, which then skips
+            the row groups outside and between them, so one old id doesn't cost all history since.
     """
-    ids = ids.select(key)
-    low, high, n_ids = ids.agg(F.min(key), F.max(key), F.count("*")).first()
-    wanted = F.broadcast(ids) if n_ids * _FIELD_BYTES <= BROADCAST_LIMIT_BYTES else ids.distinct()
-    return rows.where(F.col(key).between(low, high)).join(wanted, key, "left_semi")
+
+    def __init__(self, table: DataFrame, key: str) -> None:
+        self._ids, self._key = table.select(key), key
+        low, high, self._n_ids = self._ids.agg(F.min(key), F.max(key), F.count(key)).first()
+        self.ranges = F.lit(False)
+        if self._n_ids:
+            cell = F.floor((F.col(key).cast("double") - low) / (float(high - low + 1) / _ID_CELLS))
+            cells = self._ids.dropna().groupBy(cell).agg(F.array(F.min(key), F.max(key)).alias("ids"))
+            spans = sorted(cells.agg(F.collect_list("ids")).first()[0])
+            gaps = sorted(pairwise(spans), key=lambda pair: pair[0][1] - pair[1][0])[: _MAX_ID_RANGES - 1]
+            edges = sorted([low, high, *(edge for left, right in gaps for edge in (left[1], right[0]))])
+            between = (f"`{key}` BETWEEN {first}L AND {last}L" for first, last in zip(edges[::2], edges[1::2]))
+            self.ranges = F.expr(" OR ".join(between))
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the ids."""
+        is_few = self._n_ids * _FIELD_BYTES <= BROADCAST_LIMIT_BYTES
+        wanted = F.broadcast(self._ids) if is_few else self._ids.distinct()
+        return rows.where(self.ranges).join(wanted, self._key, "left_semi")
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric, nearly unique ``key`` occurs in a stored or materialized table."""
+    return IdSet(ids, key).rows_of(rows)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

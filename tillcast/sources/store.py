@@ -15,6 +15,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from posixpath import basename
 from typing import Any
 from uuid import uuid4
 
@@ -27,9 +28,6 @@ from tillcast.sources import files
 from tillcast.sources.tables import empty_table
 from tillcast.sources.workspace import materialize
 
-APPENDS_PER_MERGE = 32
-
-_SMALL_FOLDER_BYTES = 1024**3
 _PART = "part"
 
 
@@ -50,8 +48,9 @@ class Snapshot:
         if name not in self:
             raise MissingInputError(f"{name} is absent: nothing has published it in {self.root}")
         stored = self._tables[name]["folders"]
-        wanted = stored if parts is None else map(str, parts)
-        return [files.child(self.root, stored[part]) for part in wanted if part in stored]
+        wanted = None if parts is None else {f"{_PART}={value}" for value in parts}
+        found = (folder for folder in stored.values() if wanted is None or basename(folder) in wanted)
+        return [files.child(self.root, folder) for folder in found]
 
     def folder(self, name: str) -> str:
         """The folder that was filled through :meth:`Release.new_folder`."""
@@ -90,24 +89,33 @@ class Release(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        return self._add_folder(name, rows, generation=0)
+        folder = _unused_folder(name)
+        path = files.child(self.root, folder)
+        rows.write.parquet(path)
+        self._listing(name, rows.schema)[folder] = folder
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add those ``rows`` whose key the table lacks, and return them as stored."""
+    def append_new(self, name: str, rows: DataFrame, key: str, among: Column | None = None) -> DataFrame:
+        """Add those ``rows`` whose key the table lacks. ``among`` narrows where an equal key can be."""
         if name in self:
-            rows = rows.join(self.read(name), key, "left_anti").select(*rows.columns)
+            stored = self.read(name) if among is None else self.read(name).where(among)
+            rows = rows.join(stored, key, "left_anti").select(*rows.columns)
         return self.append(name, rows)
 
-    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Iterable[int]) -> None:
-        """Make ``rows`` the content of the listed parts; ``part`` gives each row's part number."""
+    def append_parts(self, name: str, rows: DataFrame, part: Column) -> None:
+        """Add ``rows`` to the table's parts; ``part`` gives each row's part number."""
         folder = _unused_folder(name)
         path = files.child(self.root, folder)
         rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
-        listing = self._listing(name, rows.schema)
-        for value in map(str, parts):
-            listing.pop(value, None)
-            if files.exists(self.spark, files.child(path, f"{_PART}={value}")):
-                listing[value] = files.child(folder, f"{_PART}={value}")
+        written = [files.child(folder, found) for found in files.subfolders(self.spark, path, f"{_PART}=*")]
+        self._listing(name, rows.schema).update(zip(written, written))
+
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, parts: Iterable[int]) -> None:
+        """Make ``rows`` the content of the listed parts."""
+        listing, replaced = self._listing(name, rows.schema), {f"{_PART}={value}" for value in parts}
+        for key in [key for key, folder in listing.items() if basename(folder) in replaced]:
+            del listing[key]
+        self.append_parts(name, rows, part)
 
     def upsert(
         self,
@@ -130,21 +138,6 @@ class Release(Snapshot):
             content = content.unionByName(unchanged)
         self.replace_parts(name, content.hint("rebalance"), part, touched)
 
-    def _add_folder(self, name: str, rows: DataFrame, generation: int) -> DataFrame:
-        """Many small appends are merged into one of the next generation, so a table keeps few folders."""
-        folder = _unused_folder(name)
-        path = files.child(self.root, folder)
-        rows.write.parquet(path)
-        listing = self._listing(name, rows.schema)
-        is_small = files.size_in_bytes(self.spark, path) < _SMALL_FOLDER_BYTES
-        listing[f"{generation}:{folder}" if is_small else folder] = folder
-        peers = [part for part in listing if part.startswith(f"{generation}:")]
-        if len(peers) >= APPENDS_PER_MERGE:
-            self._add_folder(name, self.read(name, peers), generation + 1)
-            for part in peers:
-                del listing[part]
-        return self.spark.read.schema(rows.schema).parquet(path)
-
     def _listing(self, name: str, schema: StructType) -> dict[str, str]:
         if name not in self:
             self.clear(name, schema)
@@ -158,7 +151,7 @@ class TableStore(Snapshot):
         super().__init__(spark, root, tables={}, notes={})
         self.version = self._latest_version()
         if self.version:
-            content = json.loads(files.read_text(spark, self._release_file(self.version)))
+            content = self._content(self.version)
             self._tables, self.notes = content["tables"], content["notes"]
 
     @contextmanager
@@ -171,6 +164,15 @@ class TableStore(Snapshot):
         self.version += 1
         self._tables, self.notes = tables, notes
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """The folders that earlier releases named for a table, and the latest no longer does."""
+        earlier = (self._content(version)["tables"].get(name) for version in range(1, self.version))
+        named = {folder for table in earlier if table for folder in table["folders"].values()}
+        return sorted({files.child(self.root, folder) for folder in named} - set(self.folders(name)))
+
+    def _content(self, version: int) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, self._release_file(version)))
+
     def _release_file(self, version: int) -> str:
         return files.child(self.root, "releases", f"{version:09d}.json")
 

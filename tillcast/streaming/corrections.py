@@ -8,8 +8,9 @@ from tillcast.functions.dates import month_start
 from tillcast.functions.money import total, total_count
 from tillcast.operators.changes import booked_amounts, changed_amounts, early_corrections
 from tillcast.plans.restatement import REPORT, MaintainedReport
-from tillcast.scaling.lookup import lookup, rows_with_ids
+from tillcast.scaling.lookup import IdSet, lookup, rows_with_ids
 from tillcast.schemas import REGION_AND_CATEGORY
+from tillcast.session import run_together
 from tillcast.sources.store import Release
 from tillcast.sources.workspace import materialize
 from tillcast.streaming.job import StreamJob
@@ -33,7 +34,8 @@ class EarlyCorrectionStream(StreamJob):
 
     Either side may come first by any length of time, so a stream-stream join would have to keep
     every line in the executors' state for good. The lines go into the narrow table ``booked``
-    instead, and a change stays in ``waiting`` only until it has met its line.
+    instead, and a change that comes before its line into ``waiting``. Both only grow, and a batch
+    reads only the ranges of line ids that it touches.
     """
 
     def start(self, lines: DataFrame, changes: DataFrame, days: int = 30) -> list[StreamingQuery]:
@@ -41,15 +43,21 @@ class EarlyCorrectionStream(StreamJob):
         is_change = F.col("change_id").isNotNull()
 
         def write(release: Release, batch: DataFrame) -> None:
-            release.append("booked", batch.where(~is_change).select(*booked.columns))
-            waiting = batch.where(is_change).select(*changed.columns)
+            arrived = batch.where(~is_change).select(*booked.columns)
+            new_lines = release.append("booked", arrived.sortWithinPartitions("line_id"))
+            due = batch.where(is_change).select(*changed.columns)
             if "waiting" in release:
-                waiting = waiting.unionByName(release.read("waiting"))
-            waiting = materialize(waiting.distinct())
-            their_lines = rows_with_ids(release.read("booked"), waiting, "line_id")
-            pairs = lookup(waiting, their_lines, ["line_id"], spread_by="change_id", how="left")
-            release.append_new("corrections", early_corrections(pairs, days), "change_id")
-            release.replace("waiting", pairs.where(F.col("booked_at").isNull()).select(*changed.columns))
+                due = due.unionByName(rows_with_ids(release.read("waiting"), new_lines, "line_id"))
+            due = materialize(due.distinct())
+            ids = IdSet(due, "line_id")
+            their_lines = ids.rows_of(release.read("booked"))
+            pairs = materialize(lookup(due, their_lines, ["line_id"], spread_by="change_id", how="left"))
+            unmatched = pairs.where(F.col("booked_at").isNull()).select(*changed.columns)
+            writes = [
+                lambda: release.append_new("corrections", early_corrections(pairs, days), "change_id", ids.ranges),
+                lambda: release.append("waiting", unmatched.sortWithinPartitions("line_id")),
+            ]
+            run_together(release.spark, writes)
 
         return [self._publish("corrections", booked.unionByName(changed, allowMissingColumns=True), write)]
 

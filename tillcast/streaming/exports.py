@@ -1,41 +1,35 @@
 """Streams of raw rows and of delivered files."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions.columns import fingerprint
 from tillcast.operators import cleaning, deliveries
+from tillcast.plans.ingestion import CLEAN, FINGERPRINT, append_unseen_lines
+from tillcast.session import run_together
 from tillcast.sources.store import Release
-from tillcast.streaming.job import ROW_STATE, StreamJob
+from tillcast.streaming.job import StreamJob
 
 
 class CleaningStream(StreamJob):
     """Append raw rows to ``clean`` unless they came before, and bad dates to ``quarantine``.
 
-    A repeat may come at any time, so a digest of every kept row stays in the state.
+    A repeat may come at any time, so the clean table itself is the memory of what came before.
+    Each batch publishes both tables together.
     """
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
-        export = cleaning.checked_export(raw)
-        first_copies = (
-            cleaning.usable_rows(export)
-            .withColumn("_fingerprint", fingerprint(export.columns))
-            .transform(_drop_nearby_copies, "_fingerprint")
-            .dropDuplicates(["_fingerprint"])
-            .drop("_fingerprint")
-        )
-        return [
-            self._append("clean", cleaning.finish(first_copies), ROW_STATE),
-            self._append("quarantine", export.where(cleaning.has_bad_date())),
-        ]
+        def write(release: Release, batch: DataFrame) -> None:
+            writes = [
+                lambda: append_unseen_lines(release, batch),
+                lambda: release.append("quarantine", batch.where(cleaning.has_bad_date())),
+            ]
+            run_together(release.spark, writes)
+
+        return [self._publish(CLEAN, cleaning.checked_export(raw), write)]
 
     def result(self) -> DataFrame:
-        return self.table("clean")
+        return self.table(CLEAN).drop(FINGERPRINT)
 
 
 class ExportMonitor(StreamJob):
@@ -63,17 +57,3 @@ class ExportMonitor(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table("daily_counts")
-
-
-def _drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Thin out copies within each task.
-
-    Unlike its batch form, streaming deduplication doesn't do so before its shuffle, and would send
-    all copies of a much repeated row to one task.
-    """
-
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return rows.mapInArrow(first_of_each, rows.schema)

@@ -14,14 +14,6 @@ from tillcast.sources.tables import read_table
 
 Write = Callable[[Release, DataFrame], None]
 
-# State with an entry per row is kept on the executors' disks, and only its changes are uploaded.
-ROW_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 # State with an entry per date and label stays small at any volume, and gets only partial sums.
 CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
 
@@ -67,9 +59,9 @@ class StreamJob(ABC):
         store = self.store()
         return store.read(name) if name in store else read_table(self.spark, child(self.output_dir, name))
 
-    def _append(self, name: str, rows: DataFrame, state: Mapping[str, str] | None = None) -> StreamingQuery:
+    def _append(self, name: str, rows: DataFrame) -> StreamingQuery:
         writer = rows.writeStream.format("parquet").option("path", child(self.output_dir, name))
-        return self._launch(name, writer, state)
+        return self._launch(name, writer)
 
     def _publish(self, name: str, rows: DataFrame, write: Write) -> StreamingQuery:
         """Make one release per batch of new rows. It notes the batch, so that a replay is skipped."""
