@@ -22,7 +22,8 @@ def ordered_batches(df: DataFrame, key: str, n: int, then_by: str | None = None)
     up_to = [F.col(key) <= cut for cut in cuts]
     if then_by:
         lasts = _last_of_ties(df, F.col(key), F.col(then_by), cuts, shares)
-        up_to = [within & ((F.col(key) < cut) | (F.col(then_by) <= last)) for within, cut, last in zip(up_to, cuts, lasts)]
+        for index, (cut, last) in enumerate(zip(cuts, lasts)):
+            up_to[index] &= (F.col(key) < cut) | (F.col(then_by) <= last)
     return [df.where(~earlier & within) for earlier, within in zip([F.lit(False), *up_to], [*up_to, F.lit(True)])]
 
 

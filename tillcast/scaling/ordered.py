@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
 from tillcast.session import shuffle_partitions
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, sized
 
 _ORDER = "_order"
 _SLICE = "_slice"
@@ -24,6 +24,7 @@ def scan_in_order(
     order_by: Sequence[Column | str],
     sums: Mapping[str, Column],
     following: Sequence[str] = (),
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add running sums and look-aheads within each group.
 
@@ -33,10 +34,11 @@ def scan_in_order(
         sums: Non-null amounts by name. Each adds ``running_<name>``, its sum through the current
             row, and ``overall_<name>``, its sum over the whole group.
         following: Columns for each of which ``next_<column>`` gives the next row's value.
+        n_rows: About how many rows there are, if that is known; few rows then take few tasks.
     """
     # The cuts come from a sample. The checkpoint fixes them for both readers and for any retry.
     sliced = materialize(
-        df.repartitionByRange(*partition_by, *order_by).withColumn(_SLICE, F.spark_partition_id())
+        df.repartitionByRange(*partition_by, *order_by).withColumn(_SLICE, F.spark_partition_id()), n_rows
     ).withColumns({_ORDER: F.struct(*order_by)} | {f"_amount_{name}": sums[name] for name in sums})
 
     carriers = _carriers(sliced, partition_by, list(sums), following)
@@ -57,12 +59,15 @@ def scan_in_order(
         .withColumns(added)
         .where(F.col(_ORDER).isNotNull())
         .select(*df.columns, *added)
+        .transform(sized, n_rows)
     )
 
 
-def number_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def number_rows(
+    df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column | str], n_rows: int | None = None
+) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1 by unique ascending sort keys."""
-    counted = scan_in_order(df, partition_by, order_by, {"rows": F.lit(1)})
+    counted = scan_in_order(df, partition_by, order_by, {"rows": F.lit(1)}, n_rows=n_rows)
     return counted.select(*df.columns, F.col("running_rows").alias("position"))
 
 

@@ -10,6 +10,8 @@ from tillcast.sources.files import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_TASK = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -28,12 +30,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "tillcast", f"{purpose}-{uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, now, into a reliable checkpoint, and cut its lineage."""
+def sized(df: DataFrame, n_rows: int | None) -> DataFrame:
+    """A narrow table of about so many rows, in a partition per core or as many more as its rows need.
+
+    Shuffles are sized for a job's widest table. Its working tables are far smaller, and every empty
+    partition of theirs would cost a task and a checkpoint file in each pass.
+    """
+    if n_rows is None:
+        return df
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, n_rows // _NARROW_ROWS_PER_TASK))
+
+
+def materialize(df: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Compute ``df`` once, now, into a reliable checkpoint, and cut its lineage. See also :func:`sized`."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    return sized(df, n_rows).checkpoint()
 
 
 def spool(df: DataFrame, purpose: str) -> DataFrame:
