@@ -83,5 +83,6 @@ def test_the_mix_repeats_whole_rows_however_odd(spark):
     decided, mixed = plan.collect(), mixing.apply_mix(table, plan)
     assert Counter(row.size for row in decided) == Counter(len((row[1] or "").encode().split()) for row in rows)
     assert mixed.columns == table.columns and set(mixed.collect()) <= set(table.collect())
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in decided for _ in range(row.copies))
+    wanted = Counter(row.doc_id for row in decided for _ in range(row.copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == wanted
     assert all((row.copies == 0) == (row.source == "unlisted") for row in decided)

@@ -60,7 +60,8 @@ def test_long_runs_take_linear_time(unit):
 def test_the_query_reports_base_spans_and_leaves_clean_documents_alone(spark, folders):
     found = by_id(queries.personal_data_spans(spark, folders["large"]))
     for row in load(spark, folders["large"], "documents").collect():
-        base = [f"{kind}:{start}:{end}" for start, end, kind in plain_spans(row.text)] if re.search(r"\d", row.text) else []
+        plain = plain_spans(row.text) if re.search("[0-9@]", row.text) else []
+        base = [f"{kind}:{start}:{end}" for start, end, kind in plain]
         result, spans = found[row.doc_id], list(filter(None, found[row.doc_id].spans.split(",")))
         assert result.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert list(result[1:5]) == [sum(span.startswith(kind) for span in base) for kind in BASE_KINDS]

@@ -38,7 +38,8 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "_SLOT_BITS", 8)
     monkeypatch.setattr(tokens, "_MAX_CACHED_IDS", 9000)
     rng = random.Random(0)
-    parts = [*set("".join(filter(None, ODD_TEXTS))), *"    \n\n..,,aS", "'s", "'ll", "<|endoftext|>", "overlongwordstem"]
+    parts = [*set("".join(filter(None, ODD_TEXTS))), *"    \n\n..,,aS"]
+    parts += ["'s", "'ll", "<|endoftext|>", "overlongwordstem"]
     encoder, plain = tokens._WordEncoder(tokens.Vocabulary(name, 0).definition), plain_encoder(name, 0)
     for _ in range(12):
         texts = ["".join(rng.choices(sorted(parts), k=rng.randrange(30))) for _ in range(200)]
@@ -57,9 +58,9 @@ def sequences_of(placed) -> list[int]:
 
 def planned_sequences(histogram: dict, capacity: int) -> list[int]:
     placed, ranks = [], defaultdict(list)
-    for size, first_rank, n_pieces, first_sequence, per_sequence, offset in packing.plan_packing(histogram, capacity):
+    for size, first_rank, n_pieces, first, per_sequence, offset in packing.plan_packing(histogram, capacity):
         ranks[size] += range(first_rank, first_rank + n_pieces)
-        placed += [(first_sequence + n // per_sequence, offset + n % per_sequence * size, size) for n in range(n_pieces)]
+        placed += [(first + n // per_sequence, offset + n % per_sequence * size, size) for n in range(n_pieces)]
     assert ranks == {size: list(range(n)) for size, n in histogram.items()}
     return sequences_of(placed)
 

@@ -59,7 +59,7 @@ def test_unseen_sites_are_judged_by_how_they_are_written(spark):
         if not blocked:
             return f"https://{name}.{rng.choice(['org', 'com'])}/news/{rng.randrange(9999)}.html"
         noise = f"{rng.getrandbits(40):x}"
-        return rng.choice([f"http://{noise}.com/news/1.html", f"http://{name}.org/a.exe", f"http://{name}.com/?a=1&b=2&c"])
+        return "http://" + rng.choice([f"{noise}.com/news/1.html", f"{name}.org/a.exe", f"{name}.com/?a=1&b=2&c"])
 
     labelled = [(n, made_up(n % 3 == 0), n % 3 == 0) for n in range(1200)]
     table = spark.createDataFrame(labelled, "page_id long, url string, blocked boolean")

@@ -54,7 +54,7 @@ _PATH_TOKENS = 24
 
 
 class Element:
-    """An open element with what it inherits. ``prose`` is the unlinked text that it holds directly."""
+    """An open element with what it inherits. ``total`` counts all its text, ``prose`` its own unlinked text."""
 
     __slots__ = "tag parent repeatable path aside header content article form container prose total".split()
 
@@ -154,7 +154,7 @@ N_FEATURES = len(Measures._fields) + PATH_BUCKETS + WORD_BUCKETS
 def measure_blocks(blocks: list[Block], elements: list[Element]) -> list[Measures]:
     """Describe each block. The body is the article, or else the container, with the most unlinked text."""
     for block in blocks:
-        block.element.total += 1
+        block.element.total += len(block.text)
     holds_main = set()
     for element in reversed(elements[1:]):
         element.parent.total += element.total
@@ -162,9 +162,9 @@ def measure_blocks(blocks: list[Block], elements: list[Element]) -> list[Measure
             holds_main.add(element.parent)
 
     def is_aside(element: Element) -> bool:
-        """A marked element that wraps the headline and half of the page names a layout, not a part."""
+        """A marked element that wraps the headline and a third of the page's text names a layout, not a part."""
         marks = (mark for mark in (element.aside, element.form) if mark)
-        return any(mark not in holds_main or 2 * mark.total < len(blocks) for mark in marks)
+        return any(mark not in holds_main or 3 * mark.total < elements[0].total for mark in marks)
 
     asides = [is_aside(block.element) for block in blocks]
     for block, aside in zip(blocks, asides):
