@@ -28,6 +28,7 @@ LAYOUTS = [
     """<table><tr><td><a href=/a>{0}</a><br><a href=/b>{0}</a><td><h2>{title}</h2>{body}<tr><td>{1}</table>""",
     """<form id=all><div role=navigation>{0}</div><div id=content><h1>{title}</h1><div class=text>{body}</div></div>
     <div hidden>{2}</div><noscript>{1}</noscript></form>""",
+    """<div>{1}</div><main><h1>{title}</h1><div>{body}</div></main><div><article><h3>{0}</h3></article></div>""",
 ]
 
 

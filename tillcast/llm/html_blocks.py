@@ -51,26 +51,27 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 _PATH_TOKENS = 24
+_ARTICLE_WEIGHT = 4
 
 
 class Element:
     """An open element with what it inherits. ``total`` counts all its text, ``prose`` its own unlinked text."""
 
-    __slots__ = "tag parent repeatable path aside header content article form container prose total".split()
+    __slots__ = "tag parent section path aside header content article form container prose total".split()
 
     def __init__(self, tag: str, attributes: str, parent: "Element | None"):
         named = tag not in ("html", "body") and attributes
-        names = _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))) if named else ()
-        words = {tag, *map(str.lower, names)}
+        names = " ".join(_NAMING.findall(attributes)) if named else ""
+        words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
         is_aside = tag not in ("article", "main") and not ASIDE_WORDS.isdisjoint(words) or "comment" in words
         self.tag, self.parent, self.prose, self.total = tag, parent, 0, 0
-        self.repeatable = tag == "section" or tag == "div" and len(words) > 1
+        self.section = tag if tag == "section" else tag == "div" and names
         self.path = (*(parent.path if parent else ()), *sorted(crc32(word.encode()) for word in words))[-_PATH_TOKENS:]
         self.aside = self if is_aside or named and _HIDDEN.search(attributes) else parent and parent.aside
         self.form = self if tag == "form" else parent and parent.form
         self.header = not HEADER_WORDS.isdisjoint(words) or bool(parent and parent.header)
         self.content = not CONTENT_WORDS.isdisjoint(words) or bool(parent and parent.content)
-        self.article = self if tag == "article" else parent and parent.article
+        self.article = self if tag in ("article", "main") else parent and parent.article
         self.container = self if tag in _CONTAINERS or not parent else parent.container
 
 
@@ -152,7 +153,7 @@ N_FEATURES = len(Measures._fields) + PATH_BUCKETS + WORD_BUCKETS
 
 
 def measure_blocks(blocks: list[Block], elements: list[Element]) -> list[Measures]:
-    """Describe each block. The body is the article, or else the container, with the most unlinked text."""
+    """Describe each block. The body is an article with a headline, or else what has the most unlinked text."""
     for block in blocks:
         block.element.total += len(block.text)
     holds_main = set()
@@ -170,7 +171,12 @@ def measure_blocks(blocks: list[Block], elements: list[Element]) -> list[Measure
     for block, aside in zip(blocks, asides):
         if not aside and not block.element.header:
             (block.element.article or block.element.container).prose += len(block.text) * (1.01 - block.linked)
-    body = max(elements, key=lambda element: (element.tag == "article" and element.prose > 0, element.prose))
+
+    def claim(element: Element) -> tuple[bool, float]:
+        is_article = element.tag == "article" and element.prose > 0
+        return is_article and element in holds_main, element.prose * (_ARTICLE_WEIGHT if is_article else 1)
+
+    body = max(elements, key=claim)
     inside = _body_elements(body, elements)
     return [
         Measures(
@@ -210,7 +216,7 @@ def _body_elements(body: Element, elements: list[Element]) -> set[Element]:
 
     inside = set()
     for element in elements:
-        continues = body.repeatable and element.path == body.path and near(element) is near(body)
+        continues = body.section and element.section == body.section and near(element) is near(body)
         if element is body or element.parent in inside or continues:
             inside.add(element)
     return inside

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
-from tillcast.functions.columns import named
 from tillcast.llm.batches import map_values
 from tillcast.llm.documents import document_id, whole_text
 from tillcast.llm.kneser_ney import CharacterModel, character_grams, count_grams, estimate_models
