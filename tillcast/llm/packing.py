@@ -3,7 +3,8 @@
 Pieces of equal length are interchangeable, so the packing is planned on the histogram of lengths
 over the whole corpus, whose size the capacity bounds. The plan first consumes combinations that
 fill a sequence exactly, found in an index of length sums, and then places the rest by best fit.
-Spark ranks the pieces of each length, and the rank tells each piece its place in the plan.
+Spark ranks the pieces of each length, and the rank tells each piece its place in the plan. The ids
+are stored once and take no part in the ranking.
 """
 
 from bisect import bisect_left, insort
@@ -19,8 +20,9 @@ from tillcast.errors import SettingsError
 from tillcast.functions.columns import named
 from tillcast.llm.documents import ROW, bundled
 from tillcast.llm.tokens import ID_TYPE
+from tillcast.scaling.lookup import lookup
 from tillcast.scaling.ordered import number_rows
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import spool
 
 CAPACITY = 2048
 
@@ -61,7 +63,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     more piece, and no pieces give no rows.
     """
     kept = pieces.drop("sequence_id", "offset")
-    rows = materialize(bundled(kept, *map(F.col, ("length", "doc_id", "piece"))))
+    number = F.monotonically_increasing_id().alias("number")
+    stored = spool(bundled(kept, number, *map(F.col, ("length", "doc_id", "piece"))), "pieces")
+    rows = stored.drop(ROW)
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(valid_length).count().collect())
     if None in histogram:
@@ -70,16 +74,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in Placement._fields)
     plan = pieces.sparkSession.createDataFrame(plan_packing(histogram, capacity), schema)
     nth = F.col("position") - 1 - F.col("first_rank")
-    placed = number_rows(rows, ["length"], ["doc_id", "piece"]).join(
+    placed = number_rows(rows, ["length"], ["doc_id", "piece", "number"], sum(histogram.values())).join(
         F.broadcast(plan), (F.col("length") == F.col("size")) & nth.between(0, F.col("n_pieces") - 1)
     )
-    return placed.select(
-        f"{ROW}.*",
+    places = placed.select(
+        "number",
         *named(
             sequence_id=F.col("first_sequence") + F.call_function("div", nth, F.col("per_sequence")),
             offset=F.col("first_offset") + nth % F.col("per_sequence") * F.col("size"),
         ),
     )
+    return lookup(stored, places, ["number"], spread_by=None).select(f"{ROW}.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
