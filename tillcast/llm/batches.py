@@ -11,13 +11,14 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
 
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def map_values(
     rows: DataFrame,
     name: str,
     fields: str,
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
-    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Replace a non-null text or binary column by columns computed from it, row for row.
 
@@ -29,10 +30,27 @@ def map_values(
     names = schema.names
 
     def run(batches):
-        for batch in bounded(batches, name, batch_bytes):
+        for batch in batches:
             yield pa.record_batch([*batch.drop_columns(name).columns, *compute(batch[name])], names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, name, schema, run)
+
+
+def map_batches(
+    rows: DataFrame,
+    name: str,
+    schema: StructType | str,
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """``mapInArrow`` on batches that are :func:`bounded` by the size of the named column.
+
+    By default Spark sends up to 64 MB at once, and both sides hold several copies of that outside
+    the heap. A session that has no limit of its own gets a smaller one here.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+    return rows.mapInArrow(lambda batches: run(bounded(batches, name, batch_bytes)), schema)
 
 
 def bounded(

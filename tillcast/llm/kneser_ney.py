@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
-from tillcast.llm.batches import bounded, offsets_of
+from tillcast.llm.batches import map_batches, offsets_of
 from tillcast.sources.workspace import materialize
 
 ORDER = 4
@@ -89,7 +89,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
 
     def count(batches):
         parts, n_held = [], 0
-        for batch in bounded(batches, "text"):
+        for batch in batches:
             for label in pc.unique(batch["label"]):
                 grams, _ = character_grams(batch["text"].filter(pc.equal(batch["label"], label)).to_pylist())
                 gram, n = pc.value_counts(grams.view(np.int64)).flatten()
@@ -101,7 +101,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
         if parts:
             yield from summed(parts).to_batches()
 
-    partial = texts.select("label", "text").mapInArrow(count, "label int, gram long, n long")
+    partial = map_batches(texts.select("label", "text"), "text", "label int, gram long, n long", count)
     return partial.groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import bounded, map_values, offsets_of
+from tillcast.llm.batches import map_batches, map_values, offsets_of
 from tillcast.llm.documents import whole_text
 from tillcast.llm.html_blocks import N_FEATURES, PATH_BUCKETS, Measures, block_vectors, leaf_blocks, measure_blocks
 from tillcast.llm.lstm import BiLstm
@@ -62,11 +62,11 @@ def train_block_labeller(
     sample = pages.where(picked).select(whole_text("html"), truth.alias("truth"), F.xxhash64("html").alias("draw"))
 
     def label(batches):
-        for batch in bounded(batches, "html"):
+        for batch in batches:
             examples = [_example(**page, n_blocks=settings.sample_blocks) for page in batch.to_pylist()]
             yield pa.record_batch({"draw": batch["draw"], "example": [rows.tobytes() for rows in examples]})
 
-    rows = sample.mapInArrow(label, "draw long, example binary").orderBy("draw").take(settings.sample_pages)
+    rows = map_batches(sample, "html", "draw long, example binary", label).orderBy("draw").take(settings.sample_pages)
     examples = [np.frombuffer(row.example, np.float32).reshape(-1, N_FEATURES + 1) for row in rows if row.example]
     generator = np.random.default_rng(settings.seed)
     model = BiLstm(N_FEATURES, settings.hidden_units, generator)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
-from tillcast.llm.batches import binary_values, bounded, flat_bytes, offsets_of
+from tillcast.llm.batches import binary_values, flat_bytes, map_batches, offsets_of
 from tillcast.llm.huffman import LONGEST_CODE, Coded, HuffmanCode, code_lengths
 from tillcast.llm.tokens import ID_TYPE, Vocabulary, tokenize
 from tillcast.session import shuffle_partitions
@@ -84,13 +84,13 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: range | None = N
         stored = stored.where(F.col("doc_id").between(doc_ids.start, doc_ids.stop - 1))
 
     def decode(batches):
-        for batch in bounded(batches, "payload", _DECODE_BYTES):
+        for batch in batches:
             n_tokens = batch["n_tokens"].to_numpy()
             coded = Coded(n_tokens, *flat_bytes(batch["payload"]), batch["checkpoints"].flatten().to_numpy())
             ids = binary_values(code.decode(coded).astype(ID_TYPE, copy=False), offsets_of(n_tokens))
             yield batch.select(["doc_id", "start", "n_tokens"]).append_column("ids", ids)
 
-    return stored.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(stored, "payload", "doc_id long, start long, n_tokens long, ids binary", decode, _DECODE_BYTES)
 
 
 def _shard_cuts(tokens: DataFrame) -> np.ndarray:
@@ -111,13 +111,13 @@ def _count(tokens: DataFrame, id_type: np.dtype, n_ids: int, cuts: np.ndarray) -
 
     def count(batches):
         totals = np.zeros(n_counters, np.int64)
-        for batch in bounded(batches, "ids"):
+        for batch in batches:
             totals[:n_ids] += np.bincount(flat_bytes(batch["ids"])[0].view(id_type), minlength=n_ids)
             np.add.at(totals, n_ids + _shards(batch, cuts), batch["n_tokens"].to_numpy())
         used = np.flatnonzero(totals)
         yield pa.record_batch({"counter": used, "n": totals[used]})
 
-    summed = tokens.mapInArrow(count, "counter long, n long").groupBy("counter").sum("n").toArrow()
+    summed = map_batches(tokens, "ids", "counter long, n long", count).groupBy("counter").sum("n").toArrow()
     totals = np.zeros(n_counters, np.int64)
     totals[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
     return totals[:n_ids], totals[n_ids:]
@@ -127,7 +127,7 @@ def _encode(
     tokens: DataFrame, id_type: np.dtype, code: HuffmanCode, cuts: np.ndarray, shard_starts: np.ndarray
 ) -> DataFrame:
     def encode(batches):
-        for batch in bounded(batches, "ids"):
+        for batch in batches:
             data, offsets = flat_bytes(batch["ids"])
             coded, shards = code.encode(data.view(id_type), offsets // id_type.itemsize), _shards(batch, cuts)
             blocks = offsets_of(code.n_blocks(coded.n_tokens)).astype(np.int32)
@@ -142,4 +142,4 @@ def _encode(
                 }
             )
 
-    return tokens.mapInArrow(encode, f"shard int, shard_start long, doc_id long, {_CODED}")
+    return map_batches(tokens, "ids", f"shard int, shard_start long, doc_id long, {_CODED}", encode)
