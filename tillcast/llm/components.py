@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import named
 from tillcast.scaling.lookup import salted_join
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, sized
 
 
 def merge_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -22,28 +22,30 @@ def merge_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
             roots = shortcut
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, n_links: int | None = None) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``parent`` into one link per node, to its component's least.
 
     Each pass hooks every node to its smallest parent, shortcuts that link to the grandparent, and
     moves the node's other links up to the parents of their ends (Liu and Tarjan, "Simple concurrent
     labeling algorithms for connected components", 2019). Links never grow in number, chains halve
     with each pass, and the centres of large components are salted in the joins.
+
+    Args:
+        n_links: About how many links there are at most, which sizes the passes.
     """
-    links = materialize(links.select("node", "parent").distinct())
+    links = materialize(links.select("node", "parent").distinct(), n_links)
     while True:
-        hooks = links.groupBy("node").agg(F.min("parent").alias("hook"))
-        with_hook = salted_join(links, hooks, ["node"], "parent")
+        hooks = sized(links.groupBy("node").agg(F.min("parent").alias("hook")), n_links)
+        with_hook = sized(salted_join(links, hooks, ["node"], "parent"), n_links)
         above = hooks.toDF("parent", "grandparent")
-        with_both = salted_join(with_hook, above, ["parent"], "node", "left", like=links)
+        with_both = sized(salted_join(with_hook, above, ["parent"], "node", "left", like=links), n_links)
 
         is_hook = F.col("parent") == F.col("hook")
         one_end = F.when(is_hook, F.col("node")).otherwise(F.col("hook"))
         other_end = F.coalesce("grandparent", "parent")
-        moved = materialize(
-            with_both.groupBy(*named(node=F.greatest(one_end, other_end), parent=F.least(one_end, other_end)))
-            .agg(F.max(~is_hook | F.col("grandparent").isNotNull()).alias("changed"))
-        )
+        ends = named(node=F.greatest(one_end, other_end), parent=F.least(one_end, other_end))
+        changed = F.max(~is_hook | F.col("grandparent").isNotNull())
+        moved = materialize(with_both.groupBy(*ends).agg(changed.alias("changed")), n_links)
         links = moved.where(F.col("node") != F.col("parent")).drop("changed")
         if moved.where("changed").count() == 0:
             return links

@@ -20,8 +20,8 @@ from tillcast.functions.columns import column, named
 from tillcast.llm.batches import map_values
 from tillcast.llm.documents import bundled, document_id, unbundled, version, whole_text
 from tillcast.scaling.lookup import lookup
-from tillcast.scaling.ordered import number_rows, scan_in_order
-from tillcast.sources.workspace import materialize
+from tillcast.scaling.ordered import number_rows
+from tillcast.sources.workspace import materialize, sized
 
 BUCKET_DOCUMENTS = 2048
 
@@ -54,22 +54,28 @@ def source_targets(
             sources in code point order, null last.
     """
     sources = sizes.groupBy("source").agg(*named(source_size=F.sum("size"), n_documents=F.count("*")))
+    sources = materialize(sources, sizes.count())
+    n_sources, n_words = sources.agg(F.count("*"), F.zeroifnull(F.sum("source_size"))).first()
     if isinstance(weights, Mapping):
         listed = [(name, float(weight)) for name, weight in weights.items()]
         table = sizes.sparkSession.createDataFrame(listed, "source string, weight double")
         sources = lookup(sources, table, ["source"], None, "left", stored=True).fillna(0.0, "weight")
     else:
         dealt = F.lit([float(weight) for weight in weights])[(F.col("position") - 1) % len(weights)]
-        sources = number_rows(sources, [], [F.col("source").isNull(), "source"]).withColumn("weight", dealt)
+        in_order = number_rows(sources, [], [F.col("source").isNull(), "source"], n_sources)
+        sources = materialize(in_order.withColumn("weight", dealt))
 
-    # Capping any set of sources and sharing the rest gives at most the true words per unit of weight,
-    # and the true set is a prefix of the sources in the order in which they reach their caps.
+    # The level, in words per unit of weight, rises until it takes no further source above its cap.
     cap, weight = F.col("source_size") * float(max_epochs), F.col("weight")
-    amounts = {"cap": F.when(weight > 0, cap).otherwise(0.0), "weight": weight, "size": F.col("source_size")}
-    scanned = materialize(scan_in_order(sources, [], [-F.try_divide(cap, weight), "source"], amounts))
-    unclaimed = budget * F.col("overall_size") - (F.col("overall_cap") - F.col("running_cap"))
-    level = scanned.agg(F.max(F.try_divide(unclaimed, F.col("running_weight")))).first()[0] or 0.0
-    return scanned.select("source", "source_size", "n_documents", F.least(cap, level * weight).alias("target"))
+    level, n_capped = 0.0, None
+    while True:
+        is_capped = cap < level * weight
+        unclaimed = budget * n_words - F.sum(F.when(is_capped, cap).otherwise(0.0))
+        shared = F.try_divide(unclaimed, F.sum(F.when(~is_capped, weight)))
+        raised, n_above = sources.agg(shared, F.count_if(is_capped)).first()
+        if raised is None or n_above == n_capped:
+            return sources.select("source", "source_size", "n_documents", F.least(cap, level * weight).alias("target"))
+        level, n_capped = max(level, raised), n_above
 
 
 def plan_mix(
@@ -104,8 +110,9 @@ def plan_mix(
         )
         .agg(*named(words=F.sum("size"), draw=F.xxhash64(F.lit(seed), "doc_id", "version"), chance=F.max(chance)))
     )
+    drawn = _balanced_sample(units, sizes.count())
     copies = (F.floor(epochs) + F.zeroifnull("chance")).cast("int")
-    return lookup(rows, _balanced_sample(units), ["doc_id", "version"], None, "left", stored=True).select(
+    return lookup(rows, drawn, ["doc_id", "version"], None, "left", stored=True).select(
         "doc_id",
         "version",
         "source",
@@ -123,16 +130,16 @@ def apply_mix(documents: DataFrame, plan: DataFrame, source: str = "source") ->
     return unbundled(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
-def _balanced_sample(units: DataFrame) -> DataFrame:
+def _balanced_sample(units: DataFrame, n_units: int) -> DataFrame:
     """The units that are drawn, each with a ``chance`` of 1."""
     fan_in = max(BUCKET_DOCUMENTS // _LANDING_DOCUMENTS, 2)
     drawn = units.limit(0)
     while True:
-        buckets = units.groupBy("stratum", F.pmod("draw", "n_buckets"))
-        flown = materialize(buckets.applyInArrow(_sample_bucket, _UNITS))
+        buckets = sized(units, n_units).groupBy("stratum", F.pmod("draw", "n_buckets"))
+        flown = materialize(buckets.applyInArrow(_sample_bucket, _UNITS), n_units)
         drawn = drawn.unionByName(flown.where(F.col("chance") == 1))
         undecided = flown.where(~F.col("chance").isin(0.0, 1.0))
-        if undecided.count() == 0:
+        if (n_units := undecided.count()) == 0:
             return drawn.select("doc_id", "version", "chance")
         units = undecided.withColumn("n_buckets", F.ceil(F.col("n_buckets") / fan_in))
 

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from tillcast.errors import SettingsError
 from tillcast.functions.columns import named
 from tillcast.llm.projected_search import KdTree, Shard, chi_square_quantile, stopping_radius
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, sized
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_SAMPLE_ROWS_PER_CELL = 16
+_MIN_SAMPLE_PER_CELL, _MAX_SAMPLE_PER_CELL = 16, 256
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class SearchSettings:
         dimensions: The number of projections; it must be even.
         shard_rows: The vectors that a task indexes, and
         block_queries: the queries that it answers.
-        sample_rows: The size of the sample that the top of the tree is fitted on. It also bounds
+        sample_rows: The largest sample that the top of the tree is fitted on. It also bounds
             the number of cells. Every vector is indexed, whatever the sample.
     """
 
@@ -89,13 +89,13 @@ def nearest_neighbours(
 
     square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     n_vectors, width, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square))).first()
-    query_width = queries.agg(F.max(F.size("vector"))).first()[0]
+    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     projection = _Projection(max(width or 1, query_width or 1), longest or 1.0, settings)
     index = _Index(vectors, n_vectors, projection, k, settings)
 
-    at_home = materialize(_best(index.search(index.home_visits(queries)), k))
+    at_home = materialize(_best(index.search(materialize(index.home_visits(queries), n_queries)), k), n_queries)
     floors = at_home.where(F.col("rank") == k).select(*named(vec_id=F.col("query_id"), floor=F.col("score")))
-    elsewhere = index.search(index.further_visits(queries.join(floors, "vec_id", "left")))
+    elsewhere = index.search(materialize(index.further_visits(queries.join(floors, "vec_id", "left")), n_queries))
     return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
 
@@ -110,9 +110,8 @@ class _Index:
         def cell_of(values: pa.Array) -> pa.Array:
             return pa.array(tree.leaves_of(projection.of_vectors(projection.matrix_of(values))))
 
-        placed = materialize(vectors.withColumn("cell", F.arrow_udf(cell_of, "long")("vector")))
-        self._shards = materialize(_parts_per_cell(placed, settings.shard_rows, "n_shards"))
-        self._vectors = placed
+        self._vectors = materialize(vectors.withColumn("cell", F.arrow_udf(cell_of, "long")("vector")), n_vectors)
+        self._shards = materialize(_parts_per_cell(self._vectors, settings.shard_rows, "n_shards"), 2**tree.depth)
 
     def home_visits(self, queries: DataFrame) -> DataFrame:
         """Each query with the cell that it falls into."""
@@ -139,8 +138,8 @@ class _Index:
         return queries.withColumn("cells", F.arrow_udf(cells, "array<long>")("vector", "floor"))
 
     def search(self, queries: DataFrame) -> DataFrame:
-        """Search every shard of each query's ``cells``. The sample size bounds the broadcast cell counts."""
-        visits = materialize(queries).withColumn("cell", F.explode("cells")).drop("cells")
+        """Search all shards of each materialized query's ``cells``. The sample bounds the broadcast cell counts."""
+        visits = queries.withColumn("cell", F.explode("cells")).drop("cells")
         grid = F.broadcast(_parts_per_cell(visits, self._block_queries, "n_blocks").join(self._shards, "cell"))
 
         def tiled(rows: DataFrame, one: str, every: str) -> DataFrame:
@@ -184,10 +183,12 @@ def _fit_top(vectors: DataFrame, n_vectors: int, projection: _Projection, settin
     def project(values: pa.Array) -> pa.Array:
         return pa.array(projection.of_vectors(projection.matrix_of(values)).tolist(), pa.list_(pa.float64()))
 
-    sampled = vectors.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(n_vectors, 1))) < settings.sample_rows)
+    n_cells = math.ceil(n_vectors / settings.shard_rows)
+    n_sampled = min(settings.sample_rows, _MAX_SAMPLE_PER_CELL * n_cells)
+    sampled = sized(vectors, n_vectors).where(F.pmod(F.xxhash64("vec_id"), F.lit(max(n_vectors, 1))) < n_sampled)
     sample = sampled.select("vec_id", F.arrow_udf(project, "array<double>")("vector").alias("point")).toArrow()
     points = pc.list_flatten(sample.sort_by("vec_id")["point"]).to_numpy().reshape(-1, settings.dimensions)
-    n_cells = min(math.ceil(n_vectors / settings.shard_rows), len(points) // _SAMPLE_ROWS_PER_CELL)
+    n_cells = min(n_cells, len(points) // _MIN_SAMPLE_PER_CELL)
     return KdTree(points, max(n_cells - 1, 0).bit_length())
 
 

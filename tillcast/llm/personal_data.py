@@ -10,15 +10,15 @@ matches, and an unknown instance from its confident patterns, in turns (Agichtei
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import named, record
+from tillcast.functions.columns import named
 from tillcast.llm.batches import map_values
 from tillcast.llm.documents import ROW, bundled, document_id, unbundled, version, whole_text
 from tillcast.llm.identifiers import BASE_KINDS, mentions
 from tillcast.scaling.lookup import lookup
-from tillcast.sources.workspace import materialize, spool
+from tillcast.sources.workspace import materialize, sized, spool
 
 RULE, SEED, PATTERN = "rule", "seed", "pattern"
 
@@ -72,36 +72,21 @@ def find_personal_data(
         found = lookup(found, listed, ["value"], "doc_id", "left")
         found = found.withColumns({"origin": origin, "kind": F.coalesce("kind", "listed")})
 
+    n_edges = found.agg(F.sum(F.size("patterns") + 1)).first()[0] or 0
     place = ["version", "start", "end"]
     certain = found.where(F.col("kind").isNotNull()).select(*place, "kind", "origin", F.lit(1.0).alias("confidence"))
     slots = found.where(F.col("kind").isNull()).select("doc_id", *place, F.explode("patterns").alias("pattern"))
-    matched = lookup(slots, learn_patterns(found, settings), ["pattern"], "doc_id", stored=True)
-    discovered = _most_confident(matched, place).withColumn("origin", F.lit(PATTERN))
+    matched = lookup(slots, _learn_patterns(found, n_edges, settings), ["pattern"], "doc_id", stored=True)
+    discovered = sized(_most_confident(matched, place), n_edges).withColumn("origin", F.lit(PATTERN))
 
     rank = F.array_position(F.lit(list(BASE_KINDS)), F.col("kind"))
-    span = record(start=F.col("start"), rank=rank, **{name: F.col(name) for name in ("end", "kind", "origin", "confidence")})
+    span = F.struct("start", rank.alias("rank"), "end", "kind", "origin", "confidence")
     ordered = F.transform(F.sort_array(F.collect_set(span)), lambda one: one.dropFields("rank"))
     spans = certain.unionByName(discovered).groupBy("version").agg(ordered.alias("spans"))
-    rows = lookup(scanned.select("doc_id", "version"), spans, ["version"], "doc_id", "left")
+    rows = lookup(scanned.select("doc_id", "version"), sized(spans, n_edges), ["version"], "doc_id", "left")
     return rows.withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def learn_patterns(found: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
-    """The confident ``pattern``, ``kind`` and ``confidence`` from mentions' ``value``, ``kind`` and ``patterns``."""
-    edges = materialize(found.select("value", F.explode("patterns").alias("pattern")).distinct())
-    seeds = found.where(F.col("kind").isNotNull()).groupBy("value").agg(F.min("kind").alias("kind"))
-    known = materialize(seeds.withColumn("confidence", F.lit(1.0)))
-    patterns = _score_patterns(edges, known, settings)
-    for _ in range(settings.iterations - 1):
-        reached = _most_confident(lookup(edges, patterns, ["pattern"], "value", stored=True), ["value"])
-        new = materialize(reached.join(known, "value", "left_anti"))
-        if new.count() == 0:
-            break
-        known = known.unionByName(new)
-        patterns = _score_patterns(edges, known, settings)
-    return patterns
-
-
 def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
     """All ``documents`` and columns, with each span of :func:`find_personal_data` replaced by ``[KIND]``.
 
@@ -118,18 +103,35 @@ def redact(documents: DataFrame, found: DataFrame) -> DataFrame:
     return unbundled(rows.withColumn("text", F.arrow_udf(replaced, "string")(affected, "spans")), F.col("text"))
 
 
-def _score_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrapping) -> DataFrame:
+def _learn_patterns(found: DataFrame, n_edges: int, settings: Bootstrapping) -> DataFrame:
+    """The confident ``pattern``, ``kind`` and ``confidence`` from mentions' ``value``, ``kind`` and ``patterns``."""
+    edges = materialize(found.select("value", F.explode("patterns").alias("pattern")).distinct(), n_edges)
+    seeds = found.where(F.col("kind").isNotNull()).groupBy("value").agg(F.min("kind").alias("kind"))
+    known = materialize(seeds.withColumn("confidence", F.lit(1.0)), n_edges)
+    patterns = _score_patterns(edges, n_edges, known, settings)
+    for _ in range(settings.iterations - 1):
+        reached = _most_confident(lookup(edges, patterns, ["pattern"], "value", stored=True), ["value"])
+        new = materialize(reached.join(known, "value", "left_anti"), n_edges)
+        if new.count() == 0:
+            break
+        known = known.unionByName(new)
+        patterns = _score_patterns(edges, n_edges, known, settings)
+    return patterns
+
+
+def _score_patterns(edges: DataFrame, n_edges: int, known: DataFrame, settings: Bootstrapping) -> DataFrame:
     # Decimals sum exactly, so partitioning can't move a pattern across the threshold.
     weight = F.coalesce("confidence", F.lit(settings.unknown_weight)).cast("decimal(8,6)")
     by_kind = (
         lookup(edges, known, ["value"], "pattern", "left", stored=True)
         .groupBy("pattern", "kind")
         .agg(F.sum(weight).alias("support"))
+        .transform(sized, n_edges)
     )
     strongest = F.max(F.when(F.col("kind").isNotNull(), F.struct("support", "kind")))
     confidence = strongest["support"] / (F.sum("support") + float(settings.doubt))
     scored = by_kind.groupBy("pattern").agg(*named(kind=strongest["kind"], confidence=confidence))
-    return materialize(scored.where(F.col("confidence") >= settings.min_confidence))
+    return materialize(scored.where(F.col("confidence") >= settings.min_confidence), n_edges)
 
 
 def _most_confident(matches: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillcast.errors import SettingsError
-from tillcast.functions.columns import named
 from tillcast.llm.batches import map_values
 from tillcast.llm.components import smallest_reachable
 from tillcast.llm.documents import ROW, bundled, document_id, unbundled, whole_text
 from tillcast.llm.hamming import BITS, bit_matrix, linked_groups
 from tillcast.scaling.lookup import lookup, salted_join
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, sized
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -59,9 +58,10 @@ def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> Data
     if not 0 <= max_distance < BITS // 2:
         raise SettingsError(f"max_distance must be from 0 to {BITS // 2 - 1}")
     rows = materialize(rows.select("doc_id", "fingerprint"))
-    distinct = materialize(rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    roots = smallest_reachable(_near_links(distinct, max_distance))
-    classes = distinct.join(roots, "node", "left").select(
+    n_rows = rows.count()
+    distinct = materialize(rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")), n_rows)
+    roots = smallest_reachable(_near_links(distinct, n_rows, max_distance), n_rows)
+    classes = sized(distinct.join(roots, "node", "left"), n_rows).select(
         "fingerprint", F.coalesce("parent", "node").alias("component_id")
     )
     return salted_join(rows, classes, ["fingerprint"], "doc_id", "left")
@@ -110,24 +110,24 @@ def _bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 
     More fingerprints get more parts, and so more and longer masks, to keep unrelated ones apart.
     """
-    n_parts = max_distance + 1
-    while n_parts < 2 * max_distance and n_fingerprints > _MEAN_BUCKET_ROWS * 2 ** (BITS * (1 - max_distance / n_parts)):
+    n_parts, n_buckets = max_distance + 1, n_fingerprints / _MEAN_BUCKET_ROWS
+    while n_parts < 2 * max_distance and 2 ** (BITS * (1 - max_distance / n_parts)) < n_buckets:
         n_parts += 1
     parts = [sum(1 << bit for bit in range(part, BITS, n_parts)) for part in range(n_parts)]
     masks = [sum(chosen) for chosen in combinations(parts, n_parts - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _near_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+def _near_links(distinct: DataFrame, n_fingerprints: int, max_distance: int) -> DataFrame:
     """Links from a ``node`` to a smaller ``parent`` that connect what all near pairs would connect."""
-    n_fingerprints = distinct.count()
     masks = _bucket_masks(n_fingerprints, max_distance)
     n_cells = math.ceil(max(n_fingerprints, 1) * len(masks) / CELL_ROWS)
     buckets = F.expr(f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in masks)})")
     entries = distinct.withColumn("bucket", F.explode(buckets)).withColumn("cell", F.pmod("bucket", F.lit(n_cells)))
 
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("n_chunks"))
-    entries = lookup(entries, sizes.where(F.col("n_chunks") > 2), ["cell"], "node", "left").fillna(1, "n_chunks")
+    crowded = sized(sizes.where(F.col("n_chunks") > 2), n_cells)
+    entries = lookup(entries, crowded, ["cell"], "node", "left").fillna(1, "n_chunks")
     chunk = F.pmod(F.xxhash64("fingerprint"), "n_chunks")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("n_chunks") - 1), chunk)
     return (
