@@ -50,7 +50,7 @@ def source_targets(
     its source's size; the excess goes to the others, by weight, until none is above.
 
     Args:
-        weights: By source, where any other source weighs 0. Or a list that is dealt round the
+        weights: By source, where any other source weighs 0. Or a list that repeats over the
             sources in code point order, null last.
     """
     sources = sizes.groupBy("source").agg(*named(source_size=F.sum("size"), n_documents=F.count("*")))

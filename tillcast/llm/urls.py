@@ -52,7 +52,7 @@ def path_of(url: Column) -> Column:
 
 
 def label_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
-    """Weak labels for a crawl without reviewed ones: ``blocked`` if one of the words is in the host."""
+    """Weak labels for a crawl that has no others: ``blocked`` if one of the words is in the host."""
     pattern = f"(?<![a-z])({'|'.join(map(re.escape, words))})(?![a-z])"
     return pages.select("url", host_of(F.col("url")).rlike(pattern).alias("blocked"))
 
