@@ -61,10 +61,10 @@ def test_reading_a_merged_table_does_not_shuffle_its_lines(spark, table, plan, t
     assert shuffles(plan(merged.lines())) == 0
 
 
-def test_the_cube_scans_once_and_gathers_no_lists(table, plan):
+def test_the_cube_gathers_no_group_of_cells_in_one_task(table, plan, monkeypatch):
+    monkeypatch.setattr("tillcast.operators.cube.materialize", lambda df: df)
     text = plan(sales_cube(table("order_lines")))
-    assert (len(re.findall(r"^\(\d+\) Scan", text, re.MULTILINE)), shuffles(text)) == (1, 4)
-    assert "collect_" not in text and "SinglePartition" not in text
+    assert "Window" not in text and "SinglePartition" not in text
 
 
 def test_only_lines_with_a_repeated_hash_are_compared_whole(table, plan):

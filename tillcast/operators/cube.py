@@ -1,65 +1,72 @@
 """Sales and exact distinct counts for every combination of a reporting tool's filters."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import named
 from tillcast.functions.dates import month_start
 from tillcast.functions.money import total, total_count
+from tillcast.scaling.lookup import lookup
+from tillcast.sources.workspace import materialize
 
 DIMENSIONS = ("month", "region", "category", "segment")
 
-_BITS = {name: 2**index for index, name in enumerate(reversed(DIMENSIONS))}
-_ALL_BITS = sum(_BITS.values())
-_LINES, _ORDERS, _CUSTOMERS = range(3)
+_DISTINCT_COUNTS = {"n_orders": "order_id", "n_customers": "customer_id"}
 
 
 def sales_cube(lines: DataFrame) -> DataFrame:
     """One row per subset of the dimensions and group; ``rolled_up`` has a bit for each one left out.
 
-    ``cube`` with two distinct counts would shuffle every line 48 times. Here one scan gives the
-    distinct pairs of finest cell and id. An id can be counted twice only along the dimensions on
-    which its cells differ, which are few for most ids. So only those are rolled up id by id, within
-    the task that has the id's cells. The others are rolled up afterwards, by adding counts.
+    ``cube`` with two distinct counts would shuffle every line 48 times. Here the groups are numbered
+    first. An order or customer is then shuffled once, with the finest cells that it occurs in, and
+    is counted in the groups that those belong to. The cube's size bounds what one id collects.
     """
-    kind, nothing = F.col("kind"), F.lit(None).cast("string")
-    ids = F.array(nothing, F.col("order_id").cast("string"), F.col("customer_id").cast("string"))
-    pairs = (
-        lines.withColumn("month", month_start("order_date"))
-        .select(*DIMENSIONS, "sales", F.posexplode(ids).alias("kind", "id"))
-        .where((kind == _LINES) | F.col("id").isNotNull())
-        .groupBy("kind", "id", *DIMENSIONS)
-        .agg(*named(sales=F.sum(F.when(kind == _LINES, F.col("sales"))), n_lines=F.count("*")))
+    lines = lines.withColumn("month", month_start("order_date"))
+    memberships = materialize(_memberships(lines))
+    groups = memberships.groupBy("group", "rolled_up", "labels").agg(
+        total("sales").alias("total_sales"), total_count("n_lines").alias("n_lines")
     )
+    cells = materialize(memberships.groupBy("cell", *DIMENSIONS).agg(F.collect_list("group").alias("groups")))
+    located = lookup(lines, cells.drop("groups"), DIMENSIONS, spread_by="line_id", stored=True)
+    for name, id_col in _DISTINCT_COUNTS.items():
+        counts = _ids_per_group(located.dropna(subset=id_col), id_col, cells)
+        groups = groups.join(counts.withColumnRenamed("count", name), "group", "left").fillna(0, name)
+    return groups.select("rolled_up", "labels.*", "total_sales", "n_lines", *_DISTINCT_COUNTS)
 
-    same_id = Window.partitionBy("kind", "id", "cell")
-    differs = [(~F.col(name).eqNullSafe(F.first(name).over(same_id))).cast("int") * _BITS[name] for name in _BITS]
-    sums = named(sales=F.sum("sales"), n_lines=F.sum("n_lines"))
-    counts = (
-        # The totals have no id. Each of their cells stands alone, and they don't meet in one task.
-        pairs.withColumn("cell", F.when(kind == _LINES, F.hash(*DIMENSIONS)))
-        .withColumn("differs", sum(differs))
-        .withColumns({"varying": F.bit_or("differs").over(same_id), "rolled_up": F.lit(0)})
-        .transform(_roll_up, F.col("varying"))
-        .groupBy("kind", "id", "cell", "varying", "rolled_up", *DIMENSIONS)
-        .agg(*sums)
-        .groupBy("kind", "varying", "rolled_up", *DIMENSIONS)
-        .agg(*sums, F.count("*").alias("n_ids"))
-    )
-    measures = named(
-        total_sales=total("sales"),
-        n_lines=total_count(F.when(kind == _LINES, F.col("n_lines"))),
-        n_orders=total_count(F.when(kind == _ORDERS, F.col("n_ids"))),
-        n_customers=total_count(F.when(kind == _CUSTOMERS, F.col("n_ids"))),
+
+def _memberships(lines: DataFrame) -> DataFrame:
+    """One row per finest ``cell`` and subset, with the ``labels`` and the number of its ``group``."""
+    n_subsets = 2 ** len(DIMENSIONS)
+    labels = [
+        F.when(F.getbit("rolled_up", F.lit(len(DIMENSIONS) - 1 - index)) == 0, F.col(name)).alias(name)
+        for index, name in enumerate(DIMENSIONS)
+    ]
+    cells = materialize(
+        lines.groupBy(*DIMENSIONS)
+        .agg(total("sales").alias("sales"), F.count("*").alias("n_lines"))
+        .withColumn("cell", F.monotonically_increasing_id())
     )
-    return _roll_up(counts, _ALL_BITS - F.col("varying")).groupBy("rolled_up", *DIMENSIONS).agg(*measures)
+    subsets = cells.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(n_subsets - 1))))
+    subsets = subsets.withColumn("labels", F.struct(*labels))
+    # Every cell belongs to the grand total, so a window by group would put them all into one task.
+    group = F.min("cell") * n_subsets + F.col("rolled_up")
+    numbers = subsets.groupBy("rolled_up", "labels").agg(group.alias("group"))
+    return lookup(subsets, numbers, ["rolled_up", "labels"], spread_by="cell")
 
 
-def _roll_up(rows: DataFrame, dimensions: Column) -> DataFrame:
-    """Repeat each row for every subset of the ``dimensions`` bits, with the subset's labels left out."""
-    masks = range(_ALL_BITS + 1)
-    subsets = [[subset for subset in masks if subset & mask == subset] for mask in masks]
-    subset = F.col("subset")
-    labels = {name: F.when(subset.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _BITS.items()}
-    repeated = rows.withColumn("subset", F.explode(F.lit(subsets)[dimensions]))
-    return repeated.withColumns({**labels, "rolled_up": F.col("rolled_up") + subset})
+def _ids_per_group(lines: DataFrame, id_col: str, cells: DataFrame) -> DataFrame:
+    """Ids that occur in the same cells, as most orders do with many others, are counted together."""
+    patterns = (
+        lines.groupBy(id_col)
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+        .groupBy("cells")
+        .agg(F.min(id_col).alias("pattern"), F.count("*").alias("n_ids"))
+        .select("pattern", "n_ids", F.explode("cells").alias("cell"))
+    )
+    return (
+        lookup(patterns, cells.select("cell", "groups"), ["cell"], spread_by="pattern", stored=True)
+        .groupBy("pattern", "n_ids")
+        .agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
+        .select(F.explode("groups").alias("group"), "n_ids")
+        .groupBy("group")
+        .agg(F.sum("n_ids").alias("count"))
+    )
