@@ -1,13 +1,14 @@
-"""Loading the CSV files that branches deliver."""
+"""Loading the CSV files that branches deliver, and the tables of a reporting tool."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.operators import deliveries
 from tillcast.plans.end_to_end import FilesToReports
 from tillcast.plans.ingestion import CLEAN, backfill_deliveries, ingest
+from tillcast.plans.star_schema import StarSchema
 from tillcast.sources.inputs import read_deliveries
 from tillcast.sources.store import TableStore
-from tillcast.sources.tables import table_path
+from tillcast.sources.tables import load, table_path
 from tillcast.sources.workspace import new_folder
 
 
@@ -49,5 +50,12 @@ def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.reports().read("timeline")
 
 
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lines as facts and dimensions in two loads, and return them joined again."""
+    star = StarSchema(spark, new_folder(spark, "star-schema"))
+    star.backfill(load(spark, data_dir, "order_lines"))
+    return star.lines()
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_deliveries(spark, table_path(data_dir, "export_files"))

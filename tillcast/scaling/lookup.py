@@ -32,6 +32,7 @@ def lookup(
     spread_by: str | None,
     how: str = "inner",
     stored: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, null being a key like any other.
 
@@ -43,6 +44,7 @@ def lookup(
         spread_by: A column that varies among the rows of one key; None if no key has many rows.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         stored: Whether the table is already cheap to read again, and so needs no checkpoint.
+        like: See :func:`salted_join`. It keeps a chain of lookups from running its earlier joins twice.
     """
     if not stored:
         table = materialize(table)
@@ -50,7 +52,7 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how)
     if spread_by is None:
         return _join(rows, table, keys, how)
-    return salted_join(rows, table, keys, spread_by, how)
+    return salted_join(rows, table, keys, spread_by, how, like)
 
 
 def salted_join(
