@@ -146,6 +146,7 @@ def awkward(seed: int = 7, n_lines: int = 2500) -> dict[str, list[dict]]:
         "order_lines": lines,
         "line_changes": _awkward_changes(rng, lines),
         "raw_lines": raw,
+        "partner_lines": [row | {"export_id": min(index % 7, 3)} for index, row in enumerate(raw)],
         "export_files": _awkward_deliveries(rng, raw),
         "forecast_settings": _awkward_settings(),
         "dashboard_ranges": _awkward_ranges(),

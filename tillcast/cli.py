@@ -22,7 +22,9 @@ from tillcast.plans.exports import ExportFormat, open_export
 from tillcast.plans.forecast import SUMMARY, ReportFolder, run_forecast, run_scenarios
 from tillcast.plans.inspection import run_inspection, to_cents
 from tillcast.plans.line_table import LineTable
+from tillcast.plans.onboarding import onboard_exports
 from tillcast.plans.restatement import refresh_timeline
+from tillcast.plans.star_schema import StarSchema
 from tillcast.queries.catalog import all_queries
 from tillcast.session import build_session
 from tillcast.settings import ForecastSettings
@@ -88,6 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
     clean = _with_export_options(_with_formats(add(_clean, "export", "output")))
     clean.add_argument("--strict", action="store_true", help="stop if a date or record is unreadable")
 
+    _with_settings(_with_multiline(_with_input_format(add(_onboard, "exports", "output"))))
     _with_settings(_with_formats(add(_forecast, "lines", "reports")))
     _with_settings(_with_formats(add(_verify, "lines", "reports", "output")))
     _with_input_format(add(_scenarios, "lines", "settings", "output"))
@@ -106,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     _with_settings(add(_refresh, "lines", "changes", "store"))
     enrich = add(_enrich, "lines", "output")
     enrich.add_argument("--month", type=datetime.date.fromisoformat, help="any day of the one to publish")
+    add(_star, "lines", "store")
     add(_train, "table", "output", model=list(_TRAINING))
 
     stream = add(_stream, "folder", "store", job=list(_STREAMS))
@@ -140,6 +144,12 @@ def _rejects(spark: SparkSession, args: Arguments) -> None:
     _show(rejected.groupBy("reason", "faulty_columns").sum("n_rows").orderBy("reason", "faulty_columns"))
 
 
+def _onboard(spark: SparkSession, args: Arguments) -> None:
+    """Profile, clean and forecast each of many stacked partner exports on its own."""
+    written = ExportFormat(args.input_format, multiline=args.multiline)
+    _show(onboard_exports(spark, args.exports, args.output, _settings(args), written).orderBy("export_id"))
+
+
 def _forecast(spark: SparkSession, args: Arguments) -> None:
     """Write the five reports from sales lines, and the forecast's headline figures."""
     formats = args.input_format, args.format
@@ -210,6 +220,11 @@ def _enrich(spark: SparkSession, args: Arguments) -> None:
     publishing.publish_enriched(read_table(spark, args.lines, schemas.ORDER_LINES), args.output, args.month)
 
 
+def _star(spark: SparkSession, args: Arguments) -> None:
+    """Add sales lines to a star schema whose keys never change."""
+    print(json.dumps(StarSchema(spark, args.store).load(read_table(spark, args.lines, schemas.ORDER_LINES))))
+
+
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train a model, save it with its predictions, and print its quality."""
     train, schema = _TRAINING[args.model]
@@ -252,9 +267,13 @@ def _with_date_inference(parser: argparse.ArgumentParser) -> argparse.ArgumentPa
 
 
 def _with_export_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    return _with_date_inference(_with_multiline(parser))
+
+
+def _with_multiline(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     meaning = "whether CSV values hold line breaks, which keep files from being split; default: find out"
     parser.add_argument("--multiline", action=argparse.BooleanOptionalAction, help=meaning)
-    return _with_date_inference(parser)
+    return parser
 
 
 def _with_formats(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:

@@ -83,9 +83,14 @@ def coerce_sales(df: DataFrame, amount_col: str = "sales") -> DataFrame:
     return df.withColumn(amount_col, raw_text.amount(column(amount_col).cast("string")))
 
 
-def read_fields(raw: DataFrame) -> DataFrame:
-    """Rows in the form in which they are compared, with the flag ``bad_date``."""
-    dates = {f"_{name}": raw_text.day_first_date(F.col(name)) for name in DATE_COLUMNS}
+def read_fields(raw: DataFrame, readings: Mapping[str, Column] | None = None) -> DataFrame:
+    """Rows in the form in which they are compared, with the flag ``bad_date``.
+
+    Args:
+        readings: The date that each date column holds, null if unreadable. By default it is day first.
+    """
+    readings = readings or {name: raw_text.day_first_date(F.col(name)) for name in DATE_COLUMNS}
+    dates = {f"_{name}": readings[name] for name in DATE_COLUMNS}
     lost = [F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in DATE_COLUMNS]
     return (
         nullify_missing(raw.select("*", computed_once(**dates)))
@@ -134,9 +139,9 @@ def is_complete() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in REQUIRED_VALUES))
 
 
-def count_copies(raw: DataFrame) -> DataFrame:
+def count_copies(raw: DataFrame, readings: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per set of equal rows, with its ``bad_date`` flag and its number of ``_copies``."""
-    fields = read_fields(raw)
+    fields = read_fields(raw, readings)
     return fields.groupBy(*map(column, fields.columns)).agg(F.count("*").alias("_copies"))
 
 

@@ -15,6 +15,7 @@ from tillcast.functions import raw_text
 from tillcast.functions.columns import column
 from tillcast.functions.money import total_count
 from tillcast.operators.profiling import cells
+from tillcast.scaling.lookup import lookup
 
 # In order of preference. A two-digit year means 2000 to 2099.
 CANDIDATE_FORMATS = (
@@ -55,14 +56,8 @@ _TIME_OF_DAY = r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 
 def date_format_votes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column and format that reads any of it: the values read, and whether it wins."""
-    value = F.col("value")
-    spellings = (
-        cells(df, columns)
-        .where(raw_text.present(value).isNotNull())
-        .groupBy("column_name", "value")
-        .count()
-    )
-    fits = F.array(*(_believable(_parsed(value, name)).isNotNull() for name in CANDIDATE_FORMATS))
+    spellings = _present_cells(df, columns).groupBy("column_name", "value").count()
+    fits = _fits(F.col("value"))
     by_votes = Window.partitionBy("column_name").orderBy(F.desc("n_readable"), "preference")
     return (
         spellings.select("column_name", "count", F.posexplode(fits).alias("preference", "fits"))
@@ -89,6 +84,36 @@ def infer_formats(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return winners.agg(F.map_from_entries(pairs)).first()[0]
 
 
+def formats_by_key(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
+    """A vote within each key's rows: ``<column>_format`` is the winner, or null if nothing is readable.
+
+    A key without any readable value has no row. The keys share one calendar, so each spelling is
+    tried against the formats once and not once per key.
+    """
+    values = _present_cells(df, columns, key)
+    spellings = values.select("value").distinct().withColumn("fits", _fits(F.col("value")))
+    votes = (
+        lookup(values.groupBy(key, "column_name", "value").count(), spellings, ["value"], spread_by=key)
+        .select(key, "column_name", "count", F.posexplode("fits").alias("preference", "fits"))
+        .where("fits")
+        .groupBy(key, "column_name", "preference")
+        .agg(F.sum("count").alias("n_readable"))
+    )
+
+    def winner(name: str) -> Column:
+        standing = F.when(F.col("column_name") == name, F.struct(-F.col("n_readable"), "preference"))
+        return F.min_by(F.lit(list(CANDIDATE_FORMATS))[F.col("preference")], standing)
+
+    return votes.groupBy(key).agg(*(winner(name).alias(f"{name}_format") for name in columns))
+
+
+def date_in_format(text: Column, date_format: Column) -> Column:
+    """The date in the candidate format that its row names; null if it doesn't fit or none is named."""
+    attempts = (F.when(date_format == name, _parsed(text, name)) for name in CANDIDATE_FORMATS)
+    # The lambda binds the parsed date, which a plain expression would parse again for each use.
+    return F.transform(F.array(F.coalesce(*attempts)), _believable)[0]
+
+
 def parse_inferred_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read each column in its inferred format.
 
@@ -118,6 +143,15 @@ def respell_day_first(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return parse_inferred_dates(df, columns).withColumns(day_first).select(*map(column, df.columns))
 
 
+def _present_cells(df: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    return cells(df, columns, *kept).where(raw_text.present(F.col("value")).isNotNull())
+
+
+def _fits(text: Column) -> Column:
+    """For each candidate format, whether it reads the text."""
+    return F.array(*(_believable(_parsed(text, name)).isNotNull() for name in CANDIDATE_FORMATS))
+
+
 def _parsed(text: Column, date_format: str) -> Column:
     """The date in this format, ignoring outer spaces and a time of day; null if it doesn't fit."""
     tokens = re.findall(r"d+|M+|y+|.", date_format)

@@ -1,6 +1,6 @@
 """The standard sales reports. As is usual in them, an "order" here is one sales line."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,16 +46,16 @@ def sales_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_category_sales(totals: DataFrame) -> DataFrame:
+def monthly_category_sales(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Sales per month label and category, from day totals by category."""
-    return totals.groupBy(month_year("date").alias("month_year"), "category").agg(
+    return totals.groupBy(*keys, month_year("date").alias("month_year"), "category").agg(
         total("revenue").alias("monthly_sales")
     )
 
 
-def region_summary(totals: DataFrame, by: str = "region") -> DataFrame:
+def region_summary(totals: DataFrame, by: str = "region", keys: Sequence[str] = ()) -> DataFrame:
     """The sum, number and rounded mean of the amounts per region, from day totals by region."""
-    return totals.groupBy(by).agg(
+    return totals.groupBy(*keys, by).agg(
         total("revenue").alias("total_sales"),
         total_count("n_priced").alias("order_count"),
         round_cents(ratio(F.sum("revenue"), F.sum("n_priced")), AMOUNT).alias("avg_order_value"),

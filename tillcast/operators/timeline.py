@@ -1,7 +1,7 @@
 """The revenue timeline: recent daily revenue, its moving average, and a growth forecast.
 
 With ``keys``, each function handles one series per key in parallel. The anchor, from which every
-forecast starts, is always the latest date of the whole table.
+forecast starts, is the latest date of the whole table, or with ``own_anchors`` that of each series.
 """
 
 from collections.abc import Sequence
@@ -58,14 +58,14 @@ def tag_history(smoothed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return smoothed.withColumns(tags).select(*keys, *schemas.HISTORY.names)
 
 
-def daily_baseline(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def daily_baseline(daily: DataFrame, keys: Sequence[str] = (), own_anchors: bool = False) -> DataFrame:
     """The anchor, and the unrounded mean revenue and order count of the days that had lines."""
     baseline = daily.groupBy(*keys).agg(
         F.max("date").alias("anchor_date"),
         exact_mean("actual_revenue").alias("avg_daily_revenue"),
         exact_mean("order_count").alias("avg_daily_orders"),
     )
-    if keys:
+    if keys and not own_anchors:
         return baseline.withColumn("anchor_date", daily.agg(F.max("date")).scalar())
     return baseline.where(F.col("anchor_date").isNotNull())
 
@@ -86,10 +86,11 @@ def linear_growth_forecast(
     horizon: Column | int = STANDARD.horizon_days,
     daily_growth: Column | float = STANDARD.daily_growth,
     keys: Sequence[str] = (),
+    own_anchors: bool = False,
 ) -> DataFrame:
     """The forecast report: mean daily revenue, grown linearly for each day after the anchor."""
     revenue = round_cents(grown(F.col("avg_daily_revenue"), F.col("step"), daily_growth))
-    return future_dates(daily_baseline(daily, keys), horizon).select(
+    return future_dates(daily_baseline(daily, keys, own_anchors), horizon).select(
         *keys, "date", revenue.alias("forecast_revenue"), F.lit(FORECAST).alias("data_type")
     )
 
@@ -112,11 +113,11 @@ def sort_timeline(timeline: DataFrame) -> DataFrame:
 
 
 def timeline_of_days(
-    daily: DataFrame, settings: ForecastSettings = STANDARD, keys: Sequence[str] = ()
+    daily: DataFrame, settings: ForecastSettings = STANDARD, keys: Sequence[str] = (), own_anchors: bool = False
 ) -> DataFrame:
     """The timeline of a window's daily revenue, which is read twice and should be materialized."""
     history = tag_history(rolling_average(daily, settings.rolling_rows, keys), keys)
-    forecast = linear_growth_forecast(daily, settings.horizon_days, settings.daily_growth, keys)
+    forecast = linear_growth_forecast(daily, settings.horizon_days, settings.daily_growth, keys, own_anchors)
     return combine_timeline(history, forecast, keys)
 
 
@@ -140,10 +141,13 @@ def forecast_summary(lines: DataFrame, settings: ForecastSettings = STANDARD) ->
     return summary_of_totals(day_totals(lines, period=window), window, settings)
 
 
-def summary_of_totals(totals: DataFrame, window: Period, settings: ForecastSettings = STANDARD) -> DataFrame:
-    """The headline figures from the window's day totals, by any keys."""
-    days = totals.groupBy("date").agg(*(F.sum(name).alias(name) for name in ("n_lines", "revenue", "order_count")))
-    baseline = days.agg(
+def summary_of_totals(
+    totals: DataFrame, window: Period, settings: ForecastSettings = STANDARD, keys: Sequence[str] = ()
+) -> DataFrame:
+    """The headline figures from the window's day totals of any grain. Its bounds may aggregate ``date``."""
+    sums = (F.sum(name).alias(name) for name in ("n_lines", "revenue", "order_count"))
+    days = totals.groupBy(*keys, "date").agg(*sums)
+    baseline = days.groupBy(*keys).agg(
         window.start.alias("window_start"),
         window.end.alias("window_end"),
         total_count("n_lines").alias("n_rows"),

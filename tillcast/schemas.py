@@ -69,6 +69,7 @@ RAW_LINES = _schema(
     sales=_TEXT,
     note=_TEXT,
 )
+PARTNER_LINES = StructType([*RAW_LINES, StructField("export_id", _LONG)])
 EXPORT_FILES = _schema(file_id=_LONG, file_name=_TEXT, delivered_at=_TIME, csv_text=_TEXT)
 PARSED_DELIVERIES = _schema(
     file_id=_LONG,

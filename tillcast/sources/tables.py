@@ -12,6 +12,7 @@ from tillcast.sources.files import child, own_table, require_input
 DECLARED_SCHEMAS = {
     "order_lines": schemas.ORDER_LINES,
     "raw_lines": schemas.RAW_LINES,
+    "partner_lines": schemas.PARTNER_LINES,
     "export_files": schemas.EXPORT_FILES,
     "line_changes": schemas.LINE_CHANGES,
     "forecast_settings": schemas.FORECAST_SETTINGS,
