@@ -4,10 +4,16 @@ import re
 
 import pytest
 
+from tests.support.scans import counting_rows
+from tillcast.forecasting.allocation import customer_targets, forecast_by_product
 from tillcast.operators import changes, cleaning, deliveries, reports, timeline
+from tillcast.operators.charts import chart_points
 from tillcast.operators.cube import sales_cube
 from tillcast.operators.enrichment import enrich
+from tillcast.operators.dimensions import members_in
+from tillcast.operators.partners import DatedExports
 from tillcast.operators.quality import double_booked_lines
+from tillcast.plans.forecast import build_reports
 from tillcast.plans.line_table import LineTable
 from tillcast.queries.catalog import all_queries
 from tillcast.sources.tables import load
@@ -76,6 +82,30 @@ def test_listing_labels_reads_only_the_columns_that_decide_on_a_row(spark, folde
     assert "note" not in plan(all_queries()["distinct_values_sorted"](spark, folders["small"]))
 
 
+@pytest.mark.parametrize("allocate", [forecast_by_product, customer_targets])
+def test_an_allocation_scans_once_for_the_anchor_and_once_for_the_window(table, allocate):
+    lines, n_read = counting_rows(table("order_lines"))
+    allocate(lines).collect()
+    assert n_read.value == 2 * table("order_lines").count()
+
+
+def test_the_charts_scan_the_history_once(table):
+    saved = build_reports(table("order_lines"))
+    lines, n_read = counting_rows(table("order_lines"))
+    chart_points(saved["history"], saved["forecast"], saved["region_summary"], lines).collect()
+    assert n_read.value == table("order_lines").count()
+
+
+def test_the_members_of_all_dimensions_are_found_without_sorting_the_lines(table, plan):
+    text = plan(members_in(table("order_lines")))
+    assert shuffles(text) == 1 and "Sort" not in text
+
+
+def test_the_rows_of_a_partner_export_are_shuffled_once_and_never_by_export_alone(table, plan):
+    text = plan(DatedExports(table("partner_lines")).count_copies())
+    assert shuffles(text) == 1 and re.search(r"hashpartitioning\(export_id#\d+L, row_id", text)
+
+
 @pytest.mark.parametrize(
     "name",
     [

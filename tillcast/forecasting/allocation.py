@@ -2,12 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillcast.functions.dates import Period
 from tillcast.functions.money import grown, ratio, round_cents, total
-from tillcast.operators.series import trailing_window
+from tillcast.operators.series import latest_months
 from tillcast.operators.timeline import future_dates
 from tillcast.scaling.ordered import scan_in_order
 from tillcast.schemas import TOTAL
@@ -23,14 +24,9 @@ def forecast_by_product(lines: DataFrame, settings: ForecastSettings = STANDARD)
     The base is a mean over all trading days, not only the product's own, or the products would add
     up to far more than the business.
     """
-    recent = trailing_window(lines, settings.window_months)
-    calendar = recent.select("order_date").distinct()
-    products = (
-        recent.groupBy("product_id")
-        .agg(total("sales").alias("sales"))
-        .withColumn("anchor_date", calendar.agg(F.max("order_date")).scalar())
-        .withColumn("base", ratio(F.col("sales"), calendar.agg(F.count("order_date")).scalar()))
-    )
+    window = latest_months(lines, settings.window_months)
+    products, n_days = _window_sales(lines, window, "product_id")
+    products = products.withColumns({"anchor_date": window.end, "base": ratio(F.col("window_sales"), n_days)})
     revenue = grown(F.col("base"), F.col("step"), settings.daily_growth)
     return future_dates(products, settings.horizon_days).select(
         "product_id", "date", "step", "base", revenue.alias("forecast_revenue")
@@ -43,11 +39,9 @@ def customer_targets(lines: DataFrame, settings: ForecastSettings = STANDARD) ->
     This is the largest remainder method in integer arithmetic: everyone gets their share rounded
     down, and the cents left over go to those who lost most by that. Guests count as one customer.
     """
-    recent = trailing_window(lines, settings.window_months)
-    customers = materialize(recent.groupBy("customer_id").agg(total("sales").alias("window_sales")))
+    customers, n_days = _window_sales(lines, latest_months(lines, settings.window_months), "customer_id")
     sales = F.col("window_sales")
 
-    n_days = recent.agg(F.count_distinct("order_date")).scalar()
     overall = customers.agg(
         total(sales).alias("sales"), total(F.when(sales > 0, sales)).alias("positive_sales")
     ).withColumn("base", ratio(F.col("sales"), n_days))
@@ -69,3 +63,10 @@ def customer_targets(lines: DataFrame, settings: ForecastSettings = STANDARD) ->
     spare_cents = (F.col("overall_remainder") / weights).cast("long")
     cents = rounded_down + (F.col("running_rows") <= spare_cents).cast("int")
     return ranked.select(customer, sales, (cents * F.lit(Decimal("0.01"))).cast(TOTAL).alias("target"))
+
+
+def _window_sales(lines: DataFrame, window: Period, key: str) -> tuple[DataFrame, Column]:
+    """Each key's ``window_sales``, and the window's number of trading days, from one scan."""
+    groups = lines.where(window.holds("order_date")).groupingSets([[key], ["order_date"]], key, "order_date")
+    sums = materialize(groups.agg(total("sales").alias("window_sales")))
+    return sums.where(F.col("order_date").isNull()).drop("order_date"), sums.agg(F.count("order_date")).scalar()

@@ -5,17 +5,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions.dates import month_start
+from tillcast.functions.money import total, total_count
 from tillcast.operators import reports
 from tillcast.operators.dashboard import FORECAST_SERIES, REVENUE_SERIES, as_series
+from tillcast.sources.workspace import materialize
 
 
 def chart_points(history: DataFrame, forecast: DataFrame, regions: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per ``series`` and ``position``, with the point's ``label`` and ``amount``.
 
     The trend and the regions come from the reports and so cover the trailing window. Categories
-    and monthly volume come from the lines and cover all history.
+    and monthly volume come from one scan of the lines and cover all history.
     """
-    volume = reports.monthly_order_volume(lines).withColumnRenamed("order_date", "date")
+    by_month = lines.groupBy(month_start("order_date").alias("date"), "category")
+    months = materialize(by_month.agg(total("sales").alias("sales"), F.count("*").alias("n_lines")))
+    volume = months.groupBy("date").agg(total_count("n_lines").alias("order_count"))
     dated = (
         as_series(history, REVENUE_SERIES)
         .unionByName(as_series(forecast, FORECAST_SERIES))
@@ -28,7 +33,7 @@ def chart_points(history: DataFrame, forecast: DataFrame, regions: DataFrame, li
             F.col("date").cast("string").alias("label"),
             F.col("value").alias("amount"),
         ),
-        _bars("category_sales", reports.category_totals(lines), "category"),
+        _bars("category_sales", reports.category_totals(months), "category"),
         _bars("region_sales", reports.rank_regions(regions), "region"),
     ]
     return reduce(DataFrame.unionByName, charts)

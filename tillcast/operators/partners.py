@@ -66,8 +66,8 @@ class DatedExports:
             F.when(raw_text.present(F.col(name)).isNotNull() & F.col(_READINGS[name]).isNull(), name)
             for name in DATE_COLUMNS
         )
-        names = F.concat_ws(",", *faulty)
-        return self._rows.where(names != "").select(EXPORT_ID, *map(column, self._fields), names.alias("faulty_columns"))
+        names, originals = F.concat_ws(",", *faulty), map(column, self._fields)
+        return self._rows.where(names != "").select(EXPORT_ID, *originals, names.alias("faulty_columns"))
 
     def count_copies(self) -> DataFrame:
         """As :func:`cleaning.count_copies`. Equal rows of different exports aren't copies."""
