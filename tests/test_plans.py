@@ -78,7 +78,7 @@ def test_only_lines_with_a_repeated_hash_are_compared_whole(table, plan):
 
 
 def test_listing_labels_reads_only_the_columns_that_decide_on_a_row(spark, folders, plan, monkeypatch):
-    monkeypatch.setattr("tillcast.scaling.ordered.materialize", lambda df: df)
+    monkeypatch.setattr("tillcast.scaling.ordered.materialize", lambda df, n_rows: df)
     assert "note" not in plan(all_queries()["distinct_values_sorted"](spark, folders["small"]))
 
 
