@@ -8,12 +8,15 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
+from tests.support.compare import assert_same_rows
 from tillcast.llm import queries
-from tillcast.llm.kneser_ney import character_grams, count_grams, estimate_models
+from tillcast.llm.kneser_ney import CharacterModels, character_grams, count_grams, estimate_parameters
 from tillcast.llm.language import identify_languages, train_language_identifier
 from tillcast.sources.tables import load
 
 SYLLABLES = {"aa": "ka ri mo ten sul", "bb": "sch ü ber ung ka", "cc": "ción os ña ri que"}
+TRAINING = [[prose(seed, 40, syllables) for seed in range(5)] for syllables in ("ka ri mo 語 ten", "sch ü ber ka")]
+PROBE = "kari zzz 語moten"
 
 
 def plain_bits(training: list[str], text: str) -> list[float]:
@@ -38,17 +41,38 @@ def plain_bits(training: list[str], text: str) -> list[float]:
     return [-math.log2(probability(gram)) for gram in grams(text)]
 
 
-def test_models_equal_the_plain_recursion_and_sum_to_one_when_pruned(spark):
-    training = [prose(seed, 40, "ka ri mo 語 ten") for seed in range(5)]
-    counts = count_grams(spark.createDataFrame([(0, text) for text in training], "label int, text string")).cache()
-    probe = "kari zzz 語moten"
-    whole, pruned = (estimate_models(counts, limit)[0] for limit in (10**6, 60))
-    assert whole.bits(character_grams([probe])[0]) == pytest.approx(plain_bits(training, probe), abs=1e-4)
+@pytest.fixture(scope="module")
+def parameters(spark):
+    rows = [(label, text) for label, texts in enumerate(TRAINING) for text in texts]
+    return estimate_parameters(count_grams(spark.createDataFrame(rows, "label int, text string")))
+
 
-    assert len(pruned.probabilities.hashes) <= 60 + len(set("".join(training))) < len(whole.probabilities.hashes)
-    for gram in character_grams([probe])[0]:
+def test_models_equal_the_plain_recursion_and_sum_to_one(parameters):
+    (model,) = CharacterModels(parameters, [0]).resident
+    assert model.bits(character_grams([PROBE])[0]) == pytest.approx(plain_bits(TRAINING[0], PROBE), abs=1e-4)
+    for gram in character_grams([PROBE])[0]:
         continuations = gram >> np.uint64(16) << np.uint64(16) | np.arange(2**16, dtype=np.uint64)
-        assert np.exp2(-pruned.bits(continuations)).sum() == pytest.approx(1, abs=1e-5)
+        assert np.exp2(-model.bits(continuations)).sum() == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("max_resident", [0, 150])
+def test_models_too_large_to_broadcast_score_with_all_their_grams(
+    spark, parameters, monkeypatch, as_if_large, max_resident
+):
+    monkeypatch.setattr("tillcast.llm.kneser_ney._PARAMETERS_PER_BLOCK", 400)
+    models = CharacterModels(parameters, [0, 1], max_resident)
+    assert max_resident / 4 <= sum(len(part.hashes) for model in models.resident for part in model) <= max_resident
+
+    probes = [*enumerate([PROBE, "", "zzzzzzzz", TRAINING[0][0], TRAINING[1][0]]), (0, PROBE)]
+    found = sorted(models.cross_entropies(spark.createDataFrame(probes, "n int, text string")).collect())
+    for row, (_, text) in zip(found, sorted(probes), strict=True):
+        assert row.entropies == pytest.approx([np.mean(plain_bits(texts, text)) for texts in TRAINING], abs=1e-5)
+
+
+def test_predictions_do_not_depend_on_how_much_is_broadcast(spark):
+    rows = [(n, prose(n, 30, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 40, 100)]
+    table = documents(spark, [*rows, *((n, text, None) for n, text in enumerate(ODD_TEXTS))])
+    assert_same_rows(*(identify_languages(table, train_language_identifier(table, limit)) for limit in (300, 10**6)))
 
 
 @pytest.fixture(scope="module")

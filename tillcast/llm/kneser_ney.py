@@ -3,27 +3,34 @@
 An n-gram is a long with 16 bits per character and its last character lowest, so Spark derives
 contexts and shorter n-grams by shifts and masks. A fitted model is two sorted arrays of hashes: one
 leads to each n-gram's discounted probability, the other to each context's interpolation weight.
+
+No n-gram is ever pruned. Where the models outgrow a task's memory, the part that the frequent
+4-grams need is broadcast, and the other 4-grams of a text are sent to the parts that they need.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.columns import named
-from tillcast.llm.batches import map_batches, offsets_of
-from tillcast.sources.workspace import materialize
+from tillcast.functions.columns import named, record
+from tillcast.llm.batches import map_batches, map_values, offsets_of
+from tillcast.scaling.lookup import lookup
+from tillcast.sources.workspace import materialize, spool
 
 ORDER = 4
+MAX_RESIDENT = 4_000_000
 
 _CHARACTER_BITS = 16
 _HASH_FACTOR = 0x9E3779B97F4A7C15
 _COUNTS_PER_TASK = 1 << 21
+_PARAMETERS_PER_BLOCK = 1 << 22
+_SCORED = "has_letter boolean, length long, bits array<double>, rare array<struct<gram: long, n: long>>"
 _FIRST_SURROGATE, _N_SURROGATES = 0xD800, 0x800
 
 
@@ -40,6 +47,8 @@ class HashArray(NamedTuple):
         return cls(hashes[order], values[order].astype(np.float32))
 
     def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+        if not len(self.hashes):
+            return np.full(len(keys), default)
         hashes = keys * _HASH_FACTOR
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, self.values[at], default)
@@ -105,30 +114,80 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return partial.groupBy("label", "gram").agg(F.sum("n").alias("n"))
 
 
-def estimate_models(counts: DataFrame, max_grams: int) -> dict[int, CharacterModel]:
-    """Estimate a model for each ``label`` of stored 4-gram counts.
+def estimate_parameters(counts: DataFrame) -> DataFrame:
+    """Estimate a model for each ``label`` of stored 4-gram counts, as one materialized table.
 
-    All counts shape the discounts and the totals. A model stores at most ``max_grams`` n-grams
-    beside its single characters; the probability of rarer ones goes to the interpolation weights.
+    A row's ``value`` is the discounted probability of the n-gram ``key``, or its interpolation weight
+    if it ``is_context``. A 4-gram also has its count ``n``.
     """
-    grams = materialize(_all_orders(counts))
-    rules = grams.sparkSession.createDataFrame(
-        _discounts_and_floors(grams, max_grams), "label int, width int, discount double, floor long"
-    )
-    is_stored = (F.col("n") >= F.col("floor")) | (F.col("width") == 1)
-    # A context has at most 65,536 continuations, so its list is bounded.
+    grams, n = materialize(_all_orders(counts)), F.col("n")
+    once, twice = F.count_if(n == 1) + 1, F.count_if(n == 2) + 0.5
+    discounts = grams.groupBy("label", "width").agg((once / (once + 2 * twice)).alias("discount"))
+    follower = record(gram=F.col("gram"), mass=n - F.col("discount"), n=F.when(F.col("width") == ORDER, n))
+    # There are four discounts per label, and a context has at most 65,536 followers.
     contexts = (
-        grams.join(F.broadcast(rules), ["label", "width"])
+        grams.join(F.broadcast(discounts), ["label", "width"])
         .groupBy("label", F.shiftrightunsigned("gram", _CHARACTER_BITS).alias("context"))
-        .agg(
-            F.sum("n").alias("total"),
-            F.collect_list(F.when(is_stored, F.struct("gram", (F.col("n") - F.col("discount"))))).alias("stored"),
-        )
-        .where(F.size("stored") > 0)
-        .toArrow()
+        .agg(*named(total=F.sum(n), spared=F.count("*") * F.max("discount"), followers=F.collect_list(follower)))
     )
-    labels = pc.unique(contexts["label"]).to_pylist()
-    return {label: _model(contexts.filter(pc.field("label") == label)) for label in labels}
+
+    def parameter(key: Column, is_context: bool, mass: Column, count: Column) -> Column:
+        return record(key=key, is_context=F.lit(is_context), value=(mass / F.col("total")).cast("float"), n=count)
+
+    probabilities = F.transform("followers", lambda one: parameter(one.gram, False, one.mass, one.n))
+    weight = parameter(F.col("context"), True, F.col("spared"), F.lit(None).cast("long"))
+    return materialize(contexts.select("label", F.inline(F.concat(probabilities, F.array(weight)))))
+
+
+class CharacterModels:
+    """The models of some labels of :func:`estimate_parameters`, ready to score texts.
+
+    Args:
+        max_resident: How many parameters are broadcast at most. It changes the plan, never a score.
+
+    Attributes:
+        resident: Per label, the part of its model that every task holds.
+    """
+
+    def __init__(self, parameters: DataFrame, labels: Sequence[int], max_resident: int = MAX_RESIDENT):
+        self._labels = list(labels)
+        self._parameters = parameters.where(F.col("label").isin(self._labels))
+        self._is_whole = self._parameters.count() <= max_resident
+        resident = self._parameters if self._is_whole else _most_needed(self._parameters, max_resident)
+        self.resident = _models(resident.drop("n").toArrow(), self._labels)
+
+    def cross_entropies(self, texts: DataFrame) -> DataFrame:
+        """Replace ``text`` by ``has_letter``, ``length`` and each model's bits a character, ``entropies``."""
+        models, is_whole = self.resident, self._is_whole
+        scored = map_values(texts, "text", _SCORED, lambda batch: _score(batch, models, is_whole))
+        if not is_whole:
+            scored = self._add_rare_bits(scored)
+        entropies = F.transform("bits", lambda bits: bits / F.col("length"))
+        return scored.withColumn("entropies", entropies).drop("bits", "rare")
+
+    def _add_rare_bits(self, scored: DataFrame) -> DataFrame:
+        scored = spool(scored.withColumn("number", F.monotonically_increasing_id()), "partial-scores")
+        rare = scored.select("number", F.inline("rare"))
+        costs = self._bits_of(materialize(rare.select("gram").distinct()))
+        sums = F.array(*(F.sum(F.col("n") * F.col("bits")[index]) for index in range(len(self._labels))))
+        added = lookup(rare, costs, ["gram"], "number").groupBy("number").agg(sums.alias("added"))
+        bits = F.coalesce(F.zip_with("bits", "added", lambda some, more: some + more), "bits")
+        return scored.join(added, "number", "left").withColumn("bits", bits).drop("number", "added")
+
+    def _bits_of(self, grams: DataFrame) -> DataFrame:
+        """Each distinct ``gram`` with its ``bits`` under every model. Blocks of them fetch their own parameters."""
+        labels = self._labels
+        n_blocks = math.ceil(max(grams.count(), 1) * 2 * ORDER * len(labels) / _PARAMETERS_PER_BLOCK)
+        block = F.pmod(F.xxhash64("gram"), F.lit(n_blocks)).alias("block")
+        needed = grams.select(block, _keys_of("gram")).distinct().join(self._parameters.drop("n"), "key")
+
+        def evaluate(asked: pa.Table, parameters: pa.Table) -> pa.Table:
+            keys = asked["gram"].to_numpy().view(np.uint64)
+            bits = _by_row([model.bits(keys) for model in _models(parameters, labels)])
+            return pa.table({"gram": asked["gram"], "bits": bits})
+
+        blocks = grams.select(block, "gram").groupBy("block").cogroup(needed.groupBy("block"))
+        return blocks.applyInArrow(evaluate, "gram long, bits array<double>")
 
 
 def _all_orders(counts: DataFrame) -> DataFrame:
@@ -141,30 +200,52 @@ def _all_orders(counts: DataFrame) -> DataFrame:
     return counts.withColumn("width", F.lit(ORDER)).unionByName(shorter.agg(F.count("*").alias("n")))
 
 
-def _discounts_and_floors(grams: DataFrame, max_grams: int) -> list[tuple]:
-    """Per label and order: the discount from the counts of counts, and the least count that is stored."""
-    band = F.when(F.col("n") < 4, F.col("n")).otherwise(F.pow(2, F.length(F.bin("n")) - 1).cast("long"))
-    by_order, by_label = defaultdict(dict), defaultdict(lambda: defaultdict(int))
-    for label, width, least, n_grams in grams.groupBy("label", "width", band).count().collect():
-        by_order[label, width][least] = n_grams
-        by_label[label][least] += n_grams * (width > 1)
+def _keys_of(name: str) -> Column:
+    """A row per ``key`` that scoring a 4-gram looks up: its endings, and their contexts."""
+    endings = [F.col(name), *(F.col(name).bitwiseAND(2 ** (_CHARACTER_BITS * width) - 1) for width in range(1, ORDER))]
+    contexts = [F.shiftrightunsigned(ending, _CHARACTER_BITS) for ending in endings]
+    return F.explode(F.array(*endings, *contexts)).alias("key")
 
-    def floor(bands: dict[int, int]) -> int:
-        fitting = (least for least in bands if sum(n for other, n in bands.items() if other >= least) <= max_grams)
-        return min(fitting, default=2 * max(bands))
 
-    def discount(bands: dict[int, int]) -> float:
-        once, twice = bands.get(1, 0) + 1, bands.get(2, 0) + 0.5
-        return once / (once + 2 * twice)
+def _most_needed(parameters: DataFrame, limit: int) -> DataFrame:
+    """All that the most frequent 4-grams look up, down to the power of two at which it still fits the limit."""
+    grams = parameters.dropna(subset="n").groupBy(F.col("key").alias("gram")).agg(F.sum("n").alias("n"))
+    keys = grams.select(_keys_of("gram"), "n").groupBy("key").agg(F.length(F.bin(F.max("n"))).alias("band"))
+    banded = materialize(parameters.join(keys, "key"))
+    sizes = dict(banded.groupBy("band").count().collect())
+    fitting = [least for least in sizes if sum(n for band, n in sizes.items() if band >= least) <= limit]
+    return banded.where(F.col("band").isin(fitting)).drop("band")
 
-    return [(label, width, discount(bands), floor(by_label[label])) for (label, width), bands in by_order.items()]
 
+def _models(parameters: pa.Table, labels: Sequence[int]) -> list[CharacterModel]:
+    label, key, is_context, value = (parameters[name].to_numpy() for name in ("label", "key", "is_context", "value"))
 
-def _model(contexts: pa.Table) -> CharacterModel:
-    stored, totals = contexts["stored"].combine_chunks(), contexts["total"].to_numpy()
-    context = pc.list_parent_indices(stored).to_numpy()
-    grams, discounted = (values.to_numpy() for values in stored.flatten().flatten())
-    weights = np.maximum(1 - np.bincount(context, discounted) / totals, np.finfo(float).eps)
-    return CharacterModel(
-        HashArray.of(grams, discounted / totals[context]), HashArray.of(contexts["context"].to_numpy(), weights)
-    )
+    def stored(chosen: np.ndarray) -> HashArray:
+        return HashArray.of(key[chosen], value[chosen])
+
+    return [CharacterModel(stored((label == own) & ~is_context), stored((label == own) & is_context)) for own in labels]
+
+
+def _score(batch: pa.Array, models: Sequence[CharacterModel], is_whole: bool) -> list:
+    """Per text: whether it has a letter, its length, the bits of its resident 4-grams, and the other ones."""
+    texts = batch.to_pylist()
+    grams, offsets = character_grams(texts)
+    coded = pc.dictionary_encode(grams)
+    distinct, at = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    is_resident, elsewhere = True, np.empty(0, np.intp)
+    if not is_whole:
+        is_resident = np.logical_or.reduce([model.probabilities.get(distinct, -1.0) >= 0 for model in models])
+        elsewhere = np.flatnonzero(~is_resident[at])
+    bits = [np.add.reduceat((model.bits(distinct) * is_resident).take(at), offsets[:-1]) for model in models]
+
+    owners = np.searchsorted(offsets, elsewhere, "right") - 1
+    pairs, n = np.unique(owners * len(distinct) + at[elsewhere], return_counts=True)
+    owners, codes = np.divmod(pairs, len(distinct))
+    counted = pa.StructArray.from_arrays([distinct[codes].view(np.int64), n], ["gram", "n"])
+    rare = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(offsets))).astype(np.int32), counted)
+    return [np.array([any(map(str.isalpha, text)) for text in texts]), np.diff(offsets), _by_row(bits), rare]
+
+
+def _by_row(columns: Sequence[np.ndarray]) -> pa.Array:
+    values = np.column_stack(columns).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(columns), dtype=np.int32), values)

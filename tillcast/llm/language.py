@@ -8,16 +8,14 @@ the distribution of the excess over it, and the temperature that makes the poste
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
-from tillcast.llm.batches import map_values
+from tillcast.functions.arrays import array_sum, let
+from tillcast.functions.columns import named
 from tillcast.llm.documents import document_id, whole_text
-from tillcast.llm.kneser_ney import CharacterModel, character_grams, count_grams, estimate_models
+from tillcast.llm.kneser_ney import MAX_RESIDENT, CharacterModels, count_grams, estimate_parameters
 from tillcast.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -35,18 +33,18 @@ class LanguageIdentifier:
     """A character model per language, and what held-out texts say about their scores."""
 
     languages: Sequence[str]
-    models: Sequence[CharacterModel]
+    models: CharacterModels | None
     usual_entropies: Sequence[float]
     excess_quantiles: Sequence[float]
     n_calibration_texts: int
     temperature: float
 
 
-def train_language_identifier(documents: DataFrame, max_grams: int = 2_000_000) -> LanguageIdentifier:
+def train_language_identifier(documents: DataFrame, max_resident: int = MAX_RESIDENT) -> LanguageIdentifier:
     """Learn from every whole ``text`` that has a ``lang``. Repeated rows count each time.
 
     Args:
-        max_grams: How many n-grams the models of all languages store together; it bounds the broadcast.
+        max_resident: How many parameters of all models are broadcast at most. The others stay in a table.
     """
     labelled = documents.select(F.col("lang").cast("string"), whole_text()).where(F.col("lang").isNotNull())
     languages = sorted(lang for (lang,) in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
@@ -54,7 +52,7 @@ def train_language_identifier(documents: DataFrame, max_grams: int = 2_000_000)
         raise SettingsError(f"lang has more than {MAX_LANGUAGES} values")
     n = len(languages)
     if not n:
-        return LanguageIdentifier([], [], [], [], 0, 1.0)
+        return LanguageIdentifier([], None, [], [], 0, 1.0)
 
     # Copies of a text share its fold. Labels below n are the models that never see the calibration fold.
     calibrates = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
@@ -62,11 +60,12 @@ def train_language_identifier(documents: DataFrame, max_grams: int = 2_000_000)
     by_fold = count_grams(labelled.withColumn("label", F.col("language") + calibrates.cast("int") * n))
     labels = F.array_distinct(F.array("label", F.col("label") % n + n))
     counts = by_fold.withColumn("label", F.explode(labels)).groupBy("label", "gram").agg(F.sum("n").alias("n"))
-    fitted = estimate_models(materialize(counts), max_grams // n)
+    parameters = estimate_parameters(materialize(counts))
 
-    models = [fitted[n + index] for index in range(n)]
-    unseen = [fitted.get(index, model) for index, model in enumerate(models)]
-    held_out = _cross_entropies(labelled.where(calibrates).select("language", "text"), unseen)
+    fitted = {label for (label,) in parameters.select("label").distinct().collect()}
+    unseen = CharacterModels(parameters, [index if index in fitted else n + index for index in range(n)], max_resident)
+    held_out = unseen.cross_entropies(labelled.where(calibrates).select("language", "text"))
+    models = CharacterModels(parameters, range(n, 2 * n), max_resident)
     return LanguageIdentifier(languages, models, *_calibrate(materialize(held_out.where("has_letter")), n))
 
 
@@ -81,53 +80,51 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier, rej
     was learned. Only ``text`` is read for a prediction. No documents give no rows.
     """
     texts = documents.select(document_id(), whole_text())
-    fields = "lang_pred string, score double, rejected boolean, cross_entropy double"
-
-    def predict(batch):
-        names = np.array([*identifier.languages, UNDETERMINED])
-        if not identifier.models:
-            return names.repeat(len(batch)), np.zeros(len(batch)), np.ones(len(batch), bool), pa.nulls(len(batch), "f8")
-        has_letter, lengths, entropies = _score(batch, identifier.models)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        posterior = 1 / np.exp2((lowest[:, None] - entropies) * lengths[:, None] / identifier.temperature).sum(axis=1)
-        excess = _excess(lowest, np.array(identifier.usual_entropies)[best], lengths)
-        share_worse = 1 - np.searchsorted(identifier.excess_quantiles, excess) / _N_QUANTILES
-        typicality = (share_worse * identifier.n_calibration_texts + 1) / (identifier.n_calibration_texts + 1)
-        return (
-            names[np.where(has_letter, best, -1)],
-            has_letter * posterior * typicality / np.maximum(typicality, reject_rate),
-            ~has_letter | (typicality < reject_rate),
-            pa.array(lowest, mask=~has_letter),
-        )
-
-    return map_values(texts, "text", fields, predict)
-
-
-def _score(batch: pa.Array, models: Sequence[CharacterModel]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: whether it has a letter, its length, and its cross-entropy under each model."""
-    texts = batch.to_pylist()
-    grams, offsets = character_grams(texts)
-    coded = pc.dictionary_encode(grams)
-    distinct, at = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    totals = [np.add.reduceat(model.bits(distinct).take(at), offsets[:-1]) for model in models]
-    lengths = np.diff(offsets)
-    has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-    return has_letter, lengths, np.column_stack(totals) / lengths[:, None]
-
-
-def _cross_entropies(texts: DataFrame, models: Sequence[CharacterModel]) -> DataFrame:
-    def score(batch):
-        has_letter, lengths, entropies = _score(batch, models)
-        return has_letter, lengths, pa.array(entropies.tolist())
-
-    return map_values(texts, "text", "has_letter boolean, length long, entropies array<double>", score)
-
-
-def _excess(entropy, usual, length):
+    if identifier.models is None:
+        nothing = F.lit(None).cast("double")
+        return _predictions(texts.withColumn("has_letter", F.lit(False)), F.lit(None), nothing, F.lit(True), nothing)
+
+    lowest, length, typicality = F.col("lowest"), F.col("length"), F.col("typicality")
+    best = F.array_position("entropies", lowest) - 1
+    excess = _excess(lowest, _doubles(identifier.usual_entropies)[best], length)
+    n_better = let(excess, lambda own: F.size(F.filter(_doubles(identifier.excess_quantiles), lambda one: one < own)))
+    n_worse = (1 - n_better / _N_QUANTILES) * identifier.n_calibration_texts
+    scored = (
+        identifier.models.cross_entropies(texts)
+        .withColumn("lowest", F.array_min("entropies"))
+        .withColumn("typicality", (n_worse + 1) / (identifier.n_calibration_texts + 1))
+    )
+    score = _posterior(lowest, identifier.temperature) * (typicality / F.greatest(typicality, F.lit(reject_rate)))
+    return _predictions(scored, F.lit(list(identifier.languages))[best], score, typicality < reject_rate, lowest)
+
+
+def _predictions(scored: DataFrame, language: Column, score: Column, rejected: Column, entropy: Column) -> DataFrame:
+    has_letter = F.col("has_letter")
+    return scored.select(
+        "doc_id",
+        *named(
+            lang_pred=F.when(has_letter, language).otherwise(UNDETERMINED),
+            score=F.when(has_letter, score).otherwise(0.0),
+            rejected=~has_letter | rejected,
+            cross_entropy=F.when(has_letter, entropy),
+        ),
+    )
+
+
+def _posterior(entropy: Column, temperature: float) -> Column:
+    """The probability of the language that has this cross-entropy, among a text's ``entropies``."""
+    return 1 / array_sum(F.col("entropies"), lambda other: F.pow(2, (entropy - other) * F.col("length") / temperature))
+
+
+def _excess(entropy: Column, usual: Column, length: Column) -> Column:
     """How far a cross-entropy lies above the usual one, on a scale that is alike for all lengths."""
     return (entropy - usual) / (1 / length + 1 / _TOPIC_CHARACTERS) ** 0.5
 
 
+def _doubles(values: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})").cast("array<double>")
+
+
 def _calibrate(held_out: DataFrame, n_languages: int) -> tuple[list[float], list[float], int, float]:
     own = F.col("entropies")[F.col("language")]
     # Rounded values are counted exactly, so that the result doesn't depend on the order of the rows.
@@ -135,11 +132,10 @@ def _calibrate(held_out: DataFrame, n_languages: int) -> tuple[list[float], list
     usual = [medians.get(index, max(medians.values(), default=0.0)) for index in range(n_languages)]
 
     def brier_loss(temperature: float) -> Column:
-        odds = F.transform("entropies", lambda other: F.pow(2, (own - other) * F.col("length") / temperature))
-        return F.round(F.avg((1 - 1 / F.aggregate(odds, F.lit(0.0), lambda a, b: a + b)) ** 2), 9)
+        return F.round(F.avg((1 - _posterior(own, temperature)) ** 2), 9)
 
-    excess = F.round(_excess(own, F.lit(usual)[F.col("language")], F.col("length")), 1)
-    shares = F.expr(f"array({', '.join(f'{(index + 1) / _N_QUANTILES}D' for index in range(_N_QUANTILES))})")
+    excess = F.round(_excess(own, _doubles(usual)[F.col("language")], F.col("length")), 1)
+    shares = _doubles([(index + 1) / _N_QUANTILES for index in range(_N_QUANTILES)])
     quantiles, n_texts, *losses = held_out.agg(
         F.percentile(excess, shares), F.count("*"), *map(brier_loss, _TEMPERATURES)
     ).first()
