@@ -91,3 +91,17 @@ def test_one_document_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [(3, text.upper()), (4, None), (6, "alone"), (None, "no id")])
+
+
+def test_only_fingerprints_link_rows_whatever_their_ids(spark):
+    far = 0xFFFF << 32
+    rows = [(1, 0), (None, 0xF), (8, 0xFF), (5, 1), (5, far), (9, far + 1), (None, -1), (2, None)]
+    linked = simhash.link_fingerprints(spark.createDataFrame(rows, "doc_id long, fingerprint long"))
+    assert_same_rows(linked, [(*row, least) for row, least in zip(rows, [1, 1, 1, 1, 5, 5, None, None])])
+
+
+def test_unrelated_texts_stay_though_they_share_an_id(spark, as_if_large):
+    one, other, third = (prose(seed, 200) for seed in range(3))
+    rows = [(5, one, "en"), (5, one, "de"), (5, other, "en"), (6, other, "en"), (None, one, "en")]
+    kept = simhash.drop_near_duplicates(documents(spark, [*rows, *[(None, third, "en")] * 2]))
+    assert_same_rows(kept.drop("source"), [(5, one, "de"), (5, other, "en"), (None, third, "en")])

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillcast.errors import SettingsError
+from tillcast.functions.columns import named
 from tillcast.llm.batches import map_values
 from tillcast.llm.components import smallest_reachable
-from tillcast.llm.documents import ROW, bundled, document_id, unbundled, whole_text
+from tillcast.llm.documents import ROW, bundled, document_id, unbundled, version, whole_text
 from tillcast.llm.hamming import BITS, bit_matrix, linked_groups
 from tillcast.scaling.lookup import lookup, salted_join
 from tillcast.sources.workspace import materialize, sized
@@ -40,31 +41,17 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     the XXH64 of more than half of the shingles, repeats included. A text with fewer words than a
     shingle is one shingle. A null text or one without words has the fingerprint 0.
     """
-
-    def compute(texts):
-        values = [_fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()]
-        return [np.frombuffer(b"".join(values), "<i8")]
-
-    return map_values(documents.select(document_id(), whole_text()), "text", "fingerprint long", compute)
+    return _fingerprinted(documents.select(document_id(), whole_text()), shingle_words)
 
 
 def link_fingerprints(rows: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Add ``component_id``: the least ``doc_id`` reachable in steps of at most ``max_distance`` bits.
 
     Every row of ``doc_id`` and ``fingerprint`` is returned, repeated ones too, and no rows give
-    none. A row without a ``doc_id`` forms no links: it takes the component of an equal fingerprint,
-    or null. Rows that share a ``doc_id`` are taken to have the same text.
+    none. Only fingerprints link rows, so two that share a ``doc_id`` may lie in different components.
+    The result is null for a null fingerprint, and where no reachable row has a ``doc_id``.
     """
-    if not 0 <= max_distance < BITS // 2:
-        raise SettingsError(f"max_distance must be from 0 to {BITS // 2 - 1}")
-    rows = materialize(rows.select("doc_id", "fingerprint"))
-    n_rows = rows.count()
-    distinct = materialize(rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")), n_rows)
-    roots = smallest_reachable(_near_links(distinct, n_rows, max_distance), n_rows)
-    classes = sized(distinct.join(roots, "node", "left"), n_rows).select(
-        "fingerprint", F.coalesce("parent", "node").alias("component_id")
-    )
-    return salted_join(rows, classes, ["fingerprint"], "doc_id", "left")
+    return _with_components(rows.select("doc_id", "fingerprint"), max_distance).drop("root")
 
 
 def near_duplicates(
@@ -77,16 +64,51 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each component, with all its columns.
+    """Keep one row of each component, with all its columns: that of the least ``doc_id``, null last.
 
-    Of rows that share that id, one with the least text stays. Rows without an id all stay.
+    Ties go by a hash of the text, and then by the other columns. Only rows that tie that far are
+    ranked whole; all others are decided by their ids and hashes.
     """
-    linked = near_duplicates(documents, shingle_words, max_distance)
-    firsts = linked.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = bundled(documents, document_id())
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(f"{ROW}.text"))
-    kept = rows.join(firsts, "doc_id", "left_semi").withColumn("nth", nth).where(F.col("nth") == 1).drop("nth")
-    return unbundled(kept.unionByName(rows.where(F.col("doc_id").isNull())))
+    keys = ["doc_id", "version"]
+    texts = documents.select(document_id(), version("text"), whole_text())
+    linked = _with_components(_fingerprinted(texts, shingle_words), max_distance)
+    tied = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root", *keys).count()
+    least = named(version=F.min("version"), is_repeated=F.min_by("count", "version") > 1)
+    firsts = materialize(tied.groupBy("root", "doc_id").agg(*least).drop("root"))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        rows = bundled(documents, document_id(), version("text"))
+        return lookup(rows, chosen.select(*keys), keys, None, "left_semi", stored=True)
+
+    kept, repeated = rows_of(firsts.where("NOT is_repeated")), firsts.where("is_repeated")
+    if repeated.count():
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(F.to_json(ROW)))
+        kept = kept.unionByName(rows_of(repeated).withColumn("nth", nth).where(F.col("nth") == 1).drop("nth"))
+    return unbundled(kept)
+
+
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    def compute(batch):
+        values = [_fingerprint(text, shingle_words) for text in batch.cast(pa.binary()).to_pylist()]
+        return [np.frombuffer(b"".join(values), "<i8")]
+
+    return map_values(texts, "text", "fingerprint long", compute)
+
+
+def _with_components(rows: DataFrame, max_distance: int) -> DataFrame:
+    """Add the least fingerprint of each row's component as its ``root``, and its ``component_id``."""
+    if not 0 <= max_distance < BITS // 2:
+        raise SettingsError(f"max_distance must be from 0 to {BITS // 2 - 1}")
+    rows = materialize(rows)
+    n_rows = rows.count()
+    distinct = rows.dropna(subset="fingerprint").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = materialize(distinct, n_rows)
+    roots = smallest_reachable(_near_links(distinct.select("fingerprint"), n_rows, max_distance), n_rows)
+    members = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = materialize(members.withColumn("root", F.coalesce("parent", "fingerprint")).drop("parent"), n_rows)
+    names = sized(members.groupBy("root").agg(F.min("first_id").alias("component_id")), n_rows)
+    classes = salted_join(members.drop("first_id"), names, ["root"], "fingerprint")
+    return salted_join(rows, sized(classes, n_rows), ["fingerprint"], "doc_id", "left")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
@@ -119,7 +141,7 @@ def _bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
 
 
 def _near_links(distinct: DataFrame, n_fingerprints: int, max_distance: int) -> DataFrame:
-    """Links from a ``node`` to a smaller ``parent`` that connect what all near pairs would connect."""
+    """Links from a fingerprint, the ``node``, to a smaller ``parent``. They connect what all near pairs would."""
     masks = _bucket_masks(n_fingerprints, max_distance)
     n_cells = math.ceil(max(n_fingerprints, 1) * len(masks) / CELL_ROWS)
     buckets = F.expr(f"array({', '.join(f'xxhash64({mask}L, fingerprint & {mask}L)' for mask in masks)})")
@@ -127,7 +149,7 @@ def _near_links(distinct: DataFrame, n_fingerprints: int, max_distance: int) ->
 
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("n_chunks"))
     crowded = sized(sizes.where(F.col("n_chunks") > 2), n_cells)
-    entries = lookup(entries, crowded, ["cell"], "node", "left").fillna(1, "n_chunks")
+    entries = lookup(entries, crowded, ["cell"], "fingerprint", "left").fillna(1, "n_chunks")
     chunk = F.pmod(F.xxhash64("fingerprint"), "n_chunks")
     partners = F.array_remove(F.sequence(F.lit(0), F.col("n_chunks") - 1), chunk)
     return (
@@ -138,9 +160,9 @@ def _near_links(distinct: DataFrame, n_fingerprints: int, max_distance: int) ->
 
 
 def _spanning_forest(entries: pa.Table, radius: int) -> pa.Table:
-    entries = entries.sort_by([("bucket", "ascending"), ("node", "ascending")])
-    buckets, nodes = entries["bucket"].to_numpy(), entries["node"].to_numpy()
+    entries = entries.sort_by([("bucket", "ascending"), ("fingerprint", "ascending")])
+    buckets, nodes = entries["bucket"].to_numpy(), entries["fingerprint"].to_numpy()
     ends = np.searchsorted(buckets, buckets, side="right")
-    parents = nodes[linked_groups(entries["fingerprint"].to_numpy().view(np.uint64), ends, radius)]
+    parents = nodes[linked_groups(nodes.view(np.uint64), ends, radius)]
     linked = parents != nodes
     return pa.table({"node": nodes[linked], "parent": parents[linked]})
