@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, with_clashing_columns
+from tests.support.compare import assert_same_rows
 from tillcast.llm import queries, recipe, urls
 from tillcast.llm.boosting import BoostingSettings, fit_trees, probability
 
@@ -68,6 +70,15 @@ def test_unseen_sites_are_judged_by_how_they_are_written(spark):
     assert sum((verdicts[n].verdict == "block") == blocked for n, _, blocked in labelled[800:]) >= 0.97 * 400
 
 
+def test_every_suffix_counts_however_many_there_are(spark, as_if_large):
+    extensions = ["".join(letters) for letters in permutations("bcdfjkmnqsv", 3)]
+    blocked = set(random.Random(0).sample(extensions, len(extensions) // 2))
+    rows = [(n, f"http://a.org/a.{ending}", ending in blocked) for n, ending in enumerate(extensions * 2)]
+    table = spark.createDataFrame(rows, "page_id long, url string, blocked boolean")
+    judged = urls.judge_urls(table, urls.train_url_model(table, BoostingSettings(n_trees=1)))
+    assert_same_rows(judged.select("page_id", F.col("verdict") == "block"), table.drop("url"))
+
+
 def test_the_query_blocks_abusive_hosts_without_python(spark, folders):
     judged = queries.url_verdicts(spark, folders["medium"])
     undecided = judged.where(F.col("rule").isNull()).collect()

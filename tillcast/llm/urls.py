@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.columns import computed_once, named
 from tillcast.llm.boosting import BoostingSettings, Node, fit_trees, probability
+from tillcast.scaling.lookup import lookup
 from tillcast.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_SUFFIXES = ("domain_suffix", "file_suffix")
 _SUFFIX_PRIOR_URLS = 20
+_MAX_INLINE_SUFFIXES = 500
 
 
 class Rule(NamedTuple):
@@ -33,10 +36,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and for each common suffix its share of the labelled URLs and its block rate."""
+    """The trees, and for every ``suffix`` its ``statistics``: its share of the labelled URLs and its block rate."""
 
     trees: Sequence[Node]
-    suffixes: dict[str, tuple[float, float]]
+    suffixes: DataFrame
     block_rate: float
 
 
@@ -58,34 +61,28 @@ def label_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
 
 
 def train_url_model(
-    labelled: DataFrame,
-    settings: BoostingSettings = BoostingSettings(),
-    sample_rows: int = 2_000_000,
-    n_suffixes: int = 500,
+    labelled: DataFrame, settings: BoostingSettings = BoostingSettings(), sample_rows: int = 2_000_000
 ) -> UrlModel:
     """Learn from ``url`` and the boolean ``blocked``; rows that lack either are left out.
 
     Args:
         sample_rows: The trees are fitted on about this many rows at most, picked by a hash of the URL.
-        n_suffixes: Suffix statistics cover all rows. The model keeps those of this many top-level
-            domains and file extensions, and gives rarer ones the overall block rate.
+            The statistics of top-level domains and file extensions cover all rows.
     """
     labelled = labelled.select("url", "blocked").dropna()
     n_rows, n_blocked = labelled.agg(F.count("*"), F.count_if("blocked")).first()
     block_rate = n_blocked / max(n_rows, 1)
-    counted = (
+    n = F.count("*")
+    smoothed = (F.count_if("blocked") + _SUFFIX_PRIOR_URLS * block_rate) / (n + _SUFFIX_PRIOR_URLS)
+    suffixes = materialize(
         _parsed(labelled)
-        .select(F.explode(F.array("domain_suffix", "file_suffix")).alias("suffix"), "blocked")
+        .select(F.explode(F.array(*_SUFFIXES)).alias("suffix"), "blocked")
         .groupBy("suffix")
-        .agg(F.count("*").alias("n"), F.count_if("blocked"))
+        .agg(F.array(n / max(n_rows, 1), smoothed).alias("statistics"))
     )
-    suffixes = {
-        suffix: (n / n_rows, (blocked + _SUFFIX_PRIOR_URLS * block_rate) / (n + _SUFFIX_PRIOR_URLS))
-        for suffix, n, blocked in counted.orderBy(F.desc("n"), "suffix").take(n_suffixes)
-    }
-    features = _features(suffixes, block_rate)
+    features = _features(block_rate)
     sample = labelled.where(F.pmod(F.xxhash64("url"), F.lit(max(n_rows, 1))) < sample_rows)
-    rows = materialize(_parsed(sample).select("blocked", *named(**features)))
+    rows = materialize(_with_statistics(_parsed(sample), suffixes, "url").select("blocked", *named(**features)))
     return UrlModel(fit_trees(rows, list(features), "blocked", settings), suffixes, block_rate)
 
 
@@ -101,8 +98,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         fitting = fitting.when(fits, F.lit([rule.host + rule.path, rule.verdict]))
-    features = computed_once(fitting=fitting, **_features(model.suffixes, model.block_rate))
-    scored = _parsed(pages.select("page_id", "url")).select("page_id", host, path, features)
+    parsed = _with_statistics(_parsed(pages.select("page_id", "url")), model.suffixes, "page_id")
+    scored = parsed.select("page_id", host, path, computed_once(fitting=fitting, **_features(model.block_rate)))
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("block_probability", probability(model.trees)).select(
         "page_id",
@@ -125,7 +122,20 @@ def _parsed(rows: DataFrame) -> DataFrame:
     )
 
 
-def _features(suffixes: dict[str, tuple[float, float]], block_rate: float) -> dict[str, Column]:
+def _with_statistics(parsed: DataFrame, suffixes: DataFrame, spread_by: str) -> DataFrame:
+    """Add the statistics of both suffixes: from a literal if few suffixes are known, and otherwise by joins."""
+    some = suffixes.take(_MAX_INLINE_SUFFIXES + 1)
+    if len(some) <= _MAX_INLINE_SUFFIXES:
+        known = F.from_json(F.lit(json.dumps(dict(some))), "map<string, array<double>>")
+        return parsed.withColumns({f"{name}_statistics": F.try_element_at(known, F.col(name)) for name in _SUFFIXES})
+    joined = parsed
+    for name in _SUFFIXES:
+        table = suffixes.toDF(name, f"{name}_statistics")
+        joined = lookup(joined, table, [name], spread_by, "left", stored=True, like=parsed)
+    return joined
+
+
+def _features(block_rate: float) -> dict[str, Column]:
     def count(name: str, pattern: str) -> Column:
         return F.regexp_count(name, F.lit(pattern))
 
@@ -145,9 +155,8 @@ def _features(suffixes: dict[str, tuple[float, float]], block_rate: float) -> di
         "n_parameters": count("query", "[^&;]+"),
         "n_escapes": count("url", "[%@]"),
     }
-    known = F.from_json(F.lit(json.dumps(suffixes)), "map<string, array<double>>")
-    for name in ("domain_suffix", "file_suffix"):
-        statistics = F.try_element_at(known, F.col(name))
+    for name in _SUFFIXES:
+        statistics = F.col(f"{name}_statistics")
         features[f"{name}_share"] = F.coalesce(statistics[0], F.lit(0.0))
         features[f"{name}_block_rate"] = F.coalesce(statistics[1], F.lit(block_rate))
     return features
