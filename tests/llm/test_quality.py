@@ -61,3 +61,9 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark, request, sh
 def test_a_line_must_also_reach_a_share_of_its_host(spark):
     table = documents(spark, [prose(n, 60) + "\nshared" * (n < 12) for n in range(40)])
     assert assess_quality(table, rules=QualityRules(max_line_share=0.3)).where("n_removed_words > 0").count() == 0
+
+
+def test_a_very_long_text_loses_very_many_lines(spark):
+    own = prose(0, 480_000).split("\n")
+    table = documents(spark, ["\nshared\n".join(own), *(prose(n, 60) + "\nshared" for n in range(1, 12))])
+    assert by_id(apply_quality_rules(table))[0].text == "\n".join(own)

@@ -10,10 +10,11 @@ from string import digits, punctuation
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tillcast.functions.arrays import let
 from tillcast.functions.columns import named
 from tillcast.llm.batches import binary_values, dense_codes, flat_bytes, map_values, offsets_of
 from tillcast.llm.documents import ROW, bundled, document_id, unbundled, version, whole_text
@@ -91,8 +92,12 @@ def apply_quality_rules(
     changes = verdicts.select("version", "kept", "removed_lines").distinct()
     rows = bundled(documents, document_id(), version(host, "text"))
     kept = lookup(rows, changes, ["version"], "doc_id", "left").where(F.coalesce("kept", F.lit(True)))
-    lines = F.filter(F.split(f"{ROW}.text", "\n"), lambda _, index: ~F.array_contains("removed_lines", index))
-    return unbundled(kept, F.when(F.col("kept"), F.array_join(lines, "\n")))
+
+    def other_lines(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
+    return unbundled(kept, F.when(F.col("kept"), let(F.split(f"{ROW}.text", "\n"), other_lines)))
 
 
 def _removals(measured: DataFrame, rules: QualityRules) -> DataFrame:
