@@ -13,10 +13,11 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.errors import SettingsError
+from tillcast.functions.arrays import let
 from tillcast.functions.columns import named
 from tillcast.llm.documents import ROW, bundled
 from tillcast.llm.tokens import ID_TYPE
@@ -45,7 +46,12 @@ def cut_into_pieces(tokens: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     width = ID_TYPE.itemsize
     starts = F.sequence(F.lit(0), F.col("n_tokens") - 1, F.lit(capacity))
-    parts = F.transform(starts, lambda start: F.substring("ids", start * width + 1, capacity * width))
+
+    def cut(ids: Column) -> Column:
+        return F.transform(starts, lambda start: F.substring(ids, start * width + 1, capacity * width))
+
+    # Reading a binary column copies it, so it is read once and not for each piece.
+    parts = let(F.col("ids"), cut)
     return tokens.select("doc_id", F.posexplode(parts).alias("piece", "ids")).select(
         "doc_id",
         "piece",
