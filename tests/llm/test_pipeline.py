@@ -1,14 +1,35 @@
 """Every stage's decisions take effect. The documents and the address in them are made up."""
 
+import threading
 from collections import Counter
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support.compare import assert_same_rows
 from tillcast.sources.tables import save_table
 
 
+@contextmanager
+def losing_shuffle_output(spark, every_seconds: float):
+    """Keep doing what Spark does when an executor dies, here to the only one."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        while not done.wait(every_seconds):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def test_each_stage_works_on_what_its_predecessor_kept(spark, tmp_path):
     clean = {n: prose(n, 150 + 10 * n) for n in range(100, 160)}
     rows = [*enumerate(ODD_TEXTS), *((n, text, None, "abc"[n % 3]) for n, text in clean.items())]
@@ -34,3 +55,11 @@ def test_each_stage_works_on_what_its_predecessor_kept(spark, tmp_path):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_lost_shuffle_output_changes_no_sequence(spark, folders):
+    expected = corpus_pipeline.run(spark, folders["small"]).collect()
+    with losing_shuffle_output(spark, every_seconds=2):
+        found = corpus_pipeline.run(spark, folders["small"]).collect()
+    assert expected
+    assert_same_rows(found, expected)
