@@ -3,19 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.scans import counting_rows
 from tillcast.forecasting.allocation import customer_targets, forecast_by_product
+from tillcast.functions.columns import named, record
 from tillcast.operators import changes, cleaning, deliveries, reports, timeline
 from tillcast.operators.charts import chart_points
 from tillcast.operators.cube import sales_cube
-from tillcast.operators.enrichment import enrich
 from tillcast.operators.dimensions import members_in
+from tillcast.operators.enrichment import enrich
 from tillcast.operators.partners import DatedExports
 from tillcast.operators.quality import double_booked_lines
 from tillcast.plans.forecast import build_reports
 from tillcast.plans.line_table import LineTable
 from tillcast.queries.catalog import all_queries
+from tillcast.scaling.refinement import refine
 from tillcast.sources.tables import load
 
 
@@ -82,6 +85,35 @@ def test_listing_labels_reads_only_the_columns_that_decide_on_a_row(spark, folde
     assert "note" not in plan(all_queries()["distinct_values_sorted"](spark, folders["small"]))
 
 
+class FourPasses:
+    """A fit that sums all values four times over."""
+
+    def initial(self):
+        return record(passes=F.lit(0), done=F.lit(False))
+
+    def ranges(self, state):
+        return [(F.lit(float("-inf")), F.lit(float("inf")))]
+
+    def terms(self, state, value, frequency):
+        return {"total": value * frequency}
+
+    def update(self, state, sums):
+        return record(passes=state["passes"] + 1, done=state["passes"] == 3)
+
+    def max_passes(self, n_values):
+        return F.lit(4)
+
+
+def test_the_passes_over_a_large_group_do_not_rescan_the_other_groups(spark, monkeypatch):
+    monkeypatch.setattr("tillcast.scaling.refinement.MAX_VALUES_IN_ROW", 10)
+    columns = named(key=F.greatest("id", F.lit(49)), value=F.col("id").cast("double"), frequency=F.lit(1))
+    counts, n_read = counting_rows(spark.range(100, numPartitions=2).select(*columns))
+    states = refine(counts, "key", FourPasses()).collect()
+    assert [row.state.passes for row in states] == [4] * 51
+    # Once to size the groups, and once each to take out the large and the small ones.
+    assert n_read.value == 3 * 100
+
+
 @pytest.mark.parametrize("allocate", [forecast_by_product, customer_targets])
 def test_an_allocation_scans_once_for_the_anchor_and_once_for_the_window(table, allocate):
     lines, n_read = counting_rows(table("order_lines"))
