@@ -67,3 +67,31 @@ def test_a_very_long_text_loses_very_many_lines(spark):
     own = prose(0, 480_000).split("\n")
     table = documents(spark, ["\nshared\n".join(own), *(prose(n, 60) + "\nshared" for n in range(1, 12))])
     assert by_id(apply_quality_rules(table))[0].text == "\n".join(own)
+
+
+def test_a_shared_passage_gets_the_same_verdict_in_a_small_and_in_a_hot_source(spark):
+    passage = f"{prose(9000, 60)}\nAll rights reserved.\n版权所有不得转载"
+    texts = [f"{prose(n, 100 if n < 6 else 15)}\n{passage}" for n in range(11)]
+    texts += [f"{prose(n, 100)}\n{prose(9001, 60)}" for n in range(11, 21)]
+    rows = [(n, text, "en", "small") for n, text in enumerate(texts)]
+    rows += [(n, text, "en", "hot") for n, text in enumerate(texts, 100)]
+    rows += [(n, prose(n, 60) + "\nYes." * (n < 1011), "en", "hot") for n in range(1000, 7000)]
+    verdicts = by_id(assess_quality(documents(spark, rows)))
+
+    for first in (0, 100):
+        found = [(verdicts[first + n].kept, verdicts[first + n].n_removed_words) for n in range(len(texts))]
+        assert found == [(True, 64)] * 6 + [(False, 64)] * 5 + [(True, 0)] * 10
+    assert not any(verdicts[n].removed_lines for n in range(1000, 7000))
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_near_copies_lose_their_hosts_boilerplate_but_not_their_own_text(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("as_if_large")
+    paragraphs = "\n".join(prose(n, 150).replace("\n", " ") for n in (101, 102))
+    texts = [prose(n, 60) for n in range(11)] + [f"{prose(103, 80)} copy {n}" for n in range(30)]
+    for original in (prose(100, 120), paragraphs):
+        words = original.split(" ")
+        texts += [original, *(" ".join([*words[:at], "edit", *words[at:]]) for at in range(0, len(words), 3))]
+    kept = apply_quality_rules(documents(spark, [f"{text}\nAll rights reserved." for text in texts]))
+    assert_same_rows(kept.select("doc_id", "text"), list(enumerate(texts)))

@@ -2,7 +2,7 @@
 
 A word is a run of characters other than ASCII white space, and lines end at line feeds. A line
 that many documents of one host carry is boilerplate. It is removed, and a document that loses most
-of its words that way is rejected. Only hashes of lines are shuffled.
+of its words that way is rejected. Only hashes of lines and of word pairs are shuffled.
 """
 
 from dataclasses import dataclass
@@ -27,10 +27,14 @@ _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 3
 # Lines compare without case, ASCII punctuation and white space, and with all digits alike.
 _DIGITS_ALIKE = bytes.maketrans(digits.encode(), b"0" * len(digits))
-_IGNORED = punctuation.encode() + b" \t\v\f\r"
-_LINE = pa.struct({"line": pa.int32(), "line_hash": pa.int64(), "line_words": pa.int32()})
+_PUNCTUATION = punctuation.encode()
+_IGNORED = _PUNCTUATION + b" \t\v\f\r"
+_SKETCH_SIZE = 128
+_PAIR_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LINE_KEY = ("host", "line_hash")
+_LINE = pa.struct({"line": pa.int32(), "line_hash": pa.int64(), "line_words": pa.int32(), "line_bytes": pa.int32()})
 _FIELDS = ", ".join(f"{name} long" for name in MEASURES)
-_FIELDS += ", lines array<struct<line: int, line_hash: long, line_words: int>>"
+_FIELDS += ", lines array<struct<line: int, line_hash: long, line_words: int, line_bytes: int>>, sketch array<int>"
 
 
 @dataclass(frozen=True)
@@ -40,10 +44,14 @@ class QualityRules:
     Attributes:
         min_words: A text with fewer words fails.
         max_repeat_percent: A text fails if more of its words lie in repeated three-word windows.
-        max_line_documents: A line is boilerplate if more documents of its host have it, and also
-        max_line_share: more than this share of them. Exact copies count as one document, so a
-            text isn't depleted by its own copies before deduplication can keep one.
+        max_line_documents: A line is boilerplate if more documents of its host have it, whatever the
+            host's size. Exact and near copies count as one document, so a text isn't depleted by
+            its own copies before deduplication can keep one.
+        max_line_share: A short line must also be in more than this share of its host's documents,
+            because chance matches such as "Yes." grow in number with the host.
         max_removed_share: A document is depleted if it loses more than this share of its words.
+        short_line_bytes: A line is short if it has fewer bytes, without punctuation and white space.
+        min_copy_similarity: Texts are near copies from this Jaccard similarity of their word pairs on.
     """
 
     min_words: int = 50
@@ -51,6 +59,8 @@ class QualityRules:
     max_line_documents: int = 10
     max_line_share: float = 0.002
     max_removed_share: float = 0.5
+    short_line_bytes: int = 10
+    min_copy_similarity: float = 0.8
 
 
 def assess_quality(documents: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -66,7 +76,7 @@ def assess_quality(documents: DataFrame, host: str = "source", rules: QualityRul
     host_hash = version(host).alias("host")
     texts = documents.select(document_id(), version(host, "text"), host_hash, whole_text())
     measured = spool(map_values(texts, "text", _FIELDS, _measure), "text-measures")
-    judged = lookup(measured.drop("lines"), _removals(measured, rules), ["version"], "doc_id", "left")
+    judged = lookup(measured.drop("lines", "sketch"), _removals(measured, rules), ["version"], "doc_id", "left")
 
     n_words, n_removed = F.col("n_words"), F.zeroifnull("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
@@ -102,25 +112,69 @@ def apply_quality_rules(
 
 def _removals(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """For each version of a document that has boilerplate: those lines, and their number of words."""
-    lines = measured.select("host", "version", F.inline("lines"))
+    lines = measured.select("host", "version", "n_words", F.inline("lines"))
     n_documents = F.count_distinct("version")
-    shared = lines.groupBy("host", "line_hash").agg(n_documents.alias("n"))
+    frequent = lines.groupBy(*_LINE_KEY).agg(n_documents.alias("n")).where(F.col("n") > rules.max_line_documents)
+    shared = spool(lookup(lines, frequent.drop("n"), _LINE_KEY, "version").distinct(), "shared-lines")
+
+    n_originals = F.count_distinct(F.coalesce("original", "version"))
+    candidates = (
+        lookup(shared, _originals(measured, shared, rules), ["version"], "line", "left")
+        .groupBy(*_LINE_KEY, "line_bytes")
+        .agg(n_originals.alias("n"))
+        .where(F.col("n") > rules.max_line_documents)
+    )
     hosts = measured.groupBy("host").agg(n_documents.alias("n_of_host"))
-    candidates = materialize(shared.where(F.col("n") > rules.max_line_documents))
+    is_long = F.col("line_bytes") >= rules.short_line_bytes
     boilerplate = (
-        lookup(candidates, hosts, ["host"], "line_hash")
-        .where(F.col("n") > rules.max_line_share * F.col("n_of_host"))
-        .select("host", "line_hash")
+        lookup(materialize(candidates), hosts, ["host"], "line_hash")
+        .where(is_long | (F.col("n") > rules.max_line_share * F.col("n_of_host")))
+        .select(*_LINE_KEY)
     )
     return (
-        lookup(lines, boilerplate, ["host", "line_hash"], "version")
-        .select("version", "line", "line_words")
-        .distinct()
+        lookup(shared, boilerplate, _LINE_KEY, "version")
         .groupBy("version")
         .agg(*named(removed_lines=F.sort_array(F.collect_list("line")), n_removed_words=F.sum("line_words")))
     )
 
 
+def _originals(measured: DataFrame, shared: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each ``version`` that has ``shared`` lines and is a near copy: the version of its ``original``.
+
+    An edit makes a line unique, so of the texts with a line, the original is the one with the largest
+    share of its words in shared lines. Texts are compared with that one only, not with each other,
+    which keeps the work linear in the size of a group.
+    """
+    shares = shared.groupBy("version").agg((F.sum("line_words") / F.max("n_words")).alias("share"))
+    best = F.max(F.struct("share", "original")).alias("best")
+    of_lines = (
+        lookup(shared, shares, ["version"], "line")
+        .withColumnRenamed("version", "original")
+        .groupBy(*_LINE_KEY)
+        .agg(best)
+        .transform(materialize)
+    )
+    of_texts = (
+        lookup(shared, of_lines, _LINE_KEY, "version", stored=True)
+        .groupBy("version")
+        .agg(F.collect_set("best").alias("originals"))
+    )
+
+    sketches = measured.select("doc_id", "version", "sketch")
+    chosen = of_lines.select(F.col("best.original").alias("version")).distinct()
+    originals = lookup(sketches, chosen, ["version"], "doc_id").drop("doc_id").distinct().toDF("original", "other")
+    pairs = lookup(sketches, of_texts, ["version"], "doc_id").select("version", "sketch", F.inline("originals"))
+    least = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, _SKETCH_SIZE)
+    in_both = F.array_intersect(least, F.array_intersect("sketch", "other"))
+    return (
+        lookup(pairs, originals, ["original"], "version")
+        .where(F.try_divide(F.size(in_both), F.size(least)) >= rules.min_copy_similarity)
+        .groupBy("version")
+        .agg(best)
+        .select("version", "best.original")
+    )
+
+
 def _measure(texts: pa.Array) -> list:
     data, offsets = flat_bytes(texts)
     in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
@@ -136,9 +190,11 @@ def _measure(texts: pa.Array) -> list:
     n_symbols = per_text(np.logical_or.reduce([data == symbol for symbol in _SYMBOLS]))
     letters = data[in_word]
     words = binary_values(letters, np.append(np.flatnonzero(starts_word[in_word]), len(letters)))
-    n_dup_lines, lines = zip(*map(_lines, texts.cast(pa.binary()).to_pylist()))
+    encoded = texts.cast(pa.binary()).to_pylist()
+    n_dup_lines, lines = zip(*map(_lines, encoded))
     n_repeat_words = _repeat_words(dense_codes(words), n_words)
-    return [n_words, word_chars, n_symbols, np.array(n_dup_lines), n_repeat_words, pa.array(lines, pa.list_(_LINE))]
+    hashes = pa.array(lines, pa.list_(_LINE)), pa.array(map(_sketch, encoded), pa.list_(pa.int32()))
+    return [n_words, word_chars, n_symbols, np.array(n_dup_lines), n_repeat_words, *hashes]
 
 
 def _repeat_words(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -155,12 +211,20 @@ def _repeat_words(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.bincount(text[covered], minlength=len(n_words))
 
 
-def _lines(text: bytes) -> tuple[int, list[tuple[int, int, int]]]:
-    """How many lines with a word repeat an earlier one; and each such line's number, hash and words."""
+def _lines(text: bytes) -> tuple[int, list[tuple[int, int, int, int]]]:
+    """How many lines with a word repeat an earlier one; and each such line's number, hash, words and bytes."""
     normalized = text.decode().lower().encode().translate(_DIGITS_ALIKE, _IGNORED).split(b"\n")
     distinct, lines = set(), []
     for number, line in enumerate(text.split(b"\n")):
         if n_words := len(line.split()):
             distinct.add(line)
-            lines.append((number, xxh3_64_intdigest(normalized[number]) - 2**63, n_words))
+            lines.append((number, xxh3_64_intdigest(normalized[number]) - 2**63, n_words, len(normalized[number])))
     return len(lines) - len(distinct), lines
+
+
+def _sketch(text: bytes) -> np.ndarray:
+    """The least hashes of a text's word pairs, without case and punctuation (Broder's MinHash, 1997)."""
+    words = text.decode().lower().encode().translate(None, _PUNCTUATION).split()
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    pairs = hashes[:-1] * _PAIR_MULTIPLIER + hashes[1:]
+    return np.unique((pairs >> 32).astype(np.int32))[:_SKETCH_SIZE]
