@@ -95,3 +95,9 @@ def test_near_copies_lose_their_hosts_boilerplate_but_not_their_own_text(spark,
         texts += [original, *(" ".join([*words[:at], "edit", *words[at:]]) for at in range(0, len(words), 3))]
     kept = apply_quality_rules(documents(spark, [f"{text}\nAll rights reserved." for text in texts]))
     assert_same_rows(kept.select("doc_id", "text"), list(enumerate(texts)))
+
+
+def test_a_document_left_with_too_few_words_is_depleted(spark):
+    table = documents(spark, [f"{prose(n, n)}\n{prose(900, 12)}" for n in range(44, 56)])
+    expected = [(n + 12, False, 12, n >= 50) for n in range(44, 56)]
+    assert_same_rows(assess_quality(table).select("n_words", "base_failed", "n_removed_words", "kept"), expected)

@@ -2,7 +2,8 @@
 
 A word is a run of characters other than ASCII white space, and lines end at line feeds. A line
 that many documents of one host carry is boilerplate. It is removed, and a document that loses most
-of its words that way is rejected. Only hashes of lines and of word pairs are shuffled.
+of its words that way, or is left with too few, is rejected. Only hashes of lines and of word pairs
+are shuffled.
 """
 
 from dataclasses import dataclass
@@ -42,7 +43,7 @@ class QualityRules:
     """The limits of the rules.
 
     Attributes:
-        min_words: A text with fewer words fails.
+        min_words: A text with fewer words fails, and one that is left with fewer is depleted.
         max_repeat_percent: A text fails if more of its words lie in repeated three-word windows.
         max_line_documents: A line is boilerplate if more documents of its host have it, whatever the
             host's size. Exact and near copies count as one document, so a text isn't depleted by
@@ -81,6 +82,7 @@ def assess_quality(documents: DataFrame, host: str = "source", rules: QualityRul
     n_words, n_removed = F.col("n_words"), F.zeroifnull("n_removed_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     base_failed = (n_words < rules.min_words) | repetitive
+    depleted = (n_removed > rules.max_removed_share * n_words) | (n_words - n_removed < rules.min_words)
     return judged.select(
         "doc_id",
         "version",
@@ -89,7 +91,7 @@ def assess_quality(documents: DataFrame, host: str = "source", rules: QualityRul
             base_failed=base_failed,
             removed_lines=F.coalesce("removed_lines", F.array().cast("array<int>")),
             n_removed_words=n_removed,
-            kept=~base_failed & (n_removed <= rules.max_removed_share * n_words),
+            kept=~base_failed & ~depleted,
         ),
     )
 
