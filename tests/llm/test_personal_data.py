@@ -94,3 +94,21 @@ def test_redaction_with_own_seeds_and_odd_rows(spark):
     redacted = redact(table, find_personal_data(table, seeds))
     assert redacted.dtypes == table.dtypes
     assert_same_rows(redacted.select("doc_id", "text"), [(doc_id, cases[text]) for doc_id, text in rows])
+
+
+def test_a_confident_pattern_finds_short_identifiers(spark):
+    cases = {f"tel: +49 30 5550{n:03d}": "tel: [PHONE]" for n in range(20)}
+    cases |= {"tel: 55123": "tel: [PHONE]", "tel: none": "tel: none", "page 12 of 55124": "page 12 of 55124"}
+    table = documents(spark, list(cases))
+    assert_same_rows(redact(table, find_personal_data(table)).select("doc_id", "text"), list(enumerate(cases.values())))
+
+
+def test_seeds_of_any_shape_are_redacted_and_learned_from(spark):
+    values = ["E-1", "E-2", "77", "jdoe", "Zoë", "Ann Example", "#ab", "O'Test", "4 West", "k_m"]
+    seeds = spark.createDataFrame([("staff", value) for value in [*values, "", None]], "kind string, value string")
+    cases = {f"badge {value}": "badge [STAFF]" for value in [*values, "E-104"]}
+    cases |= {"ask jdoe, or Ann Example.": "ask [STAFF], or [STAFF].", "jdoe@b.example": "[EMAIL]"}
+    cases |= {text: text for text in ["jdoes xjdoe", "Ann Examples", "road E-15", "badge holders", *ODD_TEXTS]}
+    table = documents(spark, list(cases))
+    redacted = redact(table, find_personal_data(table, seeds))
+    assert_same_rows(redacted.select("doc_id", "text"), list(enumerate(cases.values())))

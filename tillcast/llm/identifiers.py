@@ -1,7 +1,7 @@
 """Finding, in one text, the identifiers that a rule proves and the candidates that only context can decide."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -9,6 +9,8 @@ from typing import NamedTuple
 BASE_KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 
+SeedIndex = dict[str, dict[int, set[str]]]
+
 _MAILBOX = ascii_letters + digits + "._%+-"
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 # A match can't start inside a run of digits, and saying so keeps long runs from taking quadratic time.
@@ -21,7 +23,8 @@ _DIGIT = re.compile("[0-9]")
 _CANDIDATE = re.compile(r"[+(]{0,2}\d++(?:(?:\)?[ .-]\(?|\))\d++(?![\w@]))++|\w++(?:[-.@/+]\w++)*+")
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]+")
 _ACCESS_KEY = re.compile(r"AKIA[0-9A-Z]{16}")
-_MIN_CANDIDATE_LENGTH = 6
+_SEED_START = re.compile(r"\w+|\W")
+_INSIDE_WORD = re.compile(r"(?<=\w)\w")
 _CONTEXT_LENGTH = 48
 _MIN_SECRET_LENGTH, _MIN_SECRET_SWITCHES = 16, 7
 
@@ -48,23 +51,49 @@ def base_spans(text: str) -> Iterator[tuple[int, int, str]]:
         yield from ((*match.span(), kind) for match in pattern.finditer(text) if is_valid(match[0]))
 
 
-def mentions(text: str) -> list[Mention]:
-    """The base spans, and apart from them every token of six or more characters with a digit or an ``@``."""
-    if not any(mark in text for mark in (*digits, "@", "AKIA")):
+def index_seeds(values: Iterable[str | None]) -> SeedIndex:
+    """Known values by their first token and their length, so that a search doesn't try each of them."""
+    index = {}
+    for value in filter(None, values):
+        index.setdefault(_SEED_START.match(value)[0], {}).setdefault(len(value), set()).add(value)
+    return index
+
+
+def mentions(text: str, seeds: SeedIndex | None = None) -> list[Mention]:
+    """The base spans, and apart from them the secrets, the seeds, and every token with a digit or an ``@``."""
+    if not seeds and not any(mark in text for mark in (*digits, "@", "AKIA")):
         return []
     spans = list(base_spans(text))
-    covered = bytearray(len(text))
-    for start, end, _ in spans:
-        covered[start:end] = b"\1" * (end - start)
+    covered = _coverage(text, spans)
+    others = {span: None for span in _seed_spans(text, seeds) if covered.find(0, *span) >= 0} if seeds else {}
+    seeded = _coverage(text, others)
     for match in _CANDIDATE.finditer(text):
         value = match[0]
-        if len(value) >= _MIN_CANDIDATE_LENGTH and not (value.isalpha() and not value.isupper()):
-            kind = SECRET if _is_secret(value) else None
-            if (kind or "@" in value or _DIGIT.search(value)) and covered.find(1, *match.span()) < 0:
-                spans.append((*match.span(), kind))
+        if not (value.isalpha() and not value.isupper()) and covered.find(1, *match.span()) < 0:
+            if _is_secret(value):
+                others[match.span()] = SECRET
+            elif ("@" in value or _DIGIT.search(value)) and seeded.find(0, *match.span()) >= 0:
+                others[match.span()] = None
+    spans += [(*span, kind) for span, kind in others.items()]
     return [Mention(start, end, kind, text[start:end], _patterns(text, start, end)) for start, end, kind in spans]
 
 
+def _seed_spans(text: str, seeds: SeedIndex) -> Iterator[tuple[int, int]]:
+    """Every occurrence of a seed that neither starts nor ends inside a word."""
+    for token in _SEED_START.finditer(text):
+        for length, values in seeds.get(token[0], {}).items():
+            start, end = token.start(), token.start() + length
+            if text[start:end] in values and not _INSIDE_WORD.match(text, end):
+                yield start, end
+
+
+def _coverage(text: str, spans: Iterable[tuple]) -> bytearray:
+    covered = bytearray(len(text))
+    for start, end, *_ in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return covered
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """The nearest one or two words before a slot, the word after it, and both sides, with their marks."""
     before = _CONTEXT_TOKEN.findall(text[max(start - _CONTEXT_LENGTH, 0) : start].rpartition("\n")[2].lower())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.columns import named
 from tillcast.llm.batches import map_values
 from tillcast.llm.documents import ROW, bundled, document_id, unbundled, version, whole_text
-from tillcast.llm.identifiers import BASE_KINDS, mentions
+from tillcast.llm.identifiers import BASE_KINDS, index_seeds, mentions
 from tillcast.scaling.lookup import lookup
 from tillcast.sources.workspace import materialize, sized, spool
 
@@ -58,18 +58,25 @@ def find_personal_data(
 
     Args:
         seeds: Further known identifiers, as ``kind`` and ``value``, such as a few staff numbers.
+            A value of any length or shape is found wherever it stands, in the same case and not as
+            part of a word, so it may overlap another span. Every task holds all the values.
     """
+    index = None
+    if seeds is not None:
+        listed = materialize(seeds.dropna(subset="kind").groupBy("value").agg(F.min("kind").alias("listed")))
+        values = (value for (value,) in listed.select(whole_text("value")).toLocalIterator())
+        index = documents.sparkSession.sparkContext.broadcast(index_seeds(values))
 
     def extract(texts):
-        return [pa.array([mentions(text) for text in texts.to_pylist()], pa.list_(_MENTION))]
+        known = index and index.value
+        return [pa.array([mentions(text, known) for text in texts.to_pylist()], pa.list_(_MENTION))]
 
     texts = documents.select(document_id(), version("text"), whole_text())
     scanned = spool(map_values(texts, "text", _MENTIONS, extract), "mentions")
     found = scanned.select("doc_id", "version", F.inline("mentions")).withColumn("origin", F.lit(RULE))
     if seeds is not None:
-        listed = seeds.groupBy("value").agg(F.min("kind").alias("listed"))
         origin = F.when(F.col("kind").isNull(), SEED).otherwise(RULE)
-        found = lookup(found, listed, ["value"], "doc_id", "left")
+        found = lookup(found, listed, ["value"], "doc_id", "left", stored=True)
         found = found.withColumns({"origin": origin, "kind": F.coalesce("kind", "listed")})
 
     n_edges = found.agg(F.sum(F.size("patterns") + 1)).first()[0] or 0
