@@ -1,5 +1,8 @@
-"""Seeing what a job reads."""
+"""Seeing what a job reads and moves."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +22,14 @@ def counting_rows(table: DataFrame) -> tuple[DataFrame, Accumulator]:
     return table.mapInArrow(count, table.schema), n_read
 
 
+def rows_by_stage(table: DataFrame, kind: str) -> list[float]:
+    """Compute a table, and give the rows of each of its ``Shuffle`` or ``Broadcast`` stages, to three digits."""
+    table.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        table.explain("formatted")
+    return [float(count) for count in re.findall(rf"{kind}QueryStage .*rowCount=([\d.E+]+)", plan.getvalue())]
+
+
 def make_unreadable(folder: str | Path, pattern: str = "*.parquet") -> None:
     """Deliberately corrupt the rows of Parquet files. Their statistics stay, so a scan can still skip them."""
     paths = list(Path(str(folder).removeprefix("file:")).glob(pattern))

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
+from tests.support.scans import rows_by_stage
 from tillcast.scaling.batches import ordered_batches
 from tillcast.scaling.lookup import lookup
 from tillcast.scaling.ordered import scan_in_order
@@ -38,6 +39,39 @@ def test_a_salted_lookup_spreads_the_hot_key(skewed):
     assert largest_task_share(lookup(skewed, skewed.groupBy("key").count(), ["key"], "id")) < 0.3
 
 
+@pytest.fixture
+def room_for_twenty(as_if_large, monkeypatch):
+    """A broadcast holds twenty rows of two numbers."""
+    monkeypatch.setattr("tillcast.scaling.lookup.BROADCAST_LIMIT_BYTES", 20 * 32)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_partly_broadcast_lookup_equals_a_plain_join(spark, skewed, room_for_twenty, how):
+    entries = [(None, None), *((key, key % 5 or None) for key in range(30))]
+    table = spark.createDataFrame(entries, "key int, count int")
+    plain = skewed.join(table, skewed.key.eqNullSafe(table.key), how).drop(table.key)
+    found = lookup(skewed, table, ["key"], "id", how)
+    assert_same_rows(found, plain)
+    assert found.dtypes == plain.dtypes
+    assert 0 < sum(rows_by_stage(found, "Shuffle")) < 0.4 * skewed.count()
+
+
+def test_keys_of_equal_use_fill_one_broadcast_and_no_more(spark, room_for_twenty):
+    rows = spark.range(3000).withColumn("key", F.col("id") % 30)
+    table = spark.range(30).select(F.col("id").alias("key"), (-F.col("id")).alias("negated"))
+    found = lookup(rows, table, ["key"], "id")
+    assert_same_rows(found, rows.withColumn("negated", -F.col("key")))
+    assert 15 <= max(rows_by_stage(found, "Broadcast")) <= 20
+
+
+def test_wrong_counts_of_use_change_no_row(spark, skewed, room_for_twenty):
+    table = skewed.groupBy("key").count()
+    uses = spark.createDataFrame([(7, 500), (8, 0), (99, 9)], "key long, n long")
+    found = lookup(skewed, table, ["key"], "id", uses=uses)
+    assert_same_rows(found, skewed.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
+    assert largest_task_share(found) < 0.3
+
+
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_a_sliced_scan_equals_a_window(skewed, keys):
     scanned = scan_in_order(skewed, keys, ["value", "id"], {"ids": F.col("id")}, following=["key"])

@@ -3,11 +3,14 @@
 from datetime import date, datetime, timedelta
 
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.datasets import line, write_file
+from tests.support.datasets import line, write_file, write_folder
+from tests.support.scans import rows_by_stage
 from tillcast.cli import main
 from tillcast.plans.star_schema import CALENDAR, FACTS, StarSchema
 from tillcast.queries.catalog import sql_definitions
 from tillcast.queries.loading import publish_star_schema
+from tillcast.session import overridden
+from tillcast.sources.store import Release
 
 # The session's zone skips the hour after this midnight, which must not reorder the bookings.
 MIDNIGHT = datetime(2023, 9, 3)
@@ -51,3 +54,23 @@ def test_a_later_load_adds_only_what_is_new_even_after_a_stop(spark, tmp_path, s
 def test_keys_are_the_same_when_no_dimension_is_small(spark, folders, as_if_large):
     published = publish_star_schema(spark, folders["awkward"])
     assert_matches_sql(published, sql_definitions()["publish_star_schema"], folders["awkward"])
+
+
+def test_dimensions_that_outgrow_a_broadcast_shuffle_only_the_lines_of_rare_members(spark, tmp_path, monkeypatch):
+    rare = [line(n, "2023-08-01", customer_id=100 + n, product_id=100 + n) for n in range(60)]
+    usual = [line(n, "2023-08-02", customer_id=n % 20 or None, product_id=n % 10) for n in range(60, 4000)]
+    folder = write_folder(tmp_path, order_lines=[*rare, *usual, line(4000, "2023-09-01", customer_id=100)])
+    loads, append = [], Release.append
+
+    def append_and_note(release, name, rows):
+        if name == FACTS:
+            loads.append(rows)
+        return append(release, name, rows)
+
+    monkeypatch.setattr(Release, "append", append_and_note)
+    monkeypatch.setattr("tillcast.scaling.lookup.BROADCAST_LIMIT_BYTES", 3200)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        published = publish_star_schema(spark, folder)
+        assert_matches_sql(published, sql_definitions()["publish_star_schema"], folder)
+        for joined in (loads[0], published):
+            assert 0 < sum(rows_by_stage(joined, "Shuffle")) < 400

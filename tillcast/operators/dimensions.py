@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.columns import named
 from tillcast.operators import enrichment
 from tillcast.scaling.lookup import lookup
 from tillcast.scaling.ordered import number_rows
@@ -32,20 +33,25 @@ MEMBER_COLUMNS = tuple(name for dimension in DIMENSIONS for name in dimension.co
 
 
 def members_in(lines: DataFrame) -> DataFrame:
-    """The members of all dimensions from one scan: ``dimension``, its columns, and a sortable ``first_line``."""
+    """All dimensions' members from one scan: ``dimension``, its columns, a sortable ``first_line``, ``n_lines``."""
     names = (F.when(F.grouping(dimension.columns[0]) == 0, dimension.name) for dimension in DIMENSIONS)
     return (
         lines.withColumn("_booking", _booking_order())
         .groupingSets([dimension.columns for dimension in DIMENSIONS], *MEMBER_COLUMNS)
-        .agg(F.coalesce(*names).alias("dimension"), F.min("_booking").alias("first_line"))
+        .agg(*named(dimension=F.coalesce(*names), first_line=F.min("_booking"), n_lines=F.count("*")))
     )
 
 
+def members_of(members: DataFrame, dimension: Dimension, measure: str) -> DataFrame:
+    """One dimension's part of :func:`members_in`: its columns, and then ``first_line`` or ``n_lines``."""
+    return members.where(F.col("dimension") == dimension.name).select(*dimension.columns, measure)
+
+
 def new_members(
     members: DataFrame, dimension: Dimension, known: DataFrame | None, n_members: int | None = None
 ) -> DataFrame:
     """Those of :func:`members_in` that a dimension lacks, numbered on from its last key by their first lines."""
-    found, last_key = members.where(F.col("dimension") == dimension.name).select(*dimension.columns, "first_line"), 0
+    found, last_key = members_of(members, dimension, "first_line"), 0
     if known is not None:
         found, last_key = lookup(found, known, dimension.columns, None, "left_anti", stored=True), known.count()
     numbered = number_rows(found, [], ["first_line"], n_members)

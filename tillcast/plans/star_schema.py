@@ -44,7 +44,7 @@ class StarSchema:
         with self.store.release() as release:
             steps = [partial(_extend_dimension, release, dimension, members) for dimension in DIMENSIONS]
             *added, _ = run_together(self.store.spark, [*steps, partial(self._extend_calendar, release, lines)])
-            n_facts = release.append(FACTS, _facts(release, lines)).count()
+            n_facts = release.append(FACTS, _facts(release, lines, members)).count()
         return {FACTS: n_facts} | {dimension.name: count for dimension, count in zip(DIMENSIONS, added)}
 
     def backfill(self, lines: DataFrame) -> None:
@@ -60,8 +60,11 @@ class StarSchema:
         facts = self.store.read(FACTS)
         days = self.store.read(CALENDAR).select("date_key", F.col("date").alias("order_date"))
         joined = facts
-        for key, table in zip(_KEYS, [days, *(self.store.read(dimension.name) for dimension in DIMENSIONS)]):
-            joined = lookup(joined, table, [key], "line_id", stored=True, like=facts)
+        # The largest dimension comes first, so that the facts it shuffles carry no labels yet.
+        for dimension in DIMENSIONS:
+            table = self.store.read(dimension.name)
+            joined = lookup(joined, table, [dimension.key], "line_id", stored=True, like=facts)
+        joined = lookup(joined, days, ["date_key"], "line_id", stored=True, like=facts)
         return joined.select("line_id", *_KEYS, *schemas.LINE_FIELDS)
 
     def _unpublished(self, lines: DataFrame) -> DataFrame:
@@ -85,8 +88,10 @@ def _extend_dimension(release: Release, dimension: Dimension, members: DataFrame
     return release.append(dimension.name, dimensions.new_members(members, dimension, known, members.count())).count()
 
 
-def _facts(release: Release, lines: DataFrame) -> DataFrame:
+def _facts(release: Release, lines: DataFrame, members: DataFrame) -> DataFrame:
     keyed = lines.withColumn("date_key", dimensions.date_key("order_date"))
-    for dimension in DIMENSIONS:
-        keyed = lookup(keyed, release.read(dimension.name), dimension.columns, "line_id", stored=True, like=lines)
+    # The largest dimension comes last, so that the lines it shuffles have keys in place of the other labels.
+    for dimension in reversed(DIMENSIONS):
+        table, uses = release.read(dimension.name), dimensions.members_of(members, dimension, "n_lines")
+        keyed = lookup(keyed, table, dimension.columns, "line_id", stored=True, like=lines, uses=uses)
     return keyed.select("line_id", *_KEYS, "order_id", "ship_date", "sales", "booked_at")

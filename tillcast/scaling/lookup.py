@@ -2,16 +2,19 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from tillcast.functions.money import total_count
 from tillcast.session import shuffle_partitions
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, spool
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
@@ -19,10 +22,23 @@ _FIELD_BYTES = 16
 _SKETCH_ITEMS_PER_KEY = 10
 _MAX_SKETCH_ITEMS = 1_000_000
 _SALTS_PER_TASK = 8
+_ROWS_PER_KEY_TO_SPLIT = 8
+_LEVELS_PER_DOUBLING = 4
+_RANKS_PER_LEVEL = 256
 _ID_CELLS = 4096
 _MAX_ID_RANGES = 32
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
+_USES = "_uses"
+_RANK = "_use_rank"
+
+
+class _KeySketch(NamedTuple):
+    """The rows of a table, about how many keys they have, and how many ``ways`` to split each key hash."""
+
+    n_rows: int
+    n_keys: int
+    ways: Column
 
 
 def lookup(
@@ -33,18 +49,23 @@ def lookup(
     how: str = "inner",
     stored: bool = False,
     like: DataFrame | None = None,
+    uses: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, null being a key like any other.
 
     The table is computed once and measured. If it is small it is broadcast, and ``rows`` isn't
-    shuffled at all. Otherwise the rows of each frequent key are salted over many tasks, and only
-    the table's rows for those keys are repeated.
+    shuffled at all. Of a larger table with many ``rows`` to a key, the most used keys are broadcast
+    as far as they fit, and a second scan of ``rows`` shuffles only those of the other keys. In a shuffle
+    the rows of each frequent key are salted over many tasks, and only the table's rows for those keys
+    are repeated.
 
     Args:
         spread_by: A column that varies among the rows of one key; None if no key has many rows.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         stored: Whether the table is already cheap to read again, and so needs no checkpoint.
         like: See :func:`salted_join`. It keeps a chain of lookups from running its earlier joins twice.
+        uses: The columns ``keys`` and then the number of ``rows`` of each key, if they are counted already.
+            It decides only which way a row takes, never the result.
     """
     if not stored:
         table = materialize(table)
@@ -52,7 +73,18 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how)
     if spread_by is None:
         return _join(rows, table, keys, how)
-    return salted_join(rows, table, keys, spread_by, how, like)
+
+    like = rows if like is None else like
+    sketch = _sketch_keys(like, _key_hash(rows, keys))
+    # With few rows to a key, counting them would shuffle about as much as the broadcast saves.
+    if sketch.n_rows <= _ROWS_PER_KEY_TO_SPLIT * max(sketch.n_keys, table.count()):
+        return _join_with_salts(rows, table, keys, spread_by, how, sketch.ways)
+
+    popular, others = _split_by_use(table, keys, like.groupBy(*keys).count() if uses is None else uses)
+    shuffled = _join_with_salts(_unmatched(rows, popular, keys), others, keys, spread_by, how, sketch.ways)
+    if how == "left_anti":
+        return shuffled
+    return _join(rows, popular, keys, "inner" if how == "left" else how).union(shuffled)
 
 
 def salted_join(
@@ -63,7 +95,7 @@ def salted_join(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """The shuffled form of :func:`lookup`. It reads ``rows`` twice: first to find the frequent keys.
+    """The wholly shuffled form of :func:`lookup`. It reads ``rows`` twice: first to find the frequent keys.
 
     A key is frequent if it would fill half of a normal shuffle partition, so the threshold follows
     the size of the cluster. The more rows a key has, the more salts it gets.
@@ -71,12 +103,8 @@ def salted_join(
     Args:
         like: A table with the same key values as ``rows`` that is cheaper to read, to count them in.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    ways = _salts_by_key((rows if like is None else like).withColumn(_KEY_HASH, key_hash))
-    rows, table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), ways)).drop(_KEY_HASH)
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))).drop(_KEY_HASH)
-    return _join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+    sketch = _sketch_keys(rows if like is None else like, _key_hash(rows, keys))
+    return _join_with_salts(rows, table, keys, spread_by, how, sketch.ways)
 
 
 def is_small(table: DataFrame) -> bool:
@@ -123,7 +151,65 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> D
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _join_with_salts(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str, ways: Column
+) -> DataFrame:
+    key_hash = _key_hash(rows, keys)
+    rows, table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), ways)).drop(_KEY_HASH)
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1))).drop(_KEY_HASH)
+    return _join(salted, repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def _split_by_use(table: DataFrame, keys: Sequence[str], uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The table's rows of the most used keys that fit a broadcast, and all others, each with its join hint.
+
+    A wholly null key is always among the others, so that :func:`_unmatched` can tell a match from none.
+    """
+    # The logarithm keeps the ranks few. The hash orders keys of about equal use, of which more may exist than fit.
+    level = F.floor(F.log2(_USES) * _LEVELS_PER_DOUBLING)
+    rank = F.when(~_all_null(keys), level * _RANKS_PER_LEVEL + F.pmod(F.xxhash64(*keys), _RANKS_PER_LEVEL))
+    # Stored counts compress so well that Spark would take them for small enough to broadcast.
+    counted = _join(table, uses.toDF(*keys, _USES).hint("merge"), keys, "left")
+    ranked = spool(counted.withColumn(_RANK, rank).drop(_USES), "ranked-keys")
+
+    sizes = ranked.groupBy(_RANK).agg(F.sum(_row_bytes(table)).alias("bytes"))
+    fits = F.sum("bytes").over(Window.orderBy(F.desc(_RANK))) <= BROADCAST_LIMIT_BYTES
+    sizes = sizes.withColumn("fitting_rank", F.when(fits, F.col(_RANK)))
+    lowest, n_bytes = sizes.agg(F.min("fitting_rank"), total_count("bytes")).first()
+
+    is_popular = F.coalesce(F.col(_RANK) >= F.lit(lowest), F.lit(False))
+    popular, others = ranked.where(is_popular).drop(_RANK), ranked.where(~is_popular).drop(_RANK)
+    # While a task can hold its share of the table, the rows needn't be sorted, and so never spill.
+    if n_bytes <= BROADCAST_LIMIT_BYTES * shuffle_partitions(table.sparkSession):
+        others = others.hint("shuffle_hash")
+    return F.broadcast(popular), others
+
+
+def _unmatched(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key isn't in a table without a wholly null key.
+
+    An anti join would broadcast the keys apart. Testing every column shares the broadcast of the whole table.
+    """
+    renamed = {name: f"_table_{name}" for name in table.columns}
+    equal = [F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys]
+    joined = rows.join(table.withColumnsRenamed(renamed), equal, "left")
+    return joined.where(_all_null(renamed.values())).drop(*renamed.values())
+
+
+def _all_null(names: Iterable[str]) -> Column:
+    return reduce(and_, (F.col(name).isNull() for name in names))
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
 def _size_in_bytes(table: DataFrame) -> int:
+    return table.agg(total_count(_row_bytes(table))).first()[0]
+
+
+def _row_bytes(table: DataFrame) -> Column:
     def size(field: StructField) -> Column:
         value = F.col(field.name)
         if isinstance(field.dataType, (ArrayType, MapType, StructType)):
@@ -132,15 +218,16 @@ def _size_in_bytes(table: DataFrame) -> int:
             return F.lit(_FIELD_BYTES)
         return F.zeroifnull(F.octet_length(value)).cast("long") + _FIELD_BYTES
 
-    return table.agg(total_count(sum(map(size, table.schema)))).first()[0]
+    return sum(map(size, table.schema))
 
 
-def _salts_by_key(rows: DataFrame) -> Column:
-    """How many ways to split the rows of each key hash, from a sketch sized by the partition count."""
+def _sketch_keys(rows: DataFrame, hashed: Column) -> _KeySketch:
+    """One pass over the key hashes. The frequent ones come from a sketch sized by the partition count."""
     n_tasks = shuffle_partitions(rows.sparkSession)
     tracked = min(max(2 * n_tasks * _SKETCH_ITEMS_PER_KEY, 1000), _MAX_SKETCH_ITEMS)
     top = F.expr(f"approx_top_k({_KEY_HASH}, {min(2 * n_tasks, tracked)}, {tracked})")
-    candidates, n_rows = rows.agg(top, F.count("*")).first()
+    hashes = rows.select(hashed.alias(_KEY_HASH))
+    candidates, n_rows, n_keys = hashes.agg(top, F.count("*"), F.approx_count_distinct(_KEY_HASH)).first()
     hashes_by_salts = defaultdict(list)
     for key_hash, count in candidates:
         tasks_filled = count * n_tasks / n_rows
@@ -149,4 +236,4 @@ def _salts_by_key(rows: DataFrame) -> Column:
     ways = F.lit(1)
     for salts, hashes in hashes_by_salts.items():
         ways = F.when(F.expr(f"{_KEY_HASH} IN ({', '.join(hashes)})"), salts).otherwise(ways)
-    return ways
+    return _KeySketch(n_rows, n_keys, ways)
